@@ -17,8 +17,12 @@ class Folder:
     def _child(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        """Whether anything exists at this path."""
+        return self._system.exists(self._new_path(self.path))
+
     def has(self, name: str) -> bool:
-        """Whether a file or folder of this name exists."""
+        """Whether the folder holds a file or folder of this name."""
         return self._system.exists(self._child(name))
 
     def names_in(self, name: str) -> list[str]:

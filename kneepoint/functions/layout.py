@@ -64,8 +64,8 @@ def target_of(iops: str) -> str:
 def condition_parts(folder: str = "folder") -> dict[str, str]:
     """Ratios and scenario of a path that starts with a scenario folder, archived or not."""
     return {
-        "dedup_ratio": _integer(folder, "dedup([0-9]+)"),
-        "compression_ratio": _integer(folder, "_comp([0-9]+)"),
+        "dedup_ratio": _integer(folder, "dedup(-?[0-9]+)"),
+        "compression_ratio": _integer(folder, "_comp(-?[0-9]+)"),
         "scenario": captured(folder, "/([^/.]+)"),
     }
 

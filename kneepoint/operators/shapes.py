@@ -58,7 +58,8 @@ def cluster_shapes(
         centres, means = means, next_means
     distances = array(_squared_distance(mean) for mean in (means if len(means) else centres))
     assigned = shapes.selectExpr("*", f"{_nearest(centres)} AS cluster_no")
-    return assigned.selectExpr("*", f"sqrt({distances}[cluster_no]) AS distance"), means
+    distance = zero_below(f"sqrt({distances}[cluster_no])", _NOISE)
+    return assigned.selectExpr("*", f"{distance} AS distance"), means
 
 
 def _squared_distance(centre: np.ndarray) -> str:

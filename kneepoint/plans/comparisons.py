@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from kneepoint.functions import layout
@@ -10,11 +9,18 @@ from kneepoint.operators import comparison
 from kneepoint.operators.charts import with_grid_places
 from kneepoint.operators.comparison import CHART, ENTRY
 from kneepoint.operators.fleet import with_scenario_parts
-from kneepoint.operators.points import IS_POINT, curve_points, peak_loads
+from kneepoint.operators.points import curve_points, peak_loads
 from kneepoint.operators.polyline import polyline, summarize
 from kneepoint.operators.skew import fan_out
+from kneepoint.plans.inputs import (
+    chart_entries,
+    comparison_request,
+    labelled_entries,
+    reported_curves,
+    reported_runs,
+)
 from kneepoint.rendering import pages
-from kneepoint.schema import CURVE, RATIOS, TABLES
+from kneepoint.schema import CURVE, RATIOS
 from kneepoint.session import cached
 from kneepoint.settings import THRESHOLDS
 from kneepoint.sinks import Output
@@ -30,12 +36,12 @@ def comparison_legend(spark: SparkSession, source: Source) -> DataFrame:
 
 def comparison_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Which conditions all campaigns of a comparison have measured, and who lacks the others."""
-    return comparison.coverage(labelled_entries(spark, source), _measured_curves(spark, source))
+    return comparison.coverage(labelled_entries(spark, source), reported_curves(spark, source))
 
 
 def comparison_scoreboard(spark: SparkSession, source: Source) -> DataFrame:
     """One score per compared campaign: its peak load against the baseline's on shared conditions."""
-    peaks = peak_loads(_comparable_runs(spark, source))
+    peaks = peak_loads(reported_runs(spark, source))
     return comparison.scores(labelled_entries(spark, source), peaks)
 
 
@@ -62,7 +68,7 @@ def create_comparison_report(
     entries = labelled_entries(spark, source)
     refused = entries.where("NOT accepted").select(*ENTRY, "campaign_id", "legend")
     output.table("refused").replace(refused)
-    points = curve_points(_comparable_runs(spark, source))
+    points = curve_points(reported_runs(spark, source))
     with cached(comparison.shared_curves(entries, summarize(points, thresholds))) as shared:
         output.table("points").replace(_overlaid(shared, points))
         return output.store("cutoffs", comparison.compared_cutoffs(shared, thresholds))
@@ -93,7 +99,7 @@ def comparison_chart_series(
 ) -> DataFrame:
     """The overlaid, labelled curves of every comparison chart, and its place on the index page.
 
-    Publishes the tree ``report`` with an index page per comparison and ratio pair.
+    Publishes the tree ``comparisons`` with an index page per comparison and ratio pair.
     """
     output = Output(spark, output_dir)
     placed = with_grid_places(
@@ -103,44 +109,8 @@ def comparison_chart_series(
     indexes = pages.index_pages(
         placed.where("entry_no = 0"), layout.COMPARISON_DIR, pages.page_title("''"), pages.CHART_LINK
     )
-    output.publish("report", indexes, into)
-    return _overlaid(placed, curve_points(_comparable_runs(spark, source)), "grid_row", "grid_col")
-
-
-def comparison_request(
-    spark: SparkSession, campaigns: Sequence[int], legends: Sequence[str], colors: Sequence[str] = ()
-) -> DataFrame:
-    """One request as rows of ``comparison_entries``. Entries without a colour get a default."""
-    if not campaigns or len(campaigns) != len(legends):
-        raise ValueError(f"{len(campaigns)} campaigns and {len(legends)} legends do not pair up")
-    size = len(campaigns)
-    columns = {
-        "comparison_id": [1] * size,
-        "slot": list(range(size)),
-        "campaign_id": list(campaigns),
-        "legend": list(legends),
-        "color": [*colors, *[None] * size][:size],
-    }
-    return spark.createDataFrame(pa.table(columns), TABLES["comparison_entries"])
-
-
-def labelled_entries(spark: SparkSession, source: Source) -> DataFrame:
-    """The comparison requests of ``source``, checked, numbered and coloured."""
-    return comparison.label_entries(read_table(spark, source, "comparison_entries"))
-
-
-def chart_entries(spark: SparkSession, source: Source) -> DataFrame:
-    """One row per comparison chart and entry."""
-    entries = labelled_entries(spark, source)
-    return comparison.shared_curves(entries, _measured_curves(spark, source))
-
-
-def _comparable_runs(spark: SparkSession, source: Source) -> DataFrame:
-    return read_table(spark, source, "run_results").where(layout.WELL_FORMED)
-
-
-def _measured_curves(spark: SparkSession, source: Source) -> DataFrame:
-    return _comparable_runs(spark, source).where(IS_POINT).select(CURVE).distinct()
+    output.publish("comparisons", indexes, into)
+    return _overlaid(placed, curve_points(reported_runs(spark, source)), "grid_row", "grid_col")
 
 
 def _overlaid(entries: DataFrame, points: DataFrame, *columns: str) -> DataFrame:

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kneepoint.functions import layout
 from kneepoint.functions.numeric import cutoff_column
 from kneepoint.operators import diagnosis, fleet
 from kneepoint.operators.points import curve_points, peak_loads, peaks
 from kneepoint.operators.polyline import cutoff_rows, summarize
+from kneepoint.plans.inputs import reported_runs
 from kneepoint.settings import READ_RATIOS, THRESHOLDS
 from kneepoint.sources import Source, read_table
 
@@ -36,7 +36,7 @@ def model_leaderboard(
     spark: SparkSession, source: Source, *, threshold: float = 2, places: int = 3
 ) -> DataFrame:
     """Per condition, the storage models that typically sustain the most load at a threshold."""
-    points = curve_points(read_table(spark, source, "run_results").where(layout.WELL_FORMED))
+    points = curve_points(reported_runs(spark, source))
     return fleet.best_models(
         cutoff_rows(summarize(points, [threshold]), [threshold]),
         read_table(spark, source, "campaigns"),

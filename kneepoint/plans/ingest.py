@@ -4,23 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kneepoint.functions.layout import CAMPAIGN_DIR, path_of
 from kneepoint.functions.sql import literal
-from kneepoint.operators.assembly import assemble_runs
 from kneepoint.operators.attempts import with_failed_checks
 from kneepoint.operators.folders import column_usage
+from kneepoint.plans.inputs import raw_runs
 from kneepoint.rendering import sheets
 from kneepoint.schema import (
     CONDITION,
     COUNTERS,
+    CURVE,
     FILE,
     FOLDER,
     LATENCIES,
     METRICS,
     RATIOS,
     RUN_FILE,
+    STORAGE_SIDE,
 )
 from kneepoint.session import cached
 from kneepoint.sinks import Output
 from kneepoint.sources import Source, logs, read_table, results
+from kneepoint.sources.ledger import ledger_from_files
 
 
 def parse_totals_files(spark: SparkSession, source: Source) -> DataFrame:
@@ -53,16 +56,6 @@ def parse_latency_samples(
     return Output(spark, output_dir).store("latency_samples", typed)
 
 
-def raw_runs(spark: SparkSession, source: Source) -> DataFrame:
-    """One row per run folder of ``source``, assembled from its totals and logs."""
-    return assemble_runs(
-        results.totals(read_table(spark, source, "report_files")),
-        read_table(spark, source, "latency_log_lines"),
-        read_table(spark, source, "node_log_lines"),
-        read_table(spark, source, "campaigns"),
-    )
-
-
 def assemble_run_results(
     spark: SparkSession,
     source: Source,
@@ -113,7 +106,19 @@ def ingest_result_tree(
 
 def reload_published_curves(spark: SparkSession, source: Source) -> DataFrame:
     """The points of curves that were published as cleaned CSV files, line by line."""
-    return results.published_points(read_table(spark, source, "report_files"))
+    lines = results.published_lines(read_table(spark, source, "report_files"))
+    return lines.selectExpr(*CURVE, "row_no", "target_iops", "stamp", *METRICS)
+
+
+def rebuild_ledger(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+    """Ledger rows for every run that the report trees hold as a result file or a published point.
+
+    Replaces the table ``run_results``, which all curve, sweep and comparison jobs can read, and
+    which also has each run's latency breakdown and node figures.
+    """
+    files = read_table(spark, source, "report_files")
+    runs = ledger_from_files(files, read_table(spark, source, "campaigns"))
+    return Output(spark, output_dir).store("run_results", runs).drop(*STORAGE_SIDE)
 
 
 def result_column_union(spark: SparkSession, source: Source) -> DataFrame:

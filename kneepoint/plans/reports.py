@@ -16,16 +16,15 @@ from kneepoint.operators.charts import with_grid_places
 from kneepoint.operators.fleet import with_scenario_parts
 from kneepoint.operators.points import curve_points, latest
 from kneepoint.operators.polyline import cutoff_columns, summarize
-from kneepoint.plans.ingest import raw_runs
+from kneepoint.plans.inputs import raw_runs, reported_points, reported_runs
 from kneepoint.rendering import pages, sheets
-from kneepoint.schema import CONDITION, CURVE, METRICS, RATIOS, TREE_ORDER
+from kneepoint.schema import CONDITION, CURVE, METRICS, RATIOS, STORAGE_SIDE, TREE_ORDER
 from kneepoint.session import cached
 from kneepoint.settings import THRESHOLDS
 from kneepoint.sinks import Output
 from kneepoint.sources import Source, read_table
 from kneepoint.sources.results import tree_runs
 
-_STORAGE_SIDE = ["breakdown", "nodes"]
 _PEAK_RUN = ["run_id", "target_iops", "started_at"]
 _OTHER_METRICS = [name for name in METRICS if name not in ("iops", "resp_time")]
 
@@ -85,8 +84,8 @@ def create_scenario_report(
     output = Output(spark, output_dir)
     with cached(reported_points(spark, source)) as points:
         output.table("points", partition_by=CONDITION).replace(points)
-        summaries = summarize(points, thresholds, [*_PEAK_RUN, *_OTHER_METRICS, *_STORAGE_SIDE])
-        return output.store("summaries", with_scenario_parts(summaries)).drop(*_STORAGE_SIDE)
+        summaries = summarize(points, thresholds, [*_PEAK_RUN, *_OTHER_METRICS, *STORAGE_SIDE])
+        return output.store("summaries", with_scenario_parts(summaries)).drop(*STORAGE_SIDE)
 
 
 def create_dedupcomp_report(
@@ -102,7 +101,7 @@ def create_dedupcomp_report(
     Publishes the tree ``report`` with a roll-up CSV and an index page per campaign and ratio pair.
     """
     output = Output(spark, output_dir)
-    runs = read_table(spark, source, "run_results").where(layout.WELL_FORMED)
+    runs = reported_runs(spark, source)
     titles = read_table(spark, source, "campaigns").select("campaign_id", "graph_title")
     summaries = summarize(curve_points(runs, METRICS), thresholds, [*_PEAK_RUN, *_OTHER_METRICS])
     summaries = with_scenario_parts(summaries)
@@ -210,12 +209,6 @@ def refresh_changed_reports(
     )
 
 
-def reported_points(spark: SparkSession, source: Source) -> DataFrame:
-    """The points of all well-formed scenarios, with everything that their runs measured."""
-    runs = read_table(spark, source, "run_results").where(layout.WELL_FORMED)
-    return curve_points(runs, [*METRICS, *_STORAGE_SIDE])
-
-
 def _report_lines(points: DataFrame, summaries: DataFrame) -> DataFrame:
     """The lines of all CSV files of a report. A summary appears at each of the three levels."""
 

@@ -9,6 +9,7 @@ from kneepoint.operators.planning import open_retests
 from kneepoint.operators.points import curve_points, merge_points
 from kneepoint.operators.polyline import spikes
 from kneepoint.operators.thinning import thin
+from kneepoint.plans.inputs import reported_runs
 from kneepoint.rendering.sheets import plain_csv_files
 from kneepoint.schema import CONDITION, PATTERN_FILE, POINT
 from kneepoint.sinks import Output
@@ -30,7 +31,7 @@ def retest_patterns_from_spikes(
     together, because each change of ratios means making the test data anew.
     """
     output = Output(spark, output_dir)
-    points = curve_points(read_table(spark, source, "run_results").where(layout.WELL_FORMED))
+    points = curve_points(reported_runs(spark, source))
     found = spikes(points, min_ratio).select(*POINT, "run_id", "iops", "resp_time", "spike_ratio")
     found = output.store("spikes", found)
     lists = plain_csv_files(

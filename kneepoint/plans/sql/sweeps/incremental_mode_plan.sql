@@ -9,13 +9,15 @@ WITH steps AS (
             PARTITION BY campaign_id, sweep_id ORDER BY started_at DESC, run_id DESC) = 1
     ) JOIN campaigns USING (campaign_id)
     WHERE iops > 0 AND inc_iops_start > 0 AND inc_iops_step > 0
+),
+tried AS (
+    SELECT campaign_id, sweep_id,
+        list(target_iops) AS targets, list(target_iops) FILTER (iops > 0) AS successes
+    FROM runs WHERE test_mode = 'inc' GROUP BY ALL
 )
-SELECT s.campaign_id, s.sweep_id,
+SELECT campaign_id, sweep_id,
     ((target - inc_iops_start) // inc_iops_step + 1)::INT AS step_no,
     target,
-    count(run_id) > 0 AS attempted,
-    count(*) FILTER (iops > 0) > 0 AS measured
-FROM steps s
-LEFT JOIN runs r ON r.campaign_id = s.campaign_id AND r.sweep_id = s.sweep_id
-    AND r.test_mode = 'inc' AND r.target_iops = target::VARCHAR
-GROUP BY ALL
+    list_contains(targets, target::VARCHAR) AS attempted,
+    list_contains(successes, target::VARCHAR) AS measured
+FROM steps JOIN tried USING (campaign_id, sweep_id)

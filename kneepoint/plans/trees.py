@@ -10,7 +10,7 @@ from kneepoint.functions.times import stamp_of
 from kneepoint.operators import folders
 from kneepoint.operators.points import distinct_runs, latest
 from kneepoint.rendering import sheets
-from kneepoint.schema import FILE, FOLDER, METRICS, RUN_FILE
+from kneepoint.schema import FILE, FOLDER, METRICS, RUN_FILE, STORAGE_SIDE
 from kneepoint.sinks import Output
 from kneepoint.sources import Source, read_table
 from kneepoint.sources.logs import distinct_lines
@@ -130,7 +130,7 @@ def export_result_tree(
         .where(layout.IN_RUN_FOLDER)
     )
     sharing = distinct_runs(runs, *FOLDER).groupBy(*FOLDER).agg(F.expr("count(*) AS runs"))
-    written = ["target_iops", "started_at", "loaded_at", *METRICS, "breakdown", "nodes"]
+    written = ["target_iops", "started_at", "loaded_at", *METRICS, *STORAGE_SIDE]
     files = output.store(
         "report_files",
         latest(runs, FOLDER, written, order=["run_id"])

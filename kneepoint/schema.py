@@ -42,6 +42,9 @@ COUNTERS = [name for name in NODE_FIELDS if name not in ("cache_age", "cp_type",
 PERCENT_COUNTERS = ["cpu", "cache_hit", "cp_time", "disk_util"]
 LEDGER_COUNTERS = ["cpu", "storage_iops", "cache_hit", "disk_util"]
 
+# The nested columns in which the ledger keeps a run's latencies and node counters.
+STORAGE_SIDE = ["breakdown", "nodes"]
+
 # Names of the files in a report tree.
 TOTALS_FILE = "totals.html"
 LATENCY_LOG = "qos_statistics_latency_show.log"

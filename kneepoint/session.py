@@ -57,13 +57,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to give work that is heavy for its bytes, which Spark would lump together."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan out to all cores if it is too small to occupy them, ahead of costly parsing."""
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores) if size < cores * _ROW_GROUP_BYTES else rows
+    is_small_scan = size < cores * _ROW_GROUP_BYTES and rows.inputFiles()
+    return rows.repartition(cores) if is_small_scan else rows
 
 
 def filter_here(rows: DataFrame, condition: str) -> DataFrame:

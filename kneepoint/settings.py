@@ -14,6 +14,28 @@ PALETTE = ("blue", "red", "green", "gold", "purple")
 # Attempts allowed per target where a campaign's own budget is unknown.
 MAX_RETRY = 3
 
+# The settings of a campaign whose report tree does not state them. Times are in seconds.
+CAMPAIGN_DEFAULTS = {
+    "test_mode": "auto",
+    "merge_mode": "rename",
+    "storage_type": "clustered",
+    "server_count": 8,
+    "server_threads": 512,
+    "test_duration": 300,
+    "test_warmup": 30,
+    "cooldown_wait": 60,
+    "max_retry": MAX_RETRY,
+    "inc_iops_start": 10_000,
+    "inc_iops_step": 10_000,
+    "dedup_ratios": [1, 3, 5],
+    "compression_ratios": [1, 3, 5],
+    "read_ratios": list(READ_RATIOS),
+    "random_block_sizes": [4, 8, 16, 32],
+    "sequential_block_sizes": [32, 64, 128],
+    "scenario_list": [],
+    "cutoff_latency": list(THRESHOLDS),
+}
+
 
 @dataclass(frozen=True)
 class SamplingRules:

@@ -12,16 +12,16 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from kneepoint.folder import Folder
-from kneepoint.tasks import batches_of, rows_of
+from kneepoint.session import task_count
+from kneepoint.tasks import batches_of, open_root, rows_of
 
-_MANIFEST = pa.schema([("root", pa.string()), ("path", pa.string()), ("size_bytes", pa.int64())])
+_MANIFEST = pa.schema({"root": "string", "path": "string", "size_bytes": "int64"})
 
 _Piece = tuple[str, str | None, bytes]
 
@@ -33,11 +33,10 @@ def write_files(pieces: DataFrame, root: str) -> DataFrame:
     it is complete, so a task that is lost or runs twice does no harm.
     """
     member = "member" if "member" in pieces.columns else "string(NULL) AS member"
-    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     write = partial(_write_partition, root=Folder(pieces.sparkSession, root).path)
     return (
         pieces.selectExpr("path", member, "position", "binary(content) AS content")
-        .repartition(tasks, "path")
+        .repartition(task_count(pieces.sparkSession), "path")
         .sortWithinPartitions("path", "member", "position")
         .drop("position")
         .mapInArrow(write, "root string, path string, size_bytes bigint")
@@ -51,7 +50,7 @@ def confined(path: str) -> str:
 
 
 def _write_partition(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    system, base = FileSystem.from_uri(quote(root.replace("s3a://", "s3://", 1), safe="/:@"))
+    system, base = open_root(root)
     written = (
         (root, confined(path), _write_file(system, f"{base}/{confined(path)}", pieces))
         for path, pieces in groupby(rows_of(batches), key=itemgetter(0))

@@ -44,3 +44,7 @@ class Output:
         kinds = [pieces] if isinstance(pieces, DataFrame) else pieces
         written = reduce(DataFrame.union, [write_files(kind, root) for kind in kinds])
         return listing.replace(written).read()
+
+    def files(self, name: str) -> DataFrame:
+        """``root``, ``path`` and ``size_bytes`` of the current files of a published tree."""
+        return self.table(f"{name}_files").read()

@@ -14,8 +14,10 @@ IN_NODE_LOG = f"file_name RLIKE {literal(NODE_LOG)}"
 NODE = captured("file_name", NODE_LOG)
 
 # What tells a sample from banners and headings.
-IS_NODE_SAMPLE = "contains(line_text, '%')"
-IS_LATENCY_SAMPLE = "contains(line_text, 'total-')"
+NODE_SAMPLE_MARK = "%"
+LATENCY_SAMPLE_MARK = "total-"
+IS_NODE_SAMPLE = f"contains(line_text, '{NODE_SAMPLE_MARK}')"
+IS_LATENCY_SAMPLE = f"contains(line_text, '{LATENCY_SAMPLE_MARK}')"
 
 LINES_PER_BLOCK = 1024
 

@@ -88,7 +88,7 @@ def tree_runs(files: DataFrame, folders: str = layout.RUN_FOLDER) -> DataFrame:
     """
     found = files.where(f"file_name = {literal(RUN_FILE)} AND {matches('folder', folders)}")
     return (
-        first_data_line(spread(found), FOLDER)
+        first_data_line(spread(found), [*FOLDER, "received_at"])
         .where("cells IS NOT NULL")
         .selectExpr("*", *aliased(layout.run_parts() | metric_cells()))
     )
@@ -120,13 +120,14 @@ def loaded_results(checked: DataFrame) -> DataFrame:
     return parsed.selectExpr(*keep, *aliased(columns))
 
 
-def published_points(files: DataFrame) -> DataFrame:
-    """Every line of the curve files in current scenario folders, as published."""
+def published_lines(files: DataFrame) -> DataFrame:
+    """Every line of the curve files in current scenario folders, typed and as parsed."""
     found = files.where(
         f"file_name = {literal(CURVE_FILE)} AND {matches('folder', layout.SCENARIO_FOLDER)}"
-    ).selectExpr("campaign_id", *aliased(layout.condition_parts()), "file_text")
+    ).selectExpr("*", *aliased(layout.condition_parts()))
     texts = {
         "target_iops": f"nullif({cell_under(literal('target_iops'))}, '')",
         "stamp": f"nullif({cell_under(literal('timestamp'))}, '')",
     }
-    return data_lines(found, CURVE).selectExpr(*CURVE, "row_no", *aliased(texts | metric_cells()))
+    lines = data_lines(found, [*CURVE, "received_at"])
+    return lines.selectExpr("*", *aliased(texts | metric_cells()))

@@ -1,5 +1,7 @@
 """Live views of the storage side while its log lines arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,8 +9,9 @@ from kneepoint.functions.sql import literal
 from kneepoint.functions.times import as_clock_time
 from kneepoint.schema import FILE, FOLDER, LEDGER_COUNTERS
 from kneepoint.settings import THRESHOLDS
+from kneepoint.sinks import Table
 from kneepoint.sources import Source, logs
-from kneepoint.streaming.runner import Stream, StreamOptions
+from kneepoint.streaming.runner import Stream, StreamOptions, store_stateful
 
 _LINE = [*FILE, "line_no"]
 
@@ -105,7 +108,7 @@ def stream_latency_with_node_load(
         *load,
     )
     table = stream.output.table("pairs")
-    return stream.run(pairs, "append", table.append, table)
+    return stream.run(pairs, "append", partial(store_stateful, table, Table.append), table)
 
 
 def _busy_latency_samples(stream: Stream) -> DataFrame:

@@ -8,8 +8,9 @@ from kneepoint.functions.sql import ROWS_SO_FAR, over
 from kneepoint.functions.times import as_clock_time
 from kneepoint.operators.notifications import route
 from kneepoint.schema import SWEEP_TARGET
+from kneepoint.sinks import Table
 from kneepoint.sources import Source, read_table
-from kneepoint.streaming.runner import Stream, StreamOptions
+from kneepoint.streaming.runner import Stream, StreamOptions, store_stateful
 
 _STATUS_AFTER = """CASE message_type
     WHEN 'START' THEN 'running'
@@ -30,16 +31,20 @@ def stream_retry_alerts(
     """Queue an alert in the table ``outbox`` as soon as a load has used up its retry budget.
 
     It is a warning, and for the unthrottled run, which a sweep cannot do without, an error too.
+    The table ``failures`` counts the failed attempts at each load.
     """
     stream = Stream(spark, source, output_dir, options)
     key = [*SWEEP_TARGET, "alert_type", "service"]
+    tally = stream.output.table("failures", SWEEP_TARGET)
     outbox = stream.output.table("outbox", key, partition_by=["service"])
     types = "if(target_iops = 'max', array('WARNING', 'ERROR'), array('WARNING'))"
 
     def store(counts: DataFrame, tag: str) -> None:
+        store_stateful(tally, Table.upsert, counts, tag)
         budgets = read_table(spark, source, "campaigns").select("campaign_id", "max_retry")
         alerts = (
-            counts.join(budgets, "campaign_id")
+            tally.written_for(tag)
+            .join(budgets, "campaign_id")
             .where("failures >= max_retry")
             .selectExpr(*SWEEP_TARGET, f"explode({types}) AS alert_type")
         )

@@ -10,9 +10,10 @@ from kneepoint.operators.polyline import summarize
 from kneepoint.operators.sampling import adaptive_results, next_targets
 from kneepoint.schema import CURVE, POINT, RATIOS, SWEEP
 from kneepoint.settings import THRESHOLDS, SamplingRules
+from kneepoint.sinks import Table
 from kneepoint.sources import Source
 from kneepoint.sources.results import checked_result_files, loaded_results
-from kneepoint.streaming.runner import Stream, StreamOptions
+from kneepoint.streaming.runner import Stream, StreamOptions, store_stateful
 
 
 def stream_result_ingest(
@@ -109,7 +110,7 @@ def _keep_derived(
     derived = stream.output.table(name, group)
 
     def store(changed: DataFrame, tag: str) -> None:
-        targets.upsert(changed, tag)
+        store_stateful(targets, Table.upsert, changed, tag)
         touched = targets.written_for(tag).select(*group).distinct()
         derived.upsert(derive(targets.read().join(touched, list(group), "left_semi")), tag)
 

@@ -8,6 +8,7 @@ import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -104,7 +105,21 @@ class Stream:
     def keep_current(self, rows: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
         """Upsert the changes of a streaming aggregate into a table, and read that table."""
         table = self.output.table(name, key)
-        return self.run(rows, "update", table.upsert, table)
+        return self.run(rows, "update", partial(store_stateful, table, Table.upsert), table)
+
+
+def store_stateful(
+    table: Table, write: Callable[[Table, DataFrame, str], Table], batch: DataFrame, tag: str
+) -> None:
+    """Write the batch of a stateful stream.
+
+    State advances only when a batch is computed in full, so a replayed batch is computed even if
+    the table has it already.
+    """
+    if table.has(tag):
+        batch.write.format("noop").mode("append").save()
+    else:
+        write(table, batch, tag)
 
 
 @contextmanager

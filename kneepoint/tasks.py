@@ -1,9 +1,16 @@
-"""Streaming rows in and out of the Arrow batches that a Python task exchanges with Spark."""
+"""What Python tasks share: streaming rows in and out of Arrow batches, and reaching files."""
 
 from collections.abc import Iterable, Iterator
 from itertools import islice
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
+
+
+def open_root(root: str) -> tuple[FileSystem, str]:
+    """The file system of a fully qualified folder, and the folder's path on it."""
+    return FileSystem.from_uri(quote(root.replace("s3a://", "s3://", 1), safe="/:@"))
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
