@@ -99,6 +99,11 @@ def csv_line(cells: str) -> str:
     return rf"concat(array_join({cells}, ',', ''), '\n')"
 
 
+def csv_quoted(text: str) -> str:
+    """Free text as a quoted cell, for files that go to spreadsheets."""
+    return f"""concat('"', replace({text}, '"', '""'), '"')"""
+
+
 def escaped(text: str) -> str:
     """``text`` made safe for HTML and XML content and for double-quoted attributes."""
     for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;")):

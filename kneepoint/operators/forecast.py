@@ -47,18 +47,19 @@ _NUMERIC_FEATURES = [
     # Large, so that the penalty does not keep a missing measure from getting a typical value.
     *[f"if(ln({measure}) IS NULL, 4, 0)" for measure in _MEASURES],
 ]
-# Categories are hashed into this many indicator slots each, so new ones need no vocabulary.
-_CATEGORY_SLOTS = {"media": 32, "protocol": 32, "model_id": 64}
-_WIDTH = len(_NUMERIC_FEATURES) + sum(_CATEGORY_SLOTS.values())
+# Categories are hashed into indicator slots, so new ones need no vocabulary.
+_CATEGORIES = ["media", "protocol", "model_id"]
+_SLOTS_EACH = 64
+_WIDTH = len(_NUMERIC_FEATURES) + len(_CATEGORIES) * _SLOTS_EACH
 
 
 def planned_items(campaigns: DataFrame, models: DataFrame) -> DataFrame:
-    """Each distinct well-formed matrix item with its campaign's ``fold`` and its ``features``."""
-    indicators = [
-        f"transform(sequence(0, {slots - 1}), slot -> double(slot = pmod(xxhash64({name}), {slots})))"
-        for name, slots in _CATEGORY_SLOTS.items()
-    ]
-    features = f"concat({array(map(_on_grid, _NUMERIC_FEATURES))}, {', '.join(indicators)})"
+    """Each distinct well-formed matrix item with its ``fold``, ``features`` and category ``slots``."""
+    first_slots = range(len(_NUMERIC_FEATURES), _WIDTH, _SLOTS_EACH)
+    slots = array(
+        f"{first} + int(pmod(xxhash64({name}), {_SLOTS_EACH}))"
+        for name, first in zip(_CATEGORIES, first_slots)
+    )
     rigs = campaigns.select("campaign_id", "model_id", "server_count", "server_threads")
     return (
         campaign_matrix(campaigns)
@@ -67,7 +68,10 @@ def planned_items(campaigns: DataFrame, models: DataFrame) -> DataFrame:
         .distinct()
         .join(rigs.join(models, "model_id", "left"), "campaign_id")
         .selectExpr(
-            *CURVE, f"int(pmod(xxhash64(campaign_id), {FOLDS})) AS fold", f"{features} AS features"
+            *CURVE,
+            f"int(pmod(xxhash64(campaign_id), {FOLDS})) AS fold",
+            f"{array(map(_on_grid, _NUMERIC_FEATURES))} AS features",
+            f"{slots} AS slots",
         )
     )
 
@@ -85,7 +89,7 @@ def train(items: DataFrame) -> DataFrame:
     """
     cells = (
         items.where("actual_iops IS NOT NULL")
-        .selectExpr("fold", f"array_append(features, {_on_grid('ln(actual_iops)')}) AS row")
+        .selectExpr("fold", "features", "slots", f"{_on_grid('ln(actual_iops)')} AS log_peak")
         .mapInArrow(_normal_equations, "cell bigint, value double")
         .groupBy("cell")
         .agg(F.expr("sum(value) AS value"))
@@ -141,11 +145,11 @@ def _on_grid(value: str) -> str:
 
 
 def _score(items: DataFrame, model: DataFrame) -> DataFrame:
-    terms = "zip_with(features, weights, (feature, weight) -> feature * weight)"
-    log_peak = f"aggregate({terms}, 0D, (total, term) -> total + term)"
+    terms = [f"features[{at}] * weights[{at}]" for at in range(len(_NUMERIC_FEATURES))]
+    log_peak = " + ".join([*terms, *[f"weights[slots[{at}]]" for at in range(len(_CATEGORIES))]])
     # A model has FOLDS + 1 rows.
     return items.join(F.broadcast(model), "held_out").selectExpr(
-        "* EXCEPT (held_out, features, weights)", f"exp({log_peak}) AS predicted_iops"
+        "* EXCEPT (held_out, features, slots, weights)", f"exp({log_peak}) AS predicted_iops"
     )
 
 
@@ -153,7 +157,12 @@ def _normal_equations(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
     sums = np.zeros((FOLDS, _WIDTH + 1, _WIDTH + 1))
     for batch in batches:
         folds = batch["fold"].to_numpy()
-        rows = batch["row"].flatten().to_numpy().reshape(-1, _WIDTH + 1)
+        features, slots = (
+            batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("features", "slots")
+        )
+        rows = np.zeros((len(batch), _WIDTH + 1))
+        rows[:, : features.shape[1]], rows[:, -1] = features, batch["log_peak"].to_numpy()
+        np.put_along_axis(rows, slots, 1, axis=1)
         for fold in np.unique(folds):
             sums[fold] += rows[folds == fold].T @ rows[folds == fold]
     cells = np.flatnonzero(sums)

@@ -50,7 +50,9 @@ def with_totals(
     """
     before, overall = dict(before or {}), dict(overall or {})
     blocks = [*keys, "_block"]
-    rows = rows.withColumn("_block", F.expr(block))
+    # With the null checks that the join implies already in place, both uses share one shuffle.
+    no_nulls = " AND ".join(f"{name} IS NOT NULL" for name in blocks)
+    rows = rows.withColumn("_block", F.expr(block)).where(no_nulls)
     per_block = rows.groupBy(*blocks).agg(
         *[F.expr(f"{how}({of}) AS {name}") for name, (how, of) in (before | overall).items()]
     )

@@ -40,7 +40,8 @@ def file_mode_plan(spark: SparkSession, source: Source, output_dir: str | None =
     output = Output(spark, output_dir)
     lines = pattern_lines(read_table(spark, source, "pattern_files"))
     place = ["campaign_id", "row_no", "is_valid"]
-    valid = output.store("work_list", lines.where("is_valid").select(*place, *_LISTED_TEST))
+    valid = lines.where("is_valid").select(*place, *_LISTED_TEST).sortWithinPartitions(place)
+    valid = output.store("work_list", valid)
     invalid = output.store("quarantine", lines.where("NOT is_valid").select(*place, "line"))
     return valid.unionByName(invalid.drop("line"), allowMissingColumns=True)
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from kneepoint.functions import layout
+from kneepoint.functions.sql import literal, struct
+from kneepoint.functions.text import csv_quoted
 from kneepoint.operators import comparison
 from kneepoint.operators.charts import with_grid_places
 from kneepoint.operators.comparison import CHART, ENTRY
@@ -20,8 +22,8 @@ from kneepoint.plans.inputs import (
     reported_runs,
 )
 from kneepoint.rendering import pages
+from kneepoint.rendering.csv_files import csv_files, names_and_cells
 from kneepoint.schema import CURVE, RATIOS
-from kneepoint.session import cached
 from kneepoint.settings import THRESHOLDS
 from kneepoint.sinks import Output
 from kneepoint.sources import Source, read_table
@@ -61,17 +63,24 @@ def create_comparison_report(
 ) -> DataFrame:
     """On every condition that a comparison's campaigns share, their load at each threshold.
 
-    Replaces the tables ``cutoffs`` and ``points``, both keyed by comparison and condition, and
-    ``refused``, the entries of requests whose campaigns and legends do not pair up.
+    Replaces the tables ``cutoffs`` and ``refused``, the entries of requests whose campaigns and
+    legends do not pair up. Publishes the tree ``compared`` with the points and the cutoffs of each
+    comparison and condition as CSV.
     """
     output = Output(spark, output_dir)
     entries = labelled_entries(spark, source)
     refused = entries.where("NOT accepted").select(*ENTRY, "campaign_id", "legend")
     output.table("refused").replace(refused)
-    points = curve_points(reported_runs(spark, source))
-    with cached(comparison.shared_curves(entries, summarize(points, thresholds))) as shared:
-        output.table("points").replace(_overlaid(shared, points))
-        return output.store("cutoffs", comparison.compared_cutoffs(shared, thresholds))
+    points = output.store("points", curve_points(reported_runs(spark, source)))
+    shared = comparison.shared_curves(entries, summarize(points, thresholds))
+    cutoffs = output.store("cutoffs", comparison.compared_cutoffs(shared, thresholds))
+    compared = cutoffs.where(f"cutoff_ms = {literal(thresholds[0])}")
+    files = [
+        _chart_files(_overlaid(compared, points), "points.csv", ["seq_no", "iops", "resp_time"]),
+        _chart_files(cutoffs, "cutoffs.csv", ["cutoff_ms", "cutoff_iops", "ratio_to_baseline"]),
+    ]
+    output.publish("compared", files)
+    return cutoffs.drop("color")
 
 
 def compare_campaigns(
@@ -118,3 +127,10 @@ def _overlaid(entries: DataFrame, points: DataFrame, *columns: str) -> DataFrame
     return fan_out(entries, lines, CURVE, spread_by="comparison_id").select(
         *CHART, "slot", "seq_no", "iops", "resp_time", "legend", "color", *columns
     )
+
+
+def _chart_files(rows: DataFrame, file_name: str, figures: Sequence[str]) -> DataFrame:
+    path = layout.path_of(layout.COMPARISON_DIR, layout.SCENARIO_DIR, literal(file_name))
+    entry = {"slot": "slot", "legend": csv_quoted("legend"), "color": csv_quoted("color")}
+    columns = names_and_cells(entry | {name: name for name in figures})
+    return csv_files(rows, path, struct("slot", figures[0]), *columns)

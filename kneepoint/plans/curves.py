@@ -61,4 +61,4 @@ def fitted_curve_series(
 ) -> DataFrame:
     """The smooth line of each curve's chart, where the fit is good enough to show."""
     fits = fit_polynomials(curve_points(read_table(spark, source, "run_results")), rules)
-    return fitted_series(fits.where("shown"), rules.grid_size)
+    return fitted_series(fits.where("shown"), rules)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kneepoint.functions.layout import CAMPAIGN_DIR, path_of
-from kneepoint.functions.sql import literal
+from kneepoint.functions.sql import literal, struct
 from kneepoint.operators.attempts import with_failed_checks
 from kneepoint.operators.folders import column_usage
 from kneepoint.plans.inputs import raw_runs
-from kneepoint.rendering import sheets
+from kneepoint.rendering.pieces import whole_files
+from kneepoint.rendering.sheets import with_result_text
 from kneepoint.schema import (
     CONDITION,
     COUNTERS,
@@ -143,13 +144,6 @@ def validate_run_results(
 
 
 def _result_files(runs: DataFrame) -> DataFrame:
-    has_latencies = f"coalesce({', '.join(LATENCIES)}) IS NOT NULL"
-    entries = f"""concat(
-        {sheets.run_entries("stamp")},
-        if({has_latencies}, {sheets.entries(LATENCIES)}, array()),
-        {sheets.node_entries(COUNTERS)})"""
-    return runs.selectExpr("*", f"{entries} AS entries").selectExpr(
-        f"{path_of(CAMPAIGN_DIR, 'folder', literal(RUN_FILE))} AS path",
-        "1 AS position",
-        f"{sheets.one_row_csv()} AS content",
-    )
+    breakdown = f"if(coalesce({', '.join(LATENCIES)}) IS NULL, NULL, {struct(*LATENCIES)})"
+    files = with_result_text(runs.selectExpr("*", f"{breakdown} AS breakdown"), COUNTERS, "stamp")
+    return whole_files(files, path_of(CAMPAIGN_DIR, "folder", literal(RUN_FILE)), "file_text")

@@ -17,7 +17,8 @@ from kneepoint.operators.fleet import with_scenario_parts
 from kneepoint.operators.points import curve_points, latest
 from kneepoint.operators.polyline import cutoff_columns, summarize
 from kneepoint.plans.inputs import raw_runs, reported_points, reported_runs
-from kneepoint.rendering import pages, sheets
+from kneepoint.rendering import pages
+from kneepoint.rendering.csv_files import csv_files, names_and_cells, united_csv_files
 from kneepoint.schema import CONDITION, CURVE, METRICS, RATIOS, STORAGE_SIDE, TREE_ORDER
 from kneepoint.session import cached
 from kneepoint.settings import THRESHOLDS
@@ -25,6 +26,7 @@ from kneepoint.sinks import Output
 from kneepoint.sources import Source, read_table
 from kneepoint.sources.results import tree_runs
 
+_WHOLE_ROW = ["names", "cells"]
 _PEAK_RUN = ["run_id", "target_iops", "started_at"]
 _OTHER_METRICS = [name for name in METRICS if name not in ("iops", "resp_time")]
 
@@ -52,21 +54,15 @@ def create_report(
     files = read_table(spark, source, "report_files")
     if scope.strip("/"):
         files = files.where(F.col("folder").startswith(scope.strip("/") + "/"))
-    # The folder's target and stamp take the place of whatever the file says.
-    own_cells = f"filter({named_cells()}, entry -> entry.name NOT IN ('target_iops', 'timestamp'))"
-    from_folder = sheets.entries({"target_iops": "target_iops", "timestamp": "stamp"})
     points = curve_points(tree_runs(files), ["resp_time", "header", "cells"], order=TREE_ORDER)
-    points = output.store(
-        "points",
-        points.selectExpr("* EXCEPT (header, cells)", f"concat({from_folder}, {own_cells}) AS row"),
-    )
-    summaries = summarize(points, thresholds, ["target_iops", "row"], order=TREE_ORDER)
+    points = output.store("points", _with_whole_row(points))
+    summaries = summarize(points, thresholds, ["target_iops", *_WHOLE_ROW], order=TREE_ORDER)
     summaries = output.store(
         "summaries",
         with_scenario_parts(summaries).withColumnRenamed("target_iops", "target_at_max_iops"),
     )
-    output.publish("report", sheets.csv_files(_report_lines(points, summaries)), into)
-    return summaries.drop("row")
+    output.publish("report", united_csv_files(_report_lines(points, summaries)), into)
+    return summaries.drop(*_WHOLE_ROW)
 
 
 def create_scenario_report(
@@ -111,12 +107,8 @@ def create_dedupcomp_report(
         .join(titles, "campaign_id", "left")
         .selectExpr("* EXCEPT (graph_title)", f"{pages.page_title('graph_title')} AS page_title"),
     )
-    roll_ups = sheets.plain_csv_files(
-        placed,
-        path=path_of(CAMPAIGN_DIR, RATIO_DIR, literal(schema.RATIO_FILE)),
-        position="row_no",
-        columns=summaries.drop("campaign_id").columns,
-    )
+    path = path_of(CAMPAIGN_DIR, RATIO_DIR, literal(schema.RATIO_FILE))
+    roll_ups = csv_files(placed, path, "row_no", *names_and_cells(summaries.columns[1:]))
     indexes = pages.index_pages(placed, CAMPAIGN_DIR, "page_title", pages.ALL_LINKS)
     output.publish("report", roll_ups.unionByName(indexes), into)
     links = {
@@ -209,6 +201,16 @@ def refresh_changed_reports(
     )
 
 
+def _with_whole_row(points: DataFrame) -> DataFrame:
+    """All ``names`` and ``cells`` of each point's file, target and stamp taken from its folder."""
+    own = f"filter({named_cells()}, pair -> pair.name NOT IN ('target_iops', 'timestamp'))"
+    return points.selectExpr("* EXCEPT (header, cells)", f"{own} AS own").selectExpr(
+        "* EXCEPT (own)",
+        "concat(array('target_iops', 'timestamp'), own.name) AS names",
+        "concat(array(target_iops, stamp), own.cell) AS cells",
+    )
+
+
 def _report_lines(points: DataFrame, summaries: DataFrame) -> DataFrame:
     """The lines of all CSV files of a report. A summary appears at each of the three levels."""
 
@@ -218,15 +220,18 @@ def _report_lines(points: DataFrame, summaries: DataFrame) -> DataFrame:
     curve_lines = with_scenario_parts(points).selectExpr(
         f"{path_of(CAMPAIGN_DIR, SCENARIO_DIR, literal(schema.CURVE_FILE))} AS path",
         position("stamp", "folder"),
-        "row AS entries",
+        *_WHOLE_ROW,
     )
-    figures = sheets.entries(summaries.drop("campaign_id", "target_at_max_iops", "row").columns)
+    names, cells = names_and_cells(summaries.drop("campaign_id", *_WHOLE_ROW).columns)
     levels = [
         path_of(CAMPAIGN_DIR, SCENARIO_DIR, literal(schema.SUMMARY_FILE)),
         path_of(CAMPAIGN_DIR, RATIO_DIR, literal(schema.RATIO_FILE)),
         path_of(CAMPAIGN_DIR, literal(schema.CAMPAIGN_FILE)),
     ]
     summary_lines = summaries.selectExpr(
-        position("''", "''"), f"concat({figures}, row) AS entries", f"{array(levels)} AS paths"
-    ).selectExpr("explode(paths) AS path", "position", "entries")
+        f"explode({array(levels)}) AS path",
+        position("''", "''"),
+        f"concat({names}, names) AS names",
+        f"concat({cells}, cells) AS cells",
+    )
     return curve_lines.unionByName(summary_lines)

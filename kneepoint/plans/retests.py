@@ -10,7 +10,7 @@ from kneepoint.operators.points import curve_points, merge_points
 from kneepoint.operators.polyline import spikes
 from kneepoint.operators.thinning import thin
 from kneepoint.plans.inputs import reported_runs
-from kneepoint.rendering.sheets import plain_csv_files
+from kneepoint.rendering.csv_files import csv_files, names_and_cells
 from kneepoint.schema import CONDITION, PATTERN_FILE, POINT
 from kneepoint.sinks import Output
 from kneepoint.sources import Source, read_table, results
@@ -34,12 +34,9 @@ def retest_patterns_from_spikes(
     points = curve_points(reported_runs(spark, source))
     found = spikes(points, min_ratio).select(*POINT, "run_id", "iops", "resp_time", "spike_ratio")
     found = output.store("spikes", found)
-    lists = plain_csv_files(
-        found,
-        path=layout.path_of(layout.CAMPAIGN_DIR, literal(PATTERN_FILE)),
-        position=struct(*CONDITION, "iops", "run_id"),
-        columns=dict(zip(PATTERN_HEADER, [*CONDITION, "target_iops"])),
-    )
+    path = layout.path_of(layout.CAMPAIGN_DIR, literal(PATTERN_FILE))
+    columns = dict(zip(PATTERN_HEADER, [*CONDITION, "target_iops"]))
+    lists = csv_files(found, path, struct(*CONDITION, "iops", "run_id"), *names_and_cells(columns))
     output.publish("patterns", lists, into)
     return found
 

@@ -9,8 +9,10 @@ from kneepoint.functions.sql import literal
 from kneepoint.functions.times import stamp_of
 from kneepoint.operators import folders
 from kneepoint.operators.points import distinct_runs, latest
-from kneepoint.rendering import sheets
+from kneepoint.rendering.pieces import whole_files
+from kneepoint.rendering.sheets import with_result_text
 from kneepoint.schema import FILE, FOLDER, METRICS, RUN_FILE, STORAGE_SIDE
+from kneepoint.session import filter_here
 from kneepoint.sinks import Output
 from kneepoint.sources import Source, read_table
 from kneepoint.sources.logs import distinct_lines
@@ -124,37 +126,25 @@ def export_result_tree(
     runs that share a folder, the one that was recorded last is written.
     """
     output = Output(spark, output_dir)
-    runs = (
-        read_table(spark, source, "run_results")
-        .withColumn("folder", F.expr(layout.run_dir(stamp_of("started_at"))))
-        .where(layout.IN_RUN_FOLDER)
-    )
+    folder = f"{layout.run_dir(stamp_of('started_at'))} AS folder"
+    runs = read_table(spark, source, "run_results").selectExpr("*", folder)
     sharing = distinct_runs(runs, *FOLDER).groupBy(*FOLDER).agg(F.expr("count(*) AS runs"))
-    written = ["target_iops", "started_at", "loaded_at", *METRICS, *STORAGE_SIDE]
-    files = output.store(
-        "report_files",
-        latest(runs, FOLDER, written, order=["run_id"])
-        .join(sharing, FOLDER)
-        .selectExpr("*", f"{sheets.ledger_entries()} AS entries")
-        .selectExpr("*", f"{sheets.one_row_csv()} AS file_text")
-        .selectExpr(
-            *FOLDER,
-            f"{literal(RUN_FILE)} AS file_name",
-            "loaded_at AS received_at",
-            "bigint(octet_length(file_text)) AS size_bytes",
-            "file_text",
-            "runs",
-            "run_id",
-            "iops",
-            "resp_time",
-            "size(entries) AS column_count",
-        ),
+    values = ["target_iops", "started_at", "loaded_at", *METRICS, *STORAGE_SIDE]
+    written = latest(runs, FOLDER, values, order=["run_id"]).join(sharing, FOLDER)
+    described = ["runs", "run_id", "iops", "resp_time", "column_count"]
+    files = with_result_text(filter_here(written, layout.IN_RUN_FOLDER)).selectExpr(
+        *FOLDER,
+        f"{literal(RUN_FILE)} AS file_name",
+        "loaded_at AS received_at",
+        "bigint(octet_length(file_text)) AS size_bytes",
+        "file_text",
+        *described,
     )
+    files = output.store("report_files", files)
     if tree_dir:
-        path = f"{path_of(CAMPAIGN_DIR, 'folder', 'file_name')} AS path"
-        pieces = files.selectExpr(path, "1 AS position", "file_text AS content")
-        output.publish("tree", pieces, into=tree_dir)
-    return files.select(*FOLDER, "runs", "run_id", "iops", "resp_time", "column_count")
+        path = path_of(CAMPAIGN_DIR, "folder", "file_name")
+        output.publish("tree", whole_files(files, path, "file_text"), into=tree_dir)
+    return files.select(*FOLDER, *described)
 
 
 def _contents(files: DataFrame, lines: DataFrame) -> DataFrame:

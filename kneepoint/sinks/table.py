@@ -21,6 +21,9 @@ from kneepoint.functions.sql import over
 # Upserts that may pile up before they are folded into one commit again.
 COMPACT_AFTER = 32
 
+# Up to this many wanted key values are handed to the Parquet reader as a filter.
+_PUSHED_VALUES = 500
+
 _MARKER = re.compile(r"(\d+)-(replace|append|upsert)-(.*)\.json")
 
 
@@ -92,6 +95,15 @@ class Table:
         untouched = self._scan([base]).join(self._scan(later).select(key), key, "left_anti")
         return changes.unionByName(untouched.drop("commit"))
 
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that equal a row of ``wanted`` in its columns, which start the key."""
+        leading = wanted.columns[0]
+        values = [row[0] for row in wanted.select(leading).distinct().take(_PUSHED_VALUES + 1)]
+        rows = self.read()
+        if len(values) <= _PUSHED_VALUES:
+            rows = rows.where(F.col(leading).isin(values))
+        return rows.join(wanted.distinct(), wanted.columns, "left_semi")
+
     def written_for(self, tag: str) -> DataFrame:
         """The rows of the commit with this tag."""
         return self._scan([commit for commit in self._commits if commit.tag == tag]).drop("commit")
@@ -149,6 +161,9 @@ class Table:
         if layout["partition_by"]:
             # Few files per folder, while adaptive execution splits a folder that dominates.
             rows = rows.hint("rebalance", *layout["partition_by"])
+        if layout["key"]:
+            # Sorted files let a filter on the key skip most of their pages.
+            rows = rows.sortWithinPartitions(*layout["partition_by"], *layout["key"])
         folder = f"{self._folder.path}/commit={commit.number}"
         rows.write.parquet(folder, partitionBy=layout["partition_by"] or None)
         self._folder.create_text(commit.marker, json.dumps(layout))

@@ -19,6 +19,7 @@ from kneepoint.functions.text import (
 from kneepoint.functions.times import time_of
 from kneepoint.schema import (
     CONDITION,
+    CORE_HEADERS,
     CURVE,
     CURVE_FILE,
     FOLDER,
@@ -29,9 +30,6 @@ from kneepoint.schema import (
 )
 from kneepoint.session import spread
 
-# The columns that every result file is meant to have; all others are extras.
-CORE_HEADERS = ["target_iops", "timestamp", *METRIC_HEADERS.values()]
-
 # A totals line starts with the clock time and the interval.
 _FIRST_METRIC_FIELD = 2
 

@@ -9,6 +9,7 @@ from kneepoint.operators.points import curve_points
 from kneepoint.operators.polyline import summarize
 from kneepoint.operators.sampling import adaptive_results, next_targets
 from kneepoint.schema import CURVE, POINT, RATIOS, SWEEP
+from kneepoint.session import task_count
 from kneepoint.settings import THRESHOLDS, SamplingRules
 from kneepoint.sinks import Table
 from kneepoint.sources import Source
@@ -29,7 +30,9 @@ def stream_result_ingest(
     quarantine = stream.output.table("quarantine")
 
     def store(files: DataFrame, tag: str) -> None:
-        ledger.append(loaded_results(files), tag)
+        # Files land in a few uneven lumps, and parsing them costs far more than moving them.
+        usable = files.where("status = 'loaded'").repartition(task_count(spark))
+        ledger.append(loaded_results(usable), tag)
         quarantine.append(files.where("status <> 'loaded'"), tag)
 
     checked = checked_result_files(stream.read("report_files"))
@@ -110,8 +113,11 @@ def _keep_derived(
     derived = stream.output.table(name, group)
 
     def store(changed: DataFrame, tag: str) -> None:
+        starts_afresh = not targets.exists()
         store_stateful(targets, Table.upsert, changed, tag)
-        touched = targets.written_for(tag).select(*group).distinct()
-        derived.upsert(derive(targets.read().join(touched, list(group), "left_semi")), tag)
+        runs = targets.written_for(tag)
+        if not starts_afresh:
+            runs = targets.read_matching(runs.select(*group))
+        derived.upsert(derive(runs), tag)
 
     return stream.run(per_target, "update", store, derived)

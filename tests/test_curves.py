@@ -6,6 +6,7 @@ from kneepoint.operators.fitting import fit_polynomials, fitted_series
 from kneepoint.operators.points import curve_points
 from kneepoint.operators.thinning import thin
 from kneepoint.plans import curves, retests
+from kneepoint.settings import FitRules
 from kneepoint.sinks import Output
 from kneepoint.sources import read_table
 from tests.support import brute_force
@@ -63,7 +64,8 @@ def test_fits_equal_high_precision_arithmetic(spark, any_tables):
 def test_a_stored_fit_is_evaluated_without_fitting_again(spark, tables, out):
     cubic = curve(*[(1000 * step, 1 + step**3 / 1000) for step in range(100)])
     curves.best_polynomial_fit(spark, tables(run_results=cubic), out)
-    line = fitted_series(Output(spark, out).table("fits").read(), 4).orderBy("grid_no").collect()
+    fits = Output(spark, out).table("fits").read()
+    line = fitted_series(fits, FitRules(grid_size=4)).orderBy("grid_no").collect()
     assert [point.degree for point in line] == [3] * 4
     assert [point.fitted_resp_time for point in line] == pytest.approx(
         [1 + step**3 / 1000 for step in (0, 33, 66, 99)]

@@ -137,7 +137,14 @@ def test_comparing_named_campaigns(spark, tables, out):
         "new": (150, 1),
         "old": (50, 1 / 3),
     }
-    assert column(stored(spark, out, "points"), "color") == ["red", "red", "teal", "teal"]
+    files = published(spark, out, "compared")
+    points = csv_rows(files.pop(f"comparison-1/{SCENARIO_FOLDER}/points.csv"))
+    assert [point["color"] for point in points] == ["teal", "teal", "red", "red"]
+    [cutoffs] = map(csv_rows, files.values())
+    assert [(row["legend"], row["cutoff_iops"]) for row in cutoffs] == [
+        ("new", "150.0"),
+        ("old", "50.0"),
+    ]
 
 
 def test_requests_that_do_not_pair_up_are_refused(spark, tables, out):
