@@ -5,7 +5,7 @@ from kneepoint.functions.sql import let, literal
 # The text formats: white space, a decimal number, and a latency with its unit.
 WHITE_SPACE = " \t\r"
 NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-LATENCY = r"([0-9.]+)(us|ms)"
+LATENCY = r"[0-9.]+(?:us|ms)"
 BYTE_ORDER_MARK = "\ufeff"
 
 _GAP = f"[{WHITE_SPACE}]"
@@ -45,21 +45,41 @@ def numbers(texts: str) -> str:
     return f"if({all_digits}, try_cast({texts} AS array<double>), {one_by_one})"
 
 
-def milliseconds(text: str) -> str:
-    """The first amount in ``text`` that is followed by ``us`` or ``ms``, in milliseconds."""
-    amount = _finite(f"try_cast({captured(text, LATENCY)} AS double)")
-    converted = f"{amount} / if({captured(text, LATENCY, 2)} = 'us', 1000, 1)"
-    return f"if({text} = '0ms', 0D, {converted})"
-
-
 def fields(line: str) -> str:
     """All fields of a line that white space separates."""
     return f"regexp_extract_all({line}, {literal(_INK + '+')}, 0)"
 
 
-def field(line: str, index: int) -> str:
-    """One field of a line, counted from 0, or the empty string. The rest is not looked at."""
-    return captured(line, rf"\A{_GAP}*+(?:{_INK}++{_GAP}++){{{index}}}({_INK}++)")
+def field(line: str, index: int, pattern: str = f"({_INK}++)") -> str:
+    """What ``pattern`` captures at a line's field ``index``, counted from 0, or the empty string.
+
+    The rest of the line is not looked at, which makes one field far cheaper than all.
+    """
+    return captured(line, rf"\A{_GAP}*+(?:{_INK}++{_GAP}++){{{index}}}{pattern}")
+
+
+def number_field(line: str, index: int, ignoring: str = "") -> str:
+    """:func:`number` of one field, once the character ``ignoring`` is taken out of it."""
+    # Within these characters a cast accepts exactly the numbers.
+    digits = field(line, index, f"([-+.0-9eE{ignoring}]++)(?!{_INK})")
+    return _finite(f"try_cast(replace({digits}, '{ignoring}', '') AS double)")
+
+
+def latency_field(line: str, index: int) -> str:
+    """The first amount in one field that is followed by ``us`` or ``ms``, in milliseconds."""
+    return _milliseconds(field(line, index, f"{_INK}*?({LATENCY})"))
+
+
+def latency_fields(line: str, first: int, count: int) -> str:
+    """:func:`latency_field` of ``count`` fields in a row, as an array."""
+    each_field = literal(f"(?={_INK})(?:{_INK}*?({LATENCY}))?{_INK}*+")
+    amounts = f"slice(regexp_extract_all({line}, {each_field}, 1), {first + 1}, {count})"
+    return f"transform({amounts}, amount -> if(amount = '0ms', 0D, {_milliseconds('amount')}))"
+
+
+def _milliseconds(amount: str) -> str:
+    value = _finite(f"try_cast(substring({amount}, 1, length({amount}) - 2) AS double)")
+    return f"{value} / if(endswith({amount}, 'us'), 1000, 1)"
 
 
 def last_line(text: str) -> str:
@@ -74,6 +94,13 @@ def csv_lines(text: str) -> str:
     return rf"array_remove(transform(split({body}, '\n'), line -> {trimmed('line')}), '')"
 
 
+def has_data_line(text: str) -> str:
+    """Whether :func:`csv_lines` would find more than a header. Reads no further than needed."""
+    blank = f"[{WHITE_SPACE}\n]*+"
+    two_lines = rf"(?s)\A{BYTE_ORDER_MARK}?+{blank}[^\n]++{blank}."
+    return f"({text} RLIKE {literal(two_lines)})"
+
+
 def csv_cells(line: str) -> str:
     """The trimmed cells of a CSV line. The format knows no quoting."""
     padded = " OR ".join(f"contains({line}, {literal(blank)})" for blank in WHITE_SPACE)

@@ -86,7 +86,9 @@ def running_progress(runs: DataFrame) -> DataFrame:
 def latency_drift(runs: DataFrame) -> DataFrame:
     """For loads measured more than once: the last two latencies, and the spread of all."""
     usable = runs.where(f"{MEASURED} AND target_iops <> 'max'")
-    measurements = distinct_runs(usable, *POINT, "started_at", "resp_time")
+    repeated = usable.groupBy(*POINT).agg(F.expr("min(run_id) < max(run_id) AS twice"))
+    retested = usable.join(repeated.where("twice"), POINT, "left_semi")
+    measurements = distinct_runs(retested, *POINT, "started_at", "resp_time")
     newest_first = over(POINT, [f"{name} DESC" for name in LEDGER_ORDER])
     # Spark applies a limit on the row number before the shuffle too, so no load's history is moved.
     last_two = (
@@ -101,7 +103,6 @@ def latency_drift(runs: DataFrame) -> DataFrame:
     )
     spread = (
         ranked_values(measurements, POINT, "resp_time")
-        .where("total > 1")
         .groupBy(*POINT)
         .agg(
             F.expr("max(total) AS measurements"),

@@ -18,6 +18,7 @@ from kneepoint.functions.sql import array
 from kneepoint.operators.planning import campaign_matrix
 from kneepoint.operators.points import latest
 from kneepoint.schema import CURVE
+from kneepoint.session import spread
 
 FOLDS = 10
 
@@ -60,13 +61,12 @@ def planned_items(campaigns: DataFrame, models: DataFrame) -> DataFrame:
         f"{first} + int(pmod(xxhash64({name}), {_SLOTS_EACH}))"
         for name, first in zip(_CATEGORIES, first_slots)
     )
-    rigs = campaigns.select("campaign_id", "model_id", "server_count", "server_threads")
+    rig = ["server_count", "server_threads", *models.drop("model_name").columns]
     return (
-        campaign_matrix(campaigns)
+        campaign_matrix(spread(campaigns).join(models, "model_id", "left"), keep=rig)
         .where(layout.WELL_FORMED)
-        .select(*CURVE, *layout.SCENARIO_PARTS)
+        .select(*CURVE, *layout.SCENARIO_PARTS, *rig)
         .distinct()
-        .join(rigs.join(models, "model_id", "left"), "campaign_id")
         .selectExpr(
             *CURVE,
             f"int(pmod(xxhash64(campaign_id), {FOLDS})) AS fold",

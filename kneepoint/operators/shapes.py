@@ -49,6 +49,8 @@ def cluster_shapes(
     """
     sample = shapes.select(SHAPE).distinct().orderBy(F.xxhash64(*SHAPE)).limit(seed_sample)
     centres = _seeds(np.array(sample.collect()).reshape(-1, len(SHAPE)), clusters)
+    if len(centres) == 0:
+        return shapes.selectExpr("*", "0 AS cluster_no", "0D AS distance"), centres
     means, _ = _means(shapes, centres, centres)
     while True:
         next_means, moving_share = _means(shapes, means, centres)
@@ -56,7 +58,7 @@ def cluster_shapes(
         if moving_share <= _SETTLED_SHARE or len(next_means) < len(means):
             break
         centres, means = means, next_means
-    distances = array(_squared_distance(mean) for mean in (means if len(means) else centres))
+    distances = array(map(_squared_distance, means))
     assigned = shapes.selectExpr("*", f"{_nearest(centres)} AS cluster_no")
     distance = zero_below(f"sqrt({distances}[cluster_no])", _NOISE)
     return assigned.selectExpr("*", f"{distance} AS distance"), means
@@ -90,7 +92,7 @@ def _means(shapes: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple
 def _seeds(sample: np.ndarray, clusters: int) -> np.ndarray:
     """Centres that each attract part of a sample: k-means++ draws, then refined on the sample."""
     if len(sample) <= clusters:
-        return sample if len(sample) else np.zeros((1, len(SHAPE)))
+        return sample
 
     def distances(centres: np.ndarray) -> np.ndarray:
         return np.square(sample[:, None] - centres).sum(axis=2)

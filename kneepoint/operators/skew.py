@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kneepoint.functions.sql import ROWS_BEFORE, aliased, over
+from kneepoint.session import without_broadcast
 
 _COMBINE = {
     "sum": "coalesce({}, 0) + coalesce({}, 0)",
@@ -68,7 +69,8 @@ def with_totals(
         for name, (how, of) in before.items()
     }
     replaced = ", ".join(["_block", *before])
-    return rows.join(carried, blocks).selectExpr(f"* EXCEPT ({replaced})", *aliased(running))
+    started = without_broadcast(rows).join(carried, blocks)
+    return started.selectExpr(f"* EXCEPT ({replaced})", *aliased(running))
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -106,4 +108,4 @@ def fan_out(requests: DataFrame, rows: DataFrame, on: Sequence[str], spread_by:
     salted = requests.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {_SALTS})"))
     in_use = salted.groupBy(*on).agg(F.expr("collect_set(_salt) AS _salts"))
     copies = rows.join(in_use, list(on)).selectExpr("* EXCEPT (_salts)", "explode(_salts) AS _salt")
-    return salted.join(copies, [*on, "_salt"]).drop("_salt")
+    return salted.join(without_broadcast(copies), [*on, "_salt"]).drop("_salt")

@@ -48,3 +48,12 @@ def attachment_links(spark: SparkSession, source: Source) -> DataFrame:
     """The upload name and the link of every file that is attached to a message."""
     messages = read_table(spark, source, "messages")
     return notifications.upload_links(messages, read_table(spark, source, "campaigns"))
+
+
+def compose_messages(spark: SparkSession, source: Source) -> DataFrame:
+    """The text of every delivery, with its attachments linked the way its service shows them."""
+    messages = read_table(spark, source, "messages").drop("attachments", "sent_at").distinct()
+    channels = read_table(spark, source, "channels")
+    deliveries = notifications.route(messages, channels, "message_type")
+    composed = notifications.with_outgoing_text(deliveries, attachment_links(spark, source))
+    return composed.select("message_id", "service", "address", "title", "outgoing_text")

@@ -6,6 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -33,7 +35,7 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="kneepoint-")
     if context.getCheckpointDir() is None:
@@ -58,8 +60,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to give work that is heavy for its bytes, which Spark would lump together."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks to give work that adaptive execution cannot size from its bytes."""
+    if chosen := spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -73,6 +78,18 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def filter_here(rows: DataFrame, condition: str) -> DataFrame:
-    """Filter after an aggregate, where Spark would test a costly condition on every input row."""
+    """Filter at this point, where pushing the condition down would multiply costly parsing."""
     tested = rows.selectExpr("*", f"explode(array({condition})) AS _passes")
     return tested.where("_passes").drop("_passes")
+
+
+def without_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join of ``rows`` shuffle both sides.
+
+    Spark takes exploded rows to be as small as the rows they came from, and would broadcast them.
+    """
+    return rows.hint("merge")
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

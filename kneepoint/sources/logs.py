@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kneepoint.functions import text
 from kneepoint.functions.layout import NODE_LOG
 from kneepoint.functions.sql import aliased, array, literal, struct
-from kneepoint.functions.text import captured, field, fields, milliseconds, number, numbers
 from kneepoint.schema import COUNTERS, FILE, LATENCIES, NODE_FIELDS, PERCENT_COUNTERS
 
 IN_NODE_LOG = f"file_name RLIKE {literal(NODE_LOG)}"
-NODE = captured("file_name", NODE_LOG)
+NODE = text.captured("file_name", NODE_LOG)
 
 # What tells a sample from banners and headings.
 NODE_SAMPLE_MARK = "%"
@@ -22,9 +22,9 @@ IS_LATENCY_SAMPLE = f"contains(line_text, '{LATENCY_SAMPLE_MARK}')"
 LINES_PER_BLOCK = 1024
 
 # Up to this many fields are picked out one by one; for more it pays to split the whole line.
-_FEW_FIELDS = 6
+_FEW_FIELDS = 4
 
-_STORAGE_LATENCY = milliseconds(field("line_text", 1))
+_STORAGE_LATENCY = text.latency_field("line_text", 1)
 
 
 def parse_node_lines(lines: DataFrame, counters: Sequence[str]) -> DataFrame:
@@ -33,7 +33,8 @@ def parse_node_lines(lines: DataFrame, counters: Sequence[str]) -> DataFrame:
     Copies stay in, and streams are welcome.
     """
     values = {
-        name: number(_bare(name, field("line_text", NODE_FIELDS.index(name)))) for name in counters
+        name: text.number_field("line_text", NODE_FIELDS.index(name), _unit(name))
+        for name in counters
     }
     samples = lines.where(f"{IS_NODE_SAMPLE} AND {IN_NODE_LOG}")
     return samples.selectExpr("*", f"{NODE} AS node", *aliased(values))
@@ -57,12 +58,14 @@ def node_samples(
     times = ["logged_at"] if timed else []
     if len(counters) <= _FEW_FIELDS:
         return distinct_lines(parse_node_lines(lines, counters), [*times, *counters], node=NODE)
-    texts = array(_bare(name, f"get(fields, {NODE_FIELDS.index(name)})") for name in counters)
+    texts = array(
+        f"replace(get(fields, {NODE_FIELDS.index(name)}), '{_unit(name)}', '')" for name in counters
+    )
     return (
         distinct_lines(parse_node_lines(lines, ()), [*times, "line_text"], node=NODE)
-        .selectExpr("* EXCEPT (line_text)", f"{fields('line_text')} AS fields")
+        .selectExpr("* EXCEPT (line_text)", f"{text.fields('line_text')} AS fields")
         .selectExpr("* EXCEPT (fields)", f"{texts} AS texts")
-        .selectExpr("* EXCEPT (texts)", f"{numbers('texts')} AS parsed")
+        .selectExpr("* EXCEPT (texts)", f"{text.numbers('texts')} AS parsed")
         .selectExpr("* EXCEPT (parsed)", *_elements("parsed", counters))
     )
 
@@ -73,11 +76,13 @@ def latency_samples(lines: DataFrame, timed: bool = False) -> DataFrame:
     ``timed`` adds ``logged_at``.
     """
     times = ["logged_at"] if timed else []
-    parsed = f"transform(slice(fields, 2, {len(LATENCIES)}), item -> {milliseconds('item')})"
+    parsed = {
+        "policy_name": text.field("line_text", 0),
+        "parsed": text.latency_fields("line_text", 1, len(LATENCIES)),
+    }
     return (
         distinct_lines(lines.where(IS_LATENCY_SAMPLE), [*times, "line_text"])
-        .selectExpr("* EXCEPT (line_text)", f"{fields('line_text')} AS fields")
-        .selectExpr("* EXCEPT (fields)", "get(fields, 0) AS policy_name", f"{parsed} AS parsed")
+        .selectExpr("* EXCEPT (line_text)", *aliased(parsed))
         .selectExpr("* EXCEPT (parsed)", *_elements("parsed", LATENCIES))
     )
 
@@ -115,8 +120,8 @@ def distinct_lines(lines: DataFrame, columns: Sequence[str], **per_file: str) ->
     )
 
 
-def _bare(name: str, text: str) -> str:
-    return f"replace({text}, '%', '')" if name in PERCENT_COUNTERS else text
+def _unit(counter: str) -> str:
+    return "%" if counter in PERCENT_COUNTERS else ""
 
 
 def _elements(values: str, names: Sequence[str]) -> list[str]:

@@ -11,6 +11,7 @@ from kneepoint.functions.text import (
     csv_cells,
     csv_lines,
     fields,
+    has_data_line,
     last_line,
     matches,
     named_cells,
@@ -97,7 +98,7 @@ def checked_result_files(files: DataFrame) -> DataFrame:
     status = f"""CASE
         WHEN NOT {layout.IN_RUN_FOLDER} THEN 'excluded'
         WHEN {time_of(layout.run_parts()["stamp"])} IS NULL THEN 'bad_stamp'
-        WHEN size({csv_lines("file_text")}) > 1 THEN 'loaded'
+        WHEN {has_data_line("file_text")} THEN 'loaded'
         ELSE 'no_data'
     END"""
     found = files.where(f"file_name = {literal(RUN_FILE)}")

@@ -41,8 +41,8 @@ _LINE_ARROW = pa.schema(
 
 def list_files(spark: SparkSession, root: str, start: str = "") -> DataFrame:
     """Every file below ``start``: ``path`` from ``root`` on, ``size_bytes`` and ``modified_us``."""
-    entries = spark.range(1, numPartitions=1).select(F.lit(start).alias("path"))
-    entries = entries.selectExpr("path", "false AS is_file", "0L AS size_bytes", "0L AS modified_us")
+    # Spark assumes no size for rows from Python, so it never mistakes a tree for a small table.
+    entries = spark.createDataFrame([(start, False, 0, 0)], _ENTRY)
     for level in range(_LEVELS_DEALT_OUT + 1):
         expand = partial(_expand_folders, root=root, recursive=level == _LEVELS_DEALT_OUT)
         entries = entries.mapInArrow(expand, _ENTRY).repartition(task_count(spark), "path")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kneepoint.functions.sql import literal
 from kneepoint.functions.times import as_clock_time
 from kneepoint.schema import FILE, FOLDER, LEDGER_COUNTERS
+from kneepoint.session import filter_here
 from kneepoint.settings import THRESHOLDS
 from kneepoint.sinks import Table
 from kneepoint.sources import Source, logs
@@ -113,5 +114,5 @@ def stream_latency_with_node_load(
 
 def _busy_latency_samples(stream: Stream) -> DataFrame:
     samples = logs.parse_latency_lines(stream.read("latency_log_lines"))
-    busy = samples.select(*_LINE, "logged_at", "storage_latency").where("storage_latency > 0")
+    busy = filter_here(samples.select(*_LINE, "logged_at", "storage_latency"), "storage_latency > 0")
     return stream.once(busy, _LINE, "logged_at")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kneepoint.folder import Folder
 from kneepoint.functions.times import as_instant
+from kneepoint.session import SHUFFLE_PARTITIONS, task_count
 from kneepoint.sinks import Output, Table
 from kneepoint.sources import Source, stream_table
 
@@ -89,7 +90,8 @@ class Stream:
             .option("checkpointLocation", f"{self.output.path}/checkpoint")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        with _defaults(self._spark, _STATE_DEFAULTS):
+        partitions = {SHUFFLE_PARTITIONS: str(task_count(self._spark))}
+        with _defaults(self._spark, _STATE_DEFAULTS | partitions):
             query = writer.start()
         try:
             query.awaitTermination()

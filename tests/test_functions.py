@@ -52,13 +52,16 @@ def test_only_finite_decimal_numbers_are_numbers(evaluate):
     expected = {"12": 12, "-1.": -1, "+.5": 0.5, "1E3": 1000}
     expected |= dict.fromkeys(["", "-", "NaN", "inf", "1,204.5", "5d", "0x1p3", "1e999", "1\n", None])
     assert evaluate(text.number("v"), expected) == expected
-    assert evaluate(text.numbers("array('7', v)"), expected) == {v: [7, n] for v, n in expected.items()}
+    assert evaluate(text.numbers("array('7', v)") + "[1]", expected) == expected
+    assert evaluate(text.number_field("concat('7 ', v)", 1), expected) == expected
 
 
 def test_latencies_become_milliseconds(evaluate):
     expected = {"500.00us": 0.5, "1.50ms": 1.5, "<1us": 0.001, "0ms": 0, "7s5ms": 5}
     expected |= dict.fromkeys(["412", "1.20s", "3.10MS", "1.2.5ms", ""])
-    assert evaluate(text.milliseconds("v"), expected) == expected
+    line = "concat(' 9ms ', v, '\\r')"
+    assert evaluate(text.latency_field(line, 1), expected) == expected
+    assert evaluate(f"get({text.latency_fields(line, 1, 2)}, 0)", expected) == expected
 
 
 def test_the_last_line_may_be_blank(evaluate):
