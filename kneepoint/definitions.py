@@ -19,14 +19,15 @@ def defined_jobs() -> list[str]:
 def definition(job: str) -> str:
     """A job's definition as one statement, with the shared steps that it builds on."""
     *steps, _ = _in_order(job)
-    statement = _FILES[job].read_text(encoding="utf-8")
-    if not steps:
-        return statement
-    shared = ",\n".join(f"{name} AS (\n{_FILES[name].read_text(encoding='utf-8')})" for name in steps)
-    return f"WITH {shared}\nSELECT * FROM (\n{statement})"
+    shared = ",\n".join(f"{name} AS (\n{_text(name)})" for name in steps)
+    return f"WITH {shared}\nSELECT * FROM (\n{_text(job)})" if steps else _text(job)
+
+
+def _text(name: str) -> str:
+    return _FILES[name].read_text(encoding="utf-8")
 
 
 def _in_order(name: str) -> list[str]:
-    uses = re.search(r"^-- uses: (.*)", _FILES[name].read_text(encoding="utf-8"), re.MULTILINE)
+    uses = re.search(r"^-- uses: (.*)", _text(name), re.MULTILINE)
     needed = [step for used in (uses[1].split(", ") if uses else []) for step in _in_order(used)]
     return list(dict.fromkeys([*needed, name]))

@@ -18,8 +18,8 @@ def assemble_runs(
     ``nodes`` holds every counter of every node, by node number. Logs count only for campaigns on
     clustered storage; elsewhere they are strays.
     """
-    traces = totals.select(FOLDER).union(latency_lines.select(FOLDER)).union(node_lines.select(FOLDER))
-    folders = filter_here(traces.distinct(), layout.IN_RUN_FOLDER)
+    logged = latency_lines.select(FOLDER).union(node_lines.select(FOLDER))
+    folders = filter_here(totals.select(FOLDER).union(logged).distinct(), layout.IN_RUN_FOLDER)
     nodes = (
         node_means(node_lines)
         .groupBy(*FOLDER)

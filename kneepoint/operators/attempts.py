@@ -7,8 +7,8 @@ from kneepoint.functions import layout
 from kneepoint.functions.numeric import MEASURED, SUCCEEDED
 from kneepoint.functions.sql import array, literal, over, struct
 from kneepoint.functions.times import time_slot, whole_seconds
+from kneepoint.operators import skew
 from kneepoint.operators.points import distinct_runs
-from kneepoint.operators.skew import Total, median, ranked_values, with_totals
 from kneepoint.schema import LEDGER_ORDER, POINT, SWEEP, SWEEP_TARGET
 from kneepoint.settings import MAX_RETRY
 
@@ -60,22 +60,20 @@ def running_progress(runs: DataFrame) -> DataFrame:
         .selectExpr("run_id", "1 AS new_target")
     )
     attempts = distinct_runs(runs, *SWEEP, "started_at", "iops", f"int(NOT {SUCCEEDED}) AS failed")
-    return with_totals(
+    return skew.windowed(
         attempts.join(first_attempts, "run_id", "left"),
         SWEEP,
-        block=time_slot("started_at", _HOUR),
-        order=LEDGER_ORDER,
-        before={
-            "runs": Total("sum", "1"),
-            "targets": Total("sum", "new_target"),
-            "failures": Total("sum", "failed"),
-            "best_iops": Total("max", "iops"),
-        },
-        overall={"began_at": Total("min", "started_at")},
+        LEDGER_ORDER,
+        time_slot("started_at", _HOUR),
+        attempt_no=skew.position(),
+        targets=skew.before("sum", "new_target"),
+        failures=skew.before("sum", "failed"),
+        best_iops=skew.before("max", "iops"),
+        began_at=skew.overall("min", "started_at"),
     ).selectExpr(
         "run_id",
         *SWEEP,
-        "int(runs + 1) AS attempt_no",
+        "attempt_no",
         "targets + coalesce(new_target, 0) AS targets_so_far",
         "failures + failed AS failures_so_far",
         "greatest(best_iops, iops) AS best_iops_so_far",
@@ -87,7 +85,7 @@ def latency_drift(runs: DataFrame) -> DataFrame:
     """For loads measured more than once: the last two latencies, and the spread of all."""
     usable = runs.where(f"{MEASURED} AND target_iops <> 'max'")
     repeated = usable.groupBy(*POINT).agg(F.expr("min(run_id) < max(run_id) AS twice"))
-    retested = usable.join(repeated.where("twice"), POINT, "left_semi")
+    retested = usable.join(skew.detached(repeated.where("twice")), POINT, "left_semi")
     measurements = distinct_runs(retested, *POINT, "started_at", "resp_time")
     newest_first = over(POINT, [f"{name} DESC" for name in LEDGER_ORDER])
     # Spark applies a limit on the row number before the shuffle too, so no load's history is moved.
@@ -102,12 +100,12 @@ def latency_drift(runs: DataFrame) -> DataFrame:
         .where("previous_resp_time IS NOT NULL")
     )
     spread = (
-        ranked_values(measurements, POINT, "resp_time")
+        skew.ranked_values(measurements, POINT, "resp_time")
         .groupBy(*POINT)
         .agg(
             F.expr("max(total) AS measurements"),
             F.expr("min(resp_time) AS min_resp_time"),
-            F.expr(f"{median('resp_time')} AS median_resp_time"),
+            F.expr(f"{skew.median('resp_time')} AS median_resp_time"),
             F.expr("max(resp_time) AS max_resp_time"),
         )
     )

@@ -11,7 +11,9 @@ from kneepoint.functions.sql import ROWS_SO_FAR, over, struct
 from kneepoint.functions.times import month_of
 from kneepoint.operators.points import curve_points, distinct_runs
 from kneepoint.operators.polyline import summarize
+from kneepoint.operators.skew import detached
 from kneepoint.schema import CURVE, LEDGER_ORDER, POINT
+from kneepoint.session import without_broadcast
 
 DELIVERED_CURVE = [*CURVE, "load_month"]
 DELIVERED_POINT = [*DELIVERED_CURVE, "target_iops"]
@@ -41,13 +43,13 @@ def summaries_as_delivered(new_runs: DataFrame, points: DataFrame) -> DataFrame:
     newest = f"max({struct(*LEDGER_ORDER, 'iops', 'resp_time')})"
     while_valid = "filter(months, m -> m >= load_month AND (until IS NULL OR m < until))"
     standing = (
-        points.join(months, CURVE)
-        .selectExpr(
+        points.selectExpr(
             "*",
             f"{newest} {over(POINT, ['load_month'], ROWS_SO_FAR)} AS newest",
             f"lead(load_month) {over(POINT, ['load_month'])} AS until",
         )
-        .selectExpr(*CURVE, "newest.*", f"explode({while_valid}) AS load_month")
+        .join(detached(months), CURVE)
+        .selectExpr(*POINT, "newest.*", f"explode({while_valid}) AS load_month")
     )
-    summaries = summarize(standing, curve=DELIVERED_CURVE)
+    summaries = without_broadcast(summarize(standing, curve=DELIVERED_CURVE))
     return changes.join(summaries, DELIVERED_CURVE, "left").fillna(0, ["points"])

@@ -21,7 +21,9 @@ def thread_advice(runs: DataFrame, campaigns: DataFrame) -> DataFrame:
         WHEN peak.resp_time / min_latency < {_SATURATED_GROWTH} THEN 'more_threads'
         ELSE 'keep'
     END"""
-    threads = campaigns.selectExpr("campaign_id", "bigint(server_count) * server_threads AS threads")
+    threads = campaigns.selectExpr(
+        "campaign_id", "bigint(server_count) * server_threads AS threads"
+    )
     return (
         curve_points(runs, ["resp_time", "queue_depth"])
         .where(MEASURED)
@@ -51,7 +53,8 @@ def peak_bottlenecks(runs: DataFrame) -> DataFrame:
         struct(latency=f"breakdown.{name}", precedence=str(-place), name=literal(name))
         for place, name in enumerate(LATENCY_COMPONENTS)
     )
-    nodes = f"transform(nodes, (n, place) -> {struct(cpu='n.cpu', precedence='-place', node='n.node')})"
+    ranked_node = struct(cpu="n.cpu", precedence="-place", node="n.node")
+    nodes = f"transform(nodes, (n, place) -> {ranked_node})"
     columns = ["breakdown", "nodes"]
     return (
         peaks(curve_points(runs, columns), ["run_id", *columns])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kneepoint.functions import layout
 from kneepoint.functions.numeric import ratio
 from kneepoint.functions.sql import aliased, literal, over, struct
-from kneepoint.operators.skew import Total, median, ranked_values, with_totals
+from kneepoint.operators import skew
 from kneepoint.schema import CONDITION, CURVE, RATIOS
 
 _WORKLOAD = ["random_sequential", "block_size_kb"]
@@ -71,12 +71,13 @@ def best_models(
     """Per condition, the catalogued models with the highest exact median of ``cutoff_iops``."""
     group = [*CONDITION, "model_id"]
     reached = with_model(cutoffs.where("cutoff_iops IS NOT NULL"), campaigns)
+    median = skew.median("cutoff_iops")
     # Rounding keeps interpolation noise from deciding between equal medians.
     best_first = over(CONDITION, ["round(median_cutoff, 3) DESC", "model_id"])
     return (
-        ranked_values(reached, group, "cutoff_iops")
+        skew.ranked_values(reached, group, "cutoff_iops")
         .groupBy(*group)
-        .agg(F.expr("max(total) AS curves"), F.expr(f"{median('cutoff_iops')} AS median_cutoff"))
+        .agg(F.expr("max(total) AS curves"), F.expr(f"{median} AS median_cutoff"))
         .join(models.select("model_id", "model_name"), "model_id")
         .selectExpr("*", f"row_number() {best_first} AS place")
         .where(f"place <= {places}")
@@ -88,12 +89,12 @@ def peak_changes(peak_loads: DataFrame, campaigns: DataFrame, min_ratio: float)
     """Each peak load against that of the previous campaign on the same model and condition."""
     order = ["created_at", "campaign_id"]
     return (
-        with_totals(
+        skew.windowed(
             with_model(peak_loads, campaigns, "created_at"),
             ["model_id", *CONDITION],
-            block="date(created_at)",
-            order=order,
-            before={"previous": Total("max", struct(*order, "max_iops"))},
+            order,
+            "date(created_at)",
+            previous=skew.previous(struct("campaign_id", "max_iops")),
         )
         .where("previous IS NOT NULL")
         .selectExpr(
@@ -113,7 +114,8 @@ def reduction_gains(summaries: DataFrame, cutoff: str) -> DataFrame:
     is_base = "dedup_ratio = 1 AND compression_ratio = 1"
 
     def against_base(column: str) -> str:
-        return ratio(column, f"max(if({is_base}, {column}, NULL)) {over(['campaign_id', 'scenario'])}")
+        base = f"max(if({is_base}, {column}, NULL)) {over(['campaign_id', 'scenario'])}"
+        return ratio(column, base)
 
     return summaries.selectExpr(
         *CURVE,

@@ -17,7 +17,7 @@ from kneepoint.sources.results import first_data_line, metric_cells, tree_runs
 _LAST_GENERATION = 999
 _SCENARIO_OF_FILE = "substring_index(folder, '/', 2)"
 
-_FOLDER_KINDS = {
+_KINDS = {
     "root": "",
     "ratio": layout.RATIO_FOLDER,
     "scenario": layout.SCENARIO_FOLDER,
@@ -48,7 +48,7 @@ EXPORT_LEVELS = {
 
 def classify_folders(files: DataFrame) -> DataFrame:
     """The ``kind`` of every folder, and what its name says for that kind."""
-    cases = [f"WHEN {matches('folder', form)} THEN '{kind}'" for kind, form in _FOLDER_KINDS.items()]
+    cases = [f"WHEN {matches('folder', form)} THEN '{kind}'" for kind, form in _KINDS.items()]
     parts = layout.run_parts()
     has_ratios = "kind NOT IN ('root', 'ignored')"
     described = {
@@ -115,8 +115,8 @@ def archive_moves(files: DataFrame, campaigns: DataFrame) -> DataFrame:
     free = f"array_min(array_except(sequence(1, {_LAST_GENERATION}), taken))"
     new_folder = "concat_ws('.', old_folder, lpad(string(new_no), 3, '0'))"
     return (
-        folders.join(campaigns.select("campaign_id", "merge_mode"), "campaign_id", "left")
-        .selectExpr("*", f"{taken} AS taken")
+        folders.selectExpr("*", f"{taken} AS taken")
+        .join(campaigns.select("campaign_id", "merge_mode"), "campaign_id", "left")
         .selectExpr(
             "*", f"if(merge_mode = 'rename' AND old_folder = {plain_name}, {free}, NULL) AS new_no"
         )
@@ -148,7 +148,7 @@ def generation_peaks(files: DataFrame) -> DataFrame:
     key = [*CURVE, "generation"]
     runs = tree_runs(files, layout.RUN_FOLDER_OF_ANY_GENERATION)
     runs = runs.withColumn("generation", F.expr(layout.generation()))
-    points = curve_points(runs, curve=key, order=TREE_ORDER).repartition(*CURVE)
+    points = curve_points(runs, curve=key, order=TREE_ORDER)
     current = f"max(if(generation = 0, iops, NULL)) {over(CURVE)}"
     return peaks(points, ["resp_time"], key, TREE_ORDER).selectExpr(
         *key,

@@ -18,7 +18,7 @@ from kneepoint.functions.sql import array
 from kneepoint.operators.planning import campaign_matrix
 from kneepoint.operators.points import latest
 from kneepoint.schema import CURVE
-from kneepoint.session import spread
+from kneepoint.tasks import as_matrix
 
 FOLDS = 10
 
@@ -55,7 +55,7 @@ _WIDTH = len(_NUMERIC_FEATURES) + len(_CATEGORIES) * _SLOTS_EACH
 
 
 def planned_items(campaigns: DataFrame, models: DataFrame) -> DataFrame:
-    """Each distinct well-formed matrix item with its ``fold``, ``features`` and category ``slots``."""
+    """Each distinct well-formed matrix item: its ``fold``, ``features`` and category ``slots``."""
     first_slots = range(len(_NUMERIC_FEATURES), _WIDTH, _SLOTS_EACH)
     slots = array(
         f"{first} + int(pmod(xxhash64({name}), {_SLOTS_EACH}))"
@@ -63,7 +63,7 @@ def planned_items(campaigns: DataFrame, models: DataFrame) -> DataFrame:
     )
     rig = ["server_count", "server_threads", *models.drop("model_name").columns]
     return (
-        campaign_matrix(spread(campaigns).join(models, "model_id", "left"), keep=rig)
+        campaign_matrix(campaigns.join(models, "model_id", "left"), keep=rig)
         .where(layout.WELL_FORMED)
         .select(*CURVE, *layout.SCENARIO_PARTS, *rig)
         .distinct()
@@ -128,7 +128,7 @@ def score_held_out(items: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def held_out_errors(scored: DataFrame) -> DataFrame:
-    """Mean absolute log error of :func:`score_held_out` per ``fold``, and overall with fold null."""
+    """Mean absolute log error of :func:`score_held_out` per ``fold``, and overall (fold null)."""
     return (
         scored.where("actual_iops IS NOT NULL")
         .rollup("fold")
@@ -157,9 +157,7 @@ def _normal_equations(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
     sums = np.zeros((FOLDS, _WIDTH + 1, _WIDTH + 1))
     for batch in batches:
         folds = batch["fold"].to_numpy()
-        features, slots = (
-            batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("features", "slots")
-        )
+        features, slots = as_matrix(batch["features"]), as_matrix(batch["slots"])
         rows = np.zeros((len(batch), _WIDTH + 1))
         rows[:, : features.shape[1]], rows[:, -1] = features, batch["log_peak"].to_numpy()
         np.put_along_axis(rows, slots, 1, axis=1)

@@ -1,8 +1,8 @@
 """From runs to the points of a curve.
 
-A standing regression test measures the same few loads all year, so a curve's runs grow without
-limit while its points, one per requested load, do not. Everything that orders a curve therefore
-starts from :func:`curve_points`, which discards superseded runs before they are shuffled.
+A standing regression test measures the same few loads all year, so a curve has far more runs than
+points, one per requested load. Everything that orders a curve therefore starts from
+:func:`curve_points`, which discards superseded runs before they are shuffled.
 """
 
 from collections.abc import Sequence
@@ -11,11 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kneepoint.functions.sql import struct
+from kneepoint.operators.skew import band
 from kneepoint.schema import CURVE, LEDGER_ORDER, POINT
+from kneepoint.session import ROW_GROUP_BYTES, input_bytes
 
 # Unthrottled runs queue up so much work that their latency says nothing about the curve.
 IS_POINT = "iops IS NOT NULL AND target_iops <> 'max'"
 
+# The most points of one curve that a single task is asked to sort.
+LONGEST_CURVE = 1_000_000
+
 
 def distinct_runs(runs: DataFrame, *columns: str) -> DataFrame:
     """``run_id`` and ``columns`` of every run, once however often its row was delivered."""
@@ -54,6 +59,27 @@ def curve_points(
     return latest(runs.where(IS_POINT), [*curve, "target_iops"], ["iops", *columns], order)
 
 
+def load_blocks(points: DataFrame) -> str | None:
+    """Blocks of ``iops`` to order curves in, or None if no curve can be too long for one task.
+
+    A curve has no more points than there are different targets. Labs ask for round loads, so there
+    are few, and plain windows do. For any sizeable input this is checked rather than trusted, at
+    the price of scanning the target column right away.
+    """
+    targets = points.select("target_iops").distinct()
+    if input_bytes(points) < ROW_GROUP_BYTES or targets.count() <= LONGEST_CURVE:
+        return None
+    return band("iops", per_doubling=1024)
+
+
+def by_curve(points: DataFrame, blocks: str | None) -> DataFrame:
+    """Partition curves that need no :func:`load_blocks` once, for all the steps that follow.
+
+    Otherwise Spark would keep the partitioning of an earlier join, with a whole campaign per task.
+    """
+    return points if blocks else points.repartition(*CURVE)
+
+
 def points_with_history(runs: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Like :func:`curve_points`, also counting the runs that each point ``superseded``."""
     values = ["iops", *columns]
@@ -68,7 +94,7 @@ def points_with_history(runs: DataFrame, columns: Sequence[str]) -> DataFrame:
 def merge_points(stored: DataFrame, incoming: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The newer of the stored and the incoming point of each target, and the ``outcome``.
 
-    ``columns`` must include ``started_at`` and all come from the winner. A tie keeps what is stored.
+    ``columns`` must include ``started_at`` and all come from the winner. Ties keep what is stored.
     """
     outcome = """CASE
         WHEN stored IS NULL THEN 'inserted'

@@ -3,8 +3,7 @@
 A curve's *polyline* joins those of its points that have a latency, in order of achieved load and
 then time. Its *cutoff* for a threshold is the lowest load at which that line meets it.
 
-Neighbours come from a window over the points, which spills rather than gathers a curve in memory,
-and the aggregates that follow reuse its partitioning.
+Neighbours come from one window over the points, whose partitioning the aggregates then reuse.
 """
 
 from collections.abc import Sequence
@@ -13,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kneepoint.functions.numeric import crossing, cutoff_column
-from kneepoint.functions.sql import aliased, array, literal, over, struct
-from kneepoint.operators.points import highest
+from kneepoint.functions.sql import aliased, array, literal, struct
+from kneepoint.operators import skew
+from kneepoint.operators.points import by_curve, highest, load_blocks
 from kneepoint.schema import CURVE, LEDGER_ORDER
 from kneepoint.settings import THRESHOLDS
 
@@ -26,11 +26,14 @@ def segments(
 
     Points without latency are kept, after the end of the line, where they cross nothing.
     """
-    along = over(curve, ["resp_time IS NULL", "iops", *order])
-    return points.selectExpr(
-        "*",
-        f"row_number() {along} AS seq_no",
-        f"lag({struct('iops', 'resp_time', *order)}) {along} AS previous",
+    blocks = load_blocks(points)
+    return skew.windowed(
+        by_curve(points, blocks),
+        curve,
+        ["resp_time IS NULL", "iops", *order],
+        blocks and struct("resp_time IS NULL", blocks),
+        seq_no=skew.position(),
+        previous=skew.previous(struct("iops", "resp_time", *order)),
     )
 
 
@@ -122,29 +125,32 @@ def campaign_cutoffs(points: DataFrame, campaigns: DataFrame) -> DataFrame:
 def crossings(points: DataFrame, thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
     """Every pair of neighbours that meets a threshold, numbered along the curve."""
     levels = array(map(literal, cutoff_columns(thresholds).values()))
-    return (
+    found = (
         segments(points.where("resp_time IS NOT NULL"))
         .selectExpr("*", f"explode({levels}) AS cutoff_ms")
         .selectExpr("*", f"{_crossing_at('cutoff_ms')} AS crossing_iops")
         .where("crossing_iops IS NOT NULL")
-        .selectExpr(
-            *CURVE,
-            "cutoff_ms",
-            f"row_number() {over([*CURVE, 'cutoff_ms'], ['seq_no'])} AS crossing_no",
-            "previous.run_id AS from_run_id",
-            "run_id AS to_run_id",
-            "crossing_iops",
-            "if(resp_time > previous.resp_time, 'up', 'down') AS direction",
-        )
+    )
+    numbered = skew.windowed(
+        found, [*CURVE, "cutoff_ms"], ["seq_no"], load_blocks(points), crossing_no=skew.position()
+    )
+    return numbered.selectExpr(
+        *CURVE,
+        "cutoff_ms",
+        "crossing_no",
+        "previous.run_id AS from_run_id",
+        "run_id AS to_run_id",
+        "crossing_iops",
+        "if(resp_time > previous.resp_time, 'up', 'down') AS direction",
     )
 
 
 def spikes(points: DataFrame, min_ratio: float) -> DataFrame:
     """The points whose latency is more than ``min_ratio`` times that of both neighbours."""
-    along = over(CURVE, ["iops", *LEDGER_ORDER])
+    neighbours = {"before": skew.previous("resp_time"), "after": skew.following("resp_time")}
+    line = points.where("resp_time IS NOT NULL")
     return (
-        points.where("resp_time IS NOT NULL")
-        .selectExpr("*", f"lag(resp_time) {along} AS before", f"lead(resp_time) {along} AS after")
+        skew.windowed(line, CURVE, ["iops", *LEDGER_ORDER], load_blocks(points), **neighbours)
         .where("before IS NOT NULL AND after IS NOT NULL AND greatest(before, after) > 0")
         .selectExpr(
             "* EXCEPT (before, after)",

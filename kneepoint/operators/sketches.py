@@ -16,8 +16,6 @@ from kneepoint.schema import CONDITION
 # 2^14 registers give a standard error of 0.8%.
 _LOG2_REGISTERS = 14
 
-_PERIOD = "coalesce(month, 'all') AS period"
-
 
 def month_label(time: str) -> str:
     """A time's month as yyyy-MM."""
@@ -41,8 +39,7 @@ def quantile_sketches(
 
 def by_period(monthly_sketches: DataFrame, size: int) -> DataFrame:
     """:func:`quantile_sketches` per ``month``, and their merger as the ``period`` 'all'."""
-    groups = monthly_sketches.groupingSets([["model_id", "month"], ["model_id"]], "model_id", "month")
-    return groups.agg(*_merged(size)).selectExpr("model_id", _PERIOD, "samples", "largest", "sketch")
+    return _monthly_and_overall(monthly_sketches, *_merged(size))
 
 
 def quantile(share: float) -> str:
@@ -62,15 +59,19 @@ def load_point_coverage(runs: DataFrame, campaigns: DataFrame) -> DataFrame:
             F.expr("max(started_at) AS last_started_at"),
         )
     )
+    return _monthly_and_overall(
+        with_model(per_campaign, campaigns),
+        F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS load_points"),
+        F.expr("min(first_started_at) AS first_started_at"),
+        F.expr("max(last_started_at) AS last_started_at"),
+    )
+
+
+def _monthly_and_overall(rows: DataFrame, *figures: Column) -> DataFrame:
     return (
-        with_model(per_campaign, campaigns)
-        .groupingSets([["model_id", "month"], ["model_id"]], "model_id", "month")
-        .agg(
-            F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS load_points"),
-            F.expr("min(first_started_at) AS first_started_at"),
-            F.expr("max(last_started_at) AS last_started_at"),
-        )
-        .selectExpr("model_id", _PERIOD, "* EXCEPT (model_id, month)")
+        rows.groupingSets([["model_id", "month"], ["model_id"]], "model_id", "month")
+        .agg(*figures)
+        .selectExpr("model_id", "coalesce(month, 'all') AS period", "* EXCEPT (model_id, month)")
     )
 
 

@@ -5,72 +5,107 @@ answers with each key cut into blocks, so that a key holding a third of the data
 over the cluster.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kneepoint.functions.sql import ROWS_BEFORE, aliased, over
+from kneepoint.functions.sql import ALL_ROWS, ROWS_BEFORE, aliased, over, struct
 from kneepoint.session import without_broadcast
 
-_COMBINE = {
-    "sum": "coalesce({}, 0) + coalesce({}, 0)",
-    "min": "least({}, {})",
-    "max": "greatest({}, {})",
-}
+Total = Literal["sum", "min", "max"]
 
+_COMBINED = {
+    "sum": "coalesce({outside}, 0) + coalesce({inside}, 0)",
+    "min": "least({outside}, {inside})",
+    "max": "greatest({outside}, {inside})",
+}
 _SALTS = 64
 
 
-class Total(NamedTuple):
-    """An aggregate that can be computed block by block: ``Total("sum", "1")`` counts rows."""
+class Lookup(NamedTuple):
+    """A window column in a form that can be computed block by block.
+
+    ``function`` runs over ``frame`` twice: over the ``value`` of the rows *inside* a block, and
+    over the ``summary`` of the blocks *outside* it. ``combined`` joins the two results.
+    """
+
+    function: str
+    value: str
+    frame: str
+    summary: str
+    combined: str
+
+
+def before(total: Total, value: str) -> Lookup:
+    """A total over the rows strictly before this one. An empty sum is 0."""
+    return Lookup(total, value, ROWS_BEFORE, total + "({value})", _COMBINED[total])
+
+
+def overall(total: Total, value: str) -> Lookup:
+    """A total over the whole group."""
+    return Lookup(total, value, ALL_ROWS, total + "({value})", "coalesce({outside}, {inside})")
+
+
+def position() -> Lookup:
+    """The row's number in its group, from 1."""
+    return before("sum", "1")._replace(combined=f"int({_COMBINED['sum']} + 1)")
+
 
-    how: Literal["sum", "min", "max"]
-    of: str
+def previous(value: str) -> Lookup:
+    """A value, which must not be null, of the row before."""
+    return Lookup("lag", value, "", "max_by({value}, {order})", "coalesce({inside}, {outside})")
 
 
-def with_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    block: str,
-    order: Sequence[str] = (),
-    before: Mapping[str, Total] | None = None,
-    overall: Mapping[str, Total] | None = None,
+def following(value: str) -> Lookup:
+    """A value, which must not be null, of the row after."""
+    return Lookup("lead", value, "", "min_by({value}, {order})", "coalesce({inside}, {outside})")
+
+
+def windowed(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: str | None, **columns: Lookup
 ) -> DataFrame:
-    """Add totals over the earlier rows of each row's group, and over its whole group.
+    """Add window ``columns`` over the groups ``keys``, without sorting any group in one task.
 
-    Each block is reduced to one row, those rows are accumulated per group, and the result is
-    joined back as the starting value for a window within the block.
+    Each block is reduced to one row, the window runs over those rows, and the result is joined
+    back to complete a window within each block.
 
     Args:
         keys: The group. Must not be null.
-        block: A non-null expression that cuts a group into pieces and never falls along ``order``.
-        before: Columns to add that cover the rows strictly before this one in ``order``.
-        overall: Columns to add that cover the whole group.
+        block: A non-null expression that cuts a group into pieces and never falls along ``order``,
+            or None for groups that are known to be small.
     """
-    before, overall = dict(before or {}), dict(overall or {})
+
+    def completed(name: str, group: Sequence[str], outside: str) -> str:
+        function, value, frame, _, combined = columns[name]
+        inside = f"{function}({value}) {over(group, order, frame)}"
+        return f"{combined.format(inside=inside, outside=outside)} AS {name}"
+
+    if block is None:
+        return rows.selectExpr("*", *[completed(name, keys, "NULL") for name in columns])
+
     blocks = [*keys, "_block"]
     # With the null checks that the join implies already in place, both uses share one shuffle.
     no_nulls = " AND ".join(f"{name} IS NOT NULL" for name in blocks)
     rows = rows.withColumn("_block", F.expr(block)).where(no_nulls)
-    per_block = rows.groupBy(*blocks).agg(
-        *[F.expr(f"{how}({of}) AS {name}") for name, (how, of) in (before | overall).items()]
-    )
-    earlier_blocks = over(keys, ["_block"], ROWS_BEFORE)
-    carried = per_block.selectExpr(
-        *blocks,
-        *[f"{how}({name}) {earlier_blocks} AS {name}" for name, (how, _) in before.items()],
-        *[f"{how}({name}) {over(keys)} AS {name}" for name, (how, _) in overall.items()],
+    summaries, across = {}, {}
+    for name, column in columns.items():
+        summaries[name] = column.summary.format(value=column.value, order=struct(*order))
+        across[name] = f"{column.function}({name}) {over(keys, ['_block'], column.frame)}"
+    outside = (
+        rows.groupBy(*blocks)
+        .agg(*map(F.expr, aliased(summaries)))
+        .selectExpr(*blocks, f"{struct(**across)} AS _outside")
     )
-    earlier_rows = over(blocks, order, ROWS_BEFORE)
-    running = {
-        name: _COMBINE[how].format(name, f"{how}({of}) {earlier_rows}")
-        for name, (how, of) in before.items()
-    }
-    replaced = ", ".join(["_block", *before])
-    started = without_broadcast(rows).join(carried, blocks)
-    return started.selectExpr(f"* EXCEPT ({replaced})", *aliased(running))
+    added = [completed(name, blocks, f"_outside.{name}") for name in columns]
+    joined = without_broadcast(rows).join(outside, blocks)
+    return joined.selectExpr("* EXCEPT (_block, _outside)", *added)
+
+
+def band(value: str, per_doubling: int) -> str:
+    """Blocks on a logarithmic scale, for loads and latencies that span orders of magnitude."""
+    return f"floor(signum({value}) * log2(1 + abs({value}) * 1000) * {per_doubling})"
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -80,10 +115,8 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     group's rows. Group the result by ``keys`` and use :func:`value_at_rank` or :func:`median`.
     """
     counts = rows.groupBy(*keys, value).agg(F.expr("count(*) AS copies"))
-    copies = Total("sum", "copies")
-    # Bands on a logarithmic scale suit loads and latencies, which span many orders of magnitude.
-    band = f"floor(signum({value}) * log2(1 + abs({value}) * 1000) * 4)"
-    return with_totals(counts, keys, band, [value], {"smaller": copies}, {"total": copies})
+    totals = {"smaller": before("sum", "copies"), "total": overall("sum", "copies")}
+    return windowed(counts, keys, [value], band(value, per_doubling=8), **totals)
 
 
 def value_at_rank(value: str, rank: str) -> str:
@@ -98,6 +131,15 @@ def median(value: str) -> str:
     return f"({lower} + {upper}) / 2"
 
 
+def detached(per_key: DataFrame) -> DataFrame:
+    """An aggregate, ready to be joined back on its own key to rows that one key may dominate.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and an
+    aggregate that is still partitioned by the key would not.
+    """
+    return per_key.hint("rebalance")
+
+
 def fan_out(requests: DataFrame, rows: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
     """Inner join for keys that many ``requests`` ask for and that have many ``rows``.
 
@@ -106,6 +148,6 @@ def fan_out(requests: DataFrame, rows: DataFrame, on: Sequence[str], spread_by:
     the copies never outnumber the result.
     """
     salted = requests.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {_SALTS})"))
-    in_use = salted.groupBy(*on).agg(F.expr("collect_set(_salt) AS _salts"))
+    in_use = detached(salted.groupBy(*on).agg(F.expr("collect_set(_salt) AS _salts")))
     copies = rows.join(in_use, list(on)).selectExpr("* EXCEPT (_salts)", "explode(_salts) AS _salt")
     return salted.join(without_broadcast(copies), [*on, "_salt"]).drop("_salt")

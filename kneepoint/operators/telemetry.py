@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kneepoint.functions.sql import aliased, literal, struct
+from kneepoint.functions.sql import aliased, literal, over, struct
 from kneepoint.functions.times import whole_seconds
-from kneepoint.operators.skew import Total, ranked_values, value_at_rank, with_totals
+from kneepoint.operators import skew
 from kneepoint.schema import COUNTERS, FILE, FOLDER, LATENCIES
+from kneepoint.session import without_broadcast
 from kneepoint.sources import logs
 
 PERCENTILES = (50, 95, 99)
@@ -86,18 +87,16 @@ def stalls(lines: DataFrame) -> DataFrame:
     idle samples that share a label, and the busy sample that ends them.
     """
     samples = logs.node_samples(lines, ["storage_iops"], timed=True)
-    labelled = with_totals(
+    labelled = skew.windowed(
         samples.where("storage_iops IS NOT NULL").selectExpr("*", "storage_iops = 0 AS idle"),
         FILE,
-        block="line_block",
-        order=["line_no"],
-        before={
-            "last_busy": Total("max", "if(idle, NULL, struct(line_no, storage_iops))"),
-            "last_line_no": Total("max", "line_no"),
-        },
+        ["line_no"],
+        "line_block",
+        last_busy=skew.before("max", "if(idle, NULL, struct(line_no, storage_iops))"),
+        after_idle=skew.previous("idle"),
     )
     return (
-        labelled.where("last_busy IS NOT NULL AND (idle OR last_line_no > last_busy.line_no)")
+        labelled.where("last_busy IS NOT NULL AND (idle OR after_idle)")
         .groupBy(*FILE, "node", F.expr("last_busy.line_no AS follows"))
         .agg(
             F.expr("min(line_no) AS first_line_no"),
@@ -114,17 +113,25 @@ def stalls(lines: DataFrame) -> DataFrame:
 
 def warmup_effect(lines: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Mean storage latency per folder during warm-up, after it, and over both."""
-    seconds = with_totals(
-        logs.latency_timeline(lines),
-        FOLDER,
-        block="xxhash64(file_name, line_block)",
-        overall={"began_at": Total("min", "logged_at")},
+    block = [*FILE, "line_block"]
+    seconds = logs.latency_timeline(lines).dropna(subset=block)
+    # The end of warm-up reaches the samples block by block, so no long run ends up in one task.
+    steady_from = f"min(began_at) {over(FOLDER)} + make_dt_interval(0, 0, 0, test_warmup)"
+    limits = (
+        seconds.groupBy(*block)
+        .agg(F.expr("min(logged_at) AS began_at"))
+        .join(campaigns.select("campaign_id", "test_warmup"), "campaign_id")
+        .repartition(*FOLDER)
+        .selectExpr(*block, f"{steady_from} AS steady_from")
     )
-    warming = "logged_at - began_at < make_dt_interval(0, 0, 0, test_warmup) AS warming"
     return (
-        seconds.where("is_sample")
-        .join(campaigns.select("campaign_id", "test_warmup"), "campaign_id")
-        .selectExpr(*FOLDER, warming, "if(storage_latency > 0, storage_latency, NULL) AS latency")
+        without_broadcast(seconds.where("is_sample"))
+        .join(limits, block)
+        .selectExpr(
+            *FOLDER,
+            "logged_at < steady_from AS warming",
+            "if(storage_latency > 0, storage_latency, NULL) AS latency",
+        )
         .groupBy(*FOLDER)
         .agg(
             F.expr("count(latency) FILTER (WHERE warming) AS warmup_samples"),
@@ -151,7 +158,7 @@ def flush_effect(latency_lines: DataFrame, node_lines: DataFrame) -> DataFrame:
         .where("flushing IS NOT NULL")
     )
     return (
-        logs.busy_latency_samples(latency_lines, timed=True)
+        without_broadcast(logs.busy_latency_samples(latency_lines, timed=True))
         .join(flushes, second)
         .groupBy(*FOLDER)
         .agg(
@@ -169,13 +176,13 @@ def latency_tail(lines: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     figures = {
         "samples": "max(total)",
         **{
-            f"p{percent}": value_at_rank("storage_latency", f"({percent} * total + 99) div 100")
-            for percent in PERCENTILES
+            f"p{p}": skew.value_at_rank("storage_latency", f"({p} * total + 99) div 100")
+            for p in PERCENTILES
         },
         "worst": "max(storage_latency)",
         **{f"over_{ms}ms": f"sum(if(storage_latency > {ms}, copies, 0))" for ms in thresholds},
     }
-    ranked = ranked_values(logs.busy_latency_samples(lines), FOLDER, "storage_latency")
+    ranked = skew.ranked_values(logs.busy_latency_samples(lines), FOLDER, "storage_latency")
     return ranked.groupBy(*FOLDER).agg(*map(F.expr, aliased(figures)))
 
 

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kneepoint.functions.numeric import MEASURED, interpolate
-from kneepoint.functions.sql import literal, over, struct
-from kneepoint.operators.points import latest
+from kneepoint.functions.sql import literal, struct
+from kneepoint.operators import skew
+from kneepoint.operators.points import by_curve, latest, load_blocks
 from kneepoint.schema import CURVE
 from kneepoint.session import checkpointed
 
@@ -32,26 +33,26 @@ def thin(points: DataFrame, tolerance: float, points_per_task: int = POINTS_PER_
 
     A curve's ends have depth 0; every other point is one deeper than the deeper end of its span.
     """
-    candidates = latest(points.where(MEASURED).repartition(*CURVE), [*CURVE, "iops"], _VALUES[1:])
-    in_spans = checkpointed(
-        candidates.selectExpr(
-            *CURVE,
-            *_VALUES,
-            f"min({_PLACE}) {over(CURVE)} AS span_start",
-            f"max({_PLACE}) {over(CURVE)} AS span_end",
-        )
-    )
+    blocks = load_blocks(points)
+    candidates = latest(by_curve(points.where(MEASURED), blocks), [*CURVE, "iops"], _VALUES[1:])
+    ends = {"span_start": skew.overall("min", _PLACE), "span_end": skew.overall("max", _PLACE)}
+    in_spans = checkpointed(skew.windowed(candidates, CURVE, (), blocks, **ends))
     is_end = "iops IN (span_start.iops, span_end.iops)"
     selected = [in_spans.where(is_end).selectExpr(*CURVE, *_VALUES, "0 AS depth")]
     inside, depth = in_spans.where(f"NOT {is_end}"), 1
-    while not inside.groupBy(*_SPAN).count().where(f"count > {points_per_task}").isEmpty():
-        in_spans = checkpointed(_split_spans(inside, tolerance))
+    while not (long := _long_spans(inside, points_per_task)).isEmpty():
+        selected.append(_finish_spans(inside.join(long, _SPAN, "left_anti"), tolerance, depth))
+        in_spans = checkpointed(_split_spans(inside.join(long, _SPAN, "left_semi"), tolerance))
         selected.append(in_spans.where(is_end).selectExpr(*CURVE, *_VALUES, f"{depth} AS depth"))
         inside, depth = in_spans.where(f"NOT {is_end}"), depth + 1
     selected.append(_finish_spans(inside, tolerance, depth))
     return reduce(DataFrame.unionByName, selected)
 
 
+def _long_spans(inside: DataFrame, points_per_task: int) -> DataFrame:
+    return skew.detached(inside.groupBy(*_SPAN).count().where(f"count > {points_per_task}"))
+
+
 def _split_spans(inside: DataFrame, tolerance: float) -> DataFrame:
     """Split every span at its farthest point. Spans that are already close enough drop out."""
     ends = ["span_start.iops", "span_start.resp_time", "span_end.iops", "span_end.resp_time"]
@@ -62,7 +63,7 @@ def _split_spans(inside: DataFrame, tolerance: float) -> DataFrame:
         .groupBy(*_SPAN)
         .agg(F.expr(f"max_by({_PLACE}, struct(deviation, -iops)) AS split"))
     )
-    return inside.join(farthest, _SPAN).selectExpr(
+    return inside.join(skew.detached(farthest), _SPAN).selectExpr(
         *CURVE,
         *_VALUES,
         "if(iops < split.iops, span_start, split) AS span_start",

@@ -42,7 +42,7 @@ def comparison_coverage(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def comparison_scoreboard(spark: SparkSession, source: Source) -> DataFrame:
-    """One score per compared campaign: its peak load against the baseline's on shared conditions."""
+    """One score per compared campaign: its peak loads against those of the baseline."""
     peaks = peak_loads(reported_runs(spark, source))
     return comparison.scores(labelled_entries(spark, source), peaks)
 
@@ -115,9 +115,8 @@ def comparison_chart_series(
         with_scenario_parts(chart_entries(spark, source)), ["comparison_id", *RATIOS]
     )
     placed = output.store("charts", placed)
-    indexes = pages.index_pages(
-        placed.where("entry_no = 0"), layout.COMPARISON_DIR, pages.page_title("''"), pages.CHART_LINK
-    )
+    charts, title = placed.where("entry_no = 0"), pages.page_title("''")
+    indexes = pages.index_pages(charts, layout.COMPARISON_DIR, title, pages.CHART_LINK)
     output.publish("comparisons", indexes, into)
     return _overlaid(placed, curve_points(reported_runs(spark, source)), "grid_row", "grid_col")
 

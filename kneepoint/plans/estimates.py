@@ -41,7 +41,7 @@ def predict_peak_iops(
 
 
 def score_campaigns(spark: SparkSession, source: Source, *, model_dir: str) -> DataFrame:
-    """Predicted peak loads for new campaigns, by the model that :func:`predict_peak_iops` stored."""
+    """Predicted peak loads of new campaigns, by the model that was stored in ``model_dir``."""
     model = Output(spark, model_dir).table("model").read()
     return forecast.score_new(_planned_items(spark, source), model).select(*CURVE, "predicted_iops")
 
@@ -57,7 +57,8 @@ def cluster_curve_shapes(
     points = curve_points(read_table(spark, source, "run_results"))
     stored = output.store("shapes", shapes.curve_shapes(points))
     clustered, means = shapes.cluster_shapes(stored, clusters)
-    centres = {"cluster_no": pa.array(range(len(means)), pa.int32()), **dict(zip(shapes.SHAPE, means.T))}
+    numbers = pa.array(range(len(means)), pa.int32())
+    centres = {"cluster_no": numbers, **dict(zip(shapes.SHAPE, means.T))}
     output.table("centres").replace(spark.createDataFrame(pa.table(centres)))
     return clustered
 

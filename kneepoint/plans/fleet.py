@@ -45,20 +45,24 @@ def model_leaderboard(
     )
 
 
-def campaign_regressions(spark: SparkSession, source: Source, *, min_ratio: float = 0.9) -> DataFrame:
+def campaign_regressions(
+    spark: SparkSession, source: Source, *, min_ratio: float = 0.9
+) -> DataFrame:
     """Each peak load against the previous campaign's on the same model, flagged where it fell."""
     loads = peak_loads(read_table(spark, source, "run_results"))
     return fleet.peak_changes(loads, read_table(spark, source, "campaigns"), min_ratio)
 
 
-def data_reduction_effect(spark: SparkSession, source: Source, *, threshold: float = 2) -> DataFrame:
+def data_reduction_effect(
+    spark: SparkSession, source: Source, *, threshold: float = 2
+) -> DataFrame:
     """How deduplication and compression change peak load and a cutoff against irreducible data."""
     summaries = summarize(curve_points(read_table(spark, source, "run_results")), [threshold])
     return fleet.reduction_gains(summaries, cutoff_column(threshold))
 
 
 def thread_sizing_diagnosis(spark: SparkSession, source: Source) -> DataFrame:
-    """Per curve, whether the hosts used too many threads (latency soars) or too few (it is flat)."""
+    """Per curve, whether the hosts used too many threads (latency soars) or too few (flat)."""
     runs = read_table(spark, source, "run_results")
     return diagnosis.thread_advice(runs, read_table(spark, source, "campaigns"))
 

@@ -33,7 +33,10 @@ def route_messages(spark: SparkSession, source: Source, output_dir: str | None =
     """
     content = ["message_type", "sent_at", "title", "message_body"]
     messages = read_table(spark, source, "messages").selectExpr(
-        "message_id", "campaign_id", *content, "coalesce(array_size(attachments), 0) AS attachment_count"
+        "message_id",
+        "campaign_id",
+        *content,
+        "coalesce(array_size(attachments), 0) AS attachment_count",
     )
     channels = read_table(spark, source, "channels")
     key = ["message_id", "service"]

@@ -41,7 +41,9 @@ def retest_patterns_from_spikes(
     return found
 
 
-def thin_retest_points(spark: SparkSession, source: Source, *, tolerance: float = 0.05) -> DataFrame:
+def thin_retest_points(
+    spark: SparkSession, source: Source, *, tolerance: float = 0.05
+) -> DataFrame:
     """The few loads that preserve each curve's shape, so that a retest needs fewer runs."""
     points = curve_points(read_table(spark, source, "run_results"))
     return thin(points, tolerance).select(*POINT, "depth", "run_id", "iops", "resp_time")

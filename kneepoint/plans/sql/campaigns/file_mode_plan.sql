@@ -13,7 +13,8 @@ checked AS (
         replace(lines[row_no + 1][list_position(lines[1], 'scenario')], '_', '-') AS s,
         coalesce(regexp_full_match(
             d || ',' || c || ',' || i || ',' || s,
-            '([0-9]{1,9},){3}(rand|seq)-bs(0|[1-9][0-9]{0,8})k-read(0|[1-9][0-9]{0,8})'), false) AS is_valid
+            '([0-9]{1,9},){3}(rand|seq)-bs(0|[1-9][0-9]{0,8})k-read(0|[1-9][0-9]{0,8})'), false)
+                AS is_valid
     FROM (SELECT *, unnest(range(1, len(lines))) AS row_no FROM files)
 ),
 valid AS (

@@ -12,7 +12,8 @@ WITH listed AS (
 ),
 named AS (
     SELECT *, regexp_extract(
-        scenario, '^(rand|seq)-bs(0|[1-9][0-9]{0,8})k-read(0|[1-9][0-9]{0,8})$', ['a', 'b', 'r']) AS parts
+        scenario, '^(rand|seq)-bs(0|[1-9][0-9]{0,8})k-read(0|[1-9][0-9]{0,8})$', ['a', 'b', 'r'])
+            AS parts
     FROM listed
 )
 SELECT campaign_id,

@@ -4,7 +4,8 @@ SELECT campaign_id, row_no,
     dedup_ratio, compression_ratio, scenario, target_iops, rebuild, checkpoint_id
 FROM file_mode_plan JOIN (
     SELECT campaign_id, checkpoint_id, min(row_no) AS finished
-    FROM file_mode_plan p JOIN last_checkpoints c USING (campaign_id, dedup_ratio, compression_ratio)
+    FROM file_mode_plan p JOIN last_checkpoints c
+        USING (campaign_id, dedup_ratio, compression_ratio)
     WHERE test_mode = 'file' AND p.scenario = replace(c.scenario, '_', '-')
         AND replace(target_iops, 'max', '0')::BIGINT = iops
     GROUP BY ALL

@@ -5,7 +5,8 @@ WITH grid AS (
             PARTITION BY comparison_id, dedup_ratio, compression_ratio
             ORDER BY random_sequential, block_size_kb)::INT AS grid_row,
         row_number() OVER (
-            PARTITION BY comparison_id, dedup_ratio, compression_ratio, random_sequential, block_size_kb
+            PARTITION BY comparison_id, dedup_ratio, compression_ratio, random_sequential,
+                block_size_kb
             ORDER BY read_ratio DESC)::INT AS grid_col
     FROM comparison_coverage JOIN scenarios USING (scenario)
     WHERE is_shared

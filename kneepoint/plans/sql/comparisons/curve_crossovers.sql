@@ -5,7 +5,8 @@ WITH sides AS (
     WHERE e.campaign_id <> baseline_id
 ),
 loads AS (
-    SELECT DISTINCT comparison_id, slot, dedup_ratio, compression_ratio, scenario, x AS iops FROM sides
+    SELECT DISTINCT comparison_id, slot, dedup_ratio, compression_ratio, scenario,
+        x AS iops FROM sides
 ),
 differences AS (
     SELECT comparison_id, slot, dedup_ratio, compression_ratio, scenario, iops,

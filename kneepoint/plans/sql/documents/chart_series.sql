@@ -1,9 +1,11 @@
 -- uses: polyline, cutoffs, summaries
 WITH drawn AS (
-    SELECT * FROM cutoffs JOIN summaries USING (campaign_id, dedup_ratio, compression_ratio, scenario)
+    SELECT * FROM cutoffs JOIN summaries
+        USING (campaign_id, dedup_ratio, compression_ratio, scenario)
     WHERE max_latency IS NOT NULL
 )
-SELECT campaign_id, dedup_ratio, compression_ratio, scenario, 'actual' AS series, seq_no::INT AS seq_no,
+SELECT campaign_id, dedup_ratio, compression_ratio, scenario, 'actual' AS series,
+    seq_no::INT AS seq_no,
     iops AS x, resp_time AS y, NULL::DOUBLE AS x2, NULL::DOUBLE AS y2, 'blue' AS color
 FROM polyline
 UNION ALL

@@ -13,7 +13,8 @@ WITH parts AS (
     FROM peaks
 )
 SELECT campaign_id, dedup_ratio, compression_ratio, scenario, run_id,
-    CASE WHEN top_latency > 0 THEN names[list_position(latencies, top_latency)] END AS top_component,
+    CASE WHEN top_latency > 0
+        THEN names[list_position(latencies, top_latency)] END AS top_component,
     top_latency,
     top_latency / nullif(breakdown.storage_latency, 0) AS top_share,
     CASE WHEN list_max(cpus) IS NOT NULL

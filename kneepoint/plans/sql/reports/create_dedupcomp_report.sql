@@ -1,6 +1,7 @@
 -- uses: peaks, scenarios
 SELECT campaign_id, dedup_ratio, compression_ratio, scenario,
-    row_number() OVER (page ORDER BY random_sequential, block_size_kb, read_ratio DESC)::INT AS row_no,
+    row_number() OVER (page ORDER BY random_sequential, block_size_kb, read_ratio DESC)::INT
+        AS row_no,
     dense_rank() OVER (page ORDER BY random_sequential, block_size_kb)::INT AS grid_row,
     row_number() OVER (
         PARTITION BY campaign_id, dedup_ratio, compression_ratio, random_sequential, block_size_kb

@@ -10,7 +10,8 @@ line AS (
     SELECT campaign_id, folder, lag(iops) OVER along AS x0, lag(resp_time) OVER along AS y0
     FROM kept WHERE resp_time IS NOT NULL
     WINDOW along AS (
-        PARTITION BY campaign_id, dedup_ratio, compression_ratio, scenario ORDER BY iops, stamp, folder)
+        PARTITION BY campaign_id, dedup_ratio, compression_ratio, scenario
+        ORDER BY iops, stamp, folder)
 )
 SELECT campaign_id, dedup_ratio, compression_ratio, scenario,
     split_part(scenario, '-', 1) AS random_sequential,

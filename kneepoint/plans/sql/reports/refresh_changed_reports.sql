@@ -24,6 +24,7 @@ SELECT campaign_id, dedup_ratio, compression_ratio, scenario, load_month, new_ru
     min(CASE WHEN sign(y0 - 2) <> sign(resp_time - 2)
         THEN x0 + (2 - y0) * (iops - x0) / (resp_time - y0) END) AS cutoff_2ms
 FROM deliveries
-LEFT JOIN standing USING (campaign_id, dedup_ratio, compression_ratio, scenario, load_month, new_runs)
+LEFT JOIN standing
+    USING (campaign_id, dedup_ratio, compression_ratio, scenario, load_month, new_runs)
 LEFT JOIN line USING (run_id, load_month)
 GROUP BY ALL

@@ -18,7 +18,8 @@ FROM (
         [trim(cell, E' \t\r') FOR cell IN string_split(lines[1], ',')] AS header,
         [trim(cell, E' \t\r') FOR cell IN string_split(lines[row_no + 1], ',')] AS cells,
         [CASE WHEN regexp_full_match(cell, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-            AND isfinite(try_cast(cell AS DOUBLE)) THEN cell::DOUBLE END FOR cell IN cells] AS numbers
+            AND isfinite(try_cast(cell AS DOUBLE)) THEN cell::DOUBLE END
+            FOR cell IN cells] AS numbers
     FROM (
         SELECT *, unnest(range(1, len(lines))) AS row_no
         FROM (

@@ -2,4 +2,5 @@
 -- uses: points
 SELECT * FROM points
 QUALIFY row_number() OVER (
-    PARTITION BY campaign_id, dedup_ratio, compression_ratio, scenario ORDER BY iops DESC, started_at, run_id) = 1
+    PARTITION BY campaign_id, dedup_ratio, compression_ratio, scenario
+    ORDER BY iops DESC, started_at, run_id) = 1

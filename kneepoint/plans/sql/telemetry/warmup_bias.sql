@@ -7,7 +7,8 @@ SELECT campaign_id, folder,
     count(*) FILTER (storage_latency > 0 AND logged_at < steady_from) AS warmup_samples,
     count(*) FILTER (storage_latency > 0 AND logged_at >= steady_from) AS steady_samples,
     avg(storage_latency) FILTER (storage_latency > 0 AND logged_at < steady_from) AS warmup_latency,
-    avg(storage_latency) FILTER (storage_latency > 0 AND logged_at >= steady_from) AS steady_latency,
+    avg(storage_latency) FILTER (storage_latency > 0 AND logged_at >= steady_from)
+        AS steady_latency,
     avg(storage_latency) FILTER (storage_latency > 0) AS overall_latency,
     overall_latency / steady_latency AS bias_ratio
 FROM parse_latency_samples JOIN warmups USING (campaign_id, folder)

@@ -2,7 +2,8 @@
 WITH folders AS (
     SELECT *, CASE
         WHEN folder = '' THEN 'root'
-        WHEN regexp_full_match(folder, 'dedup(0|[1-9][0-9]{0,8})_comp(0|[1-9][0-9]{0,8})') THEN 'ratio'
+        WHEN regexp_full_match(folder, 'dedup(0|[1-9][0-9]{0,8})_comp(0|[1-9][0-9]{0,8})')
+            THEN 'ratio'
         WHEN archive_no IS NOT NULL THEN 'archived'
         WHEN is_scenario THEN 'scenario'
         WHEN is_run THEN 'run'

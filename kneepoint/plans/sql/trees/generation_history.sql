@@ -9,7 +9,8 @@ WITH generations AS (
         FROM result_rows JOIN folder_names USING (folder)
         WHERE is_run AND iops IS NOT NULL AND target_iops <> 'max'
         QUALIFY row_number() OVER (
-            PARTITION BY campaign_id, dedup_ratio, compression_ratio, scenario, generation, target_iops
+            PARTITION BY campaign_id, dedup_ratio, compression_ratio, scenario, generation,
+                target_iops
             ORDER BY stamp DESC, folder DESC) = 1
     )
     GROUP BY ALL

@@ -13,7 +13,7 @@ from kneepoint.sources import Source, read_table
 def auto_mode_replay(
     spark: SparkSession, source: Source, *, rules: SamplingRules = SamplingRules()
 ) -> DataFrame:
-    """Each adaptive sweep step by step: the load it asks for, in which phase, and the run it got."""
+    """Each adaptive sweep step by step: the load it asks for, the phase, and the run it got."""
     results = sampling.adaptive_results(read_table(spark, source, "run_results"))
     return sampling.trace_steps(sampling.trace_sweeps(results, rules))
 

@@ -14,7 +14,9 @@ def node_stat_means(spark: SparkSession, source: Source) -> DataFrame:
     return telemetry.node_means(read_table(spark, source, "node_log_lines"))
 
 
-def node_stats_wide(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def node_stats_wide(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """Node means as one wide row per run, with a column for every node and counter.
 
     Replaces the tables ``node_means`` and ``wide``. The columns depend on the nodes that were
@@ -42,7 +44,7 @@ def log_completeness(spark: SparkSession, source: Source) -> DataFrame:
     expected = read_table(spark, source, "campaigns").selectExpr(
         "campaign_id", "bigint(test_duration) + test_warmup AS expected_samples"
     )
-    is_complete = "if(expected_samples IS NULL, NULL, samples >= expected_samples AND lost_lines = 0)"
+    is_complete = "samples >= expected_samples AND lost_lines = 0"
     return (
         node_logs.selectExpr("'node' AS log_kind", "*")
         .union(latency_logs.selectExpr("'latency'", "*"))
@@ -55,7 +57,7 @@ def log_completeness(spark: SparkSession, source: Source) -> DataFrame:
             "lost_lines",
             "samples",
             "expected_samples",
-            f"{is_complete} AS is_complete",
+            f"if(expected_samples IS NULL, NULL, {is_complete}) AS is_complete",
             "max_delay_seconds",
         )
     )

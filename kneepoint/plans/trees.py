@@ -150,7 +150,8 @@ def export_result_tree(
 def _contents(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The content of each file in pieces: all of it where it is known whole, else line by line."""
     known = "file_bytes" if "file_bytes" in files.columns else "binary(file_text)"
-    whole = files.selectExpr(*FILE, "0 AS position", f"{known} AS content").where("content IS NOT NULL")
+    captured = files.where(f"{known} IS NOT NULL")
+    whole = captured.selectExpr(*FILE, "0 AS position", f"{known} AS content")
     by_line = distinct_lines(lines, ["line_text"]).selectExpr(
         *FILE, "line_no AS position", r"binary(concat_ws('', line_text, '\n')) AS content"
     )

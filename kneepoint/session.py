@@ -18,7 +18,7 @@ _DEFAULTS = {
 }
 
 # The usual size of a Parquet row group, the smallest unit that a scan can hand to a task.
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
+ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -67,14 +67,20 @@ def task_count(spark: SparkSession) -> int:
     return cores if _is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that ``rows`` are read from, without running anything.
+
+    Inputs of unknown size count as huge.
+    """
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it is too small to occupy them, ahead of costly parsing."""
-    if rows.isStreaming:
-        return rows
+    """Deal an input out to all cores if it is too small to occupy them, ahead of costly work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    is_small_scan = size < cores * _ROW_GROUP_BYTES and rows.inputFiles()
-    return rows.repartition(cores) if is_small_scan else rows
+    is_small = not rows.isStreaming and input_bytes(rows) < cores * ROW_GROUP_BYTES
+    return rows.repartition(cores) if is_small else rows
 
 
 def filter_here(rows: DataFrame, condition: str) -> DataFrame:

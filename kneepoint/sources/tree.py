@@ -71,7 +71,10 @@ class ReportTree:
         return spark.createDataFrame([], TABLES[name])
 
     def _placed(
-        self, spark: SparkSession, read: Callable[[DataFrame, str], DataFrame], columns: Sequence[str]
+        self,
+        spark: SparkSession,
+        read: Callable[[DataFrame, str], DataFrame],
+        columns: Sequence[str],
     ) -> DataFrame:
         """What ``read`` makes of each root's listing, keyed by campaign, folder and file name."""
         frames = []

@@ -83,7 +83,7 @@ def read_lines(
         return pd.DataFrame(counts, columns=["lines", "marked"])
 
     earlier = over(["path"], ["start"], ROWS_BEFORE)
-    before = [f"coalesce(sum(counts.{name}) {earlier}, 0) AS {name}" for name in ("lines", "marked")]
+    before = [f"coalesce(sum(counts.{n}) {earlier}, 0) AS {n}" for n in ("lines", "marked")]
     return (
         files.where("size_bytes > 0")
         .selectExpr("*", f"explode(sequence(0L, size_bytes - 1, {bytes_per_task}L)) AS start")

@@ -114,5 +114,5 @@ def stream_latency_with_node_load(
 
 def _busy_latency_samples(stream: Stream) -> DataFrame:
     samples = logs.parse_latency_lines(stream.read("latency_log_lines"))
-    busy = filter_here(samples.select(*_LINE, "logged_at", "storage_latency"), "storage_latency > 0")
+    busy = filter_here(samples.drop("line_text", "received_at"), "storage_latency > 0")
     return stream.once(busy, _LINE, "logged_at")

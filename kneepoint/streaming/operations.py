@@ -72,10 +72,11 @@ def stream_campaign_status(
     messages = stream.read("messages").selectExpr(
         "message_id", "campaign_id", "sent_at", "upper(message_type) AS message_type"
     )
-    change = f"if({_STATUS_AFTER} IS NULL, NULL, struct(sent_at, message_id, {_STATUS_AFTER} AS status))"
+    change = "if(status IS NULL, NULL, struct(sent_at, message_id, status))"
     counted = {"reports": "REPORT", "warnings": "WARNING", "errors": "ERROR"}
     board = (
         stream.once(messages, ["message_id"], "sent_at")
+        .selectExpr("*", f"{_STATUS_AFTER} AS status")
         .groupBy("campaign_id")
         .agg(
             F.expr(f"max({change}) AS change"),
@@ -122,12 +123,13 @@ def stream_test_sessions(
         )
         .selectExpr("* EXCEPT (window)", f"{as_clock_time('window.start')} AS slot_start")
     )
-    pause = f"first_at - lag(last_at) {over(['campaign_id'], ['slot_start'])}"
+    by_time = ["campaign_id"], ["slot_start"]
+    pause = f"first_at - lag(last_at) {over(*by_time)}"
     breaks = f"count_if(pause > INTERVAL {max_pause_minutes} MINUTES)"
     return (
         stream.keep_current(slots, "slots", ["campaign_id", "slot_start"])
         .selectExpr("*", f"{pause} AS pause")
-        .selectExpr("*", f"{breaks} {over(['campaign_id'], ['slot_start'], ROWS_SO_FAR)} AS session")
+        .selectExpr("*", f"{breaks} {over(*by_time, ROWS_SO_FAR)} AS session")
         .groupBy("campaign_id", "session")
         .agg(
             F.expr("min(first_at) AS session_start"),

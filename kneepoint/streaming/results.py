@@ -1,6 +1,7 @@
 """Ledger, curves and work lists that follow the results as they arrive, late or twice."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ def stream_result_ingest(
     *,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Append result files to ``ledger`` or ``quarantine`` as they land, and count what both hold."""
+    """Append result files to ``ledger`` or ``quarantine`` as they land, and count both."""
     stream = Stream(spark, source, output_dir, options)
     ledger = stream.output.table("ledger", partition_by=RATIOS)
     quarantine = stream.output.table("quarantine")
@@ -62,7 +63,8 @@ def stream_latest_points(
     stream = Stream(spark, source, output_dir, options)
     values = ["iops", "throughput", "resp_time"]
     points = curve_points(stream.read("run_results"), values)
-    return stream.keep_current(points.select(*POINT, "run_id", "started_at", *values), "points", POINT)
+    points = points.select(*POINT, "run_id", "started_at", *values)
+    return stream.keep_current(points, "points", POINT)
 
 
 def stream_live_cutoffs(
@@ -94,7 +96,7 @@ def stream_next_targets(
     """Keep the table ``work_list`` current: the load that each adaptive sweep measures next."""
     stream = Stream(spark, source, output_dir, options)
     results = adaptive_results(stream.read("run_results"))
-    return _keep_derived(stream, results, SWEEP, lambda rows: next_targets(rows, rules), "work_list")
+    return _keep_derived(stream, results, SWEEP, partial(next_targets, rules=rules), "work_list")
 
 
 def _keep_derived(

@@ -5,7 +5,8 @@ WITH typed AS (
     FROM messages
 )
 SELECT campaign_id,
-    coalesce(last(state ORDER BY sent_at, message_id) FILTER (state IS NOT NULL), 'unknown') AS status,
+    coalesce(last(state ORDER BY sent_at, message_id) FILTER (state IS NOT NULL), 'unknown')
+        AS status,
     max(sent_at) FILTER (state IS NOT NULL) AS status_since,
     count(*) FILTER (kind = 'REPORT') AS reports,
     count(*) FILTER (kind = 'WARNING') AS warnings,

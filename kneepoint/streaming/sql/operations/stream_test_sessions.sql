@@ -10,7 +10,8 @@ SELECT campaign_id,
     count(*) AS runs,
     count(*) FILTER (iops IS NULL OR iops <= 0) AS failed_runs
 FROM (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY campaign_id ORDER BY started_at) AS pauses
+    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY campaign_id ORDER BY started_at)
+        AS pauses
     FROM marked
 )
 GROUP BY campaign_id, pauses

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator
 from itertools import islice
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 
@@ -25,3 +26,14 @@ def batches_of(
     """``rows`` packed into batches of at most ``size``."""
     while batch := list(islice(rows, size)):
         yield pa.record_batch([list(column) for column in zip(*batch)], schema=schema)
+
+
+def as_matrix(lists: pa.ListArray) -> np.ndarray:
+    """A column of equally long lists as a matrix that may be changed."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1).copy()
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """One flat list for each entry along the first axis."""
+    offsets = np.arange(len(matrix) + 1) * np.prod(matrix.shape[1:])
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())

@@ -7,7 +7,7 @@ and the addresses included, is made up for the tests.
 from datetime import datetime, timedelta
 from random import Random
 
-from kneepoint.schema import LATENCIES, LATENCY_LOG, LEDGER_COUNTERS, METRIC_HEADERS, METRICS
+from kneepoint.schema import CORE_HEADERS, LATENCIES, LATENCY_LOG, LEDGER_COUNTERS, METRICS
 from tests.support.rows import campaign, report_file, run, run_folder
 
 # Shortly before clocks in the tests' session zone skip an hour.
@@ -17,11 +17,11 @@ _KNOWN = [1, 2, 3, 4, 5, 6]
 _CAMPAIGNS = [1, 1, *_KNOWN, 99]
 _GOOD_SCENARIOS = ["rand-bs4k-read100", "rand-bs4k-read9", "rand-bs16k-read70", "seq-bs4k-read0"]
 _SCENARIOS = [*_GOOD_SCENARIOS * 3, "rand_bs4k_read100", "rand-bs04k-read0", "seq-bs4k-read0\n", ""]
-_TARGETS = ["max", "max", "0", "100", "0100", "120", "200", "300", "400", "420", "600", "800", "840"]
+_TARGETS = "max max 0 100 0100 120 200 300 400 420 600 800 840".split()
 _LOADS = [None, -5, 0, 100, 100, 200, 250.5, 400, 400, 800, 805]
 _MILLISECONDS = [None, -1, 0, 0.25, 0.5, 1, 1, 1.5, 2, 2, 3, 4, 7.5, 150]
-_NUMBERS = ["0", "1", "2", "3.", ".5", "+4", "100", "100", "1e2", "250.5", "400", "-7", "0.0", "007"]
-_NO_NUMBERS = ["-", "n/a", "NaN", "inf", "5d", "0x1p3", "1e999", "1.2.5", ".", "٣", "\f5", "9" * 400]
+_NUMBERS = "0 1 2 3. .5 +4 100 100 1e2 250.5 400 -7 0.0 007".split()
+_NO_NUMBERS = [*"- n/a NaN inf 5d 0x1p3 1e999 1.2.5 . ٣".split(), "\f5", "9" * 400]
 _STAMPS = [f"20250309-0{time}" for time in ("15930", "22930", "23000", "32930")] * 3
 _STAMPS += ["20250230-101010", "20250309-240000", "20250309-101060", "1-2", "2025039-101010"]
 _TYPES = ["START", "resume", "SUSPEND", "Finish", "REPORT", "WARNING", "error", "ERROR", "ERROR "]
@@ -133,7 +133,7 @@ def _csv(rng: Random, header: list[str], rows: list[list[str]]) -> str:
 
 
 def _result_text(rng: Random) -> str:
-    names = ["target_iops", "timestamp", *METRIC_HEADERS.values(), "01_CPU", "IOPS", "cpu_sys_u", ""]
+    names = [*CORE_HEADERS, "01_CPU", "IOPS", "cpu_sys_u", ""]
     header = ["iops", "resp_time", *rng.choices(names, k=rng.choice([0, 3, 12]))]
     rng.shuffle(header)
     widths = _some(rng, [len(header)] * 6 + [1, len(header) + 2])
@@ -143,7 +143,8 @@ def _result_text(rng: Random) -> str:
 
 def _spaced(rng: Random, fields: list[str]) -> str:
     kept = fields[: rng.choice([len(fields)] * 8 + [3, 7])] + rng.choice([[], [], ["more"]])
-    return rng.choice(["", "  "]) + rng.choice([" ", "   ", " \t"]).join(kept) + rng.choice(["", "\r"])
+    indent, gap = rng.choice(["", "  "]), rng.choice([" ", "   ", " \t"])
+    return indent + gap.join(kept) + rng.choice(["", "\r"])
 
 
 def _files(rng: Random, folders: list[tuple[int, str]]) -> list[dict]:
@@ -233,7 +234,7 @@ def _comparison(rng: Random, number: int) -> list[dict]:
 
 
 def _message(rng: Random, number: int) -> dict:
-    paths = ["a/b.png", "b.c/d", ".png", "..html", "x/.a.xlsx", "c.tar.html", "d.PNG", "e.", "f/", ""]
+    paths = [*"a/b.png b.c/d .png ..html x/.a.xlsx c.tar.html d.PNG e. f/".split(), ""]
     return {
         "message_id": number,
         "campaign_id": rng.choice(_CAMPAIGNS),

@@ -50,7 +50,7 @@ def widest(ordered: list[dict], measure: str) -> tuple[float, dict, dict, int]:
 
 
 def _wishes(seen: dict[str, dict], rules: SamplingRules):
-    """The phases and targets that a sweep asks for, while the caller adds the answers to ``seen``."""
+    """The phases and targets that a sweep asks for. The caller adds the answers to ``seen``."""
     yield "seed", "max"
     if not measured(seen["max"]):
         return
@@ -64,7 +64,8 @@ def _wishes(seen: dict[str, dict], rules: SamplingRules):
         yield "descend", str(load)
         if not (measured(before) and measured(now := seen[str(load)])):
             break
-        if (before["resp_time"] - now["resp_time"]) / before["resp_time"] * 100 <= rules.descent_pct:
+        gain = (before["resp_time"] - now["resp_time"]) / before["resp_time"]
+        if gain * 100 <= rules.descent_pct:
             break
     budgets = {("bisect", "resp_time"): rules.max_tests, ("fill", "iops"): rules.min_tests}
     for (phase, measure), budget in budgets.items():
@@ -183,7 +184,8 @@ def thinned(runs: list[dict]) -> list[dict]:
         if max(off, default=0) <= 0.05:
             return []
         at = off.index(max(off)) + 1
-        return [(span[at], depth), *select(span[: at + 1], depth + 1), *select(span[at:], depth + 1)]
+        deeper = select(span[: at + 1], depth + 1) + select(span[at:], depth + 1)
+        return [(span[at], depth), *deeper]
 
     rows = []
     for key, points in curves(runs):
@@ -208,10 +210,10 @@ def best_polynomial(points: list[dict]) -> tuple[int, float, list[float]]:
         xs, ys = ([Decimal(value) for value in values] for values in zip(*pairs))
         line = [(Decimal(x), Decimal(y)) for x, y in knots(points)]
         grid = [min(min(xs) + (max(xs) - min(xs)) * step / 99, max(xs)) for step in range(100)]
-        wanted = [
-            next(a[1] + (b[1] - a[1]) * (x - a[0]) / (b[0] - a[0]) for a, b in pairwise(line) if x <= b[0])
-            for x in grid
-        ]
+        wanted = []
+        for x in grid:
+            (x0, y0), (x1, y1) = next((a, b) for a, b in pairwise(line) if x <= b[0])
+            wanted.append(y0 + (y1 - y0) * (x - x0) / (x1 - x0))
 
         def part_along(values: list, direction: list) -> list:
             on_points = direction[: len(xs)]

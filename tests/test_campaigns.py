@@ -22,7 +22,8 @@ def test_given_ratios_override_the_settings(spark, tables, out):
     source = tables(campaigns=[campaign(compression_ratios=[7], read_ratios=[100, 0])])
     campaigns.init_test_matrix(spark, source, out, dedup_ratios=[5, 2])
     plan = sorted(stored(spark, out, "plan"), key=lambda item: item["item_no"])
-    assert [(i["dedup_ratio"], i["compression_ratio"], i["read_ratio"], i["rebuild"]) for i in plan] == [
+    shown = ["dedup_ratio", "compression_ratio", "read_ratio", "rebuild"]
+    assert [tuple(item[name] for name in shown) for item in plan] == [
         (5, 7, 100, True),
         (5, 7, 0, False),
         (2, 7, 100, True),
@@ -40,7 +41,9 @@ def test_invalid_retest_lines_are_set_aside_with_their_text(spark, tables, out):
 def test_resuming_picks_the_mode_from_the_checkpoint(spark, tables, out):
     source = tables(
         campaigns=[campaign(number, read_ratios=[100, 0]) for number in (1, 2, 3)],
-        pattern_files=[{"campaign_id": n, "saved_at": START, "file_text": RETEST_LIST} for n in (1, 2)],
+        pattern_files=[
+            {"campaign_id": n, "saved_at": START, "file_text": RETEST_LIST} for n in (1, 2)
+        ],
         checkpoints=[checkpoint(1, "inc"), checkpoint(2, "file")],
     )
     work = campaigns.resume_campaigns(spark, source, out)
@@ -68,7 +71,8 @@ def test_spikes_become_a_retest_list_that_can_be_planned(spark, tables, tmp_path
 
 
 def test_no_delivery_is_queued_twice(spark, awkward, tables, out):
-    earlier = tables(messages=read_rows(awkward, "messages")[:30], channels=read_rows(awkward, "channels"))
+    messages, channels = read_rows(awkward, "messages"), read_rows(awkward, "channels")
+    earlier = tables(messages=messages[:30], channels=channels)
     notifications.route_messages(spark, earlier, out)
     outbox = notifications.route_messages(spark, awkward, out)
     assert_matches_definition(outbox, "route_messages", awkward)

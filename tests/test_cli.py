@@ -7,7 +7,8 @@ from tests.support.rows import SCENARIO_FOLDER, write_tree
 
 
 def test_settings_are_read_as_json_or_else_as_text():
-    settings = job_settings(reports.create_report, ["thresholds=[1, 2.5]", "scope=dedup1_comp1"], "o")
+    assignments = ["thresholds=[1, 2.5]", "scope=dedup1_comp1"]
+    settings = job_settings(reports.create_report, assignments, "o")
     assert settings == {"thresholds": [1, 2.5], "scope": "dedup1_comp1", "output_dir": "o"}
 
 

@@ -28,7 +28,8 @@ CROSSINGS_OF_1_MS = {
 
 
 def test_cutoffs_of_curves_worked_out_by_hand(spark, tables):
-    runs = [r for name, (line, *_) in CROSSINGS_OF_1_MS.items() for r in curve(*line, scenario=name)]
+    lines = {name: line for name, (line, *_) in CROSSINGS_OF_1_MS.items()}
+    runs = [row for name, line in lines.items() for row in curve(*line, scenario=name)]
     found = curves.latency_cutoffs(spark, tables(run_results=runs, campaigns=[campaign()]))
     assert {row.scenario: [row.cutoff_iops, row.crossing_state] for row in found.collect()} == {
         name: outcome for name, (_, *outcome) in CROSSINGS_OF_1_MS.items()

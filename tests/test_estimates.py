@@ -103,7 +103,7 @@ def test_load_point_counts_lie_close_to_the_truth(spark, sketched_tables):
 def test_predictions_halve_the_error_of_a_constant_on_held_out_campaigns(spark, fleet, out):
     rows = estimates.predict_peak_iops(spark, fleet, out).collect()
     items = records(run_sql(fleet, definition("init_test_matrix")))
-    planned = {tuple(item[key] for key in CURVE) for item in items if item["read_ratio"] is not None}
+    planned = {tuple(item[key] for key in CURVE) for item in items if item["random_sequential"]}
     assert sorted(row[:4] for row in rows) == sorted(planned)
     assert all(0 < row.predicted_iops < math.inf for row in rows)
 
@@ -113,7 +113,8 @@ def test_predictions_halve_the_error_of_a_constant_on_held_out_campaigns(spark,
     overall = next(row for row in stored(spark, out, "errors") if row["fold"] is None)
     assert overall["mean_log_error"] == pytest.approx(error)
 
-    scored = {row[:4]: row[4] for row in estimates.score_campaigns(spark, fleet, model_dir=out).collect()}
+    by_full_model = estimates.score_campaigns(spark, fleet, model_dir=out).collect()
+    scored = {row[:4]: row.predicted_iops for row in by_full_model}
     assert np.abs(np.log([scored[row[:4]] / row[4] for row in rows if row[4]])).mean() < error
 
 
@@ -131,7 +132,8 @@ def test_a_campaign_does_not_influence_its_own_predictions(spark, fleet, tables)
 
 def test_predictions_with_a_single_measured_campaign(spark, tables):
     source = tables(campaigns=[campaign(n) for n in range(1, 40)], run_results=[run("max", 5000)])
-    predicted = {r.campaign_id: r.predicted_iops for r in estimates.predict_peak_iops(spark, source).collect()}
+    rows = estimates.predict_peak_iops(spark, source).collect()
+    predicted = {row.campaign_id: row.predicted_iops for row in rows}
     assert predicted.pop(1) is None
     assert list(predicted.values()) == pytest.approx([5000] * 38, rel=1e-3)
 

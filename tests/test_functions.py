@@ -45,12 +45,14 @@ def test_rounding_agrees_with_decimal_arithmetic_next_to_ties(evaluate):
     rng = Random(1)
     ties = [(rng.randrange(10, 1000) + 0.5) * 10 ** rng.randrange(12) for _ in range(500)]
     loads = [tie * factor for tie in ties for factor in (1, 1 + 2**-52, 1 - 2**-53, 1.05)]
-    assert evaluate(round_load("v"), loads) == {load: brute_force.round_load(load) for load in loads}
+    expected = {load: brute_force.round_load(load) for load in loads}
+    assert evaluate(round_load("v"), loads) == expected
 
 
 def test_only_finite_decimal_numbers_are_numbers(evaluate):
     expected = {"12": 12, "-1.": -1, "+.5": 0.5, "1E3": 1000}
-    expected |= dict.fromkeys(["", "-", "NaN", "inf", "1,204.5", "5d", "0x1p3", "1e999", "1\n", None])
+    expected |= dict.fromkeys([None, "", "-", "NaN", "inf", "1,204.5"])
+    expected |= dict.fromkeys(["5d", "0x1p3", "1e999", "1\n"])
     assert evaluate(text.number("v"), expected) == expected
     assert evaluate(text.numbers("array('7', v)") + "[1]", expected) == expected
     assert evaluate(text.number_field("concat('7 ', v)", 1), expected) == expected
@@ -98,4 +100,4 @@ def test_literals_keep_every_character(evaluate):
 
 def test_each_threshold_names_its_own_column():
     names = [cutoff_column(threshold) for threshold in (2, 2.0, 0.5, 100, 1e-7)]
-    assert names == ["cutoff_2ms", "cutoff_2ms", "cutoff_0_5ms", "cutoff_100ms", "cutoff_0_0000001ms"]
+    assert names == [f"cutoff_{digits}ms" for digits in ("2", "2", "0_5", "100", "0_0000001")]

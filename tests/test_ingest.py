@@ -19,7 +19,7 @@ from tests.support.stored import column, csv_rows, stored
 
 FOLDER = run_folder(200)
 TOTALS = "<pre>\n10:05:00 avg 199.5 0.78 4096 100 1.25 1.25 0 9 0 0.3 0.2 4.5 3\n"
-LATENCY_LINES = ["Policy Latency", "-total- 500.00us 100us", "-total- 1.50ms 300us", "-total- 0ms 9ms"]
+LATENCY_LINES = ["Policy", "-total- 500.00us 100us", "-total- 1.50ms 300us", "-total- 0ms 9ms"]
 
 
 def raw_output() -> dict:
@@ -47,7 +47,8 @@ def test_a_run_is_assembled_once_with_all_its_node_means(spark, tables, out, tmp
 
     [line] = csv_rows(read_tree(tmp_path / "csv")[f"campaign-1/{FOLDER}/result.csv"])
     assert len(line) == 2 + 13 + 13 + 2 * 27
-    assert (line["timestamp"], line["cpu_sys+u"], line["12_cpu"]) == ("20250301-100000", "4.5", "40.0")
+    assert line["timestamp"] == "20250301-100000"
+    assert (line["cpu_sys+u"], line["12_cpu"]) == ("4.5", "40.0")
 
 
 def test_wide_table_has_columns_for_the_nodes_found(spark, tables, out):
@@ -72,9 +73,11 @@ def test_ingest_keeps_extras_and_takes_in_only_what_changed(spark, tables, out):
 
 def test_every_run_is_either_passed_or_quarantined(spark, awkward, out):
     failures = ingest.validate_run_results(spark, awkward, out)
-    passed, quarantined = (column(stored(spark, out, t), "run_id") for t in ("passed", "quarantine"))
+    passed = column(stored(spark, out, "passed"), "run_id")
+    quarantined = column(stored(spark, out, "quarantine"), "run_id")
     assert set(quarantined) == set(column(failures, "run_id"))
-    assert sorted(passed + quarantined) == sorted(set(column(read_rows(awkward, "run_results"), "run_id")))
+    run_ids = {row["run_id"] for row in read_rows(awkward, "run_results")}
+    assert sorted(passed + quarantined) == sorted(run_ids)
 
 
 def test_merging_a_delivery_again_changes_no_point(spark, tables, out):
@@ -112,10 +115,11 @@ def test_a_ledger_survives_the_trip_through_result_files(spark, lab, tmp_path):
 
 
 def test_published_points_fill_in_for_missing_result_files(spark, tables):
-    lines = ["target_iops,timestamp,iops", "200,20250301-100000,1", *["300,20250301-110000,299"] * 2]
+    lines = ["target_iops,timestamp,iops", "200,20250301-100000,1", ",,3", "5,20251301-000000,4"]
+    lines += ["300,20250301-110000,299"] * 2
     files = [
         report_file(FOLDER, "result.csv", "iops\n199"),
         report_file(FOLDER + ".old", "result.csv", "iops\n2"),
-        report_file(SCENARIO_FOLDER, "results.csv", "\n".join([*lines, ",,3", "5,20251301-000000,4"])),
+        report_file(SCENARIO_FOLDER, "results.csv", "\n".join(lines)),
     ]
     assert column(ingest.rebuild_ledger(spark, tables(report_files=files)), "iops") == [199, 299]

@@ -59,10 +59,12 @@ def test_report_files_unite_the_columns_of_their_runs(spark, tables, out):
         ["100", "20250301-110000", "1", "100", "", "40"],
     ]
     [summary] = files[f"campaign-1/{SCENARIO_FOLDER}/result_scenario.csv"]
-    assert (summary["cutoff_1_5ms"], summary["cutoff_10ms"], summary["01_CPU"]) == ("125.0", "", "80")
+    assert (summary["cutoff_1_5ms"], summary["cutoff_10ms"]) == ("125.0", "")
+    assert summary["01_CPU"] == "80"
     roll_up = files["campaign-1/dedup1_comp1/result_dedupcomp.csv"]
     assert [row["block_size_kb"] for row in roll_up] == ["4", "16"]
-    assert [row["max_iops"] for row in files["campaign-1/results_all.csv"]] == ["200.0", "50.0", "70.0"]
+    overall = files["campaign-1/results_all.csv"]
+    assert [row["max_iops"] for row in overall] == ["200.0", "50.0", "70.0"]
 
 
 def test_a_rerun_on_one_folder_replaces_the_report(spark, tables, out):
@@ -75,7 +77,8 @@ def test_a_rerun_on_one_folder_replaces_the_report(spark, tables, out):
 def test_scenario_report_stores_points_by_condition_and_the_peak_in_full(spark, tables, out):
     nodes = [{"node": "01", "cpu": 80.0, "storage_iops": 1.0, "cache_hit": None, "disk_util": 5.0}]
     runs = curve((100, 1), (200, 3), nodes=nodes, breakdown={"disk_latency": 2})
-    reports.create_scenario_report(spark, tables(run_results=runs + curve((5, 5), campaign_id=2)), out)
+    earlier = tables(run_results=runs + curve((5, 5), campaign_id=2))
+    reports.create_scenario_report(spark, earlier, out)
     reports.create_scenario_report(spark, tables(run_results=runs), out)
     [summary] = stored(spark, out, "summaries")
     assert (summary["cutoff_2ms"], summary["breakdown"]["disk_latency"]) == (150, 2)
@@ -106,7 +109,8 @@ def test_raw_log_report_goes_on_after_a_stop(spark, lab, out, stop_at):
     with pytest.raises(InterruptedError):
         reports.report_from_raw_logs(spark, lab, out)
     finished = set(read_tree(out))
-    assert_matches_definition(reports.report_from_raw_logs(spark, lab, out), "report_from_raw_logs", lab)
+    resumed = reports.report_from_raw_logs(spark, lab, out)
+    assert_matches_definition(resumed, "report_from_raw_logs", lab)
     assert all(path.startswith("summaries/") for path in set(read_tree(out)) - finished)
 
 
@@ -131,8 +135,9 @@ def test_refreshing_step_by_step_equals_a_full_rebuild(spark, awkward, tables, o
 def test_comparing_named_campaigns(spark, tables, out):
     runs = curve((0, 0), (100, 2)) + curve((0, 0), (300, 2), campaign_id=7)
     runs += curve((5, 5), scenario="seq-bs4k-read0")
-    request = {"campaigns": [7, 1], "legends": ["new", "old"], "colors": ["teal"], "thresholds": [1]}
-    found = comparisons.compare_campaigns(spark, tables(run_results=runs), out, **request).collect()
+    request = {"campaigns": [7, 1], "legends": ["new", "old"], "colors": ["teal"]}
+    source = tables(run_results=runs)
+    found = comparisons.compare_campaigns(spark, source, out, thresholds=[1], **request).collect()
     assert {row.legend: (row.cutoff_iops, row.ratio_to_baseline) for row in found} == {
         "new": (150, 1),
         "old": (50, 1 / 3),

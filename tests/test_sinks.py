@@ -25,7 +25,8 @@ def content(table: Table) -> list[tuple]:
 
 
 def test_upserts_win_by_key_and_survive_reopening(spark, frame, out):
-    Table(spark, out, key=["key"]).upsert(frame(a=1, b=1)).upsert(frame(b=2, c=2)).upsert(frame(c=3))
+    table = Table(spark, out, key=["key"])
+    table.upsert(frame(a=1, b=1)).upsert(frame(b=2, c=2)).upsert(frame(c=3))
     assert content(Table(spark, out)) == [("a", 1), ("b", 2), ("c", 3)]
 
 

@@ -3,9 +3,24 @@
 import pytest
 from pyspark.sql import functions as F
 
+from kneepoint.definitions import defined_jobs
 from kneepoint.functions.sql import ROWS_BEFORE, over
-from kneepoint.operators.skew import Total, fan_out, median, ranked_values, with_totals
-from tests.support.compare import assert_same_rows
+from kneepoint.jobs import all_jobs
+from kneepoint.operators import points, skew
+from kneepoint.sources import read_table
+from tests.support.compare import assert_matches_definition, assert_same_rows, records
+
+CURVE_JOBS = [
+    "latency_cutoffs",
+    "threshold_crossings",
+    "chart_series",
+    "resample_curves",
+    "curve_crossovers",
+    "retest_patterns_from_spikes",
+    "best_polynomial_fit",
+    "thin_retest_points",
+    "largest_curve_gaps",
+]
 
 
 @pytest.fixture
@@ -18,27 +33,50 @@ def rows(spark):
     )
 
 
-def test_totals_by_block_equal_a_window_over_the_group(rows):
-    before = {"count": Total("sum", "1"), "low": Total("min", "value"), "high": Total("max", "value")}
-    found = with_totals(rows, ["key"], "id div 64", ["id"], before, {"all": Total("sum", "value")})
-    earlier = over(["key"], ["id"], ROWS_BEFORE)
-    expected = rows.selectExpr(
-        "*",
-        f"count(*) {earlier} AS count",
-        f"min(value) {earlier} AS low",
-        f"max(value) {earlier} AS high",
-        f"sum(value) {over(['key'])} AS all",
-    )
-    assert_same_rows(found, expected)
+@pytest.mark.parametrize("block", [None, "id div 64"])
+def test_a_window_by_blocks_equals_one_over_the_group(rows, block):
+    along, earlier = over(["key"], ["id"]), over(["key"], ["id"], ROWS_BEFORE)
+    columns = {
+        "place": (skew.position(), f"row_number() {along}"),
+        "last": (skew.previous("id"), f"lag(id) {along}"),
+        "next": (skew.following("id"), f"lead(id) {along}"),
+        "low": (skew.before("min", "value"), f"min(value) {earlier}"),
+        "high": (skew.before("max", "value"), f"max(value) {earlier}"),
+        "total": (skew.overall("sum", "value"), f"sum(value) {over(['key'])}"),
+    }
+    lookups = {name: lookup for name, (lookup, _) in columns.items()}
+    expected = rows.selectExpr("*", *[f"{sql} AS {name}" for name, (_, sql) in columns.items()])
+    assert_same_rows(skew.windowed(rows, ["key"], ["id"], block, **lookups), expected)
 
 
 def test_medians_are_exact(rows):
-    ranked = ranked_values(rows.where("value IS NOT NULL"), ["key"], "value")
-    found = ranked.groupBy("key").agg(F.expr(f"{median('value')} AS middle"))
+    ranked = skew.ranked_values(rows.where("value IS NOT NULL"), ["key"], "value")
+    found = ranked.groupBy("key").agg(F.expr(f"{skew.median('value')} AS middle"))
     assert_same_rows(found, rows.groupBy("key").agg(F.median("value").alias("middle")))
 
 
 def test_fanning_out_equals_a_join(rows):
     requests = rows.where("id < 150").selectExpr("id AS request", "key + id % 3 div 2 * 30 AS key")
     answers = rows.where("id < 300")
-    assert_same_rows(fan_out(requests, answers, ["key"], "request"), requests.join(answers, "key"))
+    found = skew.fan_out(requests, answers, ["key"], "request")
+    assert_same_rows(found, requests.join(answers, "key"))
+
+
+def test_curves_are_cut_into_blocks_only_if_there_are_too_many_targets(spark, awkward, monkeypatch):
+    curves = points.curve_points(read_table(spark, awkward, "run_results"))
+    monkeypatch.setattr(points, "ROW_GROUP_BYTES", 0)
+    assert points.load_blocks(curves) is None
+    monkeypatch.setattr(points, "LONGEST_CURVE", 3)
+    assert points.load_blocks(curves) is not None
+
+
+@pytest.mark.parametrize("name", CURVE_JOBS)
+def test_curves_cut_into_blocks_give_the_same_result(spark, awkward, monkeypatch, name):
+    job = all_jobs()[name]
+    whole = None if name in defined_jobs() else records(job(spark, awkward))
+    monkeypatch.setattr(points, "ROW_GROUP_BYTES", 0)
+    monkeypatch.setattr(points, "LONGEST_CURVE", 3)
+    if whole is None:
+        assert_matches_definition(job(spark, awkward), name, awkward)
+    else:
+        assert_same_rows(job(spark, awkward), whole)

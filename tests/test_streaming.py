@@ -74,11 +74,13 @@ def test_batches_and_a_crash_do_not_change_the_result(
 
 def test_a_stream_suspends_between_batches_and_resumes(spark, tmp_path, out, after_next_commit):
     for target in (1, 2, 3):
-        add_file(tmp_path, "report_files", [report_file(run_folder(target), "result.csv", "iops\n5")])
+        result = report_file(run_folder(target), "result.csv", "iops\n5")
+        add_file(tmp_path, "report_files", [result])
     request = Path(tmp_path / "suspend")
     after_next_commit(request.touch)
     options = StreamOptions(files_per_batch=1, suspend_file=str(request))
-    assert column(results.stream_result_ingest(spark, tmp_path, out, options=options), "files") == [1]
+    suspended = results.stream_result_ingest(spark, tmp_path, out, options=options)
+    assert column(suspended, "files") == [1]
     assert column(results.stream_result_ingest(spark, tmp_path, out), "files") == [3]
 
 

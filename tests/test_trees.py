@@ -26,7 +26,7 @@ from tests.support.stored import column, published, stored
 FOLDER = run_folder(200)
 NOT_TEXT = b"\x89PNG\xff\x00"
 TREE = {
-    "settings.json": '# The rig in hall 2\n{\n  # seconds\n  "test_warmup": 1, "graph_title": "#2"\n}',
+    "settings.json": '# Hall 2\n{\n  # seconds\n  "test_warmup": 1, "graph_title": "#2"\n}',
     f"{FOLDER}/totals.html": "<pre>\n10:05:00 avg 199.5 0.78 4096 100 1.25\n",
     f"{FOLDER}/result.csv": "iops,resp_time\n199.5,1.25\n",
     f"{FOLDER}/rig-01_sysstat-x.log": f"CPU NFS\n{node_line(100)}\r\n\n{node_line(300)}",
@@ -62,7 +62,8 @@ def test_empty_files_in_a_tree_are_noticed(spark, root):
 def test_settings_in_a_tree_override_the_defaults(spark, root):
     [settings] = ReportTree(root).table(spark, "campaigns").collect()
     assert (settings.test_warmup, settings.graph_title) == (1, "#2")
-    assert (settings.max_retry, settings.cutoff_latency, settings.scenario_list) == (3, [1, 2, 3, 4], [])
+    assert (settings.max_retry, settings.cutoff_latency) == (3, [1, 2, 3, 4])
+    assert settings.scenario_list == []
 
 
 def test_a_report_takes_a_root_a_ratio_folder_or_a_scenario_folder(spark, root):
@@ -82,7 +83,8 @@ def test_a_long_log_is_read_in_ranges(spark, tmp_path):
 def test_an_exported_ledger_gives_the_same_report_from_its_tree(spark, lab, tmp_path):
     trees.export_result_tree(spark, lab, tree_dir=str(tmp_path))
     from_tree = reports.create_report(spark, ReportTree(tmp_path)).drop("target_at_max_iops")
-    assert_same_rows(from_tree, reports.create_scenario_report(spark, lab).select(from_tree.columns))
+    from_ledger = reports.create_scenario_report(spark, lab)
+    assert_same_rows(from_tree, from_ledger.select(from_tree.columns))
 
 
 def test_cleaning_a_cleaned_copy_finds_nothing(spark, awkward, out, tmp_path):
@@ -90,7 +92,8 @@ def test_cleaning_a_cleaned_copy_finds_nothing(spark, awkward, out, tmp_path):
     assert read_tree(tmp_path) == {}
     assert_same_rows(trees.cleanup_failed_runs(spark, awkward, out), listed)
     copy = Output(spark, out).table("report_files").read()
-    assert 0 < sum(column(listed, "files")) == len(read_rows(awkward, "report_files")) - copy.count()
+    left_out = len(read_rows(awkward, "report_files")) - copy.count()
+    assert left_out == sum(column(listed, "files")) > 0
     assert trees.cleanup_failed_runs(spark, {"report_files": copy}, dry_run=True).isEmpty()
 
 
@@ -112,7 +115,8 @@ def test_archiving_fills_gaps_and_happens_once(spark, tables, out):
 def test_each_level_is_exported_with_log_lines_once_and_in_order(spark, tables, out):
     lines = log_lines(FOLDER, "rig-01_sysstat-M.log", ["first", None, "third"])
     files = [report_file("", "results_all.csv", "all"), report_file(FOLDER, "notes.txt", "no")]
-    trees.export_report_tiers(spark, tables(report_files=files, node_log_lines=lines[::-1] * 2), out)
+    source = tables(report_files=files, node_log_lines=lines[::-1] * 2)
+    trees.export_report_tiers(spark, source, out)
     summary = {"campaign-1/results_all.csv": b"all"}
     log = {f"campaign-1/{FOLDER}/rig-01_sysstat-M.log": b"first\n\nthird\n"}
     assert published(spark, out, "summary") == summary
