@@ -30,6 +30,11 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def all_known(columns: Iterable[str]) -> str:
+    """Whether none of the columns is null."""
+    return " AND ".join(f"{name} IS NOT NULL" for name in columns)
+
+
 def over(keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
     """A window clause."""
     ordering = f"ORDER BY {', '.join(order)}" if order else ""

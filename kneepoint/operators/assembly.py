@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kneepoint.execution import filter_here
 from kneepoint.functions import layout
 from kneepoint.functions.sql import aliased, struct
 from kneepoint.operators.telemetry import latency_means, node_means
 from kneepoint.schema import COUNTERS, FOLDER, LATENCIES, METRICS
-from kneepoint.session import filter_here
 
 
 def assemble_runs(

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kneepoint.execution import filter_here
 from kneepoint.functions import layout
 from kneepoint.functions.sql import aliased
 from kneepoint.operators.fleet import with_model
 from kneepoint.schema import FOLDER
-from kneepoint.session import filter_here
 
 # A line this flat never reaches full CPU in any meaningful sense.
 _MIN_SLOPE = 1e-9

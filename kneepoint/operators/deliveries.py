@@ -7,13 +7,13 @@ arrived until the month in which a newer one did, and is counted in every delive
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kneepoint.execution import without_broadcast
 from kneepoint.functions.sql import ROWS_SO_FAR, over, struct
 from kneepoint.functions.times import month_of
 from kneepoint.operators.points import curve_points, distinct_runs
 from kneepoint.operators.polyline import summarize
 from kneepoint.operators.skew import detached
 from kneepoint.schema import CURVE, LEDGER_ORDER, POINT
-from kneepoint.session import without_broadcast
 
 DELIVERED_CURVE = [*CURVE, "load_month"]
 DELIVERED_POINT = [*DELIVERED_CURVE, "target_iops"]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kneepoint import schema
+from kneepoint.execution import spread
 from kneepoint.functions import layout
 from kneepoint.functions.numeric import ratio
 from kneepoint.functions.sql import aliased, literal, over
@@ -11,7 +12,7 @@ from kneepoint.functions.text import matches, named_cells, number
 from kneepoint.functions.times import time_of
 from kneepoint.operators.points import curve_points, peaks
 from kneepoint.schema import CURVE, FILE, FOLDER, RUN_FILE, TREE_ORDER
-from kneepoint.session import spread
+from kneepoint.sources.logs import LINE_BIT, LINE_WORD
 from kneepoint.sources.results import first_data_line, metric_cells, tree_runs
 
 _LAST_GENERATION = 999
@@ -164,8 +165,8 @@ def export_listing(files: DataFrame, lines: DataFrame, level: str) -> DataFrame:
     wanted = EXPORT_LEVELS[level]
     logs = (
         lines.where(wanted)
-        .groupBy(*FILE, F.expr("shiftright(line_no, 6)"))
-        .agg(F.expr("bit_or(shiftleft(1L, line_no & 63)) AS seen"))
+        .groupBy(*FILE, F.expr(LINE_WORD))
+        .agg(F.expr(f"bit_or({LINE_BIT}) AS seen"))
         .selectExpr(*FILE, "bigint(NULL) AS size_bytes", "bit_count(seen) AS log_lines")
     )
     return (

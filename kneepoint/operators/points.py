@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kneepoint.execution import ROW_GROUP_BYTES, input_bytes
 from kneepoint.functions.sql import struct
 from kneepoint.operators.skew import band
 from kneepoint.schema import CURVE, LEDGER_ORDER, POINT
-from kneepoint.session import ROW_GROUP_BYTES, input_bytes
 
 # Unthrottled runs queue up so much work that their latency says nothing about the curve.
 IS_POINT = "iops IS NOT NULL AND target_iops <> 'max'"

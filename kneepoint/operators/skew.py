@@ -11,8 +11,8 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kneepoint.functions.sql import ALL_ROWS, ROWS_BEFORE, aliased, over, struct
-from kneepoint.session import without_broadcast
+from kneepoint.execution import without_broadcast
+from kneepoint.functions.sql import ALL_ROWS, ROWS_BEFORE, aliased, all_known, over, struct
 
 Total = Literal["sum", "min", "max"]
 
@@ -87,8 +87,7 @@ def windowed(
 
     blocks = [*keys, "_block"]
     # With the null checks that the join implies already in place, both uses share one shuffle.
-    no_nulls = " AND ".join(f"{name} IS NOT NULL" for name in blocks)
-    rows = rows.withColumn("_block", F.expr(block)).where(no_nulls)
+    rows = rows.withColumn("_block", F.expr(block)).where(all_known(blocks))
     summaries, across = {}, {}
     for name, column in columns.items():
         summaries[name] = column.summary.format(value=column.value, order=struct(*order))

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kneepoint.execution import without_broadcast
 from kneepoint.functions.sql import aliased, literal, over, struct
 from kneepoint.functions.times import whole_seconds
 from kneepoint.operators import skew
 from kneepoint.schema import COUNTERS, FILE, FOLDER, LATENCIES
-from kneepoint.session import without_broadcast
 from kneepoint.sources import logs
 
 PERCENTILES = (50, 95, 99)
@@ -57,15 +57,10 @@ def widen_nodes(means: DataFrame) -> DataFrame:
 
 
 def delivery_faults(lines: DataFrame, is_sample: str) -> DataFrame:
-    """Per log file: its lines, repeats, losses and samples, and the longest delivery delay.
-
-    Line numbers are counted as bits, 64 to a word. That is exact, ignores copies, and shuffles one
-    row where a distinct count would shuffle 64.
-    """
-    bit = "shiftleft(1L, line_no & 63)"
-    words = lines.groupBy(*FILE, F.expr("shiftright(line_no, 6)")).agg(
-        F.expr(f"bit_or({bit}) AS seen"),
-        F.expr(f"bit_or(if({is_sample}, {bit}, 0L)) AS sampled"),
+    """Per log file: its lines, repeats, losses and samples, and the longest delivery delay."""
+    words = lines.groupBy(*FILE, F.expr(logs.LINE_WORD)).agg(
+        F.expr(f"bit_or({logs.LINE_BIT}) AS seen"),
+        F.expr(f"bit_or(if({is_sample}, {logs.LINE_BIT}, 0L)) AS sampled"),
         F.expr("count(*) AS delivered"),
         F.expr("max(line_no) AS last_line_no"),
         F.expr("max(received_at - logged_at) AS delay"),
@@ -114,7 +109,7 @@ def stalls(lines: DataFrame) -> DataFrame:
 def warmup_effect(lines: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Mean storage latency per folder during warm-up, after it, and over both."""
     block = [*FILE, "line_block"]
-    seconds = logs.latency_timeline(lines).dropna(subset=block)
+    seconds = logs.latency_timeline(lines)
     # The end of warm-up reaches the samples block by block, so no long run ends up in one task.
     steady_from = f"min(began_at) {over(FOLDER)} + make_dt_interval(0, 0, 0, test_warmup)"
     limits = (

@@ -13,12 +13,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kneepoint.execution import checkpointed
 from kneepoint.functions.numeric import MEASURED, interpolate
 from kneepoint.functions.sql import literal, struct
 from kneepoint.operators import skew
 from kneepoint.operators.points import by_curve, latest, load_blocks
 from kneepoint.schema import CURVE
-from kneepoint.session import checkpointed
 
 POINTS_PER_TASK = 10_000
 

@@ -35,7 +35,7 @@ def file_mode_plan(spark: SparkSession, source: Source, output_dir: str | None =
     """The lines of the hand-written retest lists, checked, with the points that need new test data.
 
     Replaces the tables ``work_list``, numbered in file order, and ``quarantine``, which keeps the
-    text of the invalid lines.
+    text of the invalid lines. A ``ReportTree`` as source reads the lists from their CSV files.
     """
     output = Output(spark, output_dir)
     lines = pattern_lines(read_table(spark, source, "pattern_files"))

@@ -50,8 +50,7 @@ def comparison_scoreboard(spark: SparkSession, source: Source) -> DataFrame:
 def curve_crossovers(spark: SparkSession, source: Source) -> DataFrame:
     """The load at which a compared campaign's latency curve first crosses the baseline's."""
     points = curve_points(read_table(spark, source, "run_results"))
-    found = comparison.crossovers(labelled_entries(spark, source), points)
-    return found.select(*ENTRY, *found.drop(*ENTRY).columns)
+    return comparison.crossovers(labelled_entries(spark, source), points)
 
 
 def create_comparison_report(
@@ -65,7 +64,7 @@ def create_comparison_report(
 
     Replaces the tables ``cutoffs`` and ``refused``, the entries of requests whose campaigns and
     legends do not pair up. Publishes the tree ``compared`` with the points and the cutoffs of each
-    comparison and condition as CSV.
+    comparison and condition as CSV. :func:`compare_campaigns` takes a request as arguments instead.
     """
     output = Output(spark, output_dir)
     entries = labelled_entries(spark, source)

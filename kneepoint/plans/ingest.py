@@ -1,7 +1,11 @@
-"""Jobs that turn raw test output and result files into typed, checked tables."""
+"""Jobs that turn raw test output and result files into typed, checked tables.
+
+The files may be rows of the input tables, or a :class:`kneepoint.sources.tree.ReportTree`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kneepoint.execution import cached
 from kneepoint.functions.layout import CAMPAIGN_DIR, path_of
 from kneepoint.functions.sql import literal, struct
 from kneepoint.operators.attempts import with_failed_checks
@@ -21,7 +25,6 @@ from kneepoint.schema import (
     RUN_FILE,
     STORAGE_SIDE,
 )
-from kneepoint.session import cached
 from kneepoint.sinks import Output
 from kneepoint.sources import Source, logs, read_table, results
 from kneepoint.sources.ledger import ledger_from_files

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kneepoint import schema
+from kneepoint.execution import cached
 from kneepoint.functions import layout
 from kneepoint.functions.layout import CAMPAIGN_DIR, RATIO_DIR, SCENARIO_DIR, path_of
 from kneepoint.functions.sql import array, literal, struct
@@ -20,7 +21,6 @@ from kneepoint.plans.inputs import raw_runs, reported_points, reported_runs
 from kneepoint.rendering import pages
 from kneepoint.rendering.csv_files import csv_files, names_and_cells, united_csv_files
 from kneepoint.schema import CONDITION, CURVE, METRICS, RATIOS, STORAGE_SIDE, TREE_ORDER
-from kneepoint.session import cached
 from kneepoint.settings import THRESHOLDS
 from kneepoint.sinks import Output
 from kneepoint.sources import Source, read_table
@@ -46,6 +46,7 @@ def create_report(
     and a table per campaign, all as CSV with every column that the result files have.
 
     Args:
+        source: Tables, or a ``ReportTree`` of a report root, a ratio folder or a scenario folder.
         scope: A ratio folder or a scenario folder to restrict the report to.
         thresholds: Latency limits in ms. Each gives a cutoff column.
         into: Write the files below this folder rather than as a new edition.

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kneepoint.execution import filter_here
 from kneepoint.functions import layout
 from kneepoint.functions.layout import CAMPAIGN_DIR, path_of
 from kneepoint.functions.sql import literal
@@ -12,7 +13,6 @@ from kneepoint.operators.points import distinct_runs, latest
 from kneepoint.rendering.pieces import whole_files
 from kneepoint.rendering.sheets import with_result_text
 from kneepoint.schema import FILE, FOLDER, METRICS, RUN_FILE, STORAGE_SIDE
-from kneepoint.session import filter_here
 from kneepoint.sinks import Output
 from kneepoint.sources import Source, read_table
 from kneepoint.sources.logs import distinct_lines

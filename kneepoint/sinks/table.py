@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kneepoint.execution import input_bytes
 from kneepoint.folder import Folder
 from kneepoint.functions.sql import over
 
@@ -24,7 +25,7 @@ COMPACT_AFTER = 32
 # Up to this many wanted key values are handed to the Parquet reader as a filter.
 _PUSHED_VALUES = 500
 
-_MARKER = re.compile(r"(\d+)-(replace|append|upsert)-(.*)\.json")
+_MARKER = re.compile(r"(\d+)-(replace|append|upsert|fold)-(.*)\.json")
 
 
 class _Commit(NamedTuple):
@@ -86,14 +87,8 @@ class Table:
         if all(commit.kind == "append" for commit in later):
             return self._scan([base, *later]).drop("commit")
         key = self._layout["key"]
-        changes = (
-            self._scan(later)
-            .selectExpr("*", f"row_number() {over(key, ['commit DESC'])} AS commit_age")
-            .where("commit_age = 1")
-            .drop("commit", "commit_age")
-        )
         untouched = self._scan([base]).join(self._scan(later).select(key), key, "left_anti")
-        return changes.unionByName(untouched.drop("commit"))
+        return self._newest(later).unionByName(untouched.drop("commit"))
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows that equal a row of ``wanted`` in its columns, which start the key."""
@@ -126,9 +121,13 @@ class Table:
     def upsert(self, rows: DataFrame, tag: str = "") -> "Table":
         """Store ``rows``, one per key, in place of earlier ones. Other rows are not rewritten."""
         self._commit(rows, "upsert", tag)
-        if len(self._current_commits()) > COMPACT_AFTER:
-            self.replace(self.read())
-        return self
+        base, *later = self._current_commits()
+        if len(later) < COMPACT_AFTER:
+            return self
+        # A large table is rewritten only once its changes have grown to a quarter of it.
+        if 4 * input_bytes(self._scan(later)) < input_bytes(self._scan([base])):
+            return self._commit(self._newest(later), "fold", "")
+        return self.replace(self.read())
 
     def upsert_changed(self, rows: DataFrame) -> "Table":
         """Upsert only those of ``rows`` that are new or differ from what is stored."""
@@ -141,8 +140,19 @@ class Table:
         return self.upsert(rows)
 
     def _current_commits(self) -> list[_Commit]:
-        replacements = [at for at, commit in enumerate(self._commits) if commit.kind == "replace"]
-        return self._commits[max(replacements, default=0) :]
+        current = []
+        for commit in self._commits:
+            if commit.kind == "replace":
+                current = []
+            elif commit.kind == "fold":
+                current = current[:1]
+            current.append(commit)
+        return current
+
+    def _newest(self, commits: list[_Commit]) -> DataFrame:
+        age = f"row_number() {over(self._layout['key'], ['commit DESC'])} AS commit_age"
+        aged = self._scan(commits).selectExpr("*", age)
+        return aged.where("commit_age = 1").drop("commit", "commit_age")
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         schema = StructType.fromJson(self._layout["schema"]).add("commit", "integer")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kneepoint.functions import text
 from kneepoint.functions.layout import NODE_LOG
-from kneepoint.functions.sql import aliased, array, literal, struct
+from kneepoint.functions.sql import aliased, all_known, array, literal, struct
 from kneepoint.schema import COUNTERS, FILE, LATENCIES, NODE_FIELDS, PERCENT_COUNTERS
 
 IN_NODE_LOG = f"file_name RLIKE {literal(NODE_LOG)}"
@@ -21,6 +21,11 @@ IS_LATENCY_SAMPLE = f"contains(line_text, '{LATENCY_SAMPLE_MARK}')"
 
 LINES_PER_BLOCK = 1024
 
+# Line numbers as bits, 64 to a word. Counting the bits of their union is exact, ignores copies,
+# and shuffles one row where a distinct count would shuffle 64.
+LINE_WORD = "shiftright(line_no, 6)"
+LINE_BIT = "shiftleft(1L, line_no & 63)"
+
 # Up to this many fields are picked out one by one; for more it pays to split the whole line.
 _FEW_FIELDS = 4
 
@@ -113,6 +118,8 @@ def distinct_lines(lines: DataFrame, columns: Sequence[str], **per_file: str) ->
     block = f"floor(line_no / {LINES_PER_BLOCK}) AS line_block"
     return (
         lines.selectExpr(*FILE, block, f"{struct('line_no', *columns)} AS line")
+        # With the null checks of later joins already in place, all uses share this one shuffle.
+        .where(all_known([*FILE, "line_block"]))
         .groupBy(*FILE, "line_block")
         .agg(F.expr("collect_set(line) AS lines"))
         .selectExpr("*", *aliased(per_file))

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from kneepoint.execution import spread
 from kneepoint.functions import layout
 from kneepoint.functions.sql import aliased, literal, struct
 from kneepoint.functions.text import (
@@ -29,7 +30,6 @@ from kneepoint.schema import (
     RUN_FILE,
     TOTALS_FILE,
 )
-from kneepoint.session import spread
 
 # A totals line starts with the clock time and the interval.
 _FIRST_METRIC_FIELD = 2

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kneepoint.execution import checkpointed
 from kneepoint.folder import Folder
 from kneepoint.functions import layout
 from kneepoint.functions.sql import literal
@@ -29,6 +30,7 @@ class ReportTree:
 
     A campaign's settings are read from ``settings.json`` in its root, where lines starting with
     ``#`` are comments, and otherwise take their defaults. The ledger is made from the result files.
+    Each root is listed once, on first use, so all tables show the same files.
 
     Args:
         roots: Campaign roots, numbered from 1 in this order. A ratio folder or a scenario folder
@@ -48,7 +50,8 @@ class ReportTree:
             raise ValueError("a report tree needs a root")
         self._roots = roots
         self._pattern_file = pattern_file
-        self._tables = tables or {}
+        self._tables = dict(tables or {})
+        self._listings: dict[int, DataFrame] = {}
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         """The input table of this name."""
@@ -67,7 +70,8 @@ class ReportTree:
             case "campaigns":
                 return self._campaigns(spark)
             case "run_results":
-                return ledger_from_files(self._files(spark), self._campaigns(spark))
+                ledger = ledger_from_files(self._files(spark), self._campaigns(spark))
+                return self._tables.setdefault(name, checkpointed(ledger))
         return spark.createDataFrame([], TABLES[name])
 
     def _placed(
@@ -82,10 +86,12 @@ class ReportTree:
             path = Folder(spark, given).path
             subtree = _SUBTREE.search(path)
             root, start = (path[: subtree.start()], subtree[1]) if subtree else (path, "")
+            if number not in self._listings:
+                self._listings[number] = checkpointed(walk.list_files(spark, root, start))
             campaign = f"bigint(nullif({captured('path', _CAMPAIGN_PREFIX)}, ''))"
             inside = f"regexp_replace(path, {literal(_CAMPAIGN_PREFIX)}, '')"
             frames.append(
-                read(walk.list_files(spark, root, start), root).selectExpr(
+                read(self._listings[number], root).selectExpr(
                     f"coalesce({campaign}, {number}) AS campaign_id",
                     f"{captured(inside, '(?s)(.*)/')} AS folder",
                     "substring_index(path, '/', -1) AS file_name",

@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kneepoint.execution import filter_here
 from kneepoint.functions.sql import literal
 from kneepoint.functions.times import as_clock_time
 from kneepoint.schema import FILE, FOLDER, LEDGER_COUNTERS
-from kneepoint.session import filter_here
 from kneepoint.settings import THRESHOLDS
 from kneepoint.sinks import Table
 from kneepoint.sources import Source, logs

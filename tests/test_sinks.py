@@ -39,6 +39,16 @@ def test_piled_up_upserts_are_folded_and_their_tags_remembered(spark, frame, out
     assert all("commit=4" in file for file in table.read().inputFiles())
 
 
+def test_small_changes_to_a_large_table_do_not_rewrite_it(spark, frame, out, monkeypatch):
+    monkeypatch.setattr("kneepoint.sinks.table.COMPACT_AFTER", 2)
+    large = spark.range(20_000).selectExpr("concat('k', id) AS key", "-1 AS value")
+    table = Table(spark, out, key=["key"]).replace(large).upsert(frame(k1=1, k2=1))
+    rows = table.upsert(frame(k2=2)).read()
+    assert {file.split("/")[-2] for file in rows.inputFiles()} == {"commit=1", "commit=4"}
+    assert sorted(rows.where("value > 0").collect()) == [("k1", 1), ("k2", 2)]
+    assert rows.count() == 20_000
+
+
 def test_a_tagged_write_happens_once(spark, frame, out):
     Table(spark, out).append(frame(a=1), tag="batch 0")
     table = Table(spark, out).append(frame(a=1), tag="batch 0").append(frame(a=2), tag="batch 1")
