@@ -1,8 +1,5 @@
 """Control over where and how often a frame is computed."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 
 from kneepoint.session import shared_dir
@@ -17,16 +14,6 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` while several outputs are written from them. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def input_bytes(rows: DataFrame) -> int:
     """The size of everything that ``rows`` are read from, without running anything.
 

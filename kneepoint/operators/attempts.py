@@ -122,7 +122,7 @@ def latency_drift(runs: DataFrame) -> DataFrame:
 
 
 def with_failed_checks(runs: DataFrame) -> DataFrame:
-    """Every run once, with the names of the plausibility checks it fails as ``failed_checks``."""
+    """Add ``failed_checks``, the names of the plausibility checks that each run fails."""
     claimed = layout.scenario_parts()
     comparable = f"iops > 0 AND {layout.WELL_FORMED}"
     expected = f"(iops * blocksize / {_MEBIBYTE})"
@@ -135,5 +135,4 @@ def with_failed_checks(runs: DataFrame) -> DataFrame:
         "throughput": f"iops > 0 AND abs(throughput - {expected}) > 0.01D + 0.01D * {expected}",
     }
     failed = array(f"if({test}, {literal(name)}, NULL)" for name, test in fails.items())
-    once = runs.dropDuplicates(["run_id"])
-    return once.selectExpr("*", f"array_compact({failed}) AS failed_checks")
+    return runs.selectExpr("*", f"array_compact({failed}) AS failed_checks")

@@ -73,11 +73,11 @@ def load_blocks(points: DataFrame) -> str | None:
 
 
 def by_curve(points: DataFrame, blocks: str | None) -> DataFrame:
-    """Partition curves that need no :func:`load_blocks` once, for all the steps that follow.
+    """Partition points once for the steps that follow: by curve, unless curves need ``blocks``.
 
     Otherwise Spark would keep the partitioning of an earlier join, with a whole campaign per task.
     """
-    return points if blocks else points.repartition(*CURVE)
+    return points.repartition(*(POINT if blocks else CURVE))
 
 
 def points_with_history(runs: DataFrame, columns: Sequence[str]) -> DataFrame:

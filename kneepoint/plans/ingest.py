@@ -5,7 +5,6 @@ The files may be rows of the input tables, or a :class:`kneepoint.sources.tree.R
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kneepoint.execution import cached
 from kneepoint.functions.layout import CAMPAIGN_DIR, path_of
 from kneepoint.functions.sql import literal, struct
 from kneepoint.operators.attempts import with_failed_checks
@@ -138,9 +137,10 @@ def validate_run_results(
     Replaces the tables ``passed`` and ``quarantine``, which together hold every run once.
     """
     output = Output(spark, output_dir)
-    with cached(with_failed_checks(read_table(spark, source, "run_results"))) as runs:
-        output.table("passed").replace(runs.where("size(failed_checks) = 0").drop("failed_checks"))
-        failed = output.store("quarantine", runs.where("size(failed_checks) > 0"))
+    runs = with_failed_checks(read_table(spark, source, "run_results"))
+    passed = runs.where("size(failed_checks) = 0").drop("failed_checks")
+    output.table("passed").replace(passed.distinct())
+    failed = output.store("quarantine", runs.where("size(failed_checks) > 0").distinct())
     return failed.selectExpr(
         "run_id", "explode(failed_checks) AS failed_check", "campaign_id", "scenario"
     )

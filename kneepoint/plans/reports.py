@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kneepoint import schema
-from kneepoint.execution import cached
 from kneepoint.functions import layout
 from kneepoint.functions.layout import CAMPAIGN_DIR, RATIO_DIR, SCENARIO_DIR, path_of
 from kneepoint.functions.sql import array, literal, struct
@@ -79,10 +78,9 @@ def create_scenario_report(
     peak's latency breakdown and node figures.
     """
     output = Output(spark, output_dir)
-    with cached(reported_points(spark, source)) as points:
-        output.table("points", partition_by=CONDITION).replace(points)
-        summaries = summarize(points, thresholds, [*_PEAK_RUN, *_OTHER_METRICS, *STORAGE_SIDE])
-        return output.store("summaries", with_scenario_parts(summaries)).drop(*STORAGE_SIDE)
+    points = output.table("points", partition_by=CONDITION).replace(reported_points(spark, source))
+    summaries = summarize(points.read(), thresholds, [*_PEAK_RUN, *_OTHER_METRICS, *STORAGE_SIDE])
+    return output.store("summaries", with_scenario_parts(summaries)).drop(*STORAGE_SIDE)
 
 
 def create_dedupcomp_report(
@@ -183,10 +181,9 @@ def refresh_changed_reports(
         since = F.lit(min(months, default=date.max)).cast("timestamp_ntz")
         new_runs = runs.where((F.col("loaded_at") >= since) & F.col("load_month").isin(months))
         points.upsert(deliveries.delivered_points(new_runs))
-        with cached(deliveries.summaries_as_delivered(new_runs, points.read())) as changed:
-            history.upsert(changed)
-            figures = changed.drop(*CURVE).columns
-            summaries.upsert(latest(changed, CURVE, figures, order=["load_month"]))
+        history.upsert(deliveries.summaries_as_delivered(new_runs, points.read()))
+        changed = history.read().where(F.col("load_month").isin(months))
+        summaries.upsert(latest(changed, CURVE, changed.drop(*CURVE).columns, ["load_month"]))
         applied.upsert(new_runs.groupBy("load_month").count())
 
     sizes = dict(runs.groupBy("load_month").count().collect())

@@ -83,7 +83,10 @@ class ReportTree:
         """What ``read`` makes of each root's listing, keyed by campaign, folder and file name."""
         frames = []
         for number, given in enumerate(self._roots, 1):
-            path = Folder(spark, given).path
+            folder = Folder(spark, given)
+            if not folder.exists():
+                raise FileNotFoundError(f"there is no report tree at {folder.path}")
+            path = folder.path
             subtree = _SUBTREE.search(path)
             root, start = (path[: subtree.start()], subtree[1]) if subtree else (path, "")
             if number not in self._listings:

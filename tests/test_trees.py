@@ -137,3 +137,8 @@ def test_an_archive_replaces_an_earlier_one_and_keeps_binary_files(spark, root,
 def test_an_unknown_export_level_is_refused(spark, root):
     with pytest.raises(ValueError, match="level"):
         trees.export_report(spark, ReportTree(root), level="all")
+
+
+def test_a_missing_root_is_reported_by_name(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="nowhere"):
+        trees.classify_report_folders(spark, ReportTree(tmp_path / "nowhere"))
