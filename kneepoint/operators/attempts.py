@@ -85,7 +85,7 @@ def latency_drift(runs: DataFrame) -> DataFrame:
     """For loads measured more than once: the last two latencies, and the spread of all."""
     usable = runs.where(f"{MEASURED} AND target_iops <> 'max'")
     repeated = usable.groupBy(*POINT).agg(F.expr("min(run_id) < max(run_id) AS twice"))
-    retested = usable.join(skew.detached(repeated.where("twice")), POINT, "left_semi")
+    retested = skew.filter_groups(usable, repeated.where("twice").select(POINT))
     measurements = distinct_runs(retested, *POINT, "started_at", "resp_time")
     newest_first = over(POINT, [f"{name} DESC" for name in LEDGER_ORDER])
     # Spark applies a limit on the row number before the shuffle too, so no load's history is moved.

@@ -62,7 +62,8 @@ def summarize(
 
     It holds the number of ``points``, a cutoff column per threshold, ``max_iops`` with
     ``latency_at_max_iops``, ``max_latency`` with ``iops_at_max_latency``, and the columns
-    ``at_peak`` of the point with the highest load. Ties go to the earliest point.
+    ``at_peak`` of the point with the highest load. Ties go to the earliest point. ``curve`` may add
+    columns to the curve key, to summarise several versions of each curve at once.
     """
     cutoffs = {
         name: f"min({_crossing_at(literal(threshold))})"

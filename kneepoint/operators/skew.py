@@ -130,13 +130,19 @@ def median(value: str) -> str:
     return f"({lower} + {upper}) / 2"
 
 
-def detached(per_key: DataFrame) -> DataFrame:
-    """An aggregate, ready to be joined back on its own key to rows that one key may dominate.
+def detached(rows: DataFrame) -> DataFrame:
+    """``rows`` freed from their partitioning, next to a join that one key may dominate.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and an
-    aggregate that is still partitioned by the key would not.
+    Adaptive execution splits a skewed join only if neither side arrives already partitioned by the
+    key, as an aggregate on that key does, and no later step counts on that partitioning.
     """
-    return per_key.hint("rebalance")
+    return rows.hint("rebalance")
+
+
+def filter_groups(rows: DataFrame, groups: DataFrame, keep: bool = True) -> DataFrame:
+    """The rows of the ``groups``, or with ``keep`` false all the others, evenly spread."""
+    how = "left_semi" if keep else "left_anti"
+    return detached(rows.join(detached(groups), groups.columns, how))
 
 
 def fan_out(requests: DataFrame, rows: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:

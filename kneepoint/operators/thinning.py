@@ -41,8 +41,9 @@ def thin(points: DataFrame, tolerance: float, points_per_task: int = POINTS_PER_
     selected = [in_spans.where(is_end).selectExpr(*CURVE, *_VALUES, "0 AS depth")]
     inside, depth = in_spans.where(f"NOT {is_end}"), 1
     while not (long := _long_spans(inside, points_per_task)).isEmpty():
-        selected.append(_finish_spans(inside.join(long, _SPAN, "left_anti"), tolerance, depth))
-        in_spans = checkpointed(_split_spans(inside.join(long, _SPAN, "left_semi"), tolerance))
+        short = skew.filter_groups(inside, long, keep=False)
+        selected.append(_finish_spans(short, tolerance, depth))
+        in_spans = checkpointed(_split_spans(skew.filter_groups(inside, long), tolerance))
         selected.append(in_spans.where(is_end).selectExpr(*CURVE, *_VALUES, f"{depth} AS depth"))
         inside, depth = in_spans.where(f"NOT {is_end}"), depth + 1
     selected.append(_finish_spans(inside, tolerance, depth))
@@ -50,7 +51,7 @@ def thin(points: DataFrame, tolerance: float, points_per_task: int = POINTS_PER_
 
 
 def _long_spans(inside: DataFrame, points_per_task: int) -> DataFrame:
-    return skew.detached(inside.groupBy(*_SPAN).count().where(f"count > {points_per_task}"))
+    return inside.groupBy(*_SPAN).count().where(f"count > {points_per_task}").drop("count")
 
 
 def _split_spans(inside: DataFrame, tolerance: float) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import accumulate, batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -184,14 +186,16 @@ def refresh_changed_reports(
         history.upsert(deliveries.summaries_as_delivered(new_runs, points.read()))
         changed = history.read().where(F.col("load_month").isin(months))
         summaries.upsert(latest(changed, CURVE, changed.drop(*CURVE).columns, ["load_month"]))
-        applied.upsert(new_runs.groupBy("load_month").count())
 
-    sizes = dict(runs.groupBy("load_month").count().collect())
+    # One row per month. The counts are running ones, so a month that grew reopens all later ones.
+    sizes = dict(sorted(runs.groupBy("load_month").count().collect()))
+    arrived = dict(zip(sizes, accumulate(sizes.values())))
     known = dict(applied.read().collect()) if applied.exists() else {}
-    first = min((month for month in sizes if sizes[month] != known.get(month)), default=date.max)
-    pending = sorted(month for month in sizes if month >= first)
-    for start in range(0, len(pending), deliveries_per_step):
-        apply(pending[start : start + deliveries_per_step])
+    pending = [month for month in arrived if arrived[month] != known.get(month)]
+    for months in batched(pending, deliveries_per_step):
+        apply(list(months))
+        finished = {"load_month": months, "rows_so_far": [arrived[month] for month in months]}
+        applied.upsert(spark.createDataFrame(pa.table(finished)))
     if not history.exists():
         apply([])
     return history.read().select(

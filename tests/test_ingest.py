@@ -18,6 +18,8 @@ from tests.support.rows import (
 from tests.support.stored import column, csv_rows, stored
 
 FOLDER = run_folder(200)
+
+# All test output here, whole or cut short, is made up for the tests.
 TOTALS = "<pre>\n10:05:00 avg 199.5 0.78 4096 100 1.25 1.25 0 9 0 0.3 0.2 4.5 3\n"
 LATENCY_LINES = ["Policy", "-total- 500.00us 100us", "-total- 1.50ms 300us", "-total- 0ms 9ms"]
 

@@ -13,6 +13,7 @@ from tests.support.rows import (
     read_rows,
     read_tree,
     report_file,
+    run,
     run_folder,
 )
 from tests.support.stored import column, csv_rows, published, stored
@@ -132,6 +133,17 @@ def test_refreshing_step_by_step_equals_a_full_rebuild(spark, awkward, tables, o
     assert set(read_tree(out)) == files
 
 
+def test_a_delivery_that_grew_reaches_all_later_ones_across_a_stop(spark, tables, out, stop_at):
+    runs = [run(month, month, loaded_at=datetime(2025, month, 1)) for month in (1, 2)]
+    reports.refresh_changed_reports(spark, tables(run_results=runs), out)
+    grown = tables(run_results=[*runs, run(9, 9, loaded_at=datetime(2025, 1, 2))])
+    stop_at("points", after=1)
+    with pytest.raises(InterruptedError):
+        reports.refresh_changed_reports(spark, grown, out, deliveries_per_step=1)
+    assert column(reports.refresh_changed_reports(spark, grown, out), "points") == [2, 3]
+    assert column(stored(spark, out, "summaries"), "points") == [3]
+
+
 def test_comparing_named_campaigns(spark, tables, out):
     runs = curve((0, 0), (100, 2)) + curve((0, 0), (300, 2), campaign_id=7)
     runs += curve((5, 5), scenario="seq-bs4k-read0")

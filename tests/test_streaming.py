@@ -72,13 +72,16 @@ def test_batches_and_a_crash_do_not_change_the_result(
         assert_matches_definition(result, name, awkward)
 
 
-def test_a_stream_suspends_between_batches_and_resumes(spark, tmp_path, out, after_next_commit):
+@pytest.mark.parametrize("interval", [None, "1 second"])
+def test_a_stream_suspends_between_batches_and_resumes(
+    spark, tmp_path, out, after_next_commit, interval
+):
     for target in (1, 2, 3):
         result = report_file(run_folder(target), "result.csv", "iops\n5")
         add_file(tmp_path, "report_files", [result])
     request = Path(tmp_path / "suspend")
     after_next_commit(request.touch)
-    options = StreamOptions(files_per_batch=1, suspend_file=str(request))
+    options = StreamOptions(files_per_batch=1, interval=interval, suspend_file=str(request))
     suspended = results.stream_result_ingest(spark, tmp_path, out, options=options)
     assert column(suspended, "files") == [1]
     assert column(results.stream_result_ingest(spark, tmp_path, out), "files") == [3]
@@ -95,3 +98,9 @@ def test_a_lateness_limit_drops_only_what_comes_later_than_it(spark, tmp_path):
 
 def test_a_stream_without_any_input_gives_an_empty_table(spark, tmp_path):
     assert results.stream_live_cutoffs(spark, tmp_path).collect() == []
+
+
+def test_a_stream_takes_streaming_frames_as_its_source(spark, awkward):
+    runs = spark.readStream.schema(TABLES["run_results"]).parquet(f"{awkward}/run_results.parquet")
+    points = results.stream_latest_points(spark, {"run_results": runs})
+    assert_matches_definition(points, "stream_latest_points", awkward)

@@ -24,6 +24,8 @@ from tests.support.rows import (
 from tests.support.stored import column, published, stored
 
 FOLDER = run_folder(200)
+
+# A tree made up for the tests, with an empty result file and a few bytes in place of an image.
 NOT_TEXT = b"\x89PNG\xff\x00"
 TREE = {
     "settings.json": '# Hall 2\n{\n  # seconds\n  "test_warmup": 1, "graph_title": "#2"\n}',
