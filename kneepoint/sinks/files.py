@@ -9,6 +9,7 @@ import posixpath
 import uuid
 import zipfile
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -59,18 +60,29 @@ def _write_partition(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[p
 
 
 def _write_file(system: FileSystem, target: str, pieces: Iterator[_Piece]) -> int:
-    parent = posixpath.dirname(target)
-    draft = f"{parent}/.{uuid.uuid4().hex}.draft"
-    system.create_dir(parent)
-    with system.open_output_stream(draft, buffer_size=1 << 16) as stream:
+    with _drafted(system, target) as stream:
         for is_plain, run in groupby(pieces, key=lambda piece: piece[1] is None):
             if is_plain:
                 stream.writelines(content for _, _, content in run)
             else:
                 _write_archive(stream, run)
-        size = stream.tell()
+        return stream.tell()
+
+
+@contextmanager
+def _drafted(system: FileSystem, target: str) -> Iterator[pa.NativeFile]:
+    """A new file of this task's own that becomes ``target`` if writing it succeeds."""
+    parent = posixpath.dirname(target)
+    draft = f"{parent}/.{uuid.uuid4().hex}.draft"
+    system.create_dir(parent)
+    stream = system.open_output_stream(draft, buffer_size=1 << 16)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        system.delete_file(draft)
+        raise
     system.move(draft, target)
-    return size
 
 
 def _write_archive(stream: pa.NativeFile, pieces: Iterator[_Piece]) -> None:

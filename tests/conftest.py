@@ -11,7 +11,8 @@ from tests.support.rows import write_tables
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[*]",
+        # As on a cluster, a task that fails gets another attempt.
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",

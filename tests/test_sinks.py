@@ -2,11 +2,13 @@ import io
 import zipfile
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from kneepoint.session import shared_dir
 from kneepoint.sinks import Output, Table
 from kneepoint.sinks.files import write_files
+from kneepoint.tasks import rows_of
 from tests.support.rows import read_tree
 from tests.support.stored import published
 
@@ -91,6 +93,19 @@ def test_files_get_their_pieces_in_order_and_stay_below_the_root(spark, tmp_path
     assert files["a b/100%.txt.gz"].decode() == "".join(f"{n}," for n in range(99, -1, -3))
 
 
+def test_a_task_that_fails_in_mid_file_is_retried_without_a_trace(spark, tmp_path, monkeypatch):
+    def failing_once(batches):
+        for number, row in enumerate(rows_of(batches)):
+            if number == 75 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("made to fail by the test")
+            yield row
+
+    monkeypatch.setattr("kneepoint.sinks.files.rows_of", failing_once)
+    pieces = spark.range(1000).selectExpr("string(id % 20) path", "id position", "'x' content")
+    assert write_files(pieces, str(tmp_path)).count() == 20
+    assert read_tree(tmp_path) == {str(number): b"x" * 50 for number in range(20)}
+
+
 def test_members_of_any_length_go_into_an_archive(spark, tmp_path):
     pieces = spark.range(3000).selectExpr(
         "'all.zip' AS path",
