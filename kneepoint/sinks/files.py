@@ -60,7 +60,7 @@ def _write_partition(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[p
 
 
 def _write_file(system: FileSystem, target: str, pieces: Iterator[_Piece]) -> int:
-    with _drafted(system, target) as stream:
+    with drafted(system, target) as stream:
         for is_plain, run in groupby(pieces, key=lambda piece: piece[1] is None):
             if is_plain:
                 stream.writelines(content for _, _, content in run)
@@ -70,7 +70,7 @@ def _write_file(system: FileSystem, target: str, pieces: Iterator[_Piece]) -> in
 
 
 @contextmanager
-def _drafted(system: FileSystem, target: str) -> Iterator[pa.NativeFile]:
+def drafted(system: FileSystem, target: str) -> Iterator[pa.NativeFile]:
     """A new file of this task's own that becomes ``target`` if writing it succeeds."""
     parent = posixpath.dirname(target)
     draft = f"{parent}/.{uuid.uuid4().hex}.draft"
