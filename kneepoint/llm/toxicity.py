@@ -45,16 +45,21 @@ class Training:
         steps: Mini-batches of AdaGrad.
         learning_rate: Its initial step.
         sparsity: The L1 penalty, which keeps chance terms of long texts from adding up.
+        caution: A further L1 penalty on each weight, in standard errors of its slope. It matters
+            with few examples, which common terms would otherwise learn by heart.
+        dropout: The share of terms hidden at each step, so that one insult comes to suffice.
     """
 
     max_examples: int = 40_000
     telling_terms: int = 2048
-    min_significance: float = 12.0
+    min_significance: float = 8.0
     common_terms: int = 512
     factors: int = 8
-    steps: int = 2000
+    steps: int = 1000
     learning_rate: float = 0.5
     sparsity: float = 2e-4
+    caution: float = 0.1
+    dropout: float = 0.3
 
 
 class Machine(NamedTuple):
@@ -155,10 +160,14 @@ def _fit(examples: pa.ListArray, labels: np.ndarray, width: int, training: Train
         random.normal(0, 0.1, (width, training.factors)).astype(np.float32),
     )
     energies = [np.full_like(values, 1e-3) for values in machine]
-    penalties = (0, training.sparsity, training.sparsity)
+    columns, values = (field.to_numpy() for field in examples.flatten().flatten())
+    noise = np.sqrt(np.bincount(columns, values**2, width)) / max(len(labels), 1)
+    penalties = (0, training.sparsity + training.caution * noise, training.sparsity)
     for _ in range(training.steps if len(labels) else 0):
         drawn = random.integers(len(labels), size=_BATCH_EXAMPLES)
-        slopes = machine.gradient(_dense(examples.take(drawn), width), labels[drawn])
+        features = _dense(examples.take(drawn), width)
+        features[:, :-1] *= random.random(width - 1) >= training.dropout
+        slopes = machine.gradient(features, labels[drawn])
         for values, slope, energy, penalty in zip(machine, slopes, energies, penalties):
             energy += slope**2
             step = training.learning_rate / np.sqrt(energy)
