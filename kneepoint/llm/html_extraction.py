@@ -38,7 +38,7 @@ class BlockClassifier(NamedTuple):
     """Logistic weights for what a block's text says. The defaults are the prior for fitting."""
 
     bias: float = -3.5
-    per_doubling_of_length: float = 0.6
+    per_doubling_of_length: float = 0.75
     ends_like_a_sentence: float = 1.0
     all_links: float = -5.0
 
