@@ -50,7 +50,7 @@ class Training:
         dropout: The share of terms hidden at each step, so that one insult comes to suffice.
     """
 
-    max_examples: int = 40_000
+    max_examples: int = 20_000
     telling_terms: int = 2048
     min_significance: float = 8.0
     common_terms: int = 512
@@ -72,7 +72,7 @@ class Machine(NamedTuple):
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of ``features``."""
         scaled = _for_pairs(features)
-        pairs = ((scaled @ self.factors) ** 2).sum(axis=1) - scaled**2 @ (self.factors**2).sum(axis=1)
+        pairs = ((scaled @ self.factors) ** 2 - scaled**2 @ self.factors**2).sum(axis=1)
         return (1 + np.tanh((self.bias + features @ self.weights + pairs / 2) / 2)) / 2
 
     def gradient(self, features: np.ndarray, labels: np.ndarray) -> "Machine":
@@ -104,12 +104,12 @@ class ToxicityModel:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and ``toxic`` of the documents that ``labels`` marks 0 or 1.
+    """Store ``doc_id``, ``text`` and ``toxic`` of the documents that ``labels`` marks 0 or 1.
 
     Labels with a null id or value are ignored. A document marked both ways is toxic.
     """
     marks = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").join(broadcast_if_few(stored(marks)), "doc_id")
+    return stored(docs.select("doc_id", "text").join(broadcast_if_few(stored(marks)), "doc_id"))
 
 
 def train_toxicity(examples: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -123,7 +123,7 @@ def train_toxicity(examples: DataFrame, training: Training = Training()) -> Toxi
     def sparse_features(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_sparse(_features(texts[at], terms)) for at in text_slices(texts)])
 
-    described = stored(examples.select("doc_id", "toxic", sparse_features("text").alias("features")))
+    described = stored(examples.withColumn("features", sparse_features("text")).drop("text"))
     sample = bounded_sample(described, described.columns, training.max_examples).toArrow()
     features, labels = sample["features"].combine_chunks(), sample["toxic"].to_numpy()
     return ToxicityModel(terms, _fit(features, labels.astype(np.float32), len(terms) + 1, training))
