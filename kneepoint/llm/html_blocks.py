@@ -35,7 +35,9 @@ _BOILERPLATE_WORDS = set(
     respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar
     widget""".split()
 )
-_CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
+_CONTENT_WORDS = {"article", "content", "entry", "post", "story"}
+# Class names such as "has-sidebar" or "tag-social" do not say what the element is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with)-\S+")
 _NAME_WORD = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -47,7 +49,6 @@ class Element:
     Attributes:
         claim: How firmly it is declared content: 3 in an article, 2 in the main region, 1 by a
             class name or id, else 0.
-        wraps: The landmarks ``main`` and ``h1`` that it is or holds.
     """
 
     tag: str
@@ -56,8 +57,8 @@ class Element:
     is_hidden: bool = False
     is_header: bool = False
     is_boilerplate: bool = False
+    is_main: bool = False
     claim: int = 0
-    wraps: tuple[str, ...] = ()
 
 
 @dataclass(slots=True)
@@ -165,9 +166,10 @@ def _holds_blocks(element: Element) -> bool:
 def _described(tag: str, attributes: dict[str, str], parent: Element) -> Element:
     """A new element with its own marks. Those on the whole page say nothing about its parts."""
     role = attributes.get("role", "")
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')} {role}"
+    names = f"{_QUALIFIER.sub('', attributes.get('class', ''))} {attributes.get('id', '')} {role}"
     words = {tag} if tag in ("html", "body") else {tag, *map(str.lower, _NAME_WORD.findall(names))}
-    is_main = "main" in (tag, role)
+    is_header, is_main = bool(words & _HEADER_WORDS), "main" in (tag, role)
+    is_named_content = bool(words & _CONTENT_WORDS) or "main" in words and not is_header
     is_article = "article" in (tag, role) or attributes.get("itemprop") == "articleBody"
     is_invisible = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
     return Element(
@@ -175,23 +177,31 @@ def _described(tag: str, attributes: dict[str, str], parent: Element) -> Element
         parent,
         parent.depth + 1,
         is_hidden=parent.is_hidden or is_invisible or tag in _NOT_PROSE,
-        is_header=bool(words & _HEADER_WORDS),
+        is_header=is_header,
         is_boilerplate=bool(words & _BOILERPLATE_WORDS),
-        claim=max(parent.claim, 3 * is_article, 2 * is_main, int(bool(words & _CONTENT_WORDS))),
-        wraps=("main",) if is_main else ("h1",) if tag == "h1" else (),
+        is_main=is_main,
+        claim=max(parent.claim, 3 * is_article, 2 * is_main, int(is_named_content)),
     )
 
 
 def _settle_marks(elements: list[Element]) -> None:
     """Hand marks down the tree, except those of wrappers, such as a form around the whole page."""
-    for element in reversed(elements):
-        if element.wraps:
-            element.parent.wraps = tuple({*element.parent.wraps, *element.wraps})
+    titles = (element for element in elements if element.tag == "h1")
+    around_title = _lineage(max(titles, key=lambda title: title.claim, default=None))
+    around_main = _lineage(next((element for element in elements if element.is_main), None))
     for element in elements:
-        is_wrapper = bool(element.wraps) and element.tag not in ("aside", "footer", "nav")
-        is_marked = element.is_boilerplate and not is_wrapper
+        is_wrapper = element in around_title and element.tag not in ("aside", "footer", "nav")
+        is_marked = element.is_boilerplate and not (is_wrapper or element in around_main)
         element.is_boilerplate = element.parent.is_boilerplate or is_marked
-        is_marked = element.is_header and "main" not in element.wraps
+        is_marked = element.is_header and element not in around_main
         # The heading in an article's own header belongs to the article.
         is_headline = element.tag in _HEADINGS and element.claim > 0
         element.is_header = (element.parent.is_header or is_marked) and not is_headline
+
+
+def _lineage(element: Element | None) -> set[Element]:
+    found = set()
+    while element is not None:
+        found.add(element)
+        element = element.parent
+    return found

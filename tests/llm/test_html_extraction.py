@@ -31,6 +31,8 @@ LAYOUTS = [
     f"<table><tr><td>{MENU}<td>{STORY}<tr><td>{MENU}</table>",
     f'<article class="post tag-social"><header><h1>Harbour</h1><time>May 3</time></header>'
     f"<p>{FIRST}<p>Yes.<p>{SECOND}<p hidden>{OTHER}<div>{MENU}</div></article>",
+    f'<div id="main-header"><h1>Site</h1></div><div class="post category-ads">{STORY}'
+    f'<div class="comments"><h1>Comments</h1><p>{OTHER}</div></div>',
     f"<title>{OTHER}</title><script>a = '<p>{OTHER}</p>'</script><style>p {{}}</style>"
     f"<!-- {OTHER} --><![bogus[x]]><article>{STORY}<noscript>{OTHER}</noscript>",
 ]
@@ -69,8 +71,8 @@ def test_neighbours_decide_what_a_block_alone_cannot():
 
 
 def test_inline_markup_references_and_white_space():
-    page = "<article><p> Caf&eacute;\n<b>un</b>like &lt;p&gt;<br>&#x1F600;&nbsp;&amp;amp; <a href=x>a"
-    assert extract(page) == "Café unlike <p> 😀 &amp; a"
+    page = "<article><p> Caf&eacute;\n<b>un</b>like &lt;p&gt;<br>&#x1F600;&nbsp;&amp;amp;"
+    assert extract(f"{page} <a href=x>a") == "Café unlike <p> 😀 &amp; a"
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
@@ -85,7 +87,8 @@ def test_pages_give_their_article_elements(spark, corpus, fleet):
         inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
 
-    rows = [(*row, article(row[2])) for row in stored_rows(fleet, "pages", "page_id", "url", "html")]
+    pages = stored_rows(fleet, "pages", "page_id", "url", "html")
+    rows = [(*row, article(row[2])) for row in pages]
     rows += [(None, None, None, ""), (-1, "u", "", ""), *[(-2, "u", "<article>😀", "😀")] * 2]
     rows += [(-3, "deep", "<div>" * 5000 + f"<p><b>{FIRST}" * 5000, " ".join([FIRST] * 5000))]
     found = queries.html_extraction(spark, corpus(pages=[row[:3] for row in rows]))
