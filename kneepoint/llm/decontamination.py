@@ -178,7 +178,7 @@ def _consistent_matches(hits: DataFrame) -> DataFrame:
         item_at + i AS at, symbol AS symbol, item_values[i] AS original, values[i] AS found,
         values = item_values AS is_verbatim))"""
     aligned = hits.groupBy(*DOCUMENT_KEY, *_ITEM, F.expr("at - item_at AS shift")).agg(
-        F.expr(f"array_distinct(flatten(collect_list({cells}))) AS cells")
+        F.expr(f"array_distinct(flatten(collect_set({cells}))) AS cells")
     )
 
     def distinct(of: str, fields: str) -> str:
