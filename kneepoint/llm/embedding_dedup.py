@@ -81,7 +81,8 @@ def _directions(embeddings: DataFrame) -> DataFrame:
 def _block_pairs(points: DataFrame, min_cosine: float, block_size: int) -> DataFrame:
     """The trees of every two blocks whose cells may hold close points; one tree against itself."""
     placed = stored(_with_balls(points, block_size))
-    cells = placed.groupBy("space", "ball").agg(F.expr(f"int(ceil(count(*) / {block_size})) blocks"))
+    cells = placed.groupBy("space", "ball").count()
+    cells = cells.withColumn("blocks", F.expr(f"int(ceil(count / {block_size}))"))
     cells = stored(cells.withColumn("cell", F.monotonically_increasing_id()))
     blocks = stored(
         placed.join(cells, ["space", "ball"])

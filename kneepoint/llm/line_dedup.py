@@ -59,6 +59,7 @@ def dedup_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 40) -> Dat
     )
     filled = f"filter(numbers, n -> btrim(lines[n], {_BLANKS}) != '')"
     kept = "array_except(numbers, transform(places, place -> filled[place]))"
+    rest = rf"array_join(transform({kept}, n -> lines[n]), '\n')"
     return (
         keyed(docs, "doc_id", "text")
         .join(without_broadcast(cuts), DOCUMENT_KEY, "left")
@@ -67,7 +68,7 @@ def dedup_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 40) -> Dat
         .selectExpr("*", f"{filled} AS filled")
         .selectExpr(
             "doc_id",
-            f"if(filled IS NULL, text, array_join(transform({kept}, n -> lines[n]), '\\n')) AS text",
+            f"if(filled IS NULL, text, {rest}) AS text",
             "bigint(coalesce(array_size(lines), 0)) AS n_lines",
             "bigint(coalesce(array_size(places), 0)) AS n_removed",
             "bigint(coalesce(longest_run, 0)) AS longest_run",

@@ -97,7 +97,8 @@ def _with_targets(sources: DataFrame, mix: Mix) -> DataFrame:
     while True:
         is_full = f"cap <= weight * {literal(per_weight)}"
         left = f"sum(source_size) * {literal(float(mix.budget))} - sum(if({is_full}, cap, 0))"
-        (raised,) = weighted.selectExpr(f"try_divide({left}, sum(if({is_full}, 0, weight)))").first()
+        open_weight = f"sum(if({is_full}, 0, weight))"
+        (raised,) = weighted.selectExpr(f"try_divide({left}, {open_weight})").first()
         if raised is None or raised <= per_weight:
             break
         per_weight = raised

@@ -6,7 +6,8 @@ WITH texts AS (
 ), words AS (
     SELECT document, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM texts
 ), windows AS (
-    SELECT *, CASE WHEN count(*) OVER ahead = 35 THEN string_agg(word, ' ') OVER ahead END AS passage
+    SELECT *,
+        CASE WHEN count(*) OVER ahead = 35 THEN string_agg(word, ' ') OVER ahead END AS passage
     FROM words
     WINDOW ahead AS (PARTITION BY document ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
 ), repeats AS (

@@ -61,7 +61,7 @@ def dedup_substrings(docs: DataFrame, window: int = 50) -> DataFrame:
 
 
 def _with_suspects(texts: DataFrame, window: int) -> DataFrame:
-    """Add ``suspects``, the ranges of window starts whose anchor is not the only one of its name."""
+    """Add ``suspects``, the ranges of window starts whose anchor also occurs elsewhere."""
     anchors = texts.mapInArrow(
         partial(_anchors, window=window), f"{_KEY_TYPES}, symbol long, first int, last int"
     )

@@ -92,12 +92,14 @@ def _with_common_prefixes(suffixes: DataFrame, sequences: DataFrame) -> DataFram
         )
     )
     others = sequences.selectExpr("sequence AS other_sequence", "symbols")
+    # Behind a generator the slice is taken at once, and no row is copied with its whole sequence.
+    ours = "explode(array(slice(symbols, start + lcp + 1, lcp))) AS ours"
     compared = (
         pairs.where("is_unsure")
         .join(others, "other_sequence")
         .selectExpr("* EXCEPT (symbols)", "slice(symbols, other_start + lcp + 1, lcp) AS theirs")
         .join(without_broadcast(sequences), "sequence")
-        .selectExpr("* EXCEPT (symbols)", "explode(array(slice(symbols, start + lcp + 1, lcp))) ours")
+        .selectExpr("* EXCEPT (symbols)", ours)
         .withColumn("lcp", F.expr(f"lcp + {_common_prefix('ours', 'theirs')}"))
     )
     known = pairs.where("NOT is_unsure").union(compared.select(pairs.columns))

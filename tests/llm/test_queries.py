@@ -30,7 +30,12 @@ OTHERS = [
 @pytest.mark.parametrize("query", NATIVE + OTHERS)
 def test_empty_tables_give_nothing_by_plans_without_cross_joins(spark, corpus, monkeypatch, query):
     frames, write = [], DataFrameWriter.parquet
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda w, p: (frames.append(w._df), write(w, p)))
+
+    def recorded(writer: DataFrameWriter, path: str) -> None:
+        frames.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
     frames.append(query(spark, corpus()))
     assert frames[-1].collect() == []
     plans = "".join(frame._jdf.queryExecution().sparkPlan().toString() for frame in frames)

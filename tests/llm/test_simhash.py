@@ -62,7 +62,7 @@ def test_links_connect_what_all_close_pairs_do(spark, distance, tile_side):
 
 def test_fingerprints_and_groups_equal_brute_force(spark, corpus, lab):
     long = prose("long", 70_000)
-    odd = [None, "", " \t\n", "One", "oNE", "É é", "é É", "a b c\vd\fe f", "x y " * 9]
+    odd = [None, "", " \t\n", "One", "oNE", "É é", "é É", "a\u00a0b c\vd\fe f", "x y " * 9]
     rows = stored_rows(lab, "documents", "doc_id", "text") + list(enumerate(odd, 1000))
     rows += [(2000, " ".join(long)), (-5, "\n".join(long[1:])), (None, "one"), (None, "no id")]
     rows += [(3000, "twice the same row")] * 2

@@ -66,8 +66,9 @@ def test_removal_equals_brute_force(documents, window):
     texts = [draw.choice(" \n\t").join(stream[a:b]) for a, b in zip(cuts, cuts[1:])]
     long, shared = prose("long", 100_000), prose("shared", 35)
     texts += [" ".join(long), " ".join(long[-35:]), " ".join(long[:34]), " ".join(shared).upper()]
-    texts += [None, None, "", " ", "short  copy", "short  copy", "é é " * 35, "same " * 36]
-    rows = [*enumerate(texts), (None, texts[0] + " end"), (1, "same id"), *[(7, " ".join(shared))] * 2]
+    texts += [None, None, "", " ", "short  copy", "short  copy", "é\u00a0é " * 35, "same " * 36]
+    rows = [*enumerate(texts), (None, texts[0] + " end"), (1, "same id")]
+    rows += [(7, " ".join(shared))] * 2
     found = dedup_substrings(documents(rows).repartition(3), window).collect()
     spelled = ((*row[:-1], tuple(map(tuple, row.spans))) for row in found)
     assert bag(spelled) == bag(without_repeats(rows, window))

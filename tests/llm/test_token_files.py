@@ -68,7 +68,7 @@ def test_a_shard_is_read_at_any_position_and_only_when_whole():
         ShardReader(pa.BufferReader(content[:-1]))
 
 
-_PIECES = [*"aJZÉßÿİΣ9.,'!<| \t\n  ́̌\x1c漢😀", "'s", "ing", "<|endoftext|>"]
+_PIECES = [*"aJZÉßÿİΣ9.,'!<| \t\n\u00a0\u2003\u0301\u030c\x1c漢😀", "'s", "ing", "<|endoftext|>"]
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
@@ -84,7 +84,8 @@ def test_a_tokenizer_that_keeps_spaces_cannot_go_by_word():
 
 
 def test_files_hold_every_document_in_order(spark, corpus, lab, tokenizer):
-    rows = [(-3, None), (-2, ""), (-1, " \n"), *sorted(stored_rows(lab, "documents", "doc_id", "text"))]
+    rows = [(-3, None), (-2, ""), (-1, " \n")]
+    rows += sorted(stored_rows(lab, "documents", "doc_id", "text"))
     rows += [(900, " ".join(prose(0, 50_000))), (901, "Twice"), (901, "Twice"), (None, "No id")]
     ids = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for _, text in rows]
     expected = zip(
