@@ -2,10 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from kneepoint.session import shared_dir
-
-# The usual size of a Parquet row group, the smallest unit that a scan can hand to a task.
-ROW_GROUP_BYTES = 128 * 1024 * 1024
+from kneepoint.session import new_folder, shared_dir, task_count
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -14,20 +11,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of everything that ``rows`` are read from, without running anything.
-
-    Inputs of unknown size count as huge.
-    """
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
+def stored(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, as a Parquet table, whose true size later plans can rely on."""
+    spark = rows.sparkSession
+    path = new_folder(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal an input out to all cores if it is too small to occupy them, ahead of costly work."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = not rows.isStreaming and input_bytes(rows) < cores * ROW_GROUP_BYTES
-    return rows.repartition(cores) if is_small else rows
+    """Deal rows out evenly, ahead of work that costs far more than moving them."""
+    return rows.repartition(task_count(rows.sparkSession))
 
 
 def filter_here(rows: DataFrame, condition: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kneepoint.execution import without_broadcast
 from kneepoint.functions.sql import ROWS_SO_FAR, over, struct
 from kneepoint.functions.times import month_of
-from kneepoint.operators.points import by_curve, curve_points, distinct_runs, load_blocks
+from kneepoint.operators.points import curve_points, distinct_runs
 from kneepoint.operators.polyline import summarize
 from kneepoint.operators.skew import detached
 from kneepoint.schema import CURVE, LEDGER_ORDER, POINT
@@ -43,7 +43,8 @@ def summaries_as_delivered(new_runs: DataFrame, points: DataFrame) -> DataFrame:
     newest = f"max({struct(*LEDGER_ORDER, 'iops', 'resp_time')})"
     while_valid = "filter(months, m -> m >= load_month AND (until IS NULL OR m < until))"
     standing = (
-        by_curve(points.join(detached(months), CURVE), load_blocks(points))
+        points.join(detached(months), CURVE)
+        .repartition(*POINT)
         .selectExpr(
             "*",
             f"{newest} {over(POINT, ['load_month'], ROWS_SO_FAR)} AS newest",

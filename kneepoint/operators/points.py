@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kneepoint.execution import ROW_GROUP_BYTES, input_bytes
 from kneepoint.functions.sql import struct
 from kneepoint.operators.skew import band
 from kneepoint.schema import CURVE, LEDGER_ORDER, POINT
@@ -18,8 +17,8 @@ from kneepoint.schema import CURVE, LEDGER_ORDER, POINT
 # Unthrottled runs queue up so much work that their latency says nothing about the curve.
 IS_POINT = "iops IS NOT NULL AND target_iops <> 'max'"
 
-# The most points of one curve that a single task is asked to sort.
-LONGEST_CURVE = 1_000_000
+# Curves are ordered in blocks of load, each a sixth wide, so that no task sorts a whole long one.
+LOAD_BLOCK = band("iops", per_doubling=4)
 
 
 def distinct_runs(runs: DataFrame, *columns: str) -> DataFrame:
@@ -59,27 +58,6 @@ def curve_points(
     return latest(runs.where(IS_POINT), [*curve, "target_iops"], ["iops", *columns], order)
 
 
-def load_blocks(points: DataFrame) -> str | None:
-    """Blocks of ``iops`` to order curves in, or None if no curve can be too long for one task.
-
-    A curve has no more points than there are different targets. Labs ask for round loads, so there
-    are few, and plain windows do. For any sizeable input this is checked rather than trusted, at
-    the price of scanning the target column right away.
-    """
-    targets = points.select("target_iops").distinct()
-    if input_bytes(points) < ROW_GROUP_BYTES or targets.count() <= LONGEST_CURVE:
-        return None
-    return band("iops", per_doubling=1024)
-
-
-def by_curve(points: DataFrame, blocks: str | None) -> DataFrame:
-    """Partition points once for the steps that follow: by curve, unless curves need ``blocks``.
-
-    Otherwise Spark would keep the partitioning of an earlier join, with a whole campaign per task.
-    """
-    return points.repartition(*(POINT if blocks else CURVE))
-
-
 def points_with_history(runs: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Like :func:`curve_points`, also counting the runs that each point ``superseded``."""
     values = ["iops", *columns]

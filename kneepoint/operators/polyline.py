@@ -2,8 +2,6 @@
 
 A curve's *polyline* joins those of its points that have a latency, in order of achieved load and
 then time. Its *cutoff* for a threshold is the lowest load at which that line meets it.
-
-Neighbours come from one window over the points, whose partitioning the aggregates then reuse.
 """
 
 from collections.abc import Sequence
@@ -14,24 +12,29 @@ from pyspark.sql import functions as F
 from kneepoint.functions.numeric import crossing, cutoff_column
 from kneepoint.functions.sql import aliased, array, literal, struct
 from kneepoint.operators import skew
-from kneepoint.operators.points import by_curve, highest, load_blocks
+from kneepoint.operators.points import LOAD_BLOCK, highest
 from kneepoint.schema import CURVE, LEDGER_ORDER
 from kneepoint.settings import THRESHOLDS
 
+_LAST_BLOCK = 2**63 - 1
+
 
 def segments(
     points: DataFrame, curve: Sequence[str] = CURVE, order: Sequence[str] = LEDGER_ORDER
 ) -> DataFrame:
     """Number the points along the polyline (``seq_no``) and attach the ``previous`` one to each.
 
-    Points without latency are kept, after the end of the line, where they cross nothing.
+    Points without latency are kept, after the end of the line, where they cross nothing. Points
+    that have been through this already are returned as they are, so one stored result serves all
+    the operators below.
     """
-    blocks = load_blocks(points)
+    if "previous" in points.columns:
+        return points
     return skew.windowed(
-        by_curve(points, blocks),
+        points,
         curve,
         ["resp_time IS NULL", "iops", *order],
-        blocks and struct("resp_time IS NULL", blocks),
+        f"if(resp_time IS NULL, {_LAST_BLOCK}, {LOAD_BLOCK})",
         seq_no=skew.position(),
         previous=skew.previous(struct("iops", "resp_time", *order)),
     )
@@ -111,7 +114,8 @@ def campaign_cutoffs(points: DataFrame, campaigns: DataFrame) -> DataFrame:
         ELSE 'on'
     END"""
     return (
-        segments(points.where("resp_time IS NOT NULL").join(thresholds, "campaign_id"))
+        segments(points.where("resp_time IS NOT NULL"))
+        .join(thresholds, "campaign_id")
         .selectExpr("*", "explode(thresholds) AS cutoff_ms")
         .groupBy(*CURVE, "cutoff_ms")
         .agg(
@@ -133,7 +137,7 @@ def crossings(points: DataFrame, thresholds: Sequence[float] = THRESHOLDS) -> Da
         .where("crossing_iops IS NOT NULL")
     )
     numbered = skew.windowed(
-        found, [*CURVE, "cutoff_ms"], ["seq_no"], load_blocks(points), crossing_no=skew.position()
+        found, [*CURVE, "cutoff_ms"], ["seq_no"], LOAD_BLOCK, crossing_no=skew.position()
     )
     return numbered.selectExpr(
         *CURVE,
@@ -151,7 +155,7 @@ def spikes(points: DataFrame, min_ratio: float) -> DataFrame:
     neighbours = {"before": skew.previous("resp_time"), "after": skew.following("resp_time")}
     line = points.where("resp_time IS NOT NULL")
     return (
-        skew.windowed(line, CURVE, ["iops", *LEDGER_ORDER], load_blocks(points), **neighbours)
+        skew.windowed(line, CURVE, ["iops", *LEDGER_ORDER], LOAD_BLOCK, **neighbours)
         .where("before IS NOT NULL AND after IS NOT NULL AND greatest(before, after) > 0")
         .selectExpr(
             "* EXCEPT (before, after)",

@@ -1,8 +1,8 @@
 """Grouping curves by shape with k-means.
 
 Spark's own k-means seeds itself from the partitioning, so its clusters change with the cluster it
-runs on. Here the seeds come from a fixed-size sample chosen by hash, and all sums are exact, so
-equal input gives equal clusters. Each pass over the curves is one small aggregate.
+runs on. Here the seeds are drawn from all curves by hash, and all sums are exact, so equal input
+gives equal clusters. Each seed and each pass over the curves is one small aggregate.
 """
 
 import numpy as np
@@ -16,8 +16,6 @@ from kneepoint.schema import CURVE
 
 SHAPE = [f"shape_{step}" for step in range(1, 6)]
 
-SEED_SAMPLE = 2000
-
 _NOISE = 1e-9
 # Passes end once no more than this share of the curves would change cluster.
 _SETTLED_SHARE = 0.005
@@ -40,15 +38,12 @@ def curve_shapes(points: DataFrame) -> DataFrame:
     return grid.groupBy(*CURVE).agg(*map(F.expr, aliased(shape)))
 
 
-def cluster_shapes(
-    shapes: DataFrame, clusters: int, seed_sample: int = SEED_SAMPLE
-) -> tuple[DataFrame, np.ndarray]:
+def cluster_shapes(shapes: DataFrame, clusters: int) -> tuple[DataFrame, np.ndarray]:
     """The shapes with ``cluster_no`` and the ``distance`` to their cluster's mean, and the means.
 
     ``shapes`` is read once per pass, so it should be stored or checkpointed.
     """
-    sample = shapes.select(SHAPE).distinct().orderBy(F.xxhash64(*SHAPE)).limit(seed_sample)
-    centres = _seeds(np.array(sample.collect()).reshape(-1, len(SHAPE)), clusters)
+    centres = _seeds(shapes, clusters)
     if len(centres) == 0:
         return shapes.selectExpr("*", "0 AS cluster_no", "0D AS distance"), centres
     means, _ = _means(shapes, centres, centres)
@@ -89,25 +84,20 @@ def _means(shapes: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple
     return sums / curves[:, None], moved.sum() / max(curves.sum(), 1)
 
 
-def _seeds(sample: np.ndarray, clusters: int) -> np.ndarray:
-    """Centres that each attract part of a sample: k-means++ draws, then refined on the sample."""
-    if len(sample) <= clusters:
-        return sample
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return np.square(sample[:, None] - centres).sum(axis=2)
+def _seeds(shapes: DataFrame, clusters: int) -> np.ndarray:
+    """Distinct shapes, each drawn by its squared distance from the earlier ones (k-means++).
 
-    random = np.random.default_rng(0)
-    centres = sample[:1]
-    while len(centres) < clusters:
-        gaps = distances(centres).min(axis=1)
-        centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
-    members = distances(centres).argmin(axis=1)
-    while True:
-        means = np.array([sample[members == number].mean(axis=0) for number in range(clusters)])
-        regrouped = distances(means).argmin(axis=1)
-        if len(set(regrouped)) < clusters:
-            return centres
-        if np.array_equal(regrouped, members):
-            return means
-        centres, members = means, regrouped
+    The last is simply the farthest, so that a rare and unlike shape cannot be overlooked.
+    """
+    # Of exponential waiting times divided by the weights, the shortest is a weighted draw.
+    wait = f"-ln((pmod(xxhash64({', '.join(SHAPE)}), {2**52}) + 0.5D) / {2**52})"
+    seeds: list[np.ndarray] = []
+    while len(seeds) < clusters:
+        gap = f"array_min({array(map(_squared_distance, seeds))})" if seeds else "1D"
+        rank = f"{wait} / gap" if len(seeds) < clusters - 1 else "-gap"
+        others = shapes.selectExpr(*SHAPE, f"{gap} AS gap").where("gap > 0")
+        (drawn,) = others.selectExpr(f"min({struct(rank, *SHAPE)})").first()
+        if drawn is None:
+            break
+        seeds.append(np.array(drawn[1:]))
+    return np.reshape(seeds, (-1, len(SHAPE)))

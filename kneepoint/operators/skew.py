@@ -45,7 +45,14 @@ def before(total: Total, value: str) -> Lookup:
 
 def overall(total: Total, value: str) -> Lookup:
     """A total over the whole group."""
-    return Lookup(total, value, ALL_ROWS, total + "({value})", "coalesce({outside}, {inside})")
+    return Lookup(total, value, ALL_ROWS, total + "({value})", "{outside}")
+
+
+def united(arrays: str) -> Lookup:
+    """The distinct elements of the whole group's arrays, which must be few, in any order."""
+    merged = "array_distinct(flatten({}))".format
+    of_block, of_group = merged("collect_set({value})"), merged("{outside}")
+    return Lookup("collect_set", arrays, ALL_ROWS, of_block, of_group)
 
 
 def position() -> Lookup:
@@ -64,7 +71,7 @@ def following(value: str) -> Lookup:
 
 
 def windowed(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: str | None, **columns: Lookup
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: str, **columns: Lookup
 ) -> DataFrame:
     """Add window ``columns`` over the groups ``keys``, without sorting any group in one task.
 
@@ -73,33 +80,24 @@ def windowed(
 
     Args:
         keys: The group. Must not be null.
-        block: A non-null expression that cuts a group into pieces and never falls along ``order``,
-            or None for groups that are known to be small.
+        block: A non-null expression that cuts a group into pieces and never falls along ``order``.
     """
-
-    def completed(name: str, group: Sequence[str], outside: str) -> str:
-        function, value, frame, _, combined = columns[name]
-        inside = f"{function}({value}) {over(group, order, frame)}"
-        return f"{combined.format(inside=inside, outside=outside)} AS {name}"
-
-    if block is None:
-        return rows.selectExpr("*", *[completed(name, keys, "NULL") for name in columns])
-
     blocks = [*keys, "_block"]
     # With the null checks that the join implies already in place, both uses share one shuffle.
     rows = rows.withColumn("_block", F.expr(block)).where(all_known(blocks))
-    summaries, across = {}, {}
+    summaries, across, added = {}, {}, {}
     for name, column in columns.items():
         summaries[name] = column.summary.format(value=column.value, order=struct(*order))
         across[name] = f"{column.function}({name}) {over(keys, ['_block'], column.frame)}"
+        inside = f"{column.function}({column.value}) {over(blocks, order, column.frame)}"
+        added[name] = column.combined.format(inside=inside, outside=f"_outside.{name}")
     outside = (
         rows.groupBy(*blocks)
         .agg(*map(F.expr, aliased(summaries)))
         .selectExpr(*blocks, f"{struct(**across)} AS _outside")
     )
-    added = [completed(name, blocks, f"_outside.{name}") for name in columns]
     joined = without_broadcast(rows).join(outside, blocks)
-    return joined.selectExpr("* EXCEPT (_block, _outside)", *added)
+    return joined.selectExpr("* EXCEPT (_block, _outside)", *aliased(added))
 
 
 def band(value: str, per_doubling: int) -> str:

@@ -43,12 +43,15 @@ def latency_means(lines: DataFrame) -> DataFrame:
     return active_means(logs.latency_samples(lines), FOLDER, "storage_latency", LATENCIES)
 
 
-def widen_nodes(means: DataFrame) -> DataFrame:
+def widen_nodes(means: DataFrame, max_nodes: int = 1000) -> DataFrame:
     """:func:`node_means` as one row per folder, with columns such as ``01_cpu``.
 
-    The node numbers decide the schema, so they are looked up right away.
+    The node numbers decide the schema, so they are looked up right away. More than ``max_nodes``
+    different ones would not make a usable table and are an error.
     """
-    nodes = sorted(row.node for row in means.select("node").distinct().collect())
+    nodes = sorted(row.node for row in means.select("node").distinct().take(max_nodes + 1))
+    if len(nodes) > max_nodes:
+        raise ValueError(f"more than {max_nodes} node numbers; use one row per node instead")
     by_node = f"map_from_entries(collect_list((node, {struct(*COUNTERS)}))) AS by_node"
     cells = {
         f"{node}_{name}": f"by_node[{literal(node)}].{name}" for node in nodes for name in COUNTERS

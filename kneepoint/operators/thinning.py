@@ -2,56 +2,46 @@
 
 A *span* is the stretch between two selected points. The point inside it whose latency is
 relatively farthest from the straight line between them is selected next, which splits the span.
-Spans too long for one task are split by aggregates and joins, pass after pass. Once a span is
-short, one task finishes it, so ordinary curves need no pass at all.
+Each pass splits all spans of all curves by one aggregate and one join, whatever their length.
 """
 
 from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kneepoint.execution import checkpointed
+from kneepoint.execution import stored
 from kneepoint.functions.numeric import MEASURED, interpolate
 from kneepoint.functions.sql import literal, struct
-from kneepoint.operators import skew
-from kneepoint.operators.points import by_curve, latest, load_blocks
+from kneepoint.operators.points import latest
+from kneepoint.operators.skew import detached
 from kneepoint.schema import CURVE
 
-POINTS_PER_TASK = 10_000
-
 _DECIMALS = 9
 _SPAN = [*CURVE, "span_start", "span_end"]
 _VALUES = ["iops", "resp_time", "target_iops", "run_id"]
 _PLACE = struct("iops", "resp_time")
 
 
-def thin(points: DataFrame, tolerance: float, points_per_task: int = POINTS_PER_TASK) -> DataFrame:
+def thin(points: DataFrame, tolerance: float) -> DataFrame:
     """The points needed to keep every other within ``tolerance`` of the line, with their ``depth``.
 
     A curve's ends have depth 0; every other point is one deeper than the deeper end of its span.
+    The passes, one per depth, run when this is called.
     """
-    blocks = load_blocks(points)
-    candidates = latest(by_curve(points.where(MEASURED), blocks), [*CURVE, "iops"], _VALUES[1:])
-    ends = {"span_start": skew.overall("min", _PLACE), "span_end": skew.overall("max", _PLACE)}
-    in_spans = checkpointed(skew.windowed(candidates, CURVE, (), blocks, **ends))
+    candidates = latest(points.where(MEASURED), [*CURVE, "iops"], _VALUES[1:])
+    ends = candidates.groupBy(*CURVE).agg(
+        F.expr(f"min({_PLACE}) AS span_start"), F.expr(f"max({_PLACE}) AS span_end")
+    )
+    passes = [stored(candidates.join(detached(ends), CURVE))]
     is_end = "iops IN (span_start.iops, span_end.iops)"
-    selected = [in_spans.where(is_end).selectExpr(*CURVE, *_VALUES, "0 AS depth")]
-    inside, depth = in_spans.where(f"NOT {is_end}"), 1
-    while not (long := _long_spans(inside, points_per_task)).isEmpty():
-        short = skew.filter_groups(inside, long, keep=False)
-        selected.append(_finish_spans(short, tolerance, depth))
-        in_spans = checkpointed(_split_spans(skew.filter_groups(inside, long), tolerance))
-        selected.append(in_spans.where(is_end).selectExpr(*CURVE, *_VALUES, f"{depth} AS depth"))
-        inside, depth = in_spans.where(f"NOT {is_end}"), depth + 1
-    selected.append(_finish_spans(inside, tolerance, depth))
-    return reduce(DataFrame.unionByName, selected)
-
-
-def _long_spans(inside: DataFrame, points_per_task: int) -> DataFrame:
-    return inside.groupBy(*_SPAN).count().where(f"count > {points_per_task}").drop("count")
+    while not (inside := passes[-1].where(f"NOT {is_end}")).isEmpty():
+        passes.append(stored(_split_spans(inside, tolerance)))
+    selected = (
+        rows.where(is_end).selectExpr(*CURVE, *_VALUES, f"{depth} AS depth")
+        for depth, rows in enumerate(passes)
+    )
+    return reduce(DataFrame.union, selected)
 
 
 def _split_spans(inside: DataFrame, tolerance: float) -> DataFrame:
@@ -64,46 +54,9 @@ def _split_spans(inside: DataFrame, tolerance: float) -> DataFrame:
         .groupBy(*_SPAN)
         .agg(F.expr(f"max_by({_PLACE}, struct(deviation, -iops)) AS split"))
     )
-    return inside.join(skew.detached(farthest), _SPAN).selectExpr(
+    return inside.join(detached(farthest), _SPAN).selectExpr(
         *CURVE,
         *_VALUES,
         "if(iops < split.iops, span_start, split) AS span_start",
         "if(iops < split.iops, split, span_end) AS span_end",
     )
-
-
-def _finish_spans(inside: DataFrame, tolerance: float, depth: int) -> DataFrame:
-    @F.pandas_udf("array<int>")
-    def span_depths(loads: pd.Series, latencies: pd.Series) -> pd.Series:
-        return pd.Series([_depths(x, y, tolerance, depth) for x, y in zip(loads, latencies)])
-
-    loads, latencies = (
-        F.expr(f"concat(array(span_start.{name}), members.{name}, array(span_end.{name}))")
-        for name in ("iops", "resp_time")
-    )
-    return (
-        inside.groupBy(*_SPAN)
-        .agg(F.expr(f"sort_array(collect_list({struct(*_VALUES)})) AS members"))
-        .withColumn("depth", span_depths(loads, latencies))
-        .selectExpr(*CURVE, "inline(arrays_zip(members, depth))")
-        .where("depth > 0")
-        .selectExpr(*CURVE, "members.*", "depth")
-    )
-
-
-def _depths(load: np.ndarray, latency: np.ndarray, tolerance: float, depth: int) -> np.ndarray:
-    """The depth of each point between the two ends of a span, 0 where it is not selected."""
-    depths = np.zeros(len(load), dtype=np.int32)
-    spans = [(0, len(load) - 1, depth)]
-    while spans:
-        start, end, level = spans.pop()
-        if end - start < 2:
-            continue
-        x, y = load[start + 1 : end], latency[start + 1 : end]
-        rise = (latency[end] - latency[start]) * (x - load[start]) / (load[end] - load[start])
-        deviation = (np.abs(y - (latency[start] + rise)) / y).round(_DECIMALS)
-        if deviation.max() > tolerance:
-            split = start + 1 + int(deviation.argmax())
-            depths[split] = level
-            spans += [(start, split, level + 1), (split, end, level + 1)]
-    return depths[1:-1]

@@ -1,6 +1,7 @@
 """Starting a session, and what jobs need to know about the one they run in."""
 
 import tempfile
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -12,6 +13,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # One campaign can dominate a join; split its partition even if that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream checkpoints every batch; Spark clears these files once they are no longer needed.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A report or a stream batch compiles more than the 100 classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column slows plan building about tenfold.
@@ -41,6 +44,11 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def new_folder(spark: SparkSession) -> str:
+    """An unused path below the shared folder."""
+    return f"{shared_dir(spark)}/kneepoint/{uuid.uuid4().hex}"
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to give work that adaptive execution cannot size from its bytes."""
     if chosen := spark.conf.get(SHUFFLE_PARTITIONS, None):

@@ -4,7 +4,6 @@ import pytest
 
 from kneepoint.operators.fitting import fit_polynomials, fitted_series
 from kneepoint.operators.points import curve_points
-from kneepoint.operators.thinning import thin
 from kneepoint.plans import curves, retests
 from kneepoint.settings import FitRules
 from kneepoint.sinks import Output
@@ -84,10 +83,10 @@ def test_thinning_equals_brute_force(spark, any_tables):
     assert_same_rows(retests.thin_retest_points(spark, any_tables), expected)
 
 
-def test_thinning_a_curve_too_long_for_one_task(spark, tables):
+def test_thinning_a_long_jagged_curve(spark, tables):
     rng = Random(3)
     runs = curve(*[(load, 1 + abs(load % 60 - 30) + rng.random()) for load in range(1, 150)])
     runs += curve((1, 1), (2, 5), (3, 1), campaign_id=2)
     source = tables(run_results=runs)
-    found = thin(curve_points(read_table(spark, source, "run_results")), 0.05, points_per_task=30)
+    found = retests.thin_retest_points(spark, source)
     assert_same_rows(found, brute_force.thinned(read_rows(source, "run_results")))

@@ -162,7 +162,14 @@ def test_shape_clusters_are_settled_and_repeatable(spark, any_tables, out):
 
     shapes = Output(spark, out).table("shapes").read()
     assert_same_rows(cluster_shapes(shapes.repartition(5), 5)[0], clustered, tolerance=0)
-    assert_settled(records(cluster_shapes(shapes, 5, seed_sample=12)[0]))
+
+
+def test_one_far_shape_among_thousands_gets_its_own_cluster(spark):
+    values = [f"if(id = 4321, 9, pmod(hash(id, '{n}'), 1000) / 1000D) AS {n}" for n in SHAPE]
+    clustered = records(cluster_shapes(spark.range(6000).selectExpr("id", *values), 5)[0])
+    assert_settled(clustered)
+    [own] = [row["cluster_no"] for row in clustered if row["id"] == 4321]
+    assert column(clustered, "cluster_no").count(own) == 1
 
 
 def test_fewer_shapes_than_clusters(spark, tables):

@@ -1,26 +1,14 @@
 """The operators that cut a dominant key into blocks, against plain windows and joins."""
 
+import inspect
+
 import pytest
 from pyspark.sql import functions as F
 
-from kneepoint.definitions import defined_jobs
 from kneepoint.functions.sql import ROWS_BEFORE, over
 from kneepoint.jobs import all_jobs
-from kneepoint.operators import points, skew
-from kneepoint.sources import read_table
-from tests.support.compare import assert_matches_definition, assert_same_rows, records
-
-CURVE_JOBS = [
-    "latency_cutoffs",
-    "threshold_crossings",
-    "chart_series",
-    "resample_curves",
-    "curve_crossovers",
-    "retest_patterns_from_spikes",
-    "best_polynomial_fit",
-    "thin_retest_points",
-    "largest_curve_gaps",
-]
+from kneepoint.operators import skew
+from tests.support.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -33,7 +21,7 @@ def rows(spark):
     )
 
 
-@pytest.mark.parametrize("block", [None, "id div 64"])
+@pytest.mark.parametrize("block", ["0", "id div 64", "id"])
 def test_a_window_by_blocks_equals_one_over_the_group(rows, block):
     along, earlier = over(["key"], ["id"]), over(["key"], ["id"], ROWS_BEFORE)
     columns = {
@@ -62,21 +50,12 @@ def test_fanning_out_equals_a_join(rows):
     assert_same_rows(found, requests.join(answers, "key"))
 
 
-def test_curves_are_cut_into_blocks_only_if_there_are_too_many_targets(spark, awkward, monkeypatch):
-    curves = points.curve_points(read_table(spark, awkward, "run_results"))
-    monkeypatch.setattr(points, "ROW_GROUP_BYTES", 0)
-    assert points.load_blocks(curves) is None
-    monkeypatch.setattr(points, "LONGEST_CURVE", 3)
-    assert points.load_blocks(curves) is not None
-
-
-@pytest.mark.parametrize("name", CURVE_JOBS)
-def test_curves_cut_into_blocks_give_the_same_result(spark, awkward, monkeypatch, name):
-    job = all_jobs()[name]
-    whole = None if name in defined_jobs() else records(job(spark, awkward))
-    monkeypatch.setattr(points, "ROW_GROUP_BYTES", 0)
-    monkeypatch.setattr(points, "LONGEST_CURVE", 3)
-    if whole is None:
-        assert_matches_definition(job(spark, awkward), name, awkward)
-    else:
-        assert_same_rows(job(spark, awkward), whole)
+def test_building_a_lazy_job_runs_nothing(spark, awkward):
+    tracker = spark.sparkContext.statusTracker()
+    before = max(tracker.getJobIdsForGroup(), default=-1)
+    for name, job in all_jobs().items():
+        settings = list(inspect.signature(job).parameters.values())[2:]
+        is_lazy = all(s.name != "output_dir" and s.default is not s.empty for s in settings)
+        if is_lazy and name != "thin_retest_points":
+            job(spark, awkward)
+            assert max(tracker.getJobIdsForGroup(), default=-1) == before, name
