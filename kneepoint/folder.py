@@ -21,6 +21,10 @@ class Folder:
         """Whether anything exists at this path."""
         return self._system.exists(self._new_path(self.path))
 
+    def is_file(self) -> bool:
+        """Whether this path is that of a file."""
+        return self._system.isFile(self._new_path(self.path))
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""
         return self._system.exists(self._child(name))
@@ -43,3 +47,7 @@ class Folder:
             stream.write(text.encode())
         if not self._system.rename(draft, self._child(name)):
             raise OSError(f"could not create {self.path}/{name}")
+
+    def remove(self, name: str) -> None:
+        """Remove a subfolder. This is only for what the caller itself wrote in the same run."""
+        self._system.delete(self._child(name), True)

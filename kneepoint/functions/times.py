@@ -38,9 +38,9 @@ def time_slot(time: str, seconds: int) -> str:
     return f"floor({whole_seconds(f'{time} - {_EPOCH}')} / {seconds})"
 
 
-def as_instant(time: str) -> str:
-    """A clock time read as UTC, the type that watermarks need."""
-    return f"timestamp_seconds(cast({time} - {_EPOCH} AS decimal(18, 6)))"
+def slot_start(time: str, seconds: int) -> str:
+    """The time at which the :func:`time_slot` of a time begins."""
+    return f"{_EPOCH} + make_dt_interval(0, 0, 0, {time_slot(time, seconds)} * {seconds})"
 
 
 def as_clock_time(instant: str) -> str:

@@ -1,12 +1,15 @@
 """The output folder of a job."""
 
-import uuid
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kneepoint.session import shared_dir
+from kneepoint.folder import Folder
+from kneepoint.functions.sql import literal
+from kneepoint.functions.text import captured
+from kneepoint.scope import Scope
+from kneepoint.session import new_folder
 from kneepoint.sinks.files import write_files
 from kneepoint.sinks.table import Table
 
@@ -20,31 +23,77 @@ class Output:
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         self.spark = spark
-        self.path = str(path or f"{shared_dir(spark)}/kneepoint/{uuid.uuid4().hex}")
+        self.path = str(path or new_folder(spark))
 
-    def table(self, name: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Table:
+    def table(
+        self, name: str, key: Sequence[str] = (), partition_by: Sequence[str] = (), part: str = ""
+    ) -> Table:
         """Open a table, which need not exist yet."""
-        return Table(self.spark, f"{self.path}/{name}", key, partition_by)
+        return Table(self.spark, f"{self.path}/{name}", key, partition_by, part)
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the content of a table and continue from the stored copy."""
-        return self.table(name).replace(rows).read()
+    def store(self, name: str, rows: DataFrame, within: str = "true") -> DataFrame:
+        """Put ``rows`` in place of a table's rows ``within`` a condition, and read the table."""
+        table = self.table(name)
+        if within != "true" and table.exists():
+            rows = rows.unionByName(table.read().where(f"NOT {within}"), allowMissingColumns=True)
+        return table.replace(rows).read()
 
     def publish(
-        self, name: str, pieces: DataFrame | Sequence[DataFrame], into: str | None = None
+        self,
+        name: str,
+        pieces: DataFrame | Sequence[DataFrame],
+        into: str | None = None,
+        scope: Scope = Scope(),
     ) -> DataFrame:
         """Write a tree of files and return its listing, which is kept as table ``<name>_files``.
 
-        Each call makes a new edition, ``<name>/edition-N``, that takes the place of the previous
-        one once it is complete; no file of an earlier edition lingers in it. With ``into``, the
-        files go straight below that folder instead and replace those of the same name.
+        A call for everything makes a new edition, ``<name>/edition-N``, that takes the place of the
+        previous one once it is complete. With ``into``, the files go straight below that folder
+        instead and replace those of the same name.
+
+        A call for a ``scope`` rewrites that subtree where the tree is, and those files in the
+        folders above it that the tree already has. The rest stays as it is.
+
+        Nothing is deleted. Where files are rewritten in place, those that no longer belong leave
+        the listing and are named in the table ``<name>_retired``.
         """
         listing = self.table(f"{name}_files")
-        root = into or f"{self.path}/{name}/edition-{listing.next_number()}"
+        previous = listing.read() if listing.exists() else None
         kinds = [pieces] if isinstance(pieces, DataFrame) else pieces
-        written = reduce(DataFrame.union, [write_files(kind, root) for kind in kinds])
-        return listing.replace(written).read()
+        if not into and not scope.is_everything and previous is not None:
+            (into,) = previous.selectExpr("max(root)").first()
+        root = into or f"{self.path}/{name}/edition-{listing.next_number()}"
+        here = f"root = {literal(Folder(self.spark, root).path)}"
+        in_place = previous.where(here) if into and previous is not None else None
+        written = [write_files(_due(kind, scope, in_place), root) for kind in kinds]
+        files = reduce(DataFrame.union, written)
+        if in_place is None:
+            return listing.replace(files).read()
+
+        files = self.store(f"{name}_written", files)
+        rest = _located(in_place).where(f"NOT {scope.covers('folder')}")
+        files = files.union(rest.join(files, "path", "left_anti").select(files.columns))
+        retired = self.table(f"{name}_retired")
+        known = in_place.union(retired.read().where(here)) if retired.exists() else in_place
+        retired.replace(known.join(files, "path", "left_anti").select(files.columns).distinct())
+        return listing.replace(files).read()
 
     def files(self, name: str) -> DataFrame:
         """``root``, ``path`` and ``size_bytes`` of the current files of a published tree."""
         return self.table(f"{name}_files").read()
+
+
+def _due(pieces: DataFrame, scope: Scope, existing: DataFrame | None) -> DataFrame:
+    if scope.is_everything:
+        return pieces
+    due = _located(pieces).where(scope.covers("folder")).select(pieces.columns)
+    if existing is None:
+        return due
+    above = _located(pieces).where(scope.lies_below("folder")).join(existing, "path", "left_semi")
+    return due.union(above.select(pieces.columns))
+
+
+def _located(files: DataFrame) -> DataFrame:
+    """Add ``campaign_id`` and ``folder`` of each ``path``."""
+    campaign = f"try_cast({captured('path', '^campaign-([^/]+)')} AS bigint) AS campaign_id"
+    return files.selectExpr("*", campaign, f"{captured('path', '(?s)/(.*)/')} AS folder")

@@ -1,41 +1,36 @@
 """A Parquet table that changes in whole commits, so that jobs can be stopped and repeated.
 
 Every write goes to a new ``commit=N`` folder and counts only once its marker exists in
-``_commits``. Nothing is overwritten or deleted: a job that dies leaves the table as it was, and
-a frame that was read earlier stays valid. A table has one writer at a time.
+``_commits``, so a job that dies leaves the table as it was. The marker names the folders that make
+up the table, and reading is a plain scan of those. A table may be split into *parts*; a change
+then reads and rewrites only the parts that it touches. A table has one writer at a time.
 """
 
 import json
 import re
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Collection, Iterable, Sequence
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kneepoint.execution import input_bytes
+from kneepoint.execution import checkpointed, without_broadcast
 from kneepoint.folder import Folder
-from kneepoint.functions.sql import over
+from kneepoint.functions.times import time_slot
+from kneepoint.session import task_count
 
-# Upserts that may pile up before they are folded into one commit again.
-COMPACT_AFTER = 32
+_MARKER = re.compile(r"(\d+)-(.*)\.json")
+_SECONDS_PER_DAY = 86_400
 
-# Up to this many wanted key values are handed to the Parquet reader as a filter.
-_PUSHED_VALUES = 500
 
-_MARKER = re.compile(r"(\d+)-(replace|append|upsert|fold)-(.*)\.json")
+def by_hash(columns: Sequence[str]) -> str:
+    """Parts by a hash: as many as the session has shuffle partitions when the table is made."""
+    return f"pmod(xxhash64({', '.join(columns)}), {{parts}})"
 
 
-class _Commit(NamedTuple):
-    number: int
-    kind: str
-    tag: str
-
-    @property
-    def marker(self) -> str:
-        return f"_commits/{self.number:08d}-{self.kind}-{quote(self.tag, safe='')}.json"
+def by_days(time: str, days: int = 1) -> str:
+    """Parts by stretches of the calendar."""
+    return time_slot(time, days * _SECONDS_PER_DAY)
 
 
 class Table:
@@ -47,6 +42,7 @@ class Table:
     Args:
         key: Columns that identify a row, needed for upserts. They must not be null.
         partition_by: Columns that split the files into folders. They must not be null.
+        part: :func:`by_hash` or :func:`by_days` of columns that every change is addressed by.
     """
 
     def __init__(
@@ -55,128 +51,140 @@ class Table:
         path: str,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        part: str = "",
     ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
-        markers = filter(None, map(_MARKER.fullmatch, self._folder.names_in("_commits")))
-        self._commits = sorted(_Commit(int(m[1]), m[2], unquote(m[3])) for m in markers)
-        self._layout = {"key": list(key), "partition_by": list(partition_by)}
-        if self._commits:
-            self._layout = json.loads(self._folder.read_text(self._commits[-1].marker))
+        markers = list(filter(None, map(_MARKER.fullmatch, self._folder.names_in("_commits"))))
+        self._tags = {int(marker[1]): unquote(marker[2]) for marker in markers}
+        self._written: set[str] = set()
+        self._state = {
+            "key": list(key),
+            "partition_by": list(partition_by),
+            "part": part.format(parts=task_count(spark)),
+            "folders": [],
+        }
+        if markers:
+            newest = max(marker[0] for marker in markers)
+            self._state = json.loads(self._folder.read_text(f"_commits/{newest}"))
+
+    @property
+    def version(self) -> int:
+        """How many commits there have been."""
+        return len(self._tags)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._commits)
+        return self.version > 0
 
     def has(self, tag: str) -> bool:
         """Whether the piece of work with this tag has been committed."""
-        return bool(tag) and any(commit.tag == tag for commit in self._commits)
+        return bool(tag) and tag in self._tags.values()
 
     def next_number(self) -> int:
         """The number of the next commit. Folders of writes that never finished are passed over."""
-        number = self._commits[-1].number + 1 if self._commits else 1
+        number = max(self._tags, default=0) + 1
         while self._folder.has(f"commit={number}"):
             number += 1
         return number
 
+    def paths(self) -> list[str]:
+        """The folders that hold the current rows, for other readers. The rest may be cleared."""
+        return [f"{self._folder.path}/{folder}" for folder in self._state["folders"]]
+
     def read(self) -> DataFrame:
         """The current rows."""
-        if not self._commits:
+        if not self.exists():
             raise FileNotFoundError(f"nothing has been committed to {self._folder.path}")
-        base, *later = self._current_commits()
-        if all(commit.kind == "append" for commit in later):
-            return self._scan([base, *later]).drop("commit")
-        key = self._layout["key"]
-        untouched = self._scan([base]).join(self._scan(later).select(key), key, "left_anti")
-        return self._newest(later).unionByName(untouched.drop("commit"))
-
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that equal a row of ``wanted`` in its columns, which start the key."""
-        leading = wanted.columns[0]
-        values = [row[0] for row in wanted.select(leading).distinct().take(_PUSHED_VALUES + 1)]
-        rows = self.read()
-        if len(values) <= _PUSHED_VALUES:
-            rows = rows.where(F.col(leading).isin(values))
-        return rows.join(wanted.distinct(), wanted.columns, "left_semi")
-
-    def written_for(self, tag: str) -> DataFrame:
-        """The rows of the commit with this tag."""
-        return self._scan([commit for commit in self._commits if commit.tag == tag]).drop("commit")
+        return self._scan(self._state["folders"])
+
+    def read_matching(self, groups: DataFrame) -> DataFrame:
+        """The current rows that equal a row of ``groups`` in its columns."""
+        wanted = without_broadcast(groups.distinct())
+        return self._scan(self._touched(groups)).join(wanted, groups.columns, "left_semi")
+
+    def appended_by(self, tag: str) -> DataFrame:
+        """The rows that the append with this tag added."""
+        commits = {f"commit={number}" for number, own in self._tags.items() if own == tag}
+        return self._scan(f for f in self._state["folders"] if f.partition("/")[0] in commits)
 
     def replace(self, rows: DataFrame, tag: str = "") -> "Table":
         """Make ``rows`` the whole content."""
-        return self._commit(rows, "replace", tag)
+        return self._commit(rows, self._state["folders"], tag)
 
     def append(self, rows: DataFrame, tag: str = "") -> "Table":
         """Add ``rows``."""
-        return self._commit(rows, "append", tag)
+        return self._commit(rows, (), tag)
 
     def append_missing(self, rows: DataFrame, tag: str = "") -> "Table":
         """Add those of ``rows`` whose key is not stored yet."""
-        if self.exists():
-            key = self._layout["key"]
-            rows = rows.join(self.read().select(key), key, "left_anti").select(rows.columns)
+        if self.exists() and not self.has(tag):
+            key = self._state["key"]
+            known = self._scan(self._touched(rows)).select(key)
+            rows = rows.join(known, key, "left_anti").select(rows.columns)
         return self.append(rows, tag)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> "Table":
-        """Store ``rows``, one per key, in place of earlier ones. Other rows are not rewritten."""
-        self._commit(rows, "upsert", tag)
-        base, *later = self._current_commits()
-        if len(later) < COMPACT_AFTER:
-            return self
-        # A large table is rewritten only once its changes have grown to a quarter of it.
-        if 4 * input_bytes(self._scan(later)) < input_bytes(self._scan([base])):
-            return self._commit(self._newest(later), "fold", "")
-        return self.replace(self.read())
-
-    def upsert_changed(self, rows: DataFrame) -> "Table":
-        """Upsert only those of ``rows`` that are new or differ from what is stored."""
-        if self.exists():
-            key = self._layout["key"]
-            digest = F.sha2(F.to_json(F.struct(*rows.columns)), 256).alias("row_digest")
-            stored = self.read().select(*key, digest)
-            changed = rows.select("*", digest).join(stored, stored.columns, "left_anti")
-            rows = changed.select(rows.columns)
-        return self.upsert(rows)
-
-    def _current_commits(self) -> list[_Commit]:
-        current = []
-        for commit in self._commits:
-            if commit.kind == "replace":
-                current = []
-            elif commit.kind == "fold":
-                current = current[:1]
-            current.append(commit)
-        return current
-
-    def _newest(self, commits: list[_Commit]) -> DataFrame:
-        age = f"row_number() {over(self._layout['key'], ['commit DESC'])} AS commit_age"
-        aged = self._scan(commits).selectExpr("*", age)
-        return aged.where("commit_age = 1").drop("commit", "commit_age")
-
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        schema = StructType.fromJson(self._layout["schema"]).add("commit", "integer")
+        """Store ``rows``, one per key, in place of earlier ones. They are computed only once."""
+        if self.exists() and not self.has(tag):
+            rows = checkpointed(rows)
+        return self.replace_groups(rows.select(self._state["key"]), rows, tag)
+
+    def replace_groups(
+        self, groups: DataFrame, rows: DataFrame, tag: str = "", within: str = "true"
+    ) -> "Table":
+        """Put ``rows`` in place of all rows of the ``groups`` that meet the condition ``within``.
+
+        The new rows must belong to those groups. A group without new rows vanishes.
+        """
+        if not self.exists() or self.has(tag):
+            return self.append(rows, tag)
+        touched = self._touched(groups)
+        marks = without_broadcast(groups.distinct().selectExpr("*", "true AS _is_listed"))
+        kept = self._scan(touched).join(marks, groups.columns, "left")
+        kept = kept.where(f"(_is_listed AND {within}) IS NOT TRUE").drop("_is_listed")
+        return self._commit(rows.unionByName(kept), touched, tag)
+
+    def _touched(self, rows: DataFrame) -> list[str]:
+        """The current folders of the parts that ``rows`` fall into."""
+        if not self._state["part"]:
+            return self._state["folders"]
+        parts = {f"_part={n}" for (n,) in rows.selectExpr(self._state["part"]).distinct().collect()}
+        return [folder for folder in self._state["folders"] if folder.partition("/")[2] in parts]
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(self._state["schema"])
         reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
-        rows = reader.parquet(*[f"{self._folder.path}/commit={c.number}" for c in commits])
-        if not self._layout["partition_by"]:
-            return rows
+        rows = reader.parquet(*[f"{self._folder.path}/{folder}" for folder in folders])
+        if not self._state["partition_by"]:
+            return rows.drop("commit", "_part")
         # Partition columns come back last, and with null in place of an empty string.
-        return rows.fillna("", self._layout["partition_by"]).selectExpr(*schema.names)
+        return rows.fillna("", self._state["partition_by"]).selectExpr(*schema.names)
 
-    def _commit(self, rows: DataFrame, kind: str, tag: str) -> "Table":
+    def _commit(self, rows: DataFrame, replaced: Collection[str], tag: str) -> "Table":
         if self.has(tag):
             return self
-        commit = _Commit(self.next_number(), kind, tag)
-        layout = {**self._layout, "schema": rows.schema.jsonValue()}
-        if layout["partition_by"]:
-            # Few files per folder, while adaptive execution splits a folder that dominates.
-            rows = rows.hint("rebalance", *layout["partition_by"])
-        if layout["key"]:
-            # Sorted files let a filter on the key skip most of their pages.
-            rows = rows.sortWithinPartitions(*layout["partition_by"], *layout["key"])
-        folder = f"{self._folder.path}/commit={commit.number}"
-        rows.write.parquet(folder, partitionBy=layout["partition_by"] or None)
-        self._folder.create_text(commit.marker, json.dumps(layout))
-        self._commits.append(commit)
-        self._layout = layout
+        number, previous = self.next_number(), set(self._state["folders"])
+        written = self._write(rows, f"commit={number}")
+        folders = sorted(previous.difference(replaced) | written)
+        state = self._state | {"schema": rows.schema.jsonValue(), "folders": folders}
+        marker = f"_commits/{number:010d}-{quote(tag, safe='')}.json"
+        self._folder.create_text(marker, json.dumps(state))
+        self._tags[number], self._state = tag, state
+        # A long run clears up after itself. What the last two commits name stays readable.
+        for folder in self._written - previous:
+            self._folder.remove(folder)
+        self._written = self._written & previous | written
         return self
+
+    def _write(self, rows: DataFrame, commit: str) -> set[str]:
+        part, split_by = self._state["part"], self._state["partition_by"]
+        if part:
+            rows, split_by = rows.selectExpr("*", f"{part} AS _part"), ["_part", *split_by]
+        if split_by:
+            # Few files per folder, while adaptive execution splits a folder that dominates.
+            rows = rows.hint("rebalance", *split_by)
+        rows.write.parquet(f"{self._folder.path}/{commit}", partitionBy=split_by or None)
+        if not part:
+            return {commit}
+        return {f"{commit}/{n}" for n in self._folder.names_in(commit) if n.startswith("_part=")}

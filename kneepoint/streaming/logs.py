@@ -1,20 +1,24 @@
-"""Live views of the storage side while its log lines arrive."""
+"""Live views of the storage side while its log lines arrive.
 
-from functools import partial
+No line is kept in stream state. Parsed samples are appended to a table that is split by day, and
+each batch recomputes just the minutes, spans or seconds that it touches, however late it comes.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kneepoint.execution import filter_here
-from kneepoint.functions.sql import literal
-from kneepoint.functions.times import as_clock_time
+from kneepoint.execution import filter_here, without_broadcast
+from kneepoint.functions.sql import aliased, literal
+from kneepoint.functions.times import slot_start
 from kneepoint.schema import FILE, FOLDER, LEDGER_COUNTERS
 from kneepoint.settings import THRESHOLDS
-from kneepoint.sinks import Table
+from kneepoint.sinks import by_days
 from kneepoint.sources import Source, logs
-from kneepoint.streaming.runner import Stream, StreamOptions, store_stateful
+from kneepoint.streaming.runner import Stream, StreamOptions
 
 _LINE = [*FILE, "line_no"]
+_SLOT_SECONDS = 10
+_SLOTS_PER_SPAN = 3
 
 
 def stream_node_stats(
@@ -26,26 +30,17 @@ def stream_node_stats(
 ) -> DataFrame:
     """Keep the table ``minutes`` current: each node's mean load per minute of each run."""
     stream = Stream(spark, source, output_dir, options)
-    key = [*FOLDER, "node"]
-    samples = logs.parse_node_lines(stream.read("node_log_lines"), LEDGER_COUNTERS)
-    minutes = (
-        stream.once(samples.drop("line_text", "received_at"), _LINE, "logged_at")
-        .where("storage_iops IS DISTINCT FROM 0")
-        .groupBy(*key, F.window("event_time", "1 minute"))
-        .agg(
-            F.expr("count(*) AS active_samples"),
-            *[F.expr(f"avg({name}) AS {name}") for name in LEDGER_COUNTERS],
-            F.expr("max(cpu) AS max_cpu"),
-        )
-        .selectExpr(
-            *key,
-            f"{as_clock_time('window.start')} AS minute_start",
-            "active_samples",
-            *LEDGER_COUNTERS,
-            "max_cpu",
-        )
+    samples = logs.parse_node_lines(stream.read("node_log_lines"), LEDGER_COUNTERS).selectExpr(
+        *_LINE, "node", f"{slot_start('logged_at', 60)} AS minute_start", *LEDGER_COUNTERS
     )
-    return stream.keep_current(minutes, "minutes", [*key, "minute_start"])
+    figures = {
+        "active_samples": "count(*)",
+        **{name: f"avg({name})" for name in LEDGER_COUNTERS},
+        "max_cpu": "max(cpu)",
+    }
+    active = filter_here(samples, "storage_iops IS DISTINCT FROM 0")
+    group = [*FOLDER, "node", "minute_start"]
+    return stream.keep_aggregated(active, "minutes", group, figures, by_days("minute_start"))
 
 
 def stream_latency_breaches(
@@ -63,20 +58,36 @@ def stream_latency_breaches(
     count never falls, so a breach that has been stored stays one.
     """
     stream = Stream(spark, source, output_dir, options)
+    span = [*FOLDER, "span_start"]
+    received = stream.output.table("received", part=by_days("slot"))
+    breaches = stream.output.table("breaches", span, part=by_days("span_start"))
     figures = {
         "samples": "count(*)",
         "slow_samples": f"count_if(storage_latency > {literal(threshold)})",
         "mean_latency": "avg(storage_latency)",
         "max_latency": "max(storage_latency)",
     }
-    breaches = (
-        _busy_latency_samples(stream)
-        .groupBy(*FOLDER, F.window("event_time", "30 seconds", "10 seconds"))
-        .agg(*[F.expr(f"{figure} AS {name}") for name, figure in figures.items()])
-        .where(f"slow_samples >= {min_slow_samples}")
-        .selectExpr(*FOLDER, f"{as_clock_time('window.start')} AS span_start", *figures)
+    reach = _SLOTS_PER_SPAN - 1
+    spans_of_slot = f"{_slots_around(-reach, 0)} AS span_start"
+
+    def store(batch: DataFrame, tag: str) -> None:
+        slots = received.append(batch, tag).appended_by(tag).select(*FOLDER, "slot").distinct()
+        needed = slots.selectExpr(*FOLDER, f"{_slots_around(-reach, reach)} AS slot")
+        found = (
+            received.read_matching(needed)
+            .distinct()
+            .selectExpr("*", spans_of_slot)
+            .groupBy(*span)
+            .agg(*map(F.expr, aliased(figures)))
+            .where(f"slow_samples >= {min_slow_samples}")
+        )
+        touched = without_broadcast(slots.selectExpr(*FOLDER, spans_of_slot))
+        breaches.upsert(found.join(touched, span, "left_semi"), tag)
+
+    samples = _busy_latency_samples(stream).selectExpr(
+        *_LINE, f"{slot_start('logged_at', _SLOT_SECONDS)} AS slot", "storage_latency"
     )
-    return stream.keep_current(breaches, "breaches", [*FOLDER, "span_start"])
+    return stream.run(samples, "append", store, breaches)
 
 
 def stream_latency_with_node_load(
@@ -89,30 +100,36 @@ def stream_latency_with_node_load(
     """Append to the table ``pairs`` each latency sample with the node samples of its second."""
     stream = Stream(spark, source, output_dir, options)
     load = ["cpu", "storage_iops", "disk_util"]
-    second = [*FOLDER, "event_time"]
-    latencies = _busy_latency_samples(stream).withColumnsRenamed(
-        {"file_name": "latency_file", "line_no": "latency_line_no"}
-    )
-    samples = logs.parse_node_lines(stream.read("node_log_lines"), load)
-    nodes = stream.once(samples.drop("line_text", "received_at"), _LINE, "logged_at").selectExpr(
-        *second, "file_name AS node_file", "line_no AS node_line_no", "node", *load
-    )
-    pairs = latencies.join(nodes, second).select(
-        *FOLDER,
-        "latency_file",
-        "latency_line_no",
-        "node_file",
-        "node_line_no",
-        "logged_at",
-        "storage_latency",
-        "node",
-        *load,
+    second = [*FOLDER, "logged_at"]
+    latency_line, node_line = ["latency_file", "latency_line_no"], ["node_file", "node_line_no"]
+    key = [*FOLDER, *latency_line, *node_line]
+    received = stream.output.table("received", part=by_days("logged_at"))
+    pairs = stream.output.table("pairs", key, part=by_days("logged_at"))
+
+    def store(batch: DataFrame, tag: str) -> None:
+        seconds = received.append(batch, tag).appended_by(tag).select(second)
+        samples = received.read_matching(seconds)
+        latencies = samples.where("node IS NULL").select(*second, *latency_line, "storage_latency")
+        nodes = samples.where("node IS NOT NULL").select(*second, *node_line, "node", *load)
+        found = latencies.distinct().join(nodes.distinct(), second)
+        pairs.append_missing(found.select(*key, "logged_at", "storage_latency", "node", *load), tag)
+
+    def named(samples: DataFrame, line: list[str]) -> DataFrame:
+        renamed = samples.withColumnsRenamed(dict(zip(["file_name", "line_no"], line)))
+        return renamed.drop("line_text", "received_at")
+
+    both = named(_busy_latency_samples(stream), latency_line).unionByName(
+        named(logs.parse_node_lines(stream.read("node_log_lines"), load), node_line),
+        allowMissingColumns=True,
     )
-    table = stream.output.table("pairs")
-    return stream.run(pairs, "append", partial(store_stateful, table, Table.append), table)
+    return stream.run(both, "append", store, pairs)
 
 
 def _busy_latency_samples(stream: Stream) -> DataFrame:
     samples = logs.parse_latency_lines(stream.read("latency_log_lines"))
-    busy = filter_here(samples.drop("line_text", "received_at"), "storage_latency > 0")
-    return stream.once(busy, _LINE, "logged_at")
+    return filter_here(samples.drop("line_text", "received_at"), "storage_latency > 0")
+
+
+def _slots_around(first: int, last: int) -> str:
+    moved = f"slot + step * INTERVAL {_SLOT_SECONDS} SECONDS"
+    return f"explode(transform(sequence({first}, {last}), step -> {moved}))"

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from kneepoint.functions.numeric import SUCCEEDED
 from kneepoint.functions.sql import ROWS_SO_FAR, over
-from kneepoint.functions.times import as_clock_time
+from kneepoint.functions.times import slot_start
 from kneepoint.operators.notifications import route
-from kneepoint.schema import SWEEP_TARGET
-from kneepoint.sinks import Table
+from kneepoint.schema import SWEEP, SWEEP_TARGET
+from kneepoint.sinks import by_days, by_hash
 from kneepoint.sources import Source, read_table
-from kneepoint.streaming.runner import Stream, StreamOptions, store_stateful
+from kneepoint.streaming.runner import Stream, StreamOptions
 
 _STATUS_AFTER = """CASE message_type
     WHEN 'START' THEN 'running'
@@ -31,19 +31,21 @@ def stream_retry_alerts(
     """Queue an alert in the table ``outbox`` as soon as a load has used up its retry budget.
 
     It is a warning, and for the unthrottled run, which a sweep cannot do without, an error too.
-    The table ``failures`` counts the failed attempts at each load.
+    The table ``failures`` keeps the failed attempts.
     """
     stream = Stream(spark, source, output_dir, options)
     key = [*SWEEP_TARGET, "alert_type", "service"]
-    tally = stream.output.table("failures", SWEEP_TARGET)
+    failures = stream.output.table("failures", part=by_hash(SWEEP))
     outbox = stream.output.table("outbox", key, partition_by=["service"])
     types = "if(target_iops = 'max', array('WARNING', 'ERROR'), array('WARNING'))"
 
-    def store(counts: DataFrame, tag: str) -> None:
-        store_stateful(tally, Table.upsert, counts, tag)
+    def store(batch: DataFrame, tag: str) -> None:
+        touched = failures.append(batch, tag).appended_by(tag).select(SWEEP_TARGET)
         budgets = read_table(spark, source, "campaigns").select("campaign_id", "max_retry")
         alerts = (
-            tally.written_for(tag)
+            failures.read_matching(touched)
+            .groupBy(*SWEEP_TARGET)
+            .agg(F.expr("count(DISTINCT run_id) AS failures"))
             .join(budgets, "campaign_id")
             .where("failures >= max_retry")
             .selectExpr(*SWEEP_TARGET, f"explode({types}) AS alert_type")
@@ -52,12 +54,7 @@ def stream_retry_alerts(
         outbox.append_missing(deliveries.select(*key, "address"), tag)
 
     failed = stream.read("run_results").where(f"NOT {SUCCEEDED}")
-    failures = (
-        stream.once(failed.select("run_id", *SWEEP_TARGET, "started_at"), ["run_id"], "started_at")
-        .groupBy(*SWEEP_TARGET)
-        .agg(F.expr("count(*) AS failures"))
-    )
-    return stream.run(failures, "update", store, outbox)
+    return stream.run(failed.select("run_id", *SWEEP_TARGET), "append", store, outbox)
 
 
 def stream_campaign_status(
@@ -72,26 +69,17 @@ def stream_campaign_status(
     messages = stream.read("messages").selectExpr(
         "message_id", "campaign_id", "sent_at", "upper(message_type) AS message_type"
     )
-    change = "if(status IS NULL, NULL, struct(sent_at, message_id, status))"
+    messages = messages.selectExpr("*", f"{_STATUS_AFTER} AS new_status")
+    change = "max(if(new_status IS NULL, NULL, struct(sent_at, message_id, new_status)))"
     counted = {"reports": "REPORT", "warnings": "WARNING", "errors": "ERROR"}
-    board = (
-        stream.once(messages, ["message_id"], "sent_at")
-        .selectExpr("*", f"{_STATUS_AFTER} AS status")
-        .groupBy("campaign_id")
-        .agg(
-            F.expr(f"max({change}) AS change"),
-            *[F.expr(f"count_if(message_type = '{kind}') AS {n}") for n, kind in counted.items()],
-            F.expr("max(sent_at) AS last_message_at"),
-        )
-        .selectExpr(
-            "campaign_id",
-            "coalesce(change.status, 'unknown') AS status",
-            "change.sent_at AS status_since",
-            *counted,
-            "last_message_at",
-        )
-    )
-    return stream.keep_current(board, "status", ["campaign_id"])
+    figures = {
+        "status": f"coalesce({change}.new_status, 'unknown')",
+        "status_since": f"{change}.sent_at",
+        **{name: f"count_if(message_type = '{kind}')" for name, kind in counted.items()},
+        "last_message_at": "max(sent_at)",
+    }
+    group = ["campaign_id"]
+    return stream.keep_aggregated(messages, "status", group, figures, by_hash(group))
 
 
 def stream_test_sessions(
@@ -109,25 +97,22 @@ def stream_test_sessions(
     alone, a late run may still join two, and a busy campaign never goes to a single task.
     """
     stream = Stream(spark, source, output_dir, options)
+    slot = f"{slot_start('started_at', 60 * max_pause_minutes)} AS slot_start"
     runs = stream.read("run_results").selectExpr(
-        "run_id", "campaign_id", "started_at", f"{SUCCEEDED} AS succeeded"
-    )
-    slots = (
-        stream.once(runs, ["run_id"], "started_at")
-        .groupBy("campaign_id", F.window("event_time", f"{max_pause_minutes} minutes"))
-        .agg(
-            F.expr("min(started_at) AS first_at"),
-            F.expr("max(started_at) AS last_at"),
-            F.expr("count(*) AS runs"),
-            F.expr("count_if(NOT succeeded) AS failed_runs"),
-        )
-        .selectExpr("* EXCEPT (window)", f"{as_clock_time('window.start')} AS slot_start")
+        "run_id", "campaign_id", "started_at", slot, f"{SUCCEEDED} AS succeeded"
     )
+    figures = {
+        "first_at": "min(started_at)",
+        "last_at": "max(started_at)",
+        "runs": "count(*)",
+        "failed_runs": "count_if(NOT succeeded)",
+    }
+    group, part = ["campaign_id", "slot_start"], by_days("slot_start", days=7)
     by_time = ["campaign_id"], ["slot_start"]
     pause = f"first_at - lag(last_at) {over(*by_time)}"
     breaks = f"count_if(pause > INTERVAL {max_pause_minutes} MINUTES)"
     return (
-        stream.keep_current(slots, "slots", ["campaign_id", "slot_start"])
+        stream.keep_aggregated(runs, "slots", group, figures, part)
         .selectExpr("*", f"{pause} AS pause")
         .selectExpr("*", f"{breaks} {over(*by_time, ROWS_SO_FAR)} AS session")
         .groupBy("campaign_id", "session")

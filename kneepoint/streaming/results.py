@@ -6,16 +6,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kneepoint.execution import checkpointed
 from kneepoint.operators.points import curve_points
 from kneepoint.operators.polyline import summarize
 from kneepoint.operators.sampling import adaptive_results, next_targets
 from kneepoint.schema import CURVE, POINT, RATIOS, SWEEP
-from kneepoint.session import task_count
 from kneepoint.settings import THRESHOLDS, SamplingRules
-from kneepoint.sinks import Table
+from kneepoint.sinks import by_hash
 from kneepoint.sources import Source
 from kneepoint.sources.results import checked_result_files, loaded_results
-from kneepoint.streaming.runner import Stream, StreamOptions, store_stateful
+from kneepoint.streaming.runner import Stream, StreamOptions
 
 
 def stream_result_ingest(
@@ -31,9 +31,7 @@ def stream_result_ingest(
     quarantine = stream.output.table("quarantine")
 
     def store(files: DataFrame, tag: str) -> None:
-        # Files land in a few uneven lumps, and parsing them costs far more than moving them.
-        usable = files.where("status = 'loaded'").repartition(task_count(spark))
-        ledger.append(loaded_results(usable), tag)
+        ledger.append(loaded_results(files), tag)
         quarantine.append(files.where("status <> 'loaded'"), tag)
 
     checked = checked_result_files(stream.read("report_files"))
@@ -64,7 +62,7 @@ def stream_latest_points(
     values = ["iops", "throughput", "resp_time"]
     points = curve_points(stream.read("run_results"), values)
     points = points.select(*POINT, "run_id", "started_at", *values)
-    return stream.keep_current(points, "points", POINT)
+    return stream.keep_current(points, stream.output.table("points", POINT, part=by_hash(CURVE)))
 
 
 def stream_live_cutoffs(
@@ -109,17 +107,16 @@ def _keep_derived(
     """Keep a table with one row per ``group`` current, as the latest run of its targets changes.
 
     Stream state is one run per target, so a busy group is spread like any other. After each batch
-    the groups that changed are derived afresh, with the batch operator, from the stored runs.
+    the groups that changed are derived afresh, with the batch operator, from their parts of the
+    stored runs.
     """
-    targets = stream.output.table("targets", [*group, "target_iops"])
-    derived = stream.output.table(name, group)
-
-    def store(changed: DataFrame, tag: str) -> None:
-        starts_afresh = not targets.exists()
-        store_stateful(targets, Table.upsert, changed, tag)
-        runs = targets.written_for(tag)
-        if not starts_afresh:
-            runs = targets.read_matching(runs.select(*group))
-        derived.upsert(derive(runs), tag)
+    targets = stream.output.table("targets", [*group, "target_iops"], part=by_hash(group))
+    derived = stream.output.table(name, group, part=by_hash(group))
+
+    def store(batch: DataFrame, tag: str) -> None:
+        changed = checkpointed(batch)
+        targets.replace_groups(changed.select(*group, "target_iops"), changed, tag)
+        touched = changed.select(*group)
+        derived.replace_groups(touched, derive(targets.read_matching(touched)), tag)
 
     return stream.run(per_target, "update", store, derived)

@@ -8,18 +8,18 @@ import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kneepoint.folder import Folder
-from kneepoint.functions.times import as_instant
+from kneepoint.functions.sql import aliased
 from kneepoint.session import SHUFFLE_PARTITIONS, task_count
 from kneepoint.sinks import Output, Table
 from kneepoint.sources import Source, stream_table
 
-# State grows with the history that late rows may still change, so it is kept off the heap.
+# Where a job has state, that is one row per target of a curve. It is kept off the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,14 +36,11 @@ class StreamOptions:
     Attributes:
         files_per_batch: Input files per batch, to commit a backlog in steps.
         interval: Keep running and look for input this often, such as ``"1 minute"``.
-        max_lateness: Forget state for times that lie this far behind the newest row, such as
-            ``"14 days"``, and drop rows that arrive later than that. By default no row is dropped.
         suspend_file: Stop before the next batch if a file exists at this path.
     """
 
     files_per_batch: int = 10_000
     interval: str | None = None
-    max_lateness: str | None = None
     suspend_file: str | None = None
 
 
@@ -63,13 +60,6 @@ class Stream:
         files = str(self._options.files_per_batch)
         return stream_table(self._spark, self._source, table, maxFilesPerTrigger=files)
 
-    def once(self, rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
-        """``rows`` without repeated deliveries, with the clock time ``time`` as ``event_time``."""
-        timed = rows.selectExpr("*", f"{as_instant(time)} AS event_time")
-        if self._options.max_lateness:
-            timed = timed.withWatermark("event_time", self._options.max_lateness)
-        return timed.dropDuplicates([*key, "event_time"])
-
     def run(
         self, rows: DataFrame, mode: str, store: Callable[[DataFrame, str], object], result: Table
     ) -> DataFrame:
@@ -104,24 +94,40 @@ class Stream:
             store(self._spark.createDataFrame([], rows.schema), "no-input")
         return result.read()
 
-    def keep_current(self, rows: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
+    def keep_current(self, changes: DataFrame, table: Table) -> DataFrame:
         """Upsert the changes of a streaming aggregate into a table, and read that table."""
-        table = self.output.table(name, key)
-        return self.run(rows, "update", partial(store_stateful, table, Table.upsert), table)
 
+        def store(batch: DataFrame, tag: str) -> None:
+            if table.has(tag):
+                # State advances only when a batch is computed in full, also when it is replayed.
+                batch.write.format("noop").mode("append").save()
+            table.upsert(batch, tag)
+
+        return self.run(changes, "update", store, table)
+
+    def keep_aggregated(
+        self,
+        rows: DataFrame,
+        name: str,
+        group: Sequence[str],
+        figures: Mapping[str, str],
+        part: str,
+    ) -> DataFrame:
+        """Keep a table of ``figures`` over the distinct ``rows`` of each ``group``, and read it.
+
+        Telling repeats apart takes every row ever seen, which is too much for stream state. The
+        rows go to the table ``received`` instead, and the groups that a batch touches are computed
+        afresh from their ``part`` of it.
+        """
+        received = self.output.table("received", part=part)
+        table = self.output.table(name, group, part=part)
 
-def store_stateful(
-    table: Table, write: Callable[[Table, DataFrame, str], Table], batch: DataFrame, tag: str
-) -> None:
-    """Write the batch of a stateful stream.
+        def store(batch: DataFrame, tag: str) -> None:
+            touched = received.append(batch, tag).appended_by(tag).select(*group)
+            members = received.read_matching(touched).distinct().groupBy(*group)
+            table.replace_groups(touched, members.agg(*map(F.expr, aliased(figures))), tag)
 
-    State advances only when a batch is computed in full, so a replayed batch is computed even if
-    the table has it already.
-    """
-    if table.has(tag):
-        batch.write.format("noop").mode("append").save()
-    else:
-        write(table, batch, tag)
+        return self.run(rows, "append", store, table)
 
 
 @contextmanager

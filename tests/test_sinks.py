@@ -6,7 +6,7 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from kneepoint.session import shared_dir
-from kneepoint.sinks import Output, Table
+from kneepoint.sinks import Output, Table, by_hash
 from kneepoint.sinks.files import write_files
 from kneepoint.tasks import rows_of
 from tests.support.rows import read_tree
@@ -32,23 +32,31 @@ def test_upserts_win_by_key_and_survive_reopening(spark, frame, out):
     assert content(Table(spark, out)) == [("a", 1), ("b", 2), ("c", 3)]
 
 
-def test_piled_up_upserts_are_folded_and_their_tags_remembered(spark, frame, out, monkeypatch):
-    monkeypatch.setattr("kneepoint.sinks.table.COMPACT_AFTER", 2)
-    table = Table(spark, out, key=["key"])
-    for number in (1, 2, 3, 1):
-        table.upsert(frame(a=number, **{f"k{number}": 0}), tag=f"step/{number}")
-    assert content(table) == [("a", 3), ("k1", 0), ("k2", 0), ("k3", 0)]
-    assert all("commit=4" in file for file in table.read().inputFiles())
-
-
-def test_small_changes_to_a_large_table_do_not_rewrite_it(spark, frame, out, monkeypatch):
-    monkeypatch.setattr("kneepoint.sinks.table.COMPACT_AFTER", 2)
-    large = spark.range(20_000).selectExpr("concat('k', id) AS key", "-1 AS value")
-    table = Table(spark, out, key=["key"]).replace(large).upsert(frame(k1=1, k2=1))
-    rows = table.upsert(frame(k2=2)).read()
-    assert {file.split("/")[-2] for file in rows.inputFiles()} == {"commit=1", "commit=4"}
-    assert sorted(rows.where("value > 0").collect()) == [("k1", 1), ("k2", 2)]
-    assert rows.count() == 20_000
+def test_a_change_reads_and_rewrites_only_the_parts_that_it_touches(spark, frame, out):
+    large = spark.range(2000).selectExpr("concat('k', id) AS key", "-1 AS value")
+    table = Table(spark, out, key=["key"], part=by_hash(["key"])).replace(large)
+    before = set(table.paths())
+    rows = table.upsert(frame(k1=1)).read()
+    assert (len(before), len(before - set(table.paths()))) == (8, 1)
+    assert rows.where("value > 0").collect() == [("k1", 1)]
+    assert rows.count() == spark.read.parquet(*table.paths()).count() == 2000
+    matching = table.read_matching(frame(k1=0).select("key"))
+    assert (len(matching.inputFiles()), matching.collect()) == (1, [("k1", 1)])
+
+
+def test_a_group_without_new_rows_vanishes(spark, frame, out):
+    table = Table(spark, out, part=by_hash(["key"])).append(frame(a=1, b=1)).append(frame(a=2, c=2))
+    table.replace_groups(frame(a=0, b=0, z=0).select("key"), frame(b=5), within="value = 1")
+    assert content(table) == [("a", 2), ("b", 5), ("c", 2)]
+
+
+def test_a_writer_clears_its_own_old_commits_and_no_others(spark, frame, out):
+    Table(spark, out).replace(frame(a=1))
+    table = Table(spark, out)
+    for value in (2, 3, 4, 5):
+        table.replace(frame(a=value))
+    left = {path.split("/")[0] for path in read_tree(out)}
+    assert left == {"_commits", "commit=1", "commit=4", "commit=5"}
 
 
 def test_a_tagged_write_happens_once(spark, frame, out):

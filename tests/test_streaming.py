@@ -87,13 +87,15 @@ def test_a_stream_suspends_between_batches_and_resumes(
     assert column(results.stream_result_ingest(spark, tmp_path, out), "files") == [3]
 
 
-def test_a_lateness_limit_drops_only_what_comes_later_than_it(spark, tmp_path):
-    lines = log_lines(run_folder(1), "n-01_sysstat-x.log", [node_line(5)] * 5)
-    for line, at in zip(lines, [0, 120, 121, 1, 100]):
-        add_file(tmp_path, "node_log_lines", [line | {"logged_at": minute(at)}])
-    options = StreamOptions(files_per_batch=1, max_lateness="1 hour")
-    minutes = logs.stream_node_stats(spark, tmp_path, options=options)
-    assert column(minutes, "minute_start") == [minute(at) for at in (0, 100, 120, 121)]
+def test_a_line_thirteen_days_late_counts_without_any_state(spark, tmp_path, out):
+    lines = log_lines(run_folder(1), "n-01_sysstat-x.log", [node_line(n) for n in (10, 99, 30)])
+    newest = lines[1] | {"logged_at": minute(13 * 24 * 60)}
+    for batch in ([lines[0], newest], [lines[2], lines[0]]):
+        add_file(tmp_path, "node_log_lines", batch)
+        minutes = logs.stream_node_stats(spark, tmp_path, out)
+    assert sorted(minutes.select("storage_iops", "active_samples").collect()) == [(20, 2), (99, 1)]
+    assert sorted(file.split("/")[-3] for file in minutes.inputFiles()) == ["commit=1", "commit=2"]
+    assert not Path(out, "checkpoint", "state").exists()
 
 
 def test_a_stream_without_any_input_gives_an_empty_table(spark, tmp_path):
