@@ -27,6 +27,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(f"{arguments.job}: {error}")
     if arguments.legend and len(arguments.legend) != len(arguments.tree or ()):
         parser.error("give one --legend for each --tree")
+    if arguments.retest_list and not arguments.tree:
+        parser.error("--retest-list goes with --tree")
     spark = SparkSession.getActiveSession() or build_session()
     result = job(spark, _source(spark, arguments), **settings)
     if arguments.save:
@@ -64,20 +66,22 @@ def _value(text: str) -> object:
 def _source(spark: SparkSession, arguments: argparse.Namespace) -> Source:
     if arguments.tables:
         return arguments.tables
-    if not arguments.legend:
-        return ReportTree(*arguments.tree)
-    campaigns = range(1, len(arguments.tree) + 1)
-    request = comparison_request(spark, campaigns, arguments.legend, arguments.color)
-    return ReportTree(*arguments.tree, tables={"comparison_entries": request})
+    tables = {}
+    if arguments.legend:
+        campaigns = range(1, len(arguments.tree) + 1)
+        request = comparison_request(spark, campaigns, arguments.legend, arguments.color)
+        tables["comparison_entries"] = request
+    return ReportTree(*arguments.tree, retest_list=arguments.retest_list, tables=tables)
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     source = shared.add_mutually_exclusive_group(required=True)
-    source.add_argument("--tables", metavar="DIR", help="folder of Parquet input tables")
+    source.add_argument("--tables", metavar="DIR", nargs="+", help="folders of tables or of output")
     source.add_argument("--tree", metavar="ROOT", nargs="+", help="report trees to read instead")
     shared.add_argument("--legend", nargs="+", help="compare the trees under these labels")
     shared.add_argument("--color", nargs="+", default=[], help="colours of the compared trees")
+    shared.add_argument("--retest-list", metavar="CSV", help="the retest list of the trees")
     shared.add_argument("--output", metavar="DIR", help="where the job keeps its tables and files")
     shared.add_argument(
         "--set",

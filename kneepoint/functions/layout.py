@@ -13,7 +13,9 @@ Names must match in full. That is how labs take a run out of a report: they rena
 from kneepoint.functions.text import captured, matches
 
 _INTEGER = "(?:0|[1-9][0-9]{0,8})"
-_RUN = rf"/\1-iops(?:{_INTEGER}|max)_[0-9]+-[0-9]+"
+TARGET = f"(?:{_INTEGER}|max)"
+STAMP = "[0-9]+-[0-9]+"
+_RUN = rf"/\1-iops{TARGET}_{STAMP}"
 
 SCENARIO = f"(?:rand|seq)-bs{_INTEGER}k-read{_INTEGER}"
 ARCHIVE_SUFFIX = r"(?:\.[0-9]{3})"
@@ -21,6 +23,7 @@ ANYTHING_BELOW = "(?s:/.*)?"
 RATIO_FOLDER = f"dedup{_INTEGER}_comp{_INTEGER}"
 SCENARIO_FOLDER = f"{RATIO_FOLDER}/({SCENARIO})"
 RUN_FOLDER = SCENARIO_FOLDER + _RUN
+RENAMED_RUN_FOLDER = RUN_FOLDER + "[^0-9/][^/]*"
 RUN_FOLDER_OF_ANY_GENERATION = f"{SCENARIO_FOLDER}{ARCHIVE_SUFFIX}?{_RUN}"
 NODE_LOG = r"-([0-9]+)_sysstat-x\.log\z"
 

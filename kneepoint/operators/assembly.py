@@ -1,13 +1,15 @@
 """One result row per run, from the raw output that the run left behind."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kneepoint.execution import filter_here
 from kneepoint.functions import layout
 from kneepoint.functions.sql import aliased, struct
-from kneepoint.operators.telemetry import latency_means, node_means
-from kneepoint.schema import COUNTERS, FOLDER, LATENCIES, METRICS
+from kneepoint.operators.telemetry import active_means
+from kneepoint.schema import COUNTERS, FILE, FOLDER, LATENCIES, METRICS
+from kneepoint.sources import logs
 
 
 def assemble_runs(
@@ -16,17 +18,21 @@ def assemble_runs(
     """Join each run folder's totals with the means of its logs. No missing source removes a run.
 
     ``nodes`` holds every counter of every node, by node number. Logs count only for campaigns on
-    clustered storage; elsewhere they are strays.
+    clustered storage; elsewhere they are rare strays. They are told apart once they are averaged,
+    because joining the settings to all lines would cost more than parsing the strays.
     """
-    logged = latency_lines.select(FOLDER).union(node_lines.select(FOLDER))
-    folders = filter_here(totals.select(FOLDER).union(logged).distinct(), layout.IN_RUN_FOLDER)
+    latencies = logs.with_latencies(_sample_lines(latency_lines, logs.IS_LATENCY_SAMPLE))
+    counters = logs.with_counters(
+        _sample_lines(node_lines, f"{logs.IS_NODE_SAMPLE} AND {logs.IN_NODE_LOG}"), COUNTERS
+    )
+    node = f"if(node IS NULL, NULL, {struct('node', *COUNTERS)})"
     nodes = (
-        node_means(node_lines)
+        active_means(counters, [*FOLDER, "node"], "storage_iops", COUNTERS)
         .groupBy(*FOLDER)
         .agg(
             F.expr("avg(cpu) AS mean_cpu"),
             F.expr("sum(storage_iops) AS total_storage_iops"),
-            F.expr(f"sort_array(collect_list({struct('node', *COUNTERS)})) AS nodes"),
+            F.expr(f"nullif(sort_array(collect_list({node})), array()) AS nodes"),
         )
     )
     kinds = campaigns.selectExpr("campaign_id", "lower(storage_type) = 'clustered' AS has_logs")
@@ -34,10 +40,13 @@ def assemble_runs(
     def from_logs(*names: str) -> list[str]:
         return [f"if(has_logs, {name}, NULL) AS {name}" for name in names]
 
+    sources = [
+        totals.where(layout.IN_RUN_FOLDER).select(*FOLDER, *METRICS),
+        active_means(latencies, FOLDER, "storage_latency", LATENCIES).select(*FOLDER, *LATENCIES),
+        nodes,
+    ]
     return (
-        folders.join(totals, FOLDER, "left")
-        .join(latency_means(latency_lines), FOLDER, "left")
-        .join(nodes, FOLDER, "left")
+        reduce(lambda left, right: left.join(right, FOLDER, "full"), sources)
         .join(kinds, "campaign_id", "left")
         .selectExpr(
             *FOLDER,
@@ -48,3 +57,10 @@ def assemble_runs(
             *from_logs("mean_cpu", "total_storage_iops", "nodes"),
         )
     )
+
+
+def _sample_lines(lines: DataFrame, is_sample: str) -> DataFrame:
+    """The distinct samples in run folders. Lines that are none leave a row of nulls behind."""
+    blocks = logs.line_blocks(lines.where(layout.IN_RUN_FOLDER), ["line_text"], is_sample)
+    node = f"if(size(lines) > 0, {logs.NODE}, NULL) AS node"
+    return blocks.selectExpr("*", node).selectExpr(*FILE, "node", "inline_outer(lines)")

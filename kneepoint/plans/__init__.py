@@ -2,5 +2,6 @@
 
 Every job takes a session and a :data:`~kneepoint.sources.tables.Source` and returns a DataFrame.
 Jobs that also store something take an ``output_dir`` (see :class:`kneepoint.sinks.Output`) and do
-their writing when they are called. All others are lazy.
+their writing when they are called. The others are lazy, but for ``thin_retest_points``, whose
+passes run at once.
 """

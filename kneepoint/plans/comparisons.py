@@ -12,7 +12,7 @@ from kneepoint.operators.charts import with_grid_places
 from kneepoint.operators.comparison import CHART, ENTRY
 from kneepoint.operators.fleet import with_scenario_parts
 from kneepoint.operators.points import curve_points, peak_loads
-from kneepoint.operators.polyline import polyline, summarize
+from kneepoint.operators.polyline import polyline, segments, summarize
 from kneepoint.operators.skew import fan_out
 from kneepoint.plans.inputs import (
     chart_entries,
@@ -70,7 +70,7 @@ def create_comparison_report(
     entries = labelled_entries(spark, source)
     refused = entries.where("NOT accepted").select(*ENTRY, "campaign_id", "legend")
     output.table("refused").replace(refused)
-    points = output.store("points", curve_points(reported_runs(spark, source)))
+    points = output.store("points", segments(curve_points(reported_runs(spark, source))))
     shared = comparison.shared_curves(entries, summarize(points, thresholds))
     cutoffs = output.store("cutoffs", comparison.compared_cutoffs(shared, thresholds))
     compared = cutoffs.where(f"cutoff_ms = {literal(thresholds[0])}")
@@ -103,20 +103,24 @@ def compare_campaigns(
 
 
 def comparison_chart_series(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, into: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    title: str = "",
+    into: str | None = None,
 ) -> DataFrame:
     """The overlaid, labelled curves of every comparison chart, and its place on the index page.
 
-    Publishes the tree ``comparisons`` with an index page per comparison and ratio pair.
+    Publishes the tree ``comparisons`` with an index page per comparison and ratio pair, which
+    ``title`` heads.
     """
     output = Output(spark, output_dir)
     placed = with_grid_places(
         with_scenario_parts(chart_entries(spark, source)), ["comparison_id", *RATIOS]
     )
     placed = output.store("charts", placed)
-    charts, title = placed.where("entry_no = 0"), pages.page_title("''")
-    indexes = pages.index_pages(charts, layout.COMPARISON_DIR, title, pages.CHART_LINK)
-    output.publish("comparisons", indexes, into)
+    output.publish("comparisons", pages.comparison_indexes(placed, title), into)
     return _overlaid(placed, curve_points(reported_runs(spark, source)), "grid_row", "grid_col")
 
 

@@ -3,13 +3,16 @@
 The files may be rows of the input tables, or a :class:`kneepoint.sources.tree.ReportTree`.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from kneepoint.functions.figures import figures_of_nodes, storage_summary
 from kneepoint.functions.layout import CAMPAIGN_DIR, path_of
-from kneepoint.functions.sql import literal, struct
+from kneepoint.functions.sql import aliased, literal, struct
 from kneepoint.operators.attempts import with_failed_checks
 from kneepoint.operators.folders import column_usage
-from kneepoint.plans.inputs import raw_runs
+from kneepoint.plans.inputs import all_runs, raw_runs, scope_of
 from kneepoint.rendering.pieces import whole_files
 from kneepoint.rendering.sheets import with_result_text
 from kneepoint.schema import (
@@ -24,9 +27,12 @@ from kneepoint.schema import (
     RUN_FILE,
     STORAGE_SIDE,
 )
-from kneepoint.sinks import Output
+from kneepoint.sinks import Output, Table, by_hash
 from kneepoint.sources import Source, logs, read_table, results
-from kneepoint.sources.ledger import ledger_from_files
+from kneepoint.sources.ledger import RUN, unusable_results
+from kneepoint.sources.tables import as_input_table
+
+_BY_CAMPAIGN = by_hash(["campaign_id"])
 
 
 def parse_totals_files(spark: SparkSession, source: Source) -> DataFrame:
@@ -68,12 +74,14 @@ def assemble_run_results(
 ) -> DataFrame:
     """One result row per run, from its totals, its latency log and its node logs.
 
-    The rows are upserted into the table ``ledger``, split by ratios, with every counter of every
-    node. With ``csv_dir``, each is also written there as the result file of its run folder.
+    The rows go to the table ``ledger``, split by ratios, with every counter of every node. They
+    replace all earlier ones of the campaigns that were read, so a renamed run leaves. With
+    ``csv_dir``, each is also written there as the result file of its run folder.
     """
     output = Output(spark, output_dir)
-    ledger = output.table("ledger", key=FOLDER, partition_by=RATIOS)
-    stored = ledger.upsert_changed(raw_runs(spark, source)).read()
+    ledger = output.table("ledger", partition_by=RATIOS, part=_BY_CAMPAIGN)
+    tables = ["report_files", "latency_log_lines", "node_log_lines"]
+    stored = _reloaded(ledger, raw_runs(spark, source), source, *tables)
     if csv_dir:
         output.publish("results", _result_files(stored), into=csv_dir)
     return stored.drop("nodes")
@@ -84,18 +92,16 @@ def ingest_result_tree(
 ) -> DataFrame:
     """Load per-run result files, whose headers differ, and tell what became of each.
 
-    Usable files are upserted into the table ``ledger``, split by ratios, with their storage-side
-    columns by name in ``extras``. The others go to ``quarantine`` with their status and text. Files
-    that are stored already are skipped.
+    Usable files go to the table ``ledger``, split by ratios, with their storage-side columns by
+    name in ``extras``. The others go to ``quarantine`` with their status and text. Both replace
+    what was stored of the campaigns that were read, so renamed, cut and vanished files leave.
     """
     output = Output(spark, output_dir)
     checked = results.checked_result_files(read_table(spark, source, "report_files"))
-    ledger = output.table("ledger", key=FOLDER, partition_by=RATIOS)
-    loaded = ledger.upsert_changed(results.loaded_results(checked)).read()
-    quarantine = output.table("quarantine", key=FOLDER)
-    rejected = quarantine.upsert_changed(checked.where("status <> 'loaded'")).read()
-    # A file that was repaired since it was set aside now counts as loaded.
-    still_rejected = rejected.join(loaded, FOLDER, "left_anti").select(*FOLDER, "status")
+    ledger = output.table("ledger", partition_by=RATIOS, part=_BY_CAMPAIGN)
+    loaded = _reloaded(ledger, results.loaded_results(checked), source, "report_files")
+    quarantine = output.table("quarantine", part=_BY_CAMPAIGN)
+    rejected = _reloaded(quarantine, checked.where("status <> 'loaded'"), source, "report_files")
     return loaded.selectExpr(
         *FOLDER,
         "'loaded' AS status",
@@ -104,7 +110,7 @@ def ingest_result_tree(
         "started_at",
         *METRICS,
         "size(array_compact(map_values(extras))) AS extra_values",
-    ).unionByName(still_rejected, allowMissingColumns=True)
+    ).unionByName(rejected.select(*FOLDER, "status"), allowMissingColumns=True)
 
 
 def reload_published_curves(spark: SparkSession, source: Source) -> DataFrame:
@@ -113,15 +119,29 @@ def reload_published_curves(spark: SparkSession, source: Source) -> DataFrame:
     return lines.selectExpr(*CURVE, "row_no", "target_iops", "stamp", *METRICS)
 
 
+def consolidate_ledger(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Every run once, whether it is held as a ledger row, a result file, raw output or a line.
+
+    Replaces the table ``run_results``, which also keeps each run's stage, its latency breakdown and
+    all its node figures, and ``quarantine``, the files and lines that could not be used. Give the
+    output folder to any curve, sweep or comparison job as its source.
+    """
+    output = Output(spark, output_dir)
+    output.table("quarantine").replace(unusable_results(read_table(spark, source, "report_files")))
+    runs = _stored_as_source(output, source, all_runs(spark, source))
+    described = [*RUN, "started_at", "stage", "candidates", *METRICS]
+    return runs.selectExpr(*described, *aliased(storage_summary()))
+
+
 def rebuild_ledger(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Ledger rows for every run that the report trees hold as a result file or a published point.
+    """Ledger rows for every run that the report trees hold, for a lab whose ledger is lost.
 
-    Replaces the table ``run_results``, which all curve, sweep and comparison jobs can read, and
-    which also has each run's latency breakdown and node figures.
+    Like :func:`consolidate_ledger`, but from the files alone and with just the ledger's columns.
     """
-    files = read_table(spark, source, "report_files")
-    runs = ledger_from_files(files, read_table(spark, source, "campaigns"))
-    return Output(spark, output_dir).store("run_results", runs).drop(*STORAGE_SIDE)
+    runs = as_input_table(all_runs(spark, source, with_ledger=False), "run_results")
+    return _stored_as_source(Output(spark, output_dir), source, runs).drop(*STORAGE_SIDE)
 
 
 def result_column_union(spark: SparkSession, source: Source) -> DataFrame:
@@ -146,7 +166,21 @@ def validate_run_results(
     )
 
 
+def _reloaded(table: Table, rows: DataFrame, source: Source, *read_from: str) -> DataFrame:
+    """Put ``rows`` in place of what is stored of the trees that the tables ``read_from`` show."""
+    spark = rows.sparkSession
+    seen = (read_table(spark, source, name).select("campaign_id") for name in read_from)
+    within = scope_of(spark, source).covers("folder")
+    return table.replace_groups(reduce(DataFrame.union, seen), rows, within=within).read()
+
+
+def _stored_as_source(output: Output, source: Source, runs: DataFrame) -> DataFrame:
+    output.table("campaigns").replace(read_table(output.spark, source, "campaigns"))
+    return output.store("run_results", runs)
+
+
 def _result_files(runs: DataFrame) -> DataFrame:
     breakdown = f"if(coalesce({', '.join(LATENCIES)}) IS NULL, NULL, {struct(*LATENCIES)})"
-    files = with_result_text(runs.selectExpr("*", f"{breakdown} AS breakdown"), COUNTERS, "stamp")
+    storage_side = {"breakdown": breakdown, "node_figures": figures_of_nodes(COUNTERS)}
+    files = with_result_text(runs.selectExpr("*", *aliased(storage_side)))
     return whole_files(files, path_of(CAMPAIGN_DIR, "folder", literal(RUN_FILE)), "file_text")

@@ -5,21 +5,60 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from kneepoint.functions.layout import WELL_FORMED
+from kneepoint.functions.layout import SCENARIO_DIR, WELL_FORMED
+from kneepoint.functions.sql import array, literal
 from kneepoint.operators import comparison
 from kneepoint.operators.assembly import assemble_runs
 from kneepoint.operators.points import IS_POINT, curve_points
 from kneepoint.schema import CURVE, METRICS, STORAGE_SIDE, TABLES
+from kneepoint.scope import Scope
+from kneepoint.settings import THRESHOLDS
 from kneepoint.sources import Source, read_table, results
+from kneepoint.sources.ledger import consolidate
+from kneepoint.sources.tree import ReportTree
 
 
-def raw_runs(spark: SparkSession, source: Source) -> DataFrame:
+def scope_of(spark: SparkSession, source: Source, folder: str = "") -> Scope:
+    """The part of the trees that ``source`` shows, narrowed to a ratio or scenario ``folder``."""
+    return Scope(folder, source.subtrees(spark) if isinstance(source, ReportTree) else {})
+
+
+def raw_runs(spark: SparkSession, source: Source, scope: Scope = Scope()) -> DataFrame:
     """One row per run folder, assembled from its totals and logs."""
-    return assemble_runs(
-        results.totals(read_table(spark, source, "report_files")),
-        read_table(spark, source, "latency_log_lines"),
-        read_table(spark, source, "node_log_lines"),
-        read_table(spark, source, "campaigns"),
+    files, latencies, nodes = (
+        read_table(spark, source, name).where(scope.covers("folder"))
+        for name in ("report_files", "latency_log_lines", "node_log_lines")
+    )
+    campaigns = read_table(spark, source, "campaigns")
+    return assemble_runs(results.totals(files), latencies, nodes, campaigns)
+
+
+def all_runs(
+    spark: SparkSession, source: Source, scope: Scope = Scope(), with_ledger: bool = True
+) -> DataFrame:
+    """Every run once, from the most finished stage that it is held at."""
+    # The ledger that a tree presents is only its files again.
+    if with_ledger and (not isinstance(source, ReportTree) or source.was_given("run_results")):
+        recorded = read_table(spark, source, "run_results").where(scope.covers(SCENARIO_DIR))
+    else:
+        recorded = None
+    files = read_table(spark, source, "report_files").where(scope.covers("folder"))
+    campaigns = read_table(spark, source, "campaigns")
+    return consolidate(recorded, files, raw_runs(spark, source, scope), campaigns)
+
+
+def report_settings(
+    spark: SparkSession, source: Source, rows: DataFrame, thresholds: Sequence[float] = THRESHOLDS
+) -> DataFrame:
+    """Title and thresholds of each campaign in ``rows``. Unknown ones get ``thresholds``."""
+    default = array(literal(float(threshold)) for threshold in thresholds)
+    return (
+        rows.select("campaign_id")
+        .distinct()
+        .join(read_table(spark, source, "campaigns"), "campaign_id", "left")
+        .selectExpr(
+            "campaign_id", "graph_title", f"coalesce(cutoff_latency, {default}) AS cutoff_latency"
+        )
     )
 
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kneepoint.execution import stored
 from kneepoint.operators import notifications
-from kneepoint.schema import SWEEP
+from kneepoint.operators.notifications import ALERT
 from kneepoint.settings import SamplingRules
 from kneepoint.sinks import Output
 from kneepoint.sources import Source, read_table
@@ -20,10 +21,42 @@ def raise_alerts(
 
     Appends to the table ``alerts`` those that have not been raised before, and returns them all.
     """
-    runs = read_table(spark, source, "run_results")
-    due = notifications.sweep_alerts(runs, read_table(spark, source, "campaigns"), rules)
-    alerts = Output(spark, output_dir).table("alerts", key=[*SWEEP, "reason", "target_iops"])
-    return alerts.append_missing(due).read()
+    alerts = Output(spark, output_dir).table("alerts", key=ALERT)
+    return alerts.append_missing(_due_alerts(spark, source, rules).drop("last_run")).read()
+
+
+def deliver_alerts(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    rules: SamplingRules = SamplingRules(),
+) -> DataFrame:
+    """Turn the sweeps' alerts into messages, and queue each for the services that subscribe to it.
+
+    A finished sweep's report links to the image and the page of its chart. Appends to the table
+    ``outbox``, split by service and with each delivery's ``outgoing_text``, those that have not
+    been queued before.
+    """
+    messages = stored(notifications.alert_messages(_due_alerts(spark, source, rules)))
+    deliveries = notifications.route(messages, read_table(spark, source, "channels"), "alert_type")
+    links = notifications.upload_links(messages, read_table(spark, source, "campaigns"))
+    key = [*ALERT, "service"]
+    queued = notifications.with_outgoing_text(deliveries, links).selectExpr(
+        *key,
+        "address",
+        "alert_type",
+        "sent_at",
+        "title",
+        "message_body",
+        "attachments[0] AS image_path",
+        "attachments[1] AS page_path",
+        "links[0].link AS image_link",
+        "links[1].link AS page_link",
+        "outgoing_text",
+    )
+    outbox = Output(spark, output_dir).table("outbox", key, partition_by=["service"])
+    return outbox.append_missing(queued).read().drop("outgoing_text")
 
 
 def route_messages(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -60,3 +93,8 @@ def compose_messages(spark: SparkSession, source: Source) -> DataFrame:
     deliveries = notifications.route(messages, channels, "message_type")
     composed = notifications.with_outgoing_text(deliveries, attachment_links(spark, source))
     return composed.select("message_id", "service", "address", "title", "outgoing_text")
+
+
+def _due_alerts(spark: SparkSession, source: Source, rules: SamplingRules) -> DataFrame:
+    targets = stored(notifications.target_histories(read_table(spark, source, "run_results")))
+    return notifications.sweep_alerts(targets, read_table(spark, source, "campaigns"), rules)

@@ -1,5 +1,6 @@
 """Jobs that summarise curves into reports, from result files, the ledger or raw logs."""
 
+import zlib
 from collections.abc import Sequence
 from datetime import date
 from itertools import accumulate, batched
@@ -9,25 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kneepoint import schema
-from kneepoint.functions import layout
+from kneepoint.execution import stored, without_broadcast
 from kneepoint.functions.layout import CAMPAIGN_DIR, RATIO_DIR, SCENARIO_DIR, path_of
-from kneepoint.functions.sql import array, literal, struct
+from kneepoint.functions.sql import array, literal
 from kneepoint.functions.text import named_cells
 from kneepoint.operators import deliveries
 from kneepoint.operators.charts import with_grid_places
 from kneepoint.operators.fleet import with_scenario_parts
 from kneepoint.operators.points import curve_points, latest
-from kneepoint.operators.polyline import cutoff_columns, summarize
-from kneepoint.plans.inputs import raw_runs, reported_points, reported_runs
+from kneepoint.operators.polyline import cutoff_columns, cutoff_rows, summarize
+from kneepoint.plans.inputs import raw_runs, reported_points, reported_runs, scope_of
 from kneepoint.rendering import pages
-from kneepoint.rendering.csv_files import csv_files, names_and_cells, united_csv_files
-from kneepoint.schema import CONDITION, CURVE, METRICS, RATIOS, STORAGE_SIDE, TREE_ORDER
+from kneepoint.rendering.csv_files import csv_files, names_and_cells
+from kneepoint.rendering.tables import WHOLE_ROW, report_tables
+from kneepoint.schema import CONDITION, CURVE, METRICS, POINT, RATIOS, STORAGE_SIDE, TREE_ORDER
 from kneepoint.settings import THRESHOLDS
-from kneepoint.sinks import Output
+from kneepoint.sinks import Output, by_hash
 from kneepoint.sources import Source, read_table
-from kneepoint.sources.results import tree_runs
+from kneepoint.sources.results import excluded_runs, tree_runs
 
-_WHOLE_ROW = ["names", "cells"]
 _PEAK_RUN = ["run_id", "target_iops", "started_at"]
 _OTHER_METRICS = [name for name in METRICS if name not in ("iops", "resp_time")]
 
@@ -48,23 +49,26 @@ def create_report(
 
     Args:
         source: Tables, or a ``ReportTree`` of a report root, a ratio folder or a scenario folder.
-        scope: A ratio folder or a scenario folder to restrict the report to.
+        scope: A ratio folder or a scenario folder to rewrite. The rest of a report in the same
+            ``output_dir`` stays, and the roll-ups above the folder are brought up to date.
         thresholds: Latency limits in ms. Each gives a cutoff column.
-        into: Write the files below this folder rather than as a new edition.
+        into: Write the files below this folder rather than as an edition.
     """
-    output = Output(spark, output_dir)
-    files = read_table(spark, source, "report_files")
-    if scope.strip("/"):
-        files = files.where(F.col("folder").startswith(scope.strip("/") + "/"))
+    output, wanted = Output(spark, output_dir), scope_of(spark, source, scope)
+    in_scope = wanted.covers(SCENARIO_DIR)
+    files = read_table(spark, source, "report_files").where(wanted.covers("folder"))
     points = curve_points(tree_runs(files), ["resp_time", "header", "cells"], order=TREE_ORDER)
-    points = output.store("points", _with_whole_row(points))
-    summaries = summarize(points, thresholds, ["target_iops", *_WHOLE_ROW], order=TREE_ORDER)
-    summaries = output.store(
-        "summaries",
-        with_scenario_parts(summaries).withColumnRenamed("target_iops", "target_at_max_iops"),
+    points = output.store("points", _with_whole_row(points), in_scope).where(in_scope)
+    figures = with_scenario_parts(summarize(points, thresholds, ["target_iops"], order=TREE_ORDER))
+    at_peak = figures.join(points.select(*POINT, *WHOLE_ROW), POINT)
+    columns = [*figures.drop("target_iops").columns, "target_at_max_iops"]
+    lines = zip(WHOLE_ROW, names_and_cells(columns[1:]))
+    summaries = at_peak.withColumnRenamed("target_iops", columns[-1]).selectExpr(
+        *columns, *[f"concat({own}, {name}) AS {name}" for name, own in lines]
     )
-    output.publish("report", united_csv_files(_report_lines(points, summaries)), into)
-    return summaries.drop(*_WHOLE_ROW)
+    summaries = output.store("summaries", summaries, in_scope)
+    output.publish("report", report_tables(points, summaries), into, wanted)
+    return summaries.where(in_scope).select(columns)
 
 
 def create_scenario_report(
@@ -80,8 +84,11 @@ def create_scenario_report(
     peak's latency breakdown and node figures.
     """
     output = Output(spark, output_dir)
-    points = output.table("points", partition_by=CONDITION).replace(reported_points(spark, source))
-    summaries = summarize(points.read(), thresholds, [*_PEAK_RUN, *_OTHER_METRICS, *STORAGE_SIDE])
+    points = stored(reported_points(spark, source))
+    output.table("points", partition_by=CONDITION).replace(points)
+    figures = summarize(points, thresholds, _PEAK_RUN)
+    rest = [*_OTHER_METRICS, *STORAGE_SIDE]
+    summaries = figures.join(points.select(*POINT, *rest), POINT).select(*figures.columns, *rest)
     return output.store("summaries", with_scenario_parts(summaries)).drop(*STORAGE_SIDE)
 
 
@@ -135,14 +142,14 @@ def report_from_raw_logs(
     output_dir: str | None = None,
     *,
     thresholds: Sequence[float] = THRESHOLDS,
-    build: str = "first",
 ) -> DataFrame:
     """Summaries straight from totals and logs, with the storage side's figures at peak load.
 
-    Goes through the tables ``runs``, ``points`` and ``summaries``. Stages that are finished for
-    ``build`` are not redone, so a stopped job goes on where it was. Name a new build for new input.
+    Goes through the tables ``runs``, ``points`` and ``summaries``. A job that was stopped goes on
+    after its last finished stage, if it is given the same source. Any other call starts anew.
     """
     output = Output(spark, output_dir)
+    build = f"{output.table('summaries').version}-{zlib.crc32(str(source).encode()):x}"
 
     def stage(name: str, rows: DataFrame) -> DataFrame:
         return output.table(name).replace(rows, tag=build).read()
@@ -175,16 +182,17 @@ def refresh_changed_reports(
     output = Output(spark, output_dir)
     runs = deliveries.with_load_month(read_table(spark, source, "run_results"))
     applied = output.table("deliveries", key=["load_month"])
-    points = output.table("points", key=deliveries.DELIVERED_POINT)
-    history = output.table("history", key=deliveries.DELIVERED_CURVE)
-    summaries = output.table("summaries", key=CURVE)
+    points = output.table("points", key=deliveries.DELIVERED_POINT, part=by_hash(CURVE))
+    history = output.table("history", key=deliveries.DELIVERED_CURVE, part="unix_date(load_month)")
+    summaries = output.table("summaries", key=CURVE, part=by_hash(CURVE))
 
     def apply(months: list[date]) -> None:
         since = F.lit(min(months, default=date.max)).cast("timestamp_ntz")
         new_runs = runs.where((F.col("loaded_at") >= since) & F.col("load_month").isin(months))
         points.upsert(deliveries.delivered_points(new_runs))
-        history.upsert(deliveries.summaries_as_delivered(new_runs, points.read()))
-        changed = history.read().where(F.col("load_month").isin(months))
+        touched = points.read_matching(new_runs.select(CURVE))
+        changed = stored(deliveries.summaries_as_delivered(new_runs, touched))
+        history.upsert(changed)
         summaries.upsert(latest(changed, CURVE, changed.drop(*CURVE).columns, ["load_month"]))
 
     # One row per month. The counts are running ones, so a month that grew reopens all later ones.
@@ -203,6 +211,54 @@ def refresh_changed_reports(
     )
 
 
+def retract_excluded_runs(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Take the runs whose folders were renamed out of a report, and show what that changes.
+
+    Stores the tables ``points`` and ``summaries`` as they were with those runs, and then replaces
+    the rows of just the curves that had one. Returns these curves per threshold, before and after.
+    """
+    output = Output(spark, output_dir)
+    points = output.table("points", part=by_hash(CURVE))
+    summaries = output.table("summaries", part=by_hash(CURVE))
+    files = read_table(spark, source, "report_files")
+    columns = [*POINT, *TREE_ORDER, "iops", "resp_time"]
+    current = tree_runs(files).selectExpr(*columns, "false AS is_excluded")
+    runs = stored(current.union(excluded_runs(files).selectExpr(*columns, "true")))
+
+    def points_of(rows: DataFrame) -> DataFrame:
+        return curve_points(rows, ["resp_time", "is_excluded"], order=TREE_ORDER)
+
+    points_before = points.replace(points_of(runs)).read()
+    before = summaries.replace(summarize(points_before, order=TREE_ORDER)).read()
+    affected = runs.where("is_excluded").groupBy(*CURVE).agg(F.expr("count(*) AS excluded_runs"))
+    curves = stored(affected.select(CURVE))
+    points_after = stored(points_of(runs.where("NOT is_excluded").join(curves, CURVE, "left_semi")))
+    points.replace_groups(curves, points_after)
+    after = summaries.replace_groups(curves, summarize(points_after, order=TREE_ORDER)).read()
+
+    fates = (
+        points_before.where("is_excluded")
+        .join(points_after.selectExpr(*POINT, "true AS is_replaced"), POINT, "left")
+        .groupBy(*CURVE)
+        .agg(
+            F.expr("count(is_replaced) AS replaced_points"),
+            F.expr("count_if(is_replaced IS NULL) AS lost_points"),
+        )
+    )
+    levels = f"explode({array(map(literal, THRESHOLDS))}) AS cutoff_ms"
+    changes = without_broadcast(affected.join(fates, CURVE, "left").selectExpr("*", levels))
+    shown = ["points", "max_iops", "max_latency", "cutoff"]
+    for side, rows in {"before": before, "after": after}.items():
+        figures = cutoff_rows(rows).withColumnRenamed("cutoff_iops", "cutoff")
+        figures = figures.selectExpr(*CURVE, "cutoff_ms", *[f"{n} AS {n}_{side}" for n in shown])
+        changes = changes.join(without_broadcast(figures), [*CURVE, "cutoff_ms"], "left")
+    counts = ["excluded_runs", "replaced_points", "lost_points"]
+    paired = [f"{name}_{side}" for name in shown for side in ("before", "after")]
+    return changes.fillna(0, [*counts, *paired[:2]]).select(*CURVE, "cutoff_ms", *counts, *paired)
+
+
 def _with_whole_row(points: DataFrame) -> DataFrame:
     """All ``names`` and ``cells`` of each point's file, target and stamp taken from its folder."""
     own = f"filter({named_cells()}, pair -> pair.name NOT IN ('target_iops', 'timestamp'))"
@@ -211,29 +267,3 @@ def _with_whole_row(points: DataFrame) -> DataFrame:
         "concat(array('target_iops', 'timestamp'), own.name) AS names",
         "concat(array(target_iops, stamp), own.cell) AS cells",
     )
-
-
-def _report_lines(points: DataFrame, summaries: DataFrame) -> DataFrame:
-    """The lines of all CSV files of a report. A summary appears at each of the three levels."""
-
-    def position(stamp: str, folder: str) -> str:
-        return f"{struct(*RATIOS, *layout.REPORT_ORDER, stamp=stamp, folder=folder)} AS position"
-
-    curve_lines = with_scenario_parts(points).selectExpr(
-        f"{path_of(CAMPAIGN_DIR, SCENARIO_DIR, literal(schema.CURVE_FILE))} AS path",
-        position("stamp", "folder"),
-        *_WHOLE_ROW,
-    )
-    names, cells = names_and_cells(summaries.drop("campaign_id", *_WHOLE_ROW).columns)
-    levels = [
-        path_of(CAMPAIGN_DIR, SCENARIO_DIR, literal(schema.SUMMARY_FILE)),
-        path_of(CAMPAIGN_DIR, RATIO_DIR, literal(schema.RATIO_FILE)),
-        path_of(CAMPAIGN_DIR, literal(schema.CAMPAIGN_FILE)),
-    ]
-    summary_lines = summaries.selectExpr(
-        f"explode({array(levels)}) AS path",
-        position("''", "''"),
-        f"concat({names}, names) AS names",
-        f"concat({cells}, cells) AS cells",
-    )
-    return curve_lines.unionByName(summary_lines)

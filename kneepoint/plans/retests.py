@@ -11,8 +11,8 @@ from kneepoint.operators.polyline import spikes
 from kneepoint.operators.thinning import thin
 from kneepoint.plans.inputs import reported_runs
 from kneepoint.rendering.csv_files import csv_files, names_and_cells
-from kneepoint.schema import CONDITION, PATTERN_FILE, POINT
-from kneepoint.sinks import Output
+from kneepoint.schema import CONDITION, CURVE, PATTERN_FILE, POINT
+from kneepoint.sinks import Output, by_hash
 from kneepoint.sources import Source, read_table, results
 from kneepoint.sources.patterns import PATTERN_HEADER, pattern_lines
 
@@ -65,14 +65,18 @@ def retest_merge_upsert(
 ) -> DataFrame:
     """Merge delivered result files into the stored points, and tell the ``outcome`` for each.
 
-    The table ``points`` starts from the ledger and then takes only those deliveries that are newer
-    than what it has, in a single commit. ``merge`` keeps the outcomes of the last merge.
+    The table ``points`` first catches up with the ledger, and then takes only those deliveries that
+    are newer than what it has, in a single commit. ``merge`` keeps the outcomes of the last merge.
     """
     output = Output(spark, output_dir)
     values = ["started_at", "iops", "resp_time"]
-    table = output.table("points", key=POINT)
-    from_ledger = curve_points(read_table(spark, source, "run_results"))
-    table.replace(from_ledger.select(*POINT, *values), tag="ledger")
+    table = output.table("points", key=POINT, part=by_hash(CURVE))
+    from_ledger = curve_points(read_table(spark, source, "run_results")).select(*POINT, *values)
+    if table.exists():
+        known = table.read().selectExpr(*POINT, f"{struct(*values)} AS known")
+        is_news = f"known IS NULL OR started_at >= known.started_at AND {struct(*values)} != known"
+        from_ledger = from_ledger.join(known, POINT, "left").where(is_news).drop("known")
+    table.upsert(from_ledger)
     checked = results.checked_result_files(read_table(spark, source, "report_files"))
     incoming = curve_points(results.loaded_results(checked), order=["started_at"])
     merged = output.store("merge", merge_points(table.read(), incoming, values))

@@ -11,11 +11,11 @@ from kneepoint.functions.times import stamp_of
 from kneepoint.operators import folders
 from kneepoint.operators.points import distinct_runs, latest
 from kneepoint.rendering.pieces import whole_files
-from kneepoint.rendering.sheets import with_result_text
+from kneepoint.rendering.sheets import for_sheets, with_result_text
 from kneepoint.schema import FILE, FOLDER, METRICS, RUN_FILE, STORAGE_SIDE
 from kneepoint.sinks import Output
 from kneepoint.sources import Source, read_table
-from kneepoint.sources.logs import distinct_lines
+from kneepoint.sources.logs import line_blocks
 
 
 def classify_report_folders(spark: SparkSession, source: Source) -> DataFrame:
@@ -47,15 +47,17 @@ def cleanup_failed_runs(
 
 
 def retest_rotate_generations(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, retest: str = "first"
+    spark: SparkSession, source: Source, output_dir: str | None = None, *, retest: str = ""
 ) -> DataFrame:
     """Before a retest, archive each scenario folder under its first free generation number.
 
     Campaigns that merge retests into earlier results keep their folders. The table ``moves`` fixes
-    the plan and ``report_files`` is the copy with the new paths. Both are written once per
-    ``retest``, so a restart archives nothing twice.
+    the plan and ``report_files`` is the copy with the new paths. A job that was stopped goes on
+    with its plan, and any other call is a new retest. Give the ``retest`` a name to have it
+    archived only once, however often the job is called.
     """
     output = Output(spark, output_dir)
+    retest = retest or f"retest-{output.table('report_files').version + 1}"
     files = read_table(spark, source, "report_files")
     planned = folders.archive_moves(files, read_table(spark, source, "campaigns"))
     moves = output.table("moves").replace(planned, tag=retest).read()
@@ -132,7 +134,7 @@ def export_result_tree(
     values = ["target_iops", "started_at", "loaded_at", *METRICS, *STORAGE_SIDE]
     written = latest(runs, FOLDER, values, order=["run_id"]).join(sharing, FOLDER)
     described = ["runs", "run_id", "iops", "resp_time", "column_count"]
-    files = with_result_text(filter_here(written, layout.IN_RUN_FOLDER)).selectExpr(
+    files = with_result_text(for_sheets(filter_here(written, layout.IN_RUN_FOLDER))).selectExpr(
         *FOLDER,
         f"{literal(RUN_FILE)} AS file_name",
         "loaded_at AS received_at",
@@ -148,11 +150,12 @@ def export_result_tree(
 
 
 def _contents(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """The content of each file in pieces: all of it where it is known whole, else line by line."""
+    """The content of each file in pieces: all of it where it is known whole, else by blocks."""
     known = "file_bytes" if "file_bytes" in files.columns else "binary(file_text)"
     captured = files.where(f"{known} IS NOT NULL")
     whole = captured.selectExpr(*FILE, "0 AS position", f"{known} AS content")
-    by_line = distinct_lines(lines, ["line_text"]).selectExpr(
-        *FILE, "line_no AS position", r"binary(concat_ws('', line_text, '\n')) AS content"
+    text = r"concat(array_join(sort_array(lines).line_text, '\n', ''), '\n')"
+    blocks = line_blocks(lines, ["line_text"]).selectExpr(
+        *FILE, "line_block AS position", f"binary({text}) AS content"
     )
-    return whole.unionByName(by_line.join(whole.select(FILE), FILE, "left_anti"))
+    return whole.unionByName(blocks.join(whole.select(FILE), FILE, "left_anti"))

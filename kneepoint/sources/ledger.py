@@ -1,58 +1,146 @@
-"""Ledger rows from report trees, for labs that keep only their files."""
+"""One ledger over all the stages at which a run may be held.
+
+A run starts as raw output, becomes a result file, and may end as a line of a published curve or a
+row of the ledger. Each stage gives *candidates*, and the most finished one stands for the run.
+"""
+
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kneepoint.functions import layout
-from kneepoint.functions.sql import aliased, literal, struct
-from kneepoint.functions.text import cell_under, number
-from kneepoint.functions.times import time_of
-from kneepoint.operators.points import latest
-from kneepoint.schema import CONDITION, CURVE, FOLDER, LATENCIES, LEDGER_COUNTERS
-from kneepoint.sources.results import metric_cells, published_lines, tree_runs
+from kneepoint.functions.figures import figures_of_nodes
+from kneepoint.functions.sql import aliased, array, let, literal, struct
+from kneepoint.functions.text import cell_under, has_data_line, matches, named_cells, number
+from kneepoint.functions.times import stamp_of, time_of
+from kneepoint.operators.points import newest
+from kneepoint.schema import (
+    CONDITION,
+    COUNTERS,
+    CURVE,
+    CURVE_FILE,
+    FOLDER,
+    LATENCIES,
+    LATENCY_COMPONENTS,
+    LEDGER_COUNTERS,
+    METRICS,
+    POINT,
+    RUN_FILE,
+    STORAGE_SIDE,
+)
+from kneepoint.sources.results import checked_result_files, published_lines, tree_runs
 
-_PARSED = ["received_at", "header", "cells"]
+# In order of precedence.
+STAGES = ["ledger", "result_file", "raw", "published"]
+RUN = [*POINT, "stamp"]
 
+_RECORD = ["run_id", "sweep_id", "test_mode"]
+_FIGURES = [*METRICS, *STORAGE_SIDE, "node_figures"]
+_FITS_RUN_FOLDER = (
+    f"({matches('target_iops', layout.TARGET)} AND {matches('stamp', layout.STAMP)}) IS TRUE"
+)
 
-def ledger_from_files(files: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Rows like those of ``run_results``, one per run that the trees have a result for.
 
-    A run comes from its result file, or else from its line in a published curve. A scenario folder
-    counts as one sweep, in its campaign's test mode. Ids are hashes of the place in the tree, so
-    they are the same each time.
+def consolidate(
+    recorded: DataFrame | None, files: DataFrame, raw: DataFrame, campaigns: DataFrame
+) -> DataFrame:
+    """One row per run of the ``recorded`` ledger, the ``files`` and the assembled ``raw`` runs.
+
+    It has the columns of ``run_results``, its ``stamp`` and the ``folder`` it has or would have,
+    the winning ``stage``, the number of ``candidates`` and all its ``node_figures``. Within a stage
+    the highest run id or line wins. Unrecorded runs get ids that are hashes of their place in the
+    tree, and a scenario folder counts as one sweep in its campaign's test mode.
     """
-    own = tree_runs(files).selectExpr(*FOLDER, *_PARSED, "0 AS precedence")
-    published = published_lines(files).selectExpr(
-        "campaign_id", f"{layout.run_dir('stamp')} AS folder", *_PARSED, "-row_no AS precedence"
-    )
-    candidates = own.unionByName(published.where(layout.IN_RUN_FOLDER))
+    from_csv = {
+        "loaded_at": "received_at",
+        "breakdown": _breakdown(),
+        "nodes": _nodes(),
+        "node_figures": _node_figures(),
+    }
+    has_latencies = f"coalesce({', '.join(LATENCIES)}) IS NOT NULL"
+    in_ledger = struct("n.node", *(f"n.{name}" for name in LEDGER_COUNTERS))
+    from_raw = {
+        "loaded_at": time_of("stamp"),
+        "breakdown": f"if({has_latencies}, {struct(*LATENCIES)}, NULL)",
+        "nodes": f"transform(nodes, n -> {in_ledger})",
+        "node_figures": figures_of_nodes(COUNTERS),
+    }
+    lowered = {"names": F.expr("transform(header, name -> lower(name))")}
+    published = published_lines(files).where(_FITS_RUN_FOLDER)
+    stages = [
+        _candidates(tree_runs(files).withColumns(lowered), "result_file", "0", from_csv),
+        _candidates(raw, "raw", "0", from_raw),
+        _candidates(published.withColumns(lowered), "published", "row_no", from_csv),
+    ]
+    if recorded is not None:
+        own = {name: name for name in [*_RECORD, "loaded_at", *STORAGE_SIDE]}
+        own["node_figures"] = figures_of_nodes(LEDGER_COUNTERS)
+        stamped = recorded.withColumn("stamp", F.expr(stamp_of("started_at")))
+        stages.append(_candidates(stamped, "ledger", "run_id", own))
+    winner = newest(["stage", *_RECORD, "loaded_at", *_FIGURES], order=["rank"])
+    modes = campaigns.selectExpr("campaign_id", "test_mode AS campaign_mode")
     return (
-        latest(candidates, FOLDER, _PARSED, order=["precedence"])
-        .selectExpr("*", *aliased(layout.run_parts()))
-        .withColumn("started_at", F.expr(time_of("stamp")))
-        .where("started_at IS NOT NULL")
-        .join(campaigns.select("campaign_id", "test_mode"), "campaign_id", "left")
-        .selectExpr("*", "transform(header, name -> lower(name)) AS names")
+        reduce(DataFrame.unionByName, stages)
+        .groupBy(*RUN)
+        .agg(F.expr(f"{winner} AS winner"), F.expr("bigint(size(collect_set(rank))) AS candidates"))
+        .selectExpr(*RUN, f"{layout.run_dir('stamp')} AS folder", "candidates", "winner.*")
+        .join(modes, "campaign_id", "left")
         .selectExpr(
-            "xxhash64(campaign_id, folder) AS run_id",
+            "coalesce(run_id, xxhash64(campaign_id, folder)) AS run_id",
             *CURVE,
-            f"xxhash64({', '.join(CONDITION)}) AS sweep_id",
-            "coalesce(test_mode, 'auto') AS test_mode",
+            f"coalesce(sweep_id, xxhash64({', '.join(CONDITION)})) AS sweep_id",
+            "coalesce(test_mode, campaign_mode, 'auto') AS test_mode",
             "target_iops",
-            "started_at",
-            "received_at AS loaded_at",
-            *aliased({**metric_cells(), "breakdown": _breakdown(), "nodes": _nodes()}),
+            f"{time_of('stamp')} AS started_at",
+            "loaded_at",
+            *_FIGURES,
+            "stamp",
+            "folder",
+            "stage",
+            "candidates",
         )
     )
 
 
+def unusable_results(files: DataFrame) -> DataFrame:
+    """The result files and published lines that give no candidate, with ``reason`` and ``text``."""
+    is_empty = f"{has_data_line('file_text')} IS NOT TRUE"
+    checked = checked_result_files(files).where(f"status = 'excluded' OR {is_empty}")
+    whole = checked.selectExpr(
+        *FOLDER,
+        f"{literal(RUN_FILE)} AS file_name",
+        "int(NULL) AS row_no",
+        "if(status = 'excluded', status, 'no_data') AS reason",
+        "file_text AS text",
+    )
+    reason = f"if({matches('target_iops', layout.TARGET)}, 'bad_stamp', 'bad_target')"
+    lines = published_lines(files).where(f"NOT ({_FITS_RUN_FOLDER})")
+    place = ["campaign_id", layout.SCENARIO_DIR, literal(CURVE_FILE), "row_no"]
+    return whole.union(lines.selectExpr(*place, reason, "line"))
+
+
+def _candidates(rows: DataFrame, stage: str, rank: str, values: Mapping[str, str]) -> DataFrame:
+    return rows.selectExpr(
+        *RUN,
+        f"{literal(stage)} AS stage",
+        f"{struct(stage=str(-STAGES.index(stage)), within=f'bigint({rank})')} AS rank",
+        *METRICS,
+        *aliased(dict.fromkeys(_RECORD, "NULL") | values),
+    )
+
+
 def _value_under(name: str) -> str:
     return number(cell_under(name, header="names"))
 
 
 def _breakdown() -> str:
-    latencies = struct(**{name: _value_under(literal(name)) for name in LATENCIES})
-    return f"if(array_contains(names, {literal(LATENCIES[0])}), {latencies}, NULL)"
+    latencies = struct(
+        storage_latency=number(cell_under("'storage_latency'")),
+        **{name: _value_under(literal(name)) for name in LATENCY_COMPONENTS},
+    )
+    return f"if(arrays_overlap(names, {array(map(literal, LATENCIES))}), {latencies}, NULL)"
 
 
 def _nodes() -> str:
@@ -60,3 +148,9 @@ def _nodes() -> str:
     counters = {name: _value_under(f"concat(node, '_{name}')") for name in LEDGER_COUNTERS}
     nodes = f"transform(array_distinct({prefixes}), node -> {struct(node='node', **counters)})"
     return f"nullif({nodes}, array())"
+
+
+def _node_figures() -> str:
+    parts = struct(node="parts[0]", counter="lower(parts[1])", value=number("pair.cell"))
+    of_nodes = f"filter({named_cells()}, pair -> {matches('pair.name', '[0-9]+_(?s:.+)')})"
+    return f"transform({of_nodes}, pair -> {let('parts', "split(pair.name, '_', 2)", parts)})"

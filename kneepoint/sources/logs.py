@@ -63,12 +63,17 @@ def node_samples(
     times = ["logged_at"] if timed else []
     if len(counters) <= _FEW_FIELDS:
         return distinct_lines(parse_node_lines(lines, counters), [*times, *counters], node=NODE)
+    distinct = distinct_lines(parse_node_lines(lines, ()), [*times, "line_text"], node=NODE)
+    return with_counters(distinct, counters)
+
+
+def with_counters(lines: DataFrame, counters: Sequence[str]) -> DataFrame:
+    """Node samples with their ``line_text`` replaced by many ``counters``."""
     texts = array(
         f"replace(get(fields, {NODE_FIELDS.index(name)}), '{_unit(name)}', '')" for name in counters
     )
     return (
-        distinct_lines(parse_node_lines(lines, ()), [*times, "line_text"], node=NODE)
-        .selectExpr("* EXCEPT (line_text)", f"{text.fields('line_text')} AS fields")
+        lines.selectExpr("* EXCEPT (line_text)", f"{text.fields('line_text')} AS fields")
         .selectExpr("* EXCEPT (fields)", f"{texts} AS texts")
         .selectExpr("* EXCEPT (texts)", f"{text.numbers('texts')} AS parsed")
         .selectExpr("* EXCEPT (parsed)", *_elements("parsed", counters))
@@ -81,14 +86,17 @@ def latency_samples(lines: DataFrame, timed: bool = False) -> DataFrame:
     ``timed`` adds ``logged_at``.
     """
     times = ["logged_at"] if timed else []
+    return with_latencies(distinct_lines(lines.where(IS_LATENCY_SAMPLE), [*times, "line_text"]))
+
+
+def with_latencies(lines: DataFrame) -> DataFrame:
+    """Latency samples with their ``line_text`` replaced by ``policy_name`` and all latencies."""
     parsed = {
         "policy_name": text.field("line_text", 0),
         "parsed": text.latency_fields("line_text", 1, len(LATENCIES)),
     }
-    return (
-        distinct_lines(lines.where(IS_LATENCY_SAMPLE), [*times, "line_text"])
-        .selectExpr("* EXCEPT (line_text)", *aliased(parsed))
-        .selectExpr("* EXCEPT (parsed)", *_elements("parsed", LATENCIES))
+    return lines.selectExpr("* EXCEPT (line_text)", *aliased(parsed)).selectExpr(
+        "* EXCEPT (parsed)", *_elements("parsed", LATENCIES)
     )
 
 
@@ -107,26 +115,34 @@ def latency_timeline(lines: DataFrame) -> DataFrame:
     return distinct_lines(lines, ["logged_at", *aliased(values)])
 
 
-def distinct_lines(lines: DataFrame, columns: Sequence[str], **per_file: str) -> DataFrame:
-    """Drop lines that were delivered twice, keeping ``columns`` of each line.
+def line_blocks(lines: DataFrame, columns: Sequence[str], wanted: str = "true") -> DataFrame:
+    """Per file and ``line_block``, the distinct ``lines`` that are ``wanted``, with ``columns``.
 
     Lines travel in blocks of consecutive line numbers. Copies fall away before the shuffle, the
     long file key is sent once per block, and a block's lines stay together, so that aggregates
     per run shrink them before the next shuffle. No group exceeds ``LINES_PER_BLOCK`` lines,
-    however long a file is. ``line_block`` stays available for work that keeps this partitioning.
+    however long a file is.
     """
     block = f"floor(line_no / {LINES_PER_BLOCK}) AS line_block"
+    line = f"if({wanted}, {struct('line_no', *columns)}, NULL) AS line"
     return (
-        lines.selectExpr(*FILE, block, f"{struct('line_no', *columns)} AS line")
+        lines.selectExpr(*FILE, block, line)
         # With the null checks of later joins already in place, all uses share this one shuffle.
         .where(all_known([*FILE, "line_block"]))
         .groupBy(*FILE, "line_block")
         .agg(F.expr("collect_set(line) AS lines"))
-        .selectExpr("*", *aliased(per_file))
-        .selectExpr(*FILE, "line_block", *per_file, "inline(lines)")
     )
 
 
+def distinct_lines(lines: DataFrame, columns: Sequence[str], **per_file: str) -> DataFrame:
+    """Drop lines that were delivered twice, keeping ``columns`` of each line.
+
+    ``line_block`` stays available for work that keeps the partitioning of :func:`line_blocks`.
+    """
+    blocks = line_blocks(lines, columns).selectExpr("*", *aliased(per_file))
+    return blocks.selectExpr(*FILE, "line_block", *per_file, "inline(lines)")
+
+
 def _unit(counter: str) -> str:
     return "%" if counter in PERCENT_COUNTERS else ""
 

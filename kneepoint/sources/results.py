@@ -8,6 +8,7 @@ from kneepoint.execution import spread
 from kneepoint.functions import layout
 from kneepoint.functions.sql import aliased, literal, struct
 from kneepoint.functions.text import (
+    captured,
     cell_under,
     csv_cells,
     csv_lines,
@@ -93,6 +94,15 @@ def tree_runs(files: DataFrame, folders: str = layout.RUN_FOLDER) -> DataFrame:
     )
 
 
+def excluded_runs(files: DataFrame) -> DataFrame:
+    """Like :func:`tree_runs` for the run folders that were given a suffix, with or without data."""
+    renamed = matches("folder", layout.RENAMED_RUN_FOLDER)
+    found = files.where(f"file_name = {literal(RUN_FILE)} AND {renamed}")
+    former = f"{captured('folder', layout.RUN_FOLDER, group=0)} AS former_folder"
+    parsed = first_data_line(found.selectExpr("*", former), [*FOLDER, "former_folder"])
+    return parsed.selectExpr("*", *aliased(layout.run_parts("former_folder") | metric_cells()))
+
+
 def checked_result_files(files: DataFrame) -> DataFrame:
     """Every result file with its ``status``: loaded, excluded, bad_stamp or no_data."""
     status = f"""CASE

@@ -1,12 +1,15 @@
 """Opening the input tables, in batch or as streams, always with their fixed schemas."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from os import PathLike
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from kneepoint.folder import Folder
 from kneepoint.schema import TABLES
+from kneepoint.sinks import Table
 
 
 class TableProvider(Protocol):
@@ -16,17 +19,29 @@ class TableProvider(Protocol):
         """The input table of this name."""
 
 
-# A folder of ``<table>.parquet`` files or folders, frames by table name, or a provider.
-Source = str | PathLike | Mapping[str, DataFrame] | TableProvider
+# A folder of ``<table>.parquet`` files or folders, or a job's output folder; several folders, of
+# which the first that has a table provides it; frames by table name; or a provider.
+Source = str | PathLike | Sequence[str | PathLike] | Mapping[str, DataFrame] | TableProvider
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """One input table of ``source``."""
-    if isinstance(source, str | PathLike):
-        return spark.read.schema(TABLES[name]).parquet(f"{source}/{name}.parquet")
     if isinstance(source, Mapping):
         return source[name]
-    return source.table(spark, name)
+    if not isinstance(source, PathLike | Sequence):
+        return source.table(spark, name)
+    for folder in [source] if isinstance(source, str | PathLike) else source:
+        if Folder(spark, folder).has(f"{name}.parquet"):
+            return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
+        if (table := Table(spark, f"{folder}/{name}")).exists():
+            return as_input_table(table.read(), name)
+    raise FileNotFoundError(f"there is no table {name} in {source}")
+
+
+def as_input_table(rows: DataFrame, name: str) -> DataFrame:
+    """A job's rows as the input table of this name. The ledger has only runs with a known start."""
+    usable = rows.where("started_at IS NOT NULL") if name == "run_results" else rows
+    return usable.select(StructType.fromDDL(TABLES[name]).names)
 
 
 def stream_table(spark: SparkSession, source: Source, name: str, **options: str) -> DataFrame:
@@ -36,8 +51,10 @@ def stream_table(spark: SparkSession, source: Source, name: str, **options: str)
     """
     if isinstance(source, Mapping):
         return source[name]
+    if isinstance(source, list | tuple) and len(source) == 1:
+        (source,) = source
     if not isinstance(source, str | PathLike):
-        raise TypeError("a stream reads a folder of tables or a mapping of streaming frames")
+        raise TypeError("a stream reads one folder of tables or a mapping of streaming frames")
     # File streams refuse the path of a single file, but follow a pattern to a file or a folder.
     pattern = f"{source}/{name}[.]parquet"
     return spark.readStream.schema(TABLES[name]).options(**options).parquet(pattern)

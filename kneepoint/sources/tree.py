@@ -14,13 +14,16 @@ from kneepoint.functions import layout
 from kneepoint.functions.sql import literal
 from kneepoint.functions.text import captured
 from kneepoint.functions.times import as_clock_time, time_of
+from kneepoint.operators.assembly import assemble_runs
 from kneepoint.schema import FILE, LATENCY_LOG, PATTERN_FILE, SETTINGS_FILE, TABLES
 from kneepoint.settings import CAMPAIGN_DEFAULTS
-from kneepoint.sources import logs, walk
-from kneepoint.sources.ledger import ledger_from_files
+from kneepoint.sources import logs, results, walk
+from kneepoint.sources.ledger import consolidate
+from kneepoint.sources.tables import as_input_table
 
 _SUBTREE = re.compile(f"/({layout.RATIO_FOLDER}(?:/{layout.SCENARIO})?)$")
 _CAMPAIGN_PREFIX = r"\Acampaign-(-?[0-9]{1,18})/"
+_EXPORTED_CAMPAIGN = f"bigint(nullif({captured('path', _CAMPAIGN_PREFIX)}, ''))"
 _IS_NODE_LOG = "file_name LIKE '%sysstat%.log'"
 _IS_LATENCY_LOG = f"file_name = {literal(LATENCY_LOG)}"
 
@@ -29,14 +32,17 @@ class ReportTree:
     """One or more report trees as a source.
 
     A campaign's settings are read from ``settings.json`` in its root, where lines starting with
-    ``#`` are comments, and otherwise take their defaults. The ledger is made from the result files.
-    Each root is listed once, on first use, so all tables show the same files.
+    ``#`` are comments, and otherwise take their defaults. The ledger is made from the result files,
+    the raw output and the published curves. Each root is listed once, on first use, so all tables
+    show the same files.
 
     Args:
         roots: Campaign roots, numbered from 1 in this order. A ratio folder or a scenario folder
             stands for just that part of its tree. A folder of ``campaign-N`` roots, as the jobs
-            write them, stands for those campaigns.
+            write them, stands for those campaigns; beside other roots it may hold only one. A file
+            stands for a campaign that has nothing but this retest list.
         pattern_file: Name of the retest list in a campaign's root.
+        retest_list: Path of a retest list that applies to every campaign instead.
         tables: Frames for the tables that trees do not hold. Those not given are empty.
     """
 
@@ -44,15 +50,30 @@ class ReportTree:
         self,
         *roots: str,
         pattern_file: str = PATTERN_FILE,
+        retest_list: str | None = None,
         tables: Mapping[str, DataFrame] | None = None,
     ) -> None:
         if not roots:
             raise ValueError("a report tree needs a root")
         self._roots = roots
         self._pattern_file = pattern_file
+        self._retest_list = retest_list
         self._tables = dict(tables or {})
+        self._ledger: DataFrame | None = None
         self._listings: dict[int, DataFrame] = {}
 
+    def __repr__(self) -> str:
+        return f"ReportTree{tuple(map(str, self._roots))}"
+
+    def was_given(self, name: str) -> bool:
+        """Whether a table comes from a frame, rather than from the files."""
+        return name in self._tables
+
+    def subtrees(self, spark: SparkSession) -> dict[int, str]:
+        """By campaign the folder that its root stands for, or nothing if all trees are whole."""
+        starts = {n: _split(Folder(spark, root))[1] for n, root in enumerate(self._roots, 1)}
+        return starts if any(starts.values()) else {}
+
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         """The input table of this name."""
         match name:
@@ -65,15 +86,42 @@ class ReportTree:
             case "latency_log_lines":
                 return self._lines(spark, _IS_LATENCY_LOG, logs.LATENCY_SAMPLE_MARK)
             case "pattern_files":
-                lists = self._root_files(spark, self._pattern_file)
+                lists = self._retest_lists(spark)
                 return lists.selectExpr("campaign_id", "received_at AS saved_at", "file_text")
             case "campaigns":
                 return self._campaigns(spark)
             case "run_results":
-                ledger = ledger_from_files(self._files(spark), self._campaigns(spark))
-                return self._tables.setdefault(name, checkpointed(ledger))
+                return self._runs(spark)
         return spark.createDataFrame([], TABLES[name])
 
+    def _runs(self, spark: SparkSession) -> DataFrame:
+        if self._ledger is None:
+            names = ("report_files", "latency_log_lines", "node_log_lines", "campaigns")
+            files, latencies, nodes, campaigns = (self.table(spark, name) for name in names)
+            raw = assemble_runs(results.totals(files), latencies, nodes, campaigns)
+            runs = consolidate(None, files, raw, campaigns)
+            self._ledger = checkpointed(as_input_table(runs, "run_results"))
+        return self._ledger
+
+    def _retest_lists(self, spark: SparkSession) -> DataFrame:
+        if self._retest_list:
+            [only] = ReportTree(self._retest_list).table(spark, "pattern_files").collect()
+            saved_at = F.lit(only.saved_at.isoformat()).cast("timestamp_ntz")
+            shared = {"received_at": saved_at, "file_text": F.lit(only.file_text)}
+            return self._campaigns(spark).withColumns(shared)
+        lone = [n for n, root in enumerate(self._roots, 1) if Folder(spark, root).is_file()]
+        is_list = (F.col("file_name") == self._pattern_file) | F.col("campaign_id").isin(lone)
+        return self._files(spark).where("folder = ''").where(is_list)
+
+    def _listing(self, spark: SparkSession, number: int, root: str, start: str) -> DataFrame:
+        if number not in self._listings:
+            listing = checkpointed(walk.list_files(spark, root, start))
+            exported = listing.selectExpr(f"count(DISTINCT {_EXPORTED_CAMPAIGN})")
+            if len(self._roots) > 1 and exported.first()[0] > 1:
+                raise ValueError(f"{root} holds several campaigns; name each one's own folder")
+            self._listings[number] = listing
+        return self._listings[number]
+
     def _placed(
         self,
         spark: SparkSession,
@@ -86,15 +134,11 @@ class ReportTree:
             folder = Folder(spark, given)
             if not folder.exists():
                 raise FileNotFoundError(f"there is no report tree at {folder.path}")
-            path = folder.path
-            subtree = _SUBTREE.search(path)
-            root, start = (path[: subtree.start()], subtree[1]) if subtree else (path, "")
-            if number not in self._listings:
-                self._listings[number] = checkpointed(walk.list_files(spark, root, start))
-            campaign = f"bigint(nullif({captured('path', _CAMPAIGN_PREFIX)}, ''))"
+            root, start = _split(folder)
+            campaign = _EXPORTED_CAMPAIGN if len(self._roots) == 1 else "bigint(NULL)"
             inside = f"regexp_replace(path, {literal(_CAMPAIGN_PREFIX)}, '')"
             frames.append(
-                read(self._listings[number], root).selectExpr(
+                read(self._listing(spark, number, root, start), root).selectExpr(
                     f"coalesce({campaign}, {number}) AS campaign_id",
                     f"{captured(inside, '(?s)(.*)/')} AS folder",
                     "substring_index(path, '/', -1) AS file_name",
@@ -112,9 +156,6 @@ class ReportTree:
             ["size_bytes", text, "file_bytes"],
         )
 
-    def _root_files(self, spark: SparkSession, name: str) -> DataFrame:
-        return self._files(spark).where(f"folder = '' AND file_name = {literal(name)}")
-
     def _lines(self, spark: SparkSession, is_wanted: str, sample_mark: str) -> DataFrame:
         def read(listing: DataFrame, root: str) -> DataFrame:
             named = listing.selectExpr("*", "substring_index(path, '/', -1) AS file_name")
@@ -129,7 +170,8 @@ class ReportTree:
     def _campaigns(self, spark: SparkSession) -> DataFrame:
         schema = StructType.fromDDL(TABLES["campaigns"])
         text = F.regexp_replace("file_text", r"(?m)^\uFEFF?[ \t]*(#.*)?", "")
-        given = self._root_files(spark, SETTINGS_FILE).select(
+        files = self._files(spark).where(f"folder = '' AND file_name = {literal(SETTINGS_FILE)}")
+        given = files.select(
             "campaign_id", F.from_json(text, schema, {"mode": "FAILFAST"}).alias("given")
         )
         found = self._files(spark).groupBy("campaign_id").agg(F.min("received_at").alias("since"))
@@ -142,3 +184,11 @@ class ReportTree:
             for field in schema.fields[1:]
         ]
         return found.join(given, "campaign_id", "left").select("campaign_id", *settings)
+
+
+def _split(given: Folder) -> tuple[str, str]:
+    """The root that a path belongs to, and the rest of the path."""
+    if given.is_file():
+        return given.path.rpartition("/")[::2]
+    subtree = _SUBTREE.search(given.path)
+    return (given.path[: subtree.start()], subtree[1]) if subtree else (given.path, "")

@@ -4,21 +4,23 @@ Spark's file sources keep every path of a tree in one process and skip empty fil
 trees have too many files for the first, and an empty result file is a finding, not nothing.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from io import BufferedReader
 
-import pandas as pd
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kneepoint.functions.sql import ROWS_BEFORE, over
+from kneepoint.execution import without_broadcast
+from kneepoint.functions.sql import ROWS_BEFORE, literal, over
 from kneepoint.session import task_count
 from kneepoint.tasks import batches_of, open_root, rows_of
 
-BYTES_PER_TASK = 64 * 1024 * 1024
+BYTES_PER_RANGE = 1 << 20
+
+_BYTES_PER_BATCH = 1 << 24
 
 # Campaign, ratio and scenario folders are dealt out anew; below that, a task lists on its own.
 _LEVELS_DEALT_OUT = 3
@@ -27,20 +29,10 @@ _ENTRY = "path string, is_file boolean, size_bytes bigint, modified_us bigint"
 _ENTRY_ARROW = pa.schema(
     {"path": "string", "is_file": "bool", "size_bytes": "int64", "modified_us": "int64"}
 )
-_LINE = "path string, modified_us bigint, line_no int, marked_before bigint, line_text string"
-_LINE_ARROW = pa.schema(
-    {
-        "path": "string",
-        "modified_us": "int64",
-        "line_no": "int32",
-        "marked_before": "int64",
-        "line_text": "string",
-    }
-)
 
 
 def list_files(spark: SparkSession, root: str, start: str = "") -> DataFrame:
-    """Every file below ``start``: ``path`` from ``root`` on, ``size_bytes`` and ``modified_us``."""
+    """All files at ``start``: ``path`` from ``root`` on, ``size_bytes`` and ``modified_us``."""
     # Spark assumes no size for rows from Python, so it never mistakes a tree for a small table.
     entries = spark.createDataFrame([(start, False, 0, 0)], _ENTRY)
     for level in range(_LEVELS_DEALT_OUT + 1):
@@ -51,47 +43,50 @@ def list_files(spark: SparkSession, root: str, start: str = "") -> DataFrame:
 
 def file_bytes(root: str) -> Column:
     """The content of the file at ``path``. Spark reads only the files that a query still needs."""
-
-    @F.pandas_udf("binary")
-    def read(paths: pd.Series) -> pd.Series:
-        system, base = open_root(root)
-
-        def content(path: str) -> bytes:
-            with system.open_input_file(f"{base}/{path}") as stream:
-                return stream.read()
-
-        return paths.map(content)
-
-    return read("path")
+    return _contents(root, lambda file: file.read(), "path")
 
 
 def read_lines(
-    files: DataFrame, root: str, mark: str, bytes_per_task: int = BYTES_PER_TASK
+    files: DataFrame, root: str, mark: str, bytes_per_range: int = BYTES_PER_RANGE
 ) -> DataFrame:
     """The numbered lines of listed files, each with the count of earlier lines that hold ``mark``.
 
-    A long file is read in byte ranges. All but its last range are counted first, which tells each
-    range where its numbering starts.
+    Python only fetches byte ranges; Spark splits and numbers them. All but the last range of a long
+    file are counted first, which tells each range where its numbering starts.
     """
-
-    @F.pandas_udf("lines bigint, marked bigint")
-    def count(paths: pd.Series, starts: pd.Series, are_last: pd.Series) -> pd.DataFrame:
-        counts = [
-            (0, 0) if is_last else _count(_lines(root, path, start, bytes_per_task), mark)
-            for path, start, is_last in zip(paths, starts, are_last)
-        ]
-        return pd.DataFrame(counts, columns=["lines", "marked"])
-
+    place = ["path", "start"]
+    starts = f"explode(sequence(0L, size_bytes - 1, {bytes_per_range}L)) AS start"
+    ranges = files.where("size_bytes > 0").selectExpr("*", starts)
+
+    def with_lines(rows: DataFrame) -> DataFrame:
+        content = _contents(root, partial(_whole_lines, size=bytes_per_range), *place)
+        marked = f"transform(lines, (line, n) -> if(contains(line, {literal(mark)}), n + 1, NULL))"
+        return (
+            rows.repartition(task_count(files.sparkSession), *place)
+            .withColumn("lines", F.split(F.make_valid_utf8(content.cast("string")), "\n"))
+            .withColumn("marks", F.expr(f"array_compact({marked})"))
+        )
+
+    counts = with_lines(ranges.where(f"start + {bytes_per_range} < size_bytes")).selectExpr(
+        *place, "array_size(lines) AS lines", "array_size(marks) AS marks"
+    )
     earlier = over(["path"], ["start"], ROWS_BEFORE)
-    before = [f"coalesce(sum(counts.{n}) {earlier}, 0) AS {n}" for n in ("lines", "marked")]
+    before = [f"coalesce(sum({name}) {earlier}, 0) AS {name}_before" for name in ("lines", "marks")]
+    placed = ranges.join(without_broadcast(counts), place, "left")
+    # The lines up to each marked one have the same number of marks before them.
+    stretches = """zip_with(array_prepend(marks, 0), array_append(marks, array_size(lines)),
+        (first, end) -> struct(first AS first, slice(lines, first + 1, end - first) AS lines))"""
     return (
-        files.where("size_bytes > 0")
-        .selectExpr("*", f"explode(sequence(0L, size_bytes - 1, {bytes_per_task}L)) AS start")
-        .selectExpr("*", f"start + {bytes_per_task} >= size_bytes AS is_last")
-        .withColumn("counts", count("path", "start", "is_last"))
-        .selectExpr("path", "modified_us", "start", *before)
-        .repartition(task_count(files.sparkSession), "path", "start")
-        .mapInArrow(partial(_read_ranges, root=root, mark=mark, size=bytes_per_task), _LINE)
+        with_lines(placed.selectExpr(*place, "modified_us", *before))
+        .selectExpr("* EXCEPT (lines, marks)", f"posexplode({stretches}) AS (stretch_no, stretch)")
+        .selectExpr("* EXCEPT (stretch)", "stretch.first", "posexplode(stretch.lines) AS (n, text)")
+        .selectExpr(
+            "path",
+            "modified_us",
+            "int(lines_before + first + n + 1) AS line_no",
+            "marks_before + stretch_no AS marked_before",
+            "text AS line_text",
+        )
     )
 
 
@@ -100,13 +95,19 @@ def _expand_folders(
 ) -> Iterator[pa.RecordBatch]:
     system, base = open_root(root)
 
+    def below(path: str) -> list[FileInfo]:
+        try:
+            return system.get_file_info(FileSelector(path, recursive=recursive))
+        except NotADirectoryError:
+            return system.get_file_info([path])
+
     def entries() -> Iterator[tuple]:
         for entry in rows_of(batches):
             path, is_file, *_ = entry
             if is_file:
                 yield entry
                 continue
-            for found in system.get_file_info(FileSelector(f"{base}/{path}", recursive=recursive)):
+            for found in below(f"{base}/{path}"):
                 if found.type in (FileType.File, FileType.Directory):
                     inside = found.path[len(base) :].lstrip("/")
                     yield inside, found.is_file, found.size, (found.mtime_ns or 0) // 1000
@@ -114,31 +115,33 @@ def _expand_folders(
     return batches_of(entries(), _ENTRY_ARROW)
 
 
-def _lines(root: str, path: str, start: int, size: int) -> Iterator[str]:
-    """The lines that begin within a byte range."""
-    system, base = open_root(root)
-    with BufferedReader(system.open_input_file(f"{base}/{path}")) as stream:
-        position = start
+def _contents(root: str, read: Callable[..., bytes | None], *columns: str) -> Column:
+    """What ``read`` takes from each file, given the further columns, in batches of bounded size."""
+
+    @F.arrow_udf("binary")
+    def contents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        system, base = open_root(root)
+        for batch in batches:
+            found, size = [], 0
+            for row in batch.to_pylist():
+                if size >= _BYTES_PER_BATCH:
+                    yield pa.array(found, pa.binary())
+                    found, size = [], 0
+                with system.open_input_file(f"{base}/{row.pop('path')}") as file:
+                    found.append(read(file, **row))
+                size += len(found[-1] or b"")
+            yield pa.array(found, pa.binary())
+
+    return contents(F.struct(*columns))
+
+
+def _whole_lines(file: pa.NativeFile, start: int, size: int) -> bytes | None:
+    """The lines that begin within a byte range, without the last line feed; None if none does."""
+    with BufferedReader(file) as stream:
         if start > 0:
             stream.seek(start - 1)
-            position += len(stream.readline()) - 1
-        while position < start + size and (line := stream.readline()):
-            position += len(line)
-            yield line.removesuffix(b"\n").decode(errors="replace")
-
-
-def _count(lines: Iterable[str], mark: str) -> tuple[int, int]:
-    marks = [mark in line for line in lines]
-    return len(marks), sum(marks)
-
-
-def _read_ranges(
-    batches: Iterable[pa.RecordBatch], root: str, mark: str, size: int
-) -> Iterator[pa.RecordBatch]:
-    def numbered() -> Iterator[tuple]:
-        for path, modified_us, start, lines, marked in rows_of(batches):
-            for line_no, line in enumerate(_lines(root, path, start, size), lines + 1):
-                yield path, modified_us, line_no, marked, line
-                marked += mark in line
-
-    return batches_of(numbered(), _LINE_ARROW)
+            stream.readline(size + 1)
+        content = stream.read(start + size - stream.tell())
+        if content and not content.endswith(b"\n"):
+            content += stream.readline()
+    return content.removesuffix(b"\n") if content else None

@@ -1,6 +1,7 @@
 """What no physical plan may contain, because it stops working as the data grows."""
 
 import re
+from collections import Counter
 
 from pyspark.sql import DataFrame
 
@@ -19,3 +20,11 @@ def assert_scales(rows: DataFrame) -> None:
             assert not _MULTIPLIES_ROWS.search(line), plan
         else:
             broadcast_depth = depth if "BroadcastExchange" in line else None
+
+
+def scans(rows: DataFrame) -> Counter:
+    """How often the plan reads each input table."""
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    files = [leaves.apply(at) for at in range(leaves.size())]
+    paths = (leaf.relation().location().rootPaths().head().getName() for leaf in files)
+    return Counter(name.removesuffix(".parquet") for name in paths)

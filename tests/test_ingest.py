@@ -1,10 +1,12 @@
-from kneepoint.plans import ingest, retests, telemetry, trees
+from kneepoint.plans import curves, ingest, retests, telemetry, trees
+from kneepoint.plans.inputs import raw_runs
 from kneepoint.schema import COUNTERS, LATENCY_LOG
 from kneepoint.sinks import Output
-from kneepoint.sources import read_table
 from tests.support.compare import assert_same_rows, records
+from tests.support.plans import scans
 from tests.support.rows import (
     SCENARIO_FOLDER,
+    add_file,
     campaign,
     log_lines,
     minute,
@@ -59,7 +61,7 @@ def test_wide_table_has_columns_for_the_nodes_found(spark, tables, out):
     assert (len(row), row["01_cpu"], row["12_storage_iops"]) == (2 + 2 * 27, 20, 50)
 
 
-def test_ingest_keeps_extras_and_takes_in_only_what_changed(spark, tables, out):
+def test_ingest_keeps_extras_and_follows_repaired_renamed_and_cut_files(spark, tables, out):
     good = report_file(FOLDER, "result.csv", "01_CPU,iops,VA_latency\n7,199,n/a\n")
     cut = report_file(run_folder(300), "result.csv", "iops,resp")
     first = records(ingest.ingest_result_tree(spark, tables(report_files=[good, cut]), out))
@@ -69,8 +71,24 @@ def test_ingest_keeps_extras_and_takes_in_only_what_changed(spark, tables, out):
     assert_same_rows(ingest.ingest_result_tree(spark, tables(report_files=[good, cut]), out), first)
     assert len(Output(spark, out).table("ledger").read().inputFiles()) == 1
 
-    repaired = tables(report_files=[cut | {"file_text": "iops\n299"}])
-    assert column(ingest.ingest_result_tree(spark, repaired, out), "iops") == [199, 299]
+    other = good | {"campaign_id": 2}
+    repaired = tables(report_files=[good, cut | {"file_text": "iops\n299"}, other])
+    assert column(ingest.ingest_result_tree(spark, repaired, out), "iops") == [199, 199, 299]
+
+    spoiled = tables(report_files=[good | {"folder": FOLDER + ".old"}, cut])
+    found = ingest.ingest_result_tree(spark, spoiled, out).select("campaign_id", "status", "iops")
+    expected = [(1, "excluded", None), (1, "no_data", None), (2, "loaded", 199)]
+    assert sorted(found.collect()) == expected
+
+
+def test_a_renamed_run_leaves_the_assembled_ledger(spark, tables, out):
+    ingest.assemble_run_results(spark, tables(**raw_output()), out)
+    renamed = tables(report_files=[report_file(FOLDER + ".old", "totals.html", TOTALS)])
+    assert ingest.assemble_run_results(spark, renamed, out).collect() == []
+
+
+def test_assembly_reads_each_table_once(spark, lab):
+    assert set(scans(raw_runs(spark, lab)).values()) == {1}
 
 
 def test_every_run_is_either_passed_or_quarantined(spark, awkward, out):
@@ -98,14 +116,45 @@ def test_merging_a_delivery_again_changes_no_point(spark, tables, out):
         assert column(stored(spark, out, "points"), "iops") == [101, 200, 300, 401]
 
 
-def test_a_ledger_survives_the_trip_through_result_files(spark, lab, tmp_path):
+def test_a_merge_catches_up_with_the_ledger(spark, tables, out):
+    source = tables(run_results=[run(100, 100), run(300, 300)])
+    retests.retest_merge_upsert(spark, source, out)
+    newer = [run(100, 150, started_at=minute(1)), run(200, 200), run(300, 301)]
+    add_file(source, "run_results", newer)
+    merged = retests.retest_merge_upsert(spark, source, out).select("iops", "outcome")
+    assert sorted(merged.collect()) == [(150, "kept"), (200, "kept"), (301, "kept")]
+
+
+def test_all_stages_make_one_ledger_that_curve_jobs_read(spark, tables, out):
+    lines = ["target_iops,timestamp,iops,resp_time,7_CPU", "200,20250301-100000,1,1,1", "2k,1-1,2"]
+    lines += ["400,20250301-100000,3,3,3", "400,20250301-100000,399,9,50", "500,1-1,499"]
+    stages = raw_output()
+    stages["report_files"] += [
+        report_file(SCENARIO_FOLDER, "results.csv", "\n".join(lines)),
+        report_file(run_folder(100), "result.csv", "iops\n4"),
+        report_file(run_folder(300), "result.csv", "iops,storage_latency,01_x,02_x\n299,2,1,-"),
+        report_file(run_folder(600), "result.csv", "iops"),
+    ]
+    source = tables(**stages, run_results=[run(100, 5), *[run(100, 99, 0.75)] * 2])
+    found = ingest.consolidate_ledger(spark, source, out).select(
+        "iops", "stage", "candidates", "storage_latency", "mean_cpu", "node_values"
+    )
+    assert sorted(found.collect()) == [
+        (99, "ledger", 3, None, None, 0),
+        (199.5, "raw", 2, 1, 30, 54),
+        (299, "result_file", 1, 2, None, 1),
+        (399, "published", 2, None, 50, 1),
+        (499, "published", 1, None, None, 0),
+    ]
+    assert column(stored(spark, out, "quarantine"), "reason") == ["bad_target", "no_data"]
+    assert column(curves.latency_cutoffs(spark, out), "cutoff_iops") == [149.25]
+    assert column(curves.clean_curve_points(spark, out), "iops") == [99, 199.5, 299, 399]
+
+
+def test_a_ledger_survives_the_trip_through_result_files(spark, lab, tables, tmp_path):
     exported, rebuilt = str(tmp_path / "exported"), str(tmp_path / "rebuilt")
     written = set(column(trees.export_result_tree(spark, lab, exported), "run_id"))
-    source = {
-        "report_files": Output(spark, exported).table("report_files").read(),
-        "campaigns": read_table(spark, lab, "campaigns"),
-    }
-    ingest.rebuild_ledger(spark, source, rebuilt)
+    ingest.rebuild_ledger(spark, [exported, tables()], rebuilt)
 
     def measurements(rows) -> list[dict]:
         not_in_files = ("run_id", "sweep_id", "test_mode")

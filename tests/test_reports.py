@@ -5,9 +5,11 @@ import pytest
 from kneepoint.plans import comparisons, reports
 from kneepoint.schema import CURVE
 from kneepoint.sinks import Table
+from kneepoint.sources.tree import ReportTree
 from tests.support.compare import assert_matches_definition, assert_same_rows, records
 from tests.support.rows import (
     SCENARIO_FOLDER,
+    add_file,
     campaign,
     curve,
     read_rows,
@@ -15,6 +17,7 @@ from tests.support.rows import (
     report_file,
     run,
     run_folder,
+    write_tree,
 )
 from tests.support.stored import column, csv_rows, published, stored
 
@@ -68,11 +71,64 @@ def test_report_files_unite_the_columns_of_their_runs(spark, tables, out):
     assert [row["max_iops"] for row in overall] == ["200.0", "50.0", "70.0"]
 
 
-def test_a_rerun_on_one_folder_replaces_the_report(spark, tables, out):
+@pytest.mark.parametrize("by_tree", [False, True])
+def test_a_rerun_on_one_folder_leaves_the_rest_whole(spark, tables, out, tmp_path, by_tree):
+    reports.create_report(spark, tables(report_files=RESULT_FILES), out)
+    before = published(spark, out, "report")
+    retested = report_file(run_folder(60, parent=OTHER_FOLDER), "result.csv", "iops\n60")
+    if by_tree:
+        root = write_tree(tmp_path / "tree", {f"{retested['folder']}/result.csv": "iops\n60"})
+        found = reports.create_report(spark, ReportTree(f"{root}/{OTHER_FOLDER}"), out)
+    else:
+        source = tables(report_files=[RESULT_FILES[0], retested])
+        found = reports.create_report(spark, source, out, scope=OTHER_FOLDER + "/")
+    assert column(found, "max_iops") == [60]
+
+    after = published(spark, out, "report")
+    assert after.keys() == before.keys()
+    assert {path.removeprefix("campaign-1/") for path in after if after[path] != before[path]} == {
+        f"{OTHER_FOLDER}/results.csv",
+        f"{OTHER_FOLDER}/result_scenario.csv",
+        "dedup1_comp1/result_dedupcomp.csv",
+        "results_all.csv",
+    }
+    overall = csv_rows(after["campaign-1/results_all.csv"])
+    assert [row["max_iops"] for row in overall] == ["200.0", "60.0", "70.0"]
+    assert sorted(after) == column(stored(spark, out, "report_files"), "path")
+
+
+def test_a_first_run_on_one_folder_writes_nothing_above_it(spark, tables, tmp_path):
     source = tables(report_files=RESULT_FILES)
-    assert reports.create_report(spark, source, out, scope="dedup1_comp1/").count() == 2
-    assert reports.create_report(spark, source, out, scope=OTHER_FOLDER).count() == 1
-    assert not any(SCENARIO_FOLDER in path for path in published(spark, out, "report"))
+    reports.create_report(spark, source, scope="dedup3_comp1", into=str(tmp_path))
+    assert {path.split("/")[1] for path in read_tree(tmp_path)} == {"dedup3_comp1"}
+    assert len(read_tree(tmp_path)) == 3
+
+
+def test_files_of_a_vanished_curve_are_retired(spark, tables, out, tmp_path):
+    for files in (RESULT_FILES, RESULT_FILES[:-1]):
+        reports.create_report(spark, tables(report_files=files), out, into=str(tmp_path / "tree"))
+    retired = column(stored(spark, out, "report_retired"), "path")
+    assert [path.split("/")[1] for path in retired] == ["dedup3_comp1"] * 3
+    assert not set(retired) & set(column(stored(spark, out, "report_files"), "path"))
+
+
+def test_retracted_runs_leave_the_tables_as_a_rebuild_would(spark, tables, out):
+    renamed = {
+        run_folder(200, "20250302-100000") + ".old": "iops,resp_time\n250,4",
+        run_folder(300) + "_bad": "iops,resp_time\n300,9",
+        run_folder(400) + " (2)": "",
+        run_folder(9, parent="dedup5_comp1/seq-bs4k-read0") + ".old": "iops\n9",
+        run_folder(500) + ".old/deeper": "iops\n500",
+    }
+    files = RESULT_FILES + [report_file(f, "result.csv", text) for f, text in renamed.items()]
+    for _ in range(2):
+        changes = reports.retract_excluded_runs(spark, tables(report_files=files), out)
+        assert sorted(map(tuple, changes.where("cutoff_ms = 2").drop(*CURVE).collect())) == [
+            (2, 1, 0, 1, 1, 0, 9, None, None, None, None, None),
+            (2, 3, 1, 1, 3, 2, 300, 200, 9, 3, 150, 150),
+        ]
+        assert column(stored(spark, out, "points"), "iops") == [50, 70, 100, 200]
+        assert column(stored(spark, out, "summaries"), "max_iops") == [50, 70, 200]
 
 
 def test_scenario_report_stores_points_by_condition_and_the_peak_in_full(spark, tables, out):
@@ -115,6 +171,18 @@ def test_raw_log_report_goes_on_after_a_stop(spark, lab, out, stop_at):
     assert all(path.startswith("summaries/") for path in set(read_tree(out)) - finished)
 
 
+def test_a_finished_raw_log_report_is_built_anew(spark, tables, out):
+    def totals(load: int, latency: int) -> dict:
+        return report_file(run_folder(load), "totals.html", f"t avg {load} 0 0 0 {latency}")
+
+    source = tables(report_files=[totals(100, 1), report_file(run_folder(5), "totals.html", "")])
+    [first] = reports.report_from_raw_logs(spark, source, out).drop(*CURVE).collect()
+    assert first == (2, 1, None, None, None, None, 100, 1, None, None, None)
+    add_file(source, "report_files", [totals(200, 3)])
+    [second] = reports.report_from_raw_logs(spark, source, out, thresholds=[1.5]).collect()
+    assert (second.runs, second.cutoff_1_5ms, second.max_iops) == (3, 125, 200)
+
+
 def test_refreshing_step_by_step_equals_a_full_rebuild(spark, awkward, tables, out, stop_at):
     runs = read_rows(awkward, "run_results")
     early = [row for row in runs if row["loaded_at"] <= datetime(2025, 3, 1)]
@@ -173,9 +241,10 @@ def test_requests_that_do_not_pair_up_are_refused(spark, tables, out):
     assert stored(spark, out, "refused") == entries
 
 
-def test_comparison_index_links_to_charts_only(spark, tables, out):
+def test_comparison_index_has_a_title_and_links_to_charts_only(spark, tables, out):
     entries = [{"comparison_id": 4, "slot": n, "campaign_id": 1, "legend": "a"} for n in (1, 2)]
     source = tables(comparison_entries=entries, run_results=curve((1, 1)))
-    comparisons.comparison_chart_series(spark, source, out)
+    comparisons.comparison_chart_series(spark, source, out, title="Old & new")
     page = published(spark, out, "comparisons")["comparison-4/dedup1_comp1/graphlist.html"].decode()
     assert (page.count("<iframe"), page.count("href="), page.count("results.html")) == (1, 1, 2)
+    assert "<title>Old &amp; new - Graph List</title>" in page

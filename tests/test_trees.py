@@ -3,7 +3,7 @@ import zipfile
 
 import pytest
 
-from kneepoint.plans import ingest, reports, trees
+from kneepoint.plans import campaigns, curves, ingest, reports, trees
 from kneepoint.schema import LATENCY_LOG
 from kneepoint.sinks import Output
 from kneepoint.sources import walk
@@ -73,10 +73,28 @@ def test_a_report_takes_a_root_a_ratio_folder_or_a_scenario_folder(spark, root):
     assert column(reports.create_report(spark, parts), "campaign_id") == [1, 1, 1, 2, 2, 3]
 
 
+def test_exported_trees_stay_apart_and_raw_runs_count(spark, tmp_path):
+    old = write_tree(tmp_path / "old", {f"campaign-1/{FOLDER}/result.csv": "iops\n1"})
+    new = write_tree(tmp_path / "new", {f"campaign-1/{FOLDER}/totals.html": "10:05:00 avg 2"})
+    points = curves.clean_curve_points(spark, ReportTree(old, new))
+    assert sorted(points.select("campaign_id", "iops").collect()) == [(1, 1), (2, 2)]
+    write_tree(tmp_path / "new", {"campaign-2/settings.json": "{}"})
+    with pytest.raises(ValueError, match="several campaigns"):
+        ReportTree(new, old).table(spark, "campaigns")
+
+
+def test_a_retest_list_is_given_by_its_path(spark, root, tmp_path):
+    text = "dedup_ratio,compression_ratio,scenario,iops\n1,1,rand_bs4k_read0,0\n"
+    path = write_tree(tmp_path / "lists", {"list.csv": text, "retest.csv": ""}) + "/list.csv"
+    for tree in (ReportTree(path), ReportTree(root, retest_list=path)):
+        plan = campaigns.file_mode_plan(spark, tree).select("scenario", "target_iops")
+        assert plan.collect() == [("rand-bs4k-read0", "max")]
+
+
 def test_a_long_log_is_read_in_ranges(spark, tmp_path):
     lines = [f"{'é' * (number % 23)}{'%' * (number % 2)}" for number in range(200)]
     base = f"file:{write_tree(tmp_path, {'a.log': '\n'.join(lines)})}"
-    found = walk.read_lines(walk.list_files(spark, base), base, "%", bytes_per_task=16)
+    found = walk.read_lines(walk.list_files(spark, base), base, "%", bytes_per_range=16)
     assert sorted(found.select("line_no", "marked_before", "line_text").collect()) == [
         (at + 1, at // 2, line) for at, line in enumerate(lines)
     ]
@@ -104,15 +122,19 @@ def test_archiving_fills_gaps_and_happens_once(spark, tables, out):
     staying = ["", f"{SCENARIO_FOLDER}.001", f"{SCENARIO_FOLDER}.003/x", full]
     staying += [f"{full}.{number:03}" for number in range(1, 1000)]
     files = [report_file(folder, "f", folder) for folder in [FOLDER, *staying]]
-    trees.retest_rotate_generations(spark, tables(report_files=files, campaigns=[campaign()]), out)
+    source = tables(report_files=files, campaigns=[campaign()])
+    trees.retest_rotate_generations(spark, source, out, retest="spring")
     copy = stored(spark, out, "report_files")
     moved = FOLDER.replace(SCENARIO_FOLDER, f"{SCENARIO_FOLDER}.002")
     assert_same_rows(copy, [files[0] | {"folder": moved}, *files[1:]])
 
     restarted = tables(report_files=[*copy, files[0]], campaigns=[campaign()])
-    trees.retest_rotate_generations(spark, restarted, out)
+    trees.retest_rotate_generations(spark, restarted, out, retest="spring")
     assert_same_rows(stored(spark, out, "report_files"), copy)
 
+    next_retest = trees.retest_rotate_generations(spark, restarted, out)
+    assert column(next_retest.where("moved"), "generation") == [4]
+
 
 def test_each_level_is_exported_with_log_lines_once_and_in_order(spark, tables, out):
     lines = log_lines(FOLDER, "rig-01_sysstat-M.log", ["first", None, "third"])
