@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kneepoint.execution import stored
 from kneepoint.functions.sql import array, literal
-from kneepoint.llm.frames import DOCUMENT_KEY, broadcast_if_few, keyed, stored
+from kneepoint.llm.frames import DOCUMENT_KEY, broadcast_if_few, keyed
 
 # A number, a sign that is a token by itself (kana, ideograph, unit or currency), or a word.
 _TOKEN = r"[0-9]++(?:[.,][0-9]++){0,8}|[\u3040-\u9fff%°\p{Sc}]|[\p{L}\p{M}]++"

@@ -8,9 +8,9 @@ copies of a run form an interval of long common prefixes; all but the earliest a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kneepoint.execution import without_broadcast
+from kneepoint.execution import stored, without_broadcast
 from kneepoint.functions.sql import literal
-from kneepoint.llm.frames import DOCUMENT_KEY, keyed, singletons, stored
+from kneepoint.llm.frames import DOCUMENT_KEY, keyed, singletons
 from kneepoint.llm.suffix_array import suffix_array
 from kneepoint.operators.skew import before, detached, following, windowed
 

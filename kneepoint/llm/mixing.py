@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kneepoint.execution import stored
 from kneepoint.functions.sql import array, literal
 from kneepoint.llm.arrays import WORD
-from kneepoint.llm.frames import broadcast_if_few, numbered, stored
+from kneepoint.llm.frames import broadcast_if_few, numbered
 
 # Decimals keep the prefix sums exact, however many documents a source has.
 _COPIES = "decimal(18, 12)"

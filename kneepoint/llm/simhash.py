@@ -11,11 +11,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kneepoint.execution import without_broadcast
+from kneepoint.execution import stored, without_broadcast
 from kneepoint.llm import golay
 from kneepoint.llm.arrays import offsets_of, ranges, split_words, text_slices
 from kneepoint.llm.components import Forest, with_component_ids
-from kneepoint.llm.frames import DOCUMENT_KEY, keyed, stored
+from kneepoint.llm.frames import DOCUMENT_KEY, keyed
 from kneepoint.operators.skew import detached
 from kneepoint.session import task_count
 

@@ -12,9 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kneepoint.execution import without_broadcast
+from kneepoint.execution import stored, without_broadcast
 from kneepoint.functions.sql import ALL_ROWS, ROWS_SO_FAR, over
-from kneepoint.llm.frames import numbered, ranked, stored
+from kneepoint.llm.frames import numbered, ranked
 
 _SEED_SYMBOLS = 8
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kneepoint.execution import stored
 from kneepoint.llm.arrays import (
     SpanHasher,
     offsets_of,
@@ -23,7 +24,7 @@ from kneepoint.llm.arrays import (
     split_letters,
     text_slices,
 )
-from kneepoint.llm.frames import bounded_sample, broadcast_if_few, stored
+from kneepoint.llm.frames import bounded_sample, broadcast_if_few
 
 _STEM_LETTERS = range(3, 9)
 # A term's hash leaves this many low bits for the number of its text within a batch.
