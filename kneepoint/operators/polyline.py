@@ -30,14 +30,23 @@ def segments(
     """
     if "previous" in points.columns:
         return points
-    return skew.windowed(
-        points,
-        curve,
-        ["resp_time IS NULL", "iops", *order],
-        f"if(resp_time IS NULL, {_LAST_BLOCK}, {LOAD_BLOCK})",
-        seq_no=skew.position(),
-        previous=skew.previous(struct("iops", "resp_time", *order)),
-    )
+    along, block, place = _line(order)
+    columns = {"seq_no": skew.position(), "previous": skew.previous(place)}
+    return skew.windowed(points, curve, along, block, **columns)
+
+
+def _unnumbered_segments(
+    points: DataFrame, curve: Sequence[str] = CURVE, order: Sequence[str] = LEDGER_ORDER
+) -> DataFrame:
+    if "previous" in points.columns:
+        return points
+    return skew.with_previous(points, curve, *_line(order))
+
+
+def _line(order: Sequence[str]) -> tuple[list[str], str, str]:
+    """The order of a polyline, its blocks, and what a point knows of the one before."""
+    block = f"if(resp_time IS NULL, {_LAST_BLOCK}, {LOAD_BLOCK})"
+    return ["resp_time IS NULL", "iops", *order], block, struct("iops", "resp_time", *order)
 
 
 def polyline(points: DataFrame) -> DataFrame:
@@ -79,7 +88,7 @@ def summarize(
         "slowest": highest("resp_time", ["iops"], order),
     }
     return (
-        segments(points, curve, order)
+        _unnumbered_segments(points, curve, order)
         .groupBy(*curve)
         .agg(*map(F.expr, aliased(figures)))
         .selectExpr(
@@ -114,7 +123,7 @@ def campaign_cutoffs(points: DataFrame, campaigns: DataFrame) -> DataFrame:
         ELSE 'on'
     END"""
     return (
-        segments(points.where("resp_time IS NOT NULL"))
+        _unnumbered_segments(points.where("resp_time IS NOT NULL"))
         .join(thresholds, "campaign_id")
         .selectExpr("*", "explode(thresholds) AS cutoff_ms")
         .groupBy(*CURVE, "cutoff_ms")

@@ -100,6 +100,27 @@ def windowed(
     return joined.selectExpr("* EXCEPT (_block, _outside)", *aliased(added))
 
 
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: str, value: str
+) -> DataFrame:
+    """:func:`windowed` for the one column ``previous``, which needs no join.
+
+    Only the first row of a block has to look beyond it, so only these rows meet in one window.
+    """
+    blocks = [*keys, "_block"]
+    across = over([*keys, "if(previous IS NULL, NULL, _block)"], ["_block"])
+    return (
+        rows.selectExpr("*", f"{block} AS _block", f"{value} AS _value")
+        .selectExpr(
+            "*",
+            f"lag(_value) {over(blocks, order)} AS previous",
+            f"last(_value) {over(blocks, order, ALL_ROWS)} AS _last",
+        )
+        .withColumn("previous", F.expr(f"coalesce(previous, lag(_last) {across})"))
+        .drop("_block", "_value", "_last")
+    )
+
+
 def band(value: str, per_doubling: int) -> str:
     """Blocks on a logarithmic scale, for loads and latencies that span orders of magnitude."""
     return f"floor(signum({value}) * log2(1 + abs({value}) * 1000) * {per_doubling})"

@@ -35,6 +35,8 @@ def test_a_window_by_blocks_equals_one_over_the_group(rows, block):
     lookups = {name: lookup for name, (lookup, _) in columns.items()}
     expected = rows.selectExpr("*", *[f"{sql} AS {name}" for name, (_, sql) in columns.items()])
     assert_same_rows(skew.windowed(rows, ["key"], ["id"], block, **lookups), expected)
+    linked = expected.selectExpr(*rows.columns, "last AS previous")
+    assert_same_rows(skew.with_previous(rows, ["key"], ["id"], block, "id"), linked)
 
 
 def test_medians_are_exact(rows):
