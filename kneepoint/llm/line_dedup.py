@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kneepoint.execution import stored, without_broadcast
-from kneepoint.functions.sql import literal
+from kneepoint.functions.sql import ALL_ROWS, ROWS_BEFORE, literal, over
 from kneepoint.llm.frames import DOCUMENT_KEY, keyed, singletons
 from kneepoint.llm.suffix_array import suffix_array
 from kneepoint.operators.skew import before, detached, following, windowed
@@ -21,11 +21,10 @@ _BLOCK_SUFFIXES = 256
 
 
 def repeated_line_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 40) -> DataFrame:
-    """The runs of lines that repeat an earlier run; they may overlap.
+    """The runs of lines that repeat an earlier run, in pieces that do not overlap.
 
-    Returns the document key, the run's ``first`` line among the document's non-blank ones (from
-    0), its ``length``, and ``maximal``: the length of the longest run from the same line that
-    occurs anywhere else. See :func:`dedup_lines` for which runs count.
+    Returns the document key, the piece's ``first`` and ``last`` line among the document's non-blank
+    ones (from 0), and the document's ``longest_run``. :func:`dedup_lines` says which runs count.
     """
     stretches = stored(_stretches(docs)).where(_is_long(min_lines, min_chars))
     distinct = stretches.groupBy("symbols", "sizes").agg(F.min(F.struct(*_POSITION)).alias("at"))
@@ -35,7 +34,15 @@ def repeated_line_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 40)
     whole_copies = stretches.join(distinct, _POSITION, "left_anti").selectExpr(
         *_POSITION, "size(symbols) AS length", "size(symbols) AS maximal"
     )
-    return whole_copies.unionByName(_later_copies(distinct, min_lines, min_chars))
+    runs = whole_copies.unionByName(_later_copies(distinct, min_lines, min_chars))
+    # Every tail of a repeated run is one too, so only what reaches beyond the runs before is kept.
+    along = DOCUMENT_KEY, ["first", "length DESC"]
+    return runs.selectExpr(
+        *DOCUMENT_KEY,
+        f"greatest(first, max(first + length) {over(*along, ROWS_BEFORE)}) AS first",
+        "first + length - 1 AS last",
+        f"max(maximal) {over(*along, ALL_ROWS)} AS longest_run",
+    ).where("first <= last")
 
 
 def dedup_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 40) -> DataFrame:
@@ -53,9 +60,9 @@ def dedup_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 40) -> Dat
     """
     runs = repeated_line_runs(docs, min_lines, min_chars)
     cuts = (
-        runs.selectExpr("*", "explode(sequence(first, first + length - 1)) AS place")
+        runs.selectExpr("*", "explode(sequence(first, last)) AS place")
         .groupBy(*DOCUMENT_KEY)
-        .agg(F.collect_set("place").alias("places"), F.max("maximal").alias("longest_run"))
+        .agg(F.collect_set("place").alias("places"), F.max("longest_run").alias("longest_run"))
     )
     filled = f"filter(numbers, n -> btrim(lines[n], {_BLANKS}) != '')"
     kept = "array_except(numbers, transform(places, place -> filled[place]))"

@@ -4,7 +4,7 @@ from os.path import commonprefix
 import pytest
 
 from kneepoint.llm import queries
-from kneepoint.llm.line_dedup import dedup_lines
+from kneepoint.llm.line_dedup import dedup_lines, repeated_line_runs
 from kneepoint.llm.suffix_array import suffix_array
 from tests.llm.corpus import bag, prose, stored_rows
 
@@ -56,6 +56,12 @@ def test_a_corpus_equals_brute_force(spark, lab):
     assert bag(queries.line_dedup(spark, lab).drop("longest_run")) == bag(expected)
 
 
+def test_a_long_copy_is_one_run_and_not_one_for_each_of_its_tails(documents):
+    lines = [f"line {n}" for n in range(100)]
+    docs = documents([(1, "\n".join([*lines, "a"])), (2, "\n".join(["a", "b", "b", *lines]))])
+    assert bag(repeated_line_runs(docs).drop("_digest")) == bag([(2, 3, 102, 100)])
+
+
 def test_odd_rows(documents):
     long = "\n".join(f"{n} {word}" for n, word in enumerate(prose(0, 20_000)))
     rows = [(1, None), (2, ""), (None, "a\nb\nc\nd\ne\nf"), (5, "x\na\nb\n\nc\nd\ny"), (6, long)]
