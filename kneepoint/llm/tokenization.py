@@ -1,5 +1,6 @@
 """Turning batches of texts into token ids with the ``tokenizers`` library, inside a task."""
 
+import os
 from itertools import batched, chain
 
 import numpy as np
@@ -21,6 +22,8 @@ class TextEncoder:
     """Encodes whole texts with any tokenizer, given as the content of its JSON file."""
 
     def __init__(self, definition: str) -> None:
+        # A task has one core. A thread pool would only keep a word cache per thread, for ever.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
