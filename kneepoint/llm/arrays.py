@@ -1,7 +1,7 @@
 """Texts as NumPy arrays of words or letters, for vectorised work inside a task."""
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -15,18 +15,20 @@ WORD = r"[^\x20\x09-\x0D]+"
 _LEAST_ROW_BYTES = 1024
 
 
-def text_slices(texts: pa.Array, max_bytes: int = 1 << 21) -> list[slice]:
+def text_slices(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[slice]:
     """Consecutive rows with about ``max_bytes`` of text, which bounds the arrays made from them.
 
     A text is never cut, and short ones count as a kilobyte so that the rows are bounded too.
     """
     sizes = np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), _LEAST_ROW_BYTES)
     starts = run_starts(np.cumsum(sizes) // max_bytes).tolist()
-    return [slice(*bounds) for bounds in pairwise([*starts, len(texts)])]
+    yield from starmap(slice, pairwise([*starts, len(texts)]))
+    # Workers outlive their tasks, and Arrow would keep what it has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def small_batches(
-    batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 21
+    batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 20
 ) -> Iterator[pa.RecordBatch]:
     """The batches cut into the :func:`text_slices` of their column ``text``."""
     for batch in batches:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kneepoint.execution import stored
@@ -12,6 +12,7 @@ from kneepoint.functions.sql import array
 # Identifies a document even where ids are null or repeated, and sorts by id with nulls last.
 DOCUMENT_KEY = ["_id", "_digest"]
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LARGEST_LONG = 2**63 - 1
 # monotonically_increasing_id() holds the partition above this many bits of row number.
 _ROW_BITS = 33
@@ -26,6 +27,15 @@ def keyed(docs: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts reach Python a few megabytes at a time, unless the session has chosen a size.
+
+    Both sides hold on to buffers of the largest batch, and that memory lies outside the heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+
+
 def broadcast_if_few(rows: DataFrame, limit: int = 500_000) -> DataFrame:
     """Have the next join broadcast ``rows`` if there are at most ``limit``, and else shuffle.
 

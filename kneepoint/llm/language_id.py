@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kneepoint.llm.arrays import small_batches, split_letters, text_slices
+from kneepoint.llm.frames import use_small_batches
 
 UNDETERMINED = "und"
 
@@ -66,6 +67,7 @@ def learn_languages(
     A trigram counts once for each row that has it. Rows with a null ``lang`` or without letters
     teach nothing. Only the prototypes are collected; more than ``max_languages`` are an error.
     """
+    use_small_batches(examples.sparkSession)
     counts = (
         examples.where("lang IS NOT NULL")
         .select("text", "lang")

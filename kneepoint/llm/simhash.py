@@ -15,7 +15,7 @@ from kneepoint.execution import stored, without_broadcast
 from kneepoint.llm import golay
 from kneepoint.llm.arrays import offsets_of, ranges, split_words, text_slices
 from kneepoint.llm.components import Forest, with_component_ids
-from kneepoint.llm.frames import DOCUMENT_KEY, keyed
+from kneepoint.llm.frames import DOCUMENT_KEY, keyed, use_small_batches
 from kneepoint.operators.skew import detached
 from kneepoint.session import task_count
 
@@ -92,6 +92,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
         found = [_fingerprints(texts[rows], shingle_words) for rows in text_slices(texts)]
         return pa.array(np.concatenate(found))
 
+    use_small_batches(docs.sparkSession)
     printed = keyed(docs, "doc_id", "text").withColumn("node", fingerprint("text"))
     printed = stored(printed.drop("text"))
     nodes = stored(printed.groupBy("node").agg(F.min("doc_id").alias("smallest_id")))

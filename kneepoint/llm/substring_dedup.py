@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kneepoint.execution import without_broadcast
 from kneepoint.llm.arrays import SpanHasher, Words, offsets_of, ranges, small_batches, split_words
-from kneepoint.llm.frames import singletons
+from kneepoint.llm.frames import singletons, use_small_batches
 from kneepoint.llm.recompression import find_anchors
 
 # Texts and windows are told apart by 96 bits each, enough for 10^13 of them.
@@ -42,6 +42,7 @@ def dedup_substrings(docs: DataFrame, window: int = 50) -> DataFrame:
     counts as empty, and one shorter than a window loses nothing. Repeated rows are occurrences like
     any others. Ids may be null or repeat, and other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     rows = docs.selectExpr(
         "xxhash64(text) AS digest", "hash(text) AS checksum", "bigint(doc_id) AS doc_id", "text"
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kneepoint.folder import Folder
 from kneepoint.llm.arrays import run_starts, small_batches
+from kneepoint.llm.frames import use_small_batches
 from kneepoint.llm.shards import ShardReader, ShardWriter
 from kneepoint.llm.tokenization import TextEncoder, WordEncoder
 from kneepoint.session import task_count
@@ -20,7 +21,7 @@ from kneepoint.sinks.files import drafted
 from kneepoint.tasks import open_root
 
 _MANIFEST = "file string, n_documents long, n_tokens long"
-_ENCODED_BYTES = 1 << 22
+_ENCODED_BYTES = 1 << 21
 _DECODED_TOKENS = 1 << 20
 
 
@@ -47,6 +48,7 @@ def write_token_files(
         percentile: The share of a block's ids that its bit width holds; others are exceptions.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     encoder = WordEncoder if by_word else TextEncoder
     write = partial(

@@ -14,7 +14,7 @@ _IDS = pa.list_(pa.int32())
 # Latin-1 letters, which normalisation leaves whole, and at most a full stop or a comma.
 _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 _MARKS = ".,"
-_REMEMBERED_STEMS = 2_000_000
+_REMEMBERED_STEMS = 500_000
 _STEMS_PER_CALL = 200
 
 

@@ -24,7 +24,7 @@ from kneepoint.llm.arrays import (
     split_letters,
     text_slices,
 )
-from kneepoint.llm.frames import bounded_sample, broadcast_if_few
+from kneepoint.llm.frames import bounded_sample, broadcast_if_few, use_small_batches
 
 _STEM_LETTERS = range(3, 9)
 # A term's hash leaves this many low bits for the number of its text within a batch.
@@ -118,6 +118,7 @@ def train_toxicity(examples: DataFrame, training: Training = Training()) -> Toxi
 
     Repeated rows count as often as they occur. Without examples every text scores near 0.
     """
+    use_small_batches(examples.sparkSession)
     terms = _choose_terms(examples, training)
 
     @F.arrow_udf("array<struct<term int, value float>>")
