@@ -11,7 +11,7 @@ _INLINE = set(
     """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt
     ruby s samp small span strike strong sub sup time tt u var wbr""".split()
 )
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _NOT_PROSE = set(
     """audio button canvas iframe noscript object script select style svg template textarea title
     video""".split()
@@ -36,8 +36,20 @@ _BOILERPLATE_WORDS = set(
     widget""".split()
 )
 _CONTENT_WORDS = {"article", "content", "entry", "post", "story"}
-# Class names such as "has-sidebar" or "tag-social" do not say what the element is.
-_QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with)-\S+")
+# Boilerplate words that also name the frame around a whole page, as in "sidebar-right".
+_FRAME_WORDS = {"form", "side", "sidebar"}
+# A frame holds more than this many times the prose that lies unmarked outside it.
+_FRAME_DOMINANCE = 4
+# Class names such as "has-sidebar" or "comments-open" do not say what the element is.
+_QUALIFIER = re.compile(
+    r"(?<!\S)(?:(?:category|has|no|tag|with)-\S+|\S+-(?:closed|disabled|enabled|open)(?!\S))"
+)
+# Headings over readers' comments. Within an article, a bare "Comments" may be one of its topics.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+|no|reader|user) (?:comments?|repl(?:y|ies))|comments ?\(\d+\)"
+    r"|leave a (?:comment|reply)|(?P<bare>comments)",
+    re.IGNORECASE,
+)
 _NAME_WORD = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -49,6 +61,8 @@ class Element:
     Attributes:
         claim: How firmly it is declared content: 3 in an article, 2 in the main region, 1 by a
             class name or id, else 0.
+        may_frame: It is boilerplate only by words that also name the frame of a page.
+        blocks_before: How many blocks of the page precede it.
     """
 
     tag: str
@@ -59,6 +73,8 @@ class Element:
     is_boilerplate: bool = False
     is_main: bool = False
     claim: int = 0
+    may_frame: bool = False
+    blocks_before: int = 0
 
 
 @dataclass(slots=True)
@@ -109,10 +125,11 @@ class _BlockParser(HTMLParser):
             while (holder := self._holder()).tag in _ENDED_BY.get(tag, ("p",)):
                 self.handle_endtag(holder.tag)
         element = _described(tag, attributes, self._current)
-        if tag in _INLINE and self._holder().tag in ("p", "pre", *_HEADINGS):
+        if tag in _INLINE and self._holder().tag in ("p", "pre", *HEADINGS):
             element.is_boilerplate = element.is_header = False
         if element.is_boilerplate:
             self._end_block()
+        element.blocks_before = len(self.blocks)
         self._current = element
         self._elements.append(element)
         self._open[tag] += 1
@@ -142,6 +159,8 @@ class _BlockParser(HTMLParser):
     def close(self) -> None:
         super().close()
         self._end_block()
+        _mark_comment_sections(self.blocks)
+        _unmark_frame(self._elements, self.blocks)
         _settle_marks(self._elements)
 
     def _holder(self) -> Element:
@@ -166,24 +185,56 @@ def _holds_blocks(element: Element) -> bool:
 def _described(tag: str, attributes: dict[str, str], parent: Element) -> Element:
     """A new element with its own marks. Those on the whole page say nothing about its parts."""
     role = attributes.get("role", "")
-    names = f"{_QUALIFIER.sub('', attributes.get('class', ''))} {attributes.get('id', '')} {role}"
+    # The id of a heading repeats its text, as in "related-work".
+    own_id = "" if tag in HEADINGS else attributes.get("id", "")
+    names = f"{_QUALIFIER.sub('', attributes.get('class', ''))} {own_id} {role}"
     words = {tag} if tag in ("html", "body") else {tag, *map(str.lower, _NAME_WORD.findall(names))}
     is_header, is_main = bool(words & _HEADER_WORDS), "main" in (tag, role)
     is_named_content = bool(words & _CONTENT_WORDS) or "main" in words and not is_header
     is_article = "article" in (tag, role) or attributes.get("itemprop") == "articleBody"
     is_invisible = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
+    marks = words & _BOILERPLATE_WORDS
     return Element(
         tag,
         parent,
         parent.depth + 1,
         is_hidden=parent.is_hidden or is_invisible or tag in _NOT_PROSE,
         is_header=is_header,
-        is_boilerplate=bool(words & _BOILERPLATE_WORDS),
+        is_boilerplate=bool(marks),
         is_main=is_main,
         claim=max(parent.claim, 3 * is_article, 2 * is_main, int(is_named_content)),
+        may_frame=bool(marks) and marks <= _FRAME_WORDS,
     )
 
 
+def _mark_comment_sections(blocks: list[Block]) -> None:
+    """Mark the elements that say only by their opening heading that they hold comments."""
+    for at, block in enumerate(blocks):
+        heading, section = block.element, block.element.parent
+        if heading.tag in HEADINGS and heading.tag != "h1" and 0 < at == section.blocks_before:
+            said = _COMMENTS_HEADING.fullmatch(block.text.rstrip(":"))
+            section.is_boilerplate |= bool(said) and not (said["bare"] and section.claim == 3)
+
+
+def _unmark_frame(elements: list[Element], blocks: list[Block]) -> None:
+    """Clear a form or sidebar layout that holds the declared content and nearly all the prose."""
+    nearest_mark: dict[Element, Element | None] = {}
+    for element in elements:
+        mark = element if element.is_boilerplate else nearest_mark.get(element.parent)
+        if element.claim and mark is None:
+            return
+        nearest_mark[element] = mark
+    prose: Counter[Element | None] = Counter()
+    for block in blocks:
+        mark = nearest_mark.get(block.element)
+        if mark is None or mark.may_frame and block.element.claim:
+            prose[mark] += round(len(block.text) * (1 - block.link_share))
+    frame = max(prose, key=prose.get, default=None)
+    if prose[frame] > _FRAME_DOMINANCE * prose[None]:
+        for element in _lineage(frame):
+            element.is_boilerplate &= not element.may_frame
+
+
 def _settle_marks(elements: list[Element]) -> None:
     """Hand marks down the tree, except those of wrappers, such as a form around the whole page."""
     titles = (element for element in elements if element.tag == "h1")
@@ -195,7 +246,7 @@ def _settle_marks(elements: list[Element]) -> None:
         element.is_boilerplate = element.parent.is_boilerplate or is_marked
         is_marked = element.is_header and element not in around_main
         # The heading in an article's own header belongs to the article.
-        is_headline = element.tag in _HEADINGS and element.claim > 0
+        is_headline = element.tag in HEADINGS and element.claim > 0
         element.is_header = (element.parent.is_header or is_marked) and not is_headline
 
 

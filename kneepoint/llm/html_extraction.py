@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kneepoint.llm.frames import bounded_sample
-from kneepoint.llm.html_blocks import Block, Element, parse_blocks, tree_distance
+from kneepoint.llm.html_blocks import HEADINGS, Block, Element, parse_blocks, tree_distance
 from kneepoint.llm.min_cut import source_side
 from kneepoint.session import task_count
 
@@ -28,6 +28,7 @@ _LINK_LIMIT = 6.0
 _INSIDE_CONTENT = 4.0
 _DECLARED_BOILERPLATE = -12.0
 _NEIGHBOUR_TIE = 1.0
+_HEADING_TIE = 2.5
 _SIBLING_TIE = 0.75
 _CAPACITY_PER_LOG_ODDS = 100
 # How many blocks' worth of evidence the default weights count for in fitting.
@@ -119,7 +120,9 @@ def _markup_evidence(blocks: Sequence[Block]) -> list[float]:
 def _ties(blocks: Sequence[Block]) -> Iterator[tuple[int, int, int]]:
     for at, (block, following) in enumerate(pairwise(blocks)):
         steps = tree_distance(block.element, following.element, limit=8)
-        yield at, at + 1, _capacity(_NEIGHBOUR_TIE / 2 ** max(steps - 2, 0))
+        # A heading is too short to speak for itself, and goes with what it introduces.
+        tie = _HEADING_TIE if block.element.tag in HEADINGS else _NEIGHBOUR_TIE
+        yield at, at + 1, _capacity(tie / 2 ** max(steps - 2, 0))
     latest_child: dict[Element | None, int] = {}
     for at, block in enumerate(blocks):
         if block.element.parent in latest_child:

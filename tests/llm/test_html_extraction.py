@@ -18,6 +18,7 @@ SECOND = "Fishermen say that the new wall should hold for a century, if it is lo
 OTHER = "I have lived in this town for many years and never saw anything like it before, truly."
 MENU = '<ul><li><a href="/">Home</a><li><a href="/n">News</a><li><a href="/s">Sport</a></ul>'
 STORY = f"<h1>Harbour</h1><p>{FIRST}<p>Yes.<p>{SECOND}"
+SUBSTORY = STORY.replace("h1>", "h2>")
 TEXT = f"Harbour {FIRST} Yes. {SECOND}"
 
 LAYOUTS = [
@@ -35,6 +36,13 @@ LAYOUTS = [
     f'<div class="comments"><h1>Comments</h1><p>{OTHER}</div></div>',
     f"<title>{OTHER}</title><script>a = '<p>{OTHER}</p>'</script><style>p {{}}</style>"
     f"<!-- {OTHER} --><![bogus[x]]><article>{STORY}<noscript>{OTHER}</noscript>",
+    f'<article class="post comments-open">{SUBSTORY}</article>',
+    f'<div class="layout sidebar-right"><article>{SUBSTORY}</article><aside>{OTHER}</aside></div>',
+    f'<form><div class="content">{SUBSTORY}</div><div class="sidebar"><p>{OTHER}</div></form>',
+    f'<div>{SUBSTORY}</div><div class="sidebar"><article><p>{OTHER}</article></div>',
+    f"<main><article>{STORY}</article><section><h2>Comments</h2><article><p>{OTHER}</article>",
+    f"<article>{STORY}<section><h2>3 comments</h2><article><p>{OTHER}</article></section>",
+    f"<div>{STORY}</div><div><h3>Leave a reply:</h3><div><p>{OTHER}</div></div>",
 ]
 
 
@@ -70,6 +78,19 @@ def test_neighbours_decide_what_a_block_alone_cannot():
     assert extract(f"<p>{FIRST}<p>Yes<p>{SECOND}") == f"{FIRST} Yes {SECOND}"
 
 
+def test_headings_of_the_article_stay_whatever_they_say():
+    assert extract(f"<div><h1>Sea</h1><p>{FIRST}<p>{SECOND}</div>") == f"Sea {FIRST} {SECOND}"
+    page = f'<article><h2 id="related-work">Related work</h2><p>{FIRST}'
+    page += f"<section><h2>Comments</h2><p>{SECOND}"
+    assert extract(page) == f"Related work {FIRST} Comments {SECOND}"
+
+
+def test_a_page_of_only_boilerplate_has_no_text():
+    assert extract(f'<div class="cookie-notice"><div class="content"><p>{OTHER}') == ""
+    assert extract(f'<article></article><div class="sidebar"><article><p>{OTHER}') == ""
+    assert extract(f"<form><p>{OTHER}</form>") == ""
+
+
 def test_inline_markup_references_and_white_space():
     page = "<article><p> Caf&eacute;\n<b>un</b>like &lt;p&gt;<br>&#x1F600;&nbsp;&amp;amp;"
     assert extract(f"{page} <a href=x>a") == "Café unlike <p> 😀 &amp; a"
