@@ -17,10 +17,11 @@ from pyspark.sql.types import StructType
 from kneepoint.execution import checkpointed, without_broadcast
 from kneepoint.folder import Folder
 from kneepoint.functions.times import time_slot
-from kneepoint.session import task_count
+from kneepoint.session import default_settings, task_count
 
 _MARKER = re.compile(r"(\d+)-(.*)\.json")
 _SECONDS_PER_DAY = 86_400
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def by_hash(columns: Sequence[str]) -> str:
@@ -155,7 +156,9 @@ class Table:
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(self._state["schema"])
         reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
-        rows = reader.parquet(*[f"{self._folder.path}/{folder}" for folder in folders])
+        # Spark would start a task for every folder, which costs more than listing it.
+        with default_settings(self._spark, {_LISTING_TASKS: str(task_count(self._spark))}):
+            rows = reader.parquet(*[f"{self._folder.path}/{folder}" for folder in folders])
         if not self._state["partition_by"]:
             return rows.drop("commit", "_part")
         # Partition columns come back last, and with null in place of an empty string.

@@ -5,8 +5,7 @@ number. That number tags the batch's table commits, so a replay adds nothing twi
 """
 
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kneepoint.folder import Folder
 from kneepoint.functions.sql import aliased
-from kneepoint.session import SHUFFLE_PARTITIONS, task_count
+from kneepoint.session import SHUFFLE_PARTITIONS, default_settings, task_count
 from kneepoint.sinks import Output, Table
 from kneepoint.sources import Source, stream_table
 
@@ -81,7 +80,8 @@ class Stream:
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
         partitions = {SHUFFLE_PARTITIONS: str(task_count(self._spark))}
-        with _defaults(self._spark, _STATE_DEFAULTS | partitions):
+        # A query copies the session's settings when it starts.
+        with default_settings(self._spark, _STATE_DEFAULTS | partitions):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -128,16 +128,3 @@ class Stream:
             table.replace_groups(touched, members.agg(*map(F.expr, aliased(figures))), tag)
 
         return self.run(rows, "append", store, table)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them when it starts."""
-    added = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)
