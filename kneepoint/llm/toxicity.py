@@ -3,15 +3,19 @@
 Besides a weight for each term, the machine has a short vector of factors for it, and the product
 of two terms' vectors is what their meeting in a text adds. So it can learn that an insult and the
 mention of a group are toxic together though neither is alone. Terms are lower-case words and
-their beginnings, which carry what was learned to other inflections.
+their beginnings, which carry what was learned to other inflections. Every term is hashed into a
+fixed number of buckets, so there is no vocabulary in which one could take another's place.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +28,18 @@ from kneepoint.llm.arrays import (
     split_letters,
     text_slices,
 )
-from kneepoint.llm.frames import bounded_sample, broadcast_if_few, use_small_batches
+from kneepoint.llm.frames import broadcast_if_few, use_small_batches
 
 _STEM_LETTERS = range(3, 9)
-# A term's hash leaves this many low bits for the number of its text within a batch.
-_TEXT_BITS = 12
+# A term's hash leaves the higher bits for the number of its text within a batch.
+_TERM_BITS = 50
+_BUCKETS = 1 << 20
+# The length of a text is one more term, with a column of its own after the buckets.
+_LENGTH = (1 << _TERM_BITS) - 1
+_WIDTH = _BUCKETS + 1
 _BATCH_EXAMPLES = 128
+_PART_BYTES = 12 << 20
+_TOTALS = ("texts", "toxic", "squares")
 
 
 @dataclass(frozen=True)
@@ -37,13 +47,14 @@ class Training:
     """The size of the machine and how it is fitted.
 
     Attributes:
-        max_examples: The machine is fitted on a sample of at most this many labelled texts, which
-            is collected as features. Terms are chosen from the counts of all labelled texts.
-        telling_terms: The most terms chosen for being more common in toxic texts.
-        min_significance: The G statistic that such a term needs.
-        common_terms: Terms chosen for their frequency, as they may matter only in pairs.
+        max_examples: About this many labelled texts are held as features at a time, and fewer if
+            they are long. All texts are learned, part after part.
+        min_significance: The G statistic from which a term learns at full pace. With less evidence
+            it learns more slowly, and has to do more to outweigh the penalties.
+        common_share: Terms in this share of the texts learn at full pace too, as they may matter
+            only in pairs.
         factors: The length of a term's vector; 0 gives a linear model.
-        steps: Mini-batches of AdaGrad.
+        steps: Mini-batches of AdaGrad; more are made if it takes more to see every text.
         learning_rate: Its initial step.
         sparsity: The L1 penalty, which keeps chance terms of long texts from adding up.
         caution: A further L1 penalty on each weight, in standard errors of its slope. It matters
@@ -52,9 +63,8 @@ class Training:
     """
 
     max_examples: int = 20_000
-    telling_terms: int = 2048
     min_significance: float = 8.0
-    common_terms: int = 512
+    common_share: float = 0.1
     factors: int = 8
     steps: int = 1000
     learning_rate: float = 0.5
@@ -63,6 +73,44 @@ class Training:
     dropout: float = 0.3
 
 
+@dataclass(frozen=True)
+class SparseMatrix:
+    """A matrix given by its cells that are not zero."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+    def transpose(self) -> "SparseMatrix":
+        """The matrix with rows and columns exchanged."""
+        return SparseMatrix(self.columns, self.rows, self.values, self.shape[::-1])
+
+    def select(self, columns: np.ndarray) -> "SparseMatrix":
+        """The matrix of these distinct columns."""
+        places = np.zeros(self.shape[1], np.min_scalar_type(len(columns)))
+        places[columns] = np.arange(1, len(columns) + 1)
+        found = places.take(self.columns)
+        at = np.flatnonzero(found > 0)
+        shape = self.shape[0], len(columns)
+        return SparseMatrix(self.rows[at], found[at].astype(int) - 1, self.values[at], shape)
+
+    def sum(self, axis: int) -> np.ndarray:
+        """The totals of the columns (axis 0) or of the rows (axis 1)."""
+        return np.bincount(self.rows if axis else self.columns, self.values, self.shape[1 - axis])
+
+    def __pow__(self, power: int) -> "SparseMatrix":
+        return replace(self, values=self.values**power)
+
+    def __matmul__(self, dense: np.ndarray) -> np.ndarray:
+        if dense.ndim == 1:
+            return np.bincount(self.rows, self.values * dense.take(self.columns), self.shape[0])
+        return np.reshape([self @ column for column in dense.T], (-1, self.shape[0])).T
+
+
+Matrix = SparseMatrix | np.ndarray
+
+
 class Machine(NamedTuple):
     """The parameters of a second-order factorization machine."""
 
@@ -70,24 +118,34 @@ class Machine(NamedTuple):
     weights: np.ndarray
     factors: np.ndarray
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
-        """The probability of label 1 for each row of ``features``."""
-        scaled = _for_pairs(features)
-        pairs = ((scaled @ self.factors) ** 2 - scaled**2 @ self.factors**2).sum(axis=1)
+    def probabilities(self, features: Matrix, scale: np.ndarray | None = None) -> np.ndarray:
+        """The probability of label 1 for each row of ``features``.
+
+        If they lack columns whose parameters are zero, ``scale`` is that of the whole rows' pairs.
+        """
+        scale = _pair_scale(features) if scale is None else scale
+        with_itself = features**2 @ (self.factors**2).sum(axis=1)
+        pairs = scale * (((features @ self.factors) ** 2).sum(axis=1) - with_itself)
         return (1 + np.tanh((self.bias + features @ self.weights + pairs / 2) / 2)) / 2
 
-    def gradient(self, features: np.ndarray, labels: np.ndarray) -> "Machine":
+    def gradient(
+        self, features: Matrix, labels: np.ndarray, scale: np.ndarray | None = None
+    ) -> "Machine":
         """The slope of the mean logistic loss in every parameter."""
-        errors = (self.probabilities(features) - labels) / len(labels)
-        scaled = _for_pairs(features)
-        with_all = scaled.T @ (errors[:, None] * (scaled @ self.factors))
-        with_itself = (errors @ scaled**2)[:, None] * self.factors
-        return Machine(errors.sum(keepdims=True), errors @ features, with_all - with_itself)
+        scale = _pair_scale(features) if scale is None else scale
+        errors = (self.probabilities(features, scale) - labels) / len(labels)
+        by_term = features.transpose()
+        with_all = by_term @ ((scale * errors)[:, None] * (features @ self.factors))
+        with_itself = (by_term**2 @ (scale * errors))[:, None] * self.factors
+        return Machine(errors.sum(keepdims=True), by_term @ errors, with_all - with_itself)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine with the ascending hashes of its terms."""
+    """A machine with the ascending hashes of all terms whose parameters were not fitted as zero.
+
+    Terms that training never saw have none: in a long text, some would hit an insult's bucket.
+    """
 
     terms: np.ndarray
     machine: Machine
@@ -97,12 +155,19 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            features = (_features(texts[rows], self.terms) for rows in text_slices(texts))
-            scores = [self.machine.probabilities(matrix.astype(float)) for matrix in features]
+            scores = [self._probabilities(texts[rows]) for rows in text_slices(texts)]
             return pa.array(np.concatenate(scores).round(12))
 
         return toxicity(text)
 
+    def _probabilities(self, texts: pa.Array) -> np.ndarray:
+        features, terms = _features(texts)
+        columns = np.searchsorted(self.terms, terms)
+        at = np.flatnonzero(np.append(self.terms, -1)[columns] == terms)
+        shape = len(texts), len(self.terms)
+        known = SparseMatrix(features.rows[at], columns[at], features.values[at], shape)
+        return self.machine.probabilities(known, _pair_scale(features))
+
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Store ``doc_id``, ``text`` and ``toxic`` of the documents that ``labels`` marks 0 or 1.
@@ -114,120 +179,199 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def train_toxicity(examples: DataFrame, training: Training = Training()) -> ToxicityModel:
-    """Fit a model to :func:`labelled_texts`; the same rows always give the same model.
+    """Fit a model to all :func:`labelled_texts`; the same rows always give the same model.
 
-    Repeated rows count as often as they occur. Without examples every text scores near 0.
+    Each distinct text counts once, as toxic if any of its copies is. Without examples every text
+    scores near 0.
     """
     use_small_batches(examples.sparkSession)
-    terms = _choose_terms(examples, training)
+    # Stored in the order of their hashes, so that each part reads only its own range of the table.
+    shuffled = examples.withColumn("draw", F.expr("pmod(xxhash64(text), 1L << 40) / (1L << 40)"))
+    grouped = shuffled.repartitionByRange("draw").groupBy("draw", "text")
+    distinct = stored(grouped.agg(F.max("toxic").alias("toxic")).sortWithinPartitions("draw"))
+    sizes = "count_if(toxic = 1)", "count(*)", "coalesce(sum(octet_length(text)), 0)"
+    toxic, total, text_bytes = distinct.selectExpr(*sizes).first()
+    fit = _Fit(_column_totals(distinct), toxic, total, training)
 
     @F.arrow_udf("array<struct<term int, value float>>")
     def sparse_features(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_sparse(_features(texts[at], terms)) for at in text_slices(texts)])
-
-    described = stored(examples.withColumn("features", sparse_features("text")).drop("text"))
-    sample = bounded_sample(described, described.columns, training.max_examples).toArrow()
-    features, labels = sample["features"].combine_chunks(), sample["toxic"].to_numpy()
-    return ToxicityModel(terms, _fit(features, labels.astype(np.float32), len(terms) + 1, training))
-
-
-def _choose_terms(examples: DataFrame, training: Training) -> np.ndarray:
-    toxic, total = examples.selectExpr("count_if(toxic = 1)", "count(*)").first()
-    counts = stored(
-        examples.select("text", "toxic")
-        .mapInArrow(_term_counts, "term long, toxic long, texts long")
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
-        .where("texts > 1")
-    )
-
-    def surprise(seen: Column, share: float) -> Column:
-        return F.when(seen > 0, seen * F.log(seen / (F.col("texts") * share))).otherwise(0)
-
-    share = toxic / max(total, 1)
-    g = 2 * (surprise(counts.toxic, share) + surprise(counts.texts - counts.toxic, 1 - share))
-    telling = counts.where((counts.toxic > counts.texts * share) & (g >= training.min_significance))
-    chosen = [
-        *telling.orderBy(g.desc(), "term").take(training.telling_terms),
-        *counts.orderBy(F.desc("texts"), "term").take(training.common_terms),
-    ]
-    return np.unique(np.array([row.term for row in chosen], np.int64))
-
-
-def _fit(examples: pa.ListArray, labels: np.ndarray, width: int, training: Training) -> Machine:
-    random = np.random.default_rng(0)
-    machine = Machine(
-        np.float32([np.log((labels.sum() + 0.01) / (len(labels) - labels.sum() + 1))]),
-        np.zeros(width, np.float32),
-        random.normal(0, 0.1, (width, training.factors)).astype(np.float32),
-    )
-    energies = [np.full_like(values, 1e-3) for values in machine]
-    columns, values = (field.to_numpy() for field in examples.flatten().flatten())
-    noise = np.sqrt(np.bincount(columns, values**2, width)) / max(len(labels), 1)
-    penalties = (0, training.sparsity + training.caution * noise, training.sparsity)
-    for _ in range(training.steps if len(labels) else 0):
-        drawn = random.integers(len(labels), size=_BATCH_EXAMPLES)
-        features = _dense(examples.take(drawn), width)
-        features[:, :-1] *= random.random(width - 1) >= training.dropout
-        slopes = machine.gradient(features, labels[drawn])
-        for values, slope, energy, penalty in zip(machine, slopes, energies, penalties):
-            energy += slope**2
-            step = training.learning_rate / np.sqrt(energy)
-            values -= step * slope
-            values -= values.clip(-step * penalty, step * penalty)
-    return machine
-
-
-def _for_pairs(features: np.ndarray) -> np.ndarray:
-    """Features scaled so that the pair term grows like the linear one, not with its square."""
-    return features / np.sqrt(1 + features.sum(axis=1, keepdims=True))
-
-
-def _count_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Term, text and count, in the order of the terms' hashes."""
+        return pa.concat_arrays([_as_lists(_features(texts[at])[0]) for at in text_slices(texts)])
+
+    parts = ceil(max(total / training.max_examples, text_bytes / _PART_BYTES))
+    for part in range(parts):
+        start, end = part / parts, (part + 1) / parts
+        texts = distinct.where((distinct.draw >= start) & (distinct.draw < end))
+        features = sparse_features("text").alias("features")
+        fit.learn(texts.select(F.md5("text").alias("digest"), "toxic", features).toArrow())
+    seen = distinct.mapInArrow(partial(_terms_in, columns=fit.columns), "term long").distinct()
+    terms = np.sort(seen.toArrow()["term"].to_numpy())
+    return ToxicityModel(terms, fit.machine_of(_columns_of(terms)))
+
+
+class _Fit:
+    """AdaGrad with L1 penalties over all columns, which takes its examples part after part.
+
+    ``columns`` are those that have a parameter other than zero at present.
+    """
+
+    def __init__(self, totals: np.ndarray, toxic: int, total: int, training: Training) -> None:
+        self._training, self._total = training, total
+        self._random = np.random.default_rng(0)
+        self._machine = Machine(
+            np.float32([np.log((toxic + 0.01) / (total - toxic + 1))]),
+            np.zeros(_WIDTH, np.float32),
+            self._random.standard_normal((_WIDTH, training.factors), np.float32) / 10,
+        )
+        self._energies = [np.full_like(values, 1e-3) for values in self._machine]
+        texts, toxic_texts, squares = totals
+        noise = np.sqrt(squares, dtype=np.float32) / max(total, 1)
+        self._penalty = training.sparsity + training.caution * noise
+        evidence = _significance(toxic_texts, texts, toxic / max(total, 1))
+        evidence /= max(training.min_significance, 1e-9)
+        frequency = texts / max(total * training.common_share, 1)
+        self._pace = np.maximum(evidence, frequency).clip(max=1).astype(np.float32) ** 4
+        self._cell_of = np.zeros(_WIDTH, np.int32)
+        self.columns = np.zeros(0, int)
+
+    def learn(self, examples: pa.Table) -> None:
+        """Make this part's share of the steps, in whole passes over its texts."""
+        if not len(examples):
+            return
+        order = pc.sort_indices(examples["digest"]).to_numpy().astype(int)
+        features, labels = examples["features"].combine_chunks(), examples["toxic"].to_numpy()
+        batches = ceil(len(order) / _BATCH_EXAMPLES)
+        for _ in range(ceil(self._training.steps * len(order) / self._total / batches)):
+            for drawn in np.array_split(self._random.permutation(order), batches):
+                self._step(self._with_dropout(_from_lists(features.take(drawn))), labels[drawn])
+
+    def _with_dropout(self, features: SparseMatrix) -> SparseMatrix:
+        # A salted hash hides a term in all texts of a batch, without a draw for every column.
+        draws = scrambled(features.columns.view(np.uint64) + int(self._random.integers(1 << 62)))
+        shown = (draws >= self._training.dropout * 2.0**64) | (features.columns == _BUCKETS)
+        at = np.flatnonzero(shown)
+        rows, columns, values = features.rows[at], features.columns[at], features.values[at]
+        return SparseMatrix(rows, columns, values, features.shape)
+
+    def _step(self, features: SparseMatrix, labels: np.ndarray) -> None:
+        training, scale = self._training, _pair_scale(features)
+        columns = np.union1d(self.columns, self._steep_columns(features, labels, scale))
+        slopes = self.machine_of(columns).gradient(features.select(columns), labels, scale)
+        places = ([0], columns, columns)
+        paces = (1, self._pace[columns], self._pace[columns, None])
+        penalties = (0, self._penalty[columns], training.sparsity)
+        for values, energy, slope, at, pace, penalty in zip(
+            self._machine, self._energies, slopes, places, paces, penalties
+        ):
+            energy[at] += slope**2
+            step = training.learning_rate / np.sqrt(energy[at])
+            moved = values[at] - step * pace * slope
+            values[at] = moved - moved.clip(-step * penalty, step * penalty)
+        _, weights, factors = self.machine_of(columns)
+        self.columns = columns[(weights != 0) | factors.any(axis=1)]
+
+    def _steep_columns(
+        self, features: SparseMatrix, labels: np.ndarray, scale: np.ndarray
+    ) -> np.ndarray:
+        """The columns whose slope may outweigh a penalty. No other can leave zero in this step."""
+        machine, known = self.machine_of(self.columns), features.select(self.columns)
+        errors = (machine.probabilities(known, scale) - labels) / len(labels)
+        in_pairs = np.abs(errors * scale) * np.abs(known @ machine.factors).max(axis=1, initial=0)
+        # Summing under one cell of each column spares a pass over all the buckets.
+        self._cell_of[features.columns] = np.arange(len(features.columns))
+        cells = self._cell_of.take(features.columns).astype(int)
+        by_term = SparseMatrix(cells, features.rows, features.values, (len(cells), len(labels)))
+        pace, penalty = self._pace.take(features.columns), self._penalty.take(features.columns)
+        is_steep = pace * np.abs(by_term @ errors) > penalty
+        return features.columns[is_steep | (pace * (by_term @ in_pairs) > self._training.sparsity)]
+
+    def machine_of(self, columns: np.ndarray) -> Machine:
+        """The present parameters of these columns."""
+        bias, weights, factors = self._machine
+        return Machine(bias.copy(), weights.take(columns), factors.take(columns, axis=0))
+
+
+def _significance(toxic: np.ndarray, texts: np.ndarray, share: float) -> np.ndarray:
+    """The G statistic of terms whose ``texts`` should by chance be toxic in this ``share``."""
+
+    def surprise(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        return seen * np.log(np.divide(seen, expected, out=np.ones_like(seen), where=seen > 0))
+
+    return 2 * (surprise(toxic, texts * share) + surprise(texts - toxic, texts * (1 - share)))
+
+
+def _column_totals(examples: DataFrame) -> np.ndarray:
+    """For every column the texts that have it, the toxic ones, and its sum of squares."""
+    schema = "term long, " + ", ".join(f"{name} double" for name in _TOTALS)
+    summed = examples.mapInArrow(_partial_totals, schema).groupBy("term").sum(*_TOTALS)
+    terms, *found = (column.to_numpy() for column in summed.toArrow().columns)
+    totals = np.zeros((len(_TOTALS), _WIDTH))
+    totals[:, terms] = found
+    return totals
+
+
+def _partial_totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = np.zeros((len(_TOTALS), _WIDTH))
+    for batch in small_batches(batches):
+        features, _ = _features(batch["text"])
+        toxic = batch["toxic"].to_numpy().astype(float)[features.rows]
+        # Binary fractions add up to the same total in any order.
+        squares = np.round(features.values.astype(float) ** 2 * 256) / 256
+        for total, added in zip(totals, (1.0, toxic, squares)):
+            np.add.at(total, features.columns, added)
+    terms = np.flatnonzero(totals[0])
+    found = pa.table({"term": terms} | {name: row[terms] for name, row in zip(_TOTALS, totals)})
+    yield from found.to_batches(max_chunksize=1 << 16)
+
+
+def _terms_in(batches: Iterable[pa.RecordBatch], columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        features, terms = _features(batch["text"])
+        wanted = np.isin(features.columns, columns, kind="table")
+        yield pa.record_batch({"term": np.unique(terms[wanted])})
+
+
+def _pair_scale(features: Matrix) -> np.ndarray:
+    """Per row what makes the pair term grow like the linear one, not with its square."""
+    return 1 / (1 + features.sum(axis=1))
+
+
+def _features(texts: pa.Array) -> tuple[SparseMatrix, np.ndarray]:
+    """Per text the damped count of each term and its length on a similar scale; each cell's term.
+
+    Terms that share a bucket keep a cell each.
+    """
     alphabet, codes, offsets = split_letters(texts)
     starts, ends = (np.flatnonzero(np.diff(codes > 0)) + 1).reshape(-1, 2).T
-    owners = (np.searchsorted(offsets, starts, "right") - 1).astype(np.uint64)
+    owners = (np.searchsorted(offsets, starts, "right") - 1) << _TERM_BITS
     hashed = SpanHasher(scrambled(alphabet.astype(np.uint64) + 1)[codes])
+
+    def terms_at(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return (scrambled(hashed(starts, ends)) >> (65 - _TERM_BITS)).view(np.int64)
+
     # A whole word includes the gap after it, and so differs from the same letters as a stem.
-    cells = [hashed(starts, ends + 1) >> _TEXT_BITS << _TEXT_BITS | owners]
+    cells = [np.arange(len(texts)) << _TERM_BITS | _LENGTH, owners | terms_at(starts, ends + 1)]
     for letters in _STEM_LETTERS:
         is_long = ends - starts >= letters
         starts, ends, owners = starts[is_long], ends[is_long], owners[is_long]
-        cells.append(hashed(starts, starts + letters) >> _TEXT_BITS << _TEXT_BITS | owners)
+        cells.append(owners | terms_at(starts, starts + letters))
     distinct, counts = np.unique(np.concatenate(cells), return_counts=True)
-    terms, owners = np.divmod(distinct, 1 << _TEXT_BITS)
-    return terms.astype(np.int64), owners.astype(np.int64), counts
+    rows, terms = distinct >> _TERM_BITS, distinct & _LENGTH
+    values = (1 + np.log(counts)).astype(np.float32)
+    values[terms == _LENGTH] = np.log10(1 + (np.bincount(rows, counts) - 1) / 100)
+    return SparseMatrix(rows, _columns_of(terms), values, (len(texts), _WIDTH)), terms
 
 
-def _features(texts: pa.Array, chosen: np.ndarray) -> np.ndarray:
-    """Per text the damped count of each chosen term, and then its length on a similar scale."""
-    terms, owners, counts = _count_terms(texts)
-    features = np.zeros((len(texts), len(chosen) + 1), np.float32)
-    columns = np.searchsorted(chosen, terms)
-    known = np.append(chosen, -1)[columns] == terms
-    features[owners[known], columns[known]] = 1 + np.log(counts[known])
-    features[:, -1] = np.log10(1 + np.bincount(owners, counts, len(texts)) / 100)
-    return features
+def _columns_of(terms: np.ndarray) -> np.ndarray:
+    return np.where(terms == _LENGTH, _BUCKETS, terms & (_BUCKETS - 1))
 
 
-def _sparse(features: np.ndarray) -> pa.ListArray:
-    rows, columns = np.nonzero(features)
-    cells = [columns.astype(np.int32), features[rows, columns]]
-    offsets = offsets_of(np.count_nonzero(features, axis=1))
+def _as_lists(features: SparseMatrix) -> pa.ListArray:
+    cells = [features.columns.astype(np.int32), features.values]
+    offsets = offsets_of(np.bincount(features.rows, minlength=features.shape[0]))
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(cells, ["term", "value"]))
 
 
-def _dense(examples: pa.ListArray, width: int) -> np.ndarray:
-    features = np.zeros((len(examples), width), np.float32)
+def _from_lists(examples: pa.ListArray) -> SparseMatrix:
     columns, values = (field.to_numpy() for field in examples.flatten().flatten())
-    features[examples.value_parent_indices().to_numpy(), columns] = values
-    return features
-
-
-def _term_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
-        terms, owners, _ = _count_terms(batch["text"])
-        distinct, texts = np.unique(terms, return_counts=True)
-        toxic = np.diff(offsets_of(batch["toxic"].to_numpy()[owners])[offsets_of(texts)])
-        yield pa.record_batch({"term": distinct, "toxic": toxic, "texts": texts})
+    rows = examples.value_parent_indices().to_numpy()
+    return SparseMatrix(rows, columns.astype(np.int64), values, (len(examples), _WIDTH))
