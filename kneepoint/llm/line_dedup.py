@@ -48,10 +48,11 @@ def repeated_line_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 40)
 def dedup_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 40) -> DataFrame:
     """Delete every run of lines that already began earlier in the corpus.
 
-    A run counts from ``min_lines`` lines or from ``min_chars`` characters, so a licence line goes
-    but a lone closing brace stays. Earlier means a lower ``doc_id`` (nulls last, ties by a hash of
-    the text) or an earlier line of the same document. Lines are compared without the white space
-    around them. Blank lines neither interrupt a run nor are they deleted.
+    A run counts from ``min_lines`` lines or from ``min_chars`` characters. With ``min_lines=1``
+    every later copy of a line goes; the defaults spare a lone closing brace, but also a short
+    licence line. Earlier means a lower ``doc_id`` (nulls last, ties by a hash of the text) or an
+    earlier line of the same document. Lines are compared without the white space around them.
+    Blank lines neither interrupt a run nor are they deleted.
 
     Returns per row ``doc_id``, the remaining ``text``, its former ``n_lines``, ``n_removed``, and
     ``longest_run``, the lines of the longest repeated run from which any were deleted. A null text

@@ -85,8 +85,8 @@ def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the runs of lines that an earlier place already has."""
-    return dedup_lines(read_corpus_table(spark, folder, "documents"))
+    """Each document without the runs of lines, however short, that an earlier place has."""
+    return dedup_lines(read_corpus_table(spark, folder, "documents"), min_lines=1)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,10 +52,17 @@ def test_random_lines_equal_brute_force(documents, min_lines, min_chars):
 
 
 def test_a_corpus_equals_brute_force(spark, lab):
-    expected = without_later_runs(stored_rows(lab, "documents", "doc_id", "text"), 3, 40)
+    expected = without_later_runs(stored_rows(lab, "documents", "doc_id", "text"), 1, 1)
     assert bag(queries.line_dedup(spark, lab).drop("longest_run")) == bag(expected)
 
 
+def test_a_short_licence_line_stays_only_in_the_first_document(spark, corpus):
+    rows = [(n, f"opening {n}\nAll rights reserved.\nending {n}") for n in range(300)]
+    expected = [(*rows[0], 0), *((n, f"opening {n}\nending {n}", 1) for n in range(1, 300))]
+    found = queries.line_dedup(spark, corpus(documents=rows))
+    assert bag(found.select("doc_id", "text", "n_removed")) == bag(expected)
+
+
 def test_a_long_copy_is_one_run_and_not_one_for_each_of_its_tails(documents):
     lines = [f"line {n}" for n in range(100)]
     docs = documents([(1, "\n".join([*lines, "a"])), (2, "\n".join(["a", "b", "b", *lines]))])
