@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kneepoint.execution import stored
+from kneepoint.execution import stored, without_broadcast
 from kneepoint.functions.sql import array, literal
 from kneepoint.llm.frames import DOCUMENT_KEY, broadcast_if_few, keyed
 
@@ -75,7 +75,9 @@ def find_contamination(
     ``coverage``, and ``reparameterised``: whether slots had other values.
 
     Windows with changed slots count only if the changes are consistent along the whole match: a
-    value is replaced by the same value everywhere, and different names stay different.
+    value is replaced by the same value everywhere, and different names stay different. Windows
+    that are mostly slots count as part of a match that has half a window of literal words, or that
+    covers the whole item. An item without any literal word is found only by its wording.
 
     Null and empty texts match nothing, on either side. Repeated documents get a row each, repeated
     items count once, ids may be null, and other columns are ignored.
@@ -106,10 +108,9 @@ def drop_contaminated(
 def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     index = stored(_index(benchmark, overlap))
     widths = [width for (width,) in index.select("width").distinct().collect()]
-    windows = _windows(keyed(docs, _tokens()), array(map(str, widths or [overlap.window])))
-    hits = windows.select(*DOCUMENT_KEY, "key", "at", "values").join(broadcast_if_few(index), "key")
+    hits = _hits(keyed(docs, "text"), index, array(map(str, widths or [overlap.window])))
     found = (
-        _consistent_matches(hits)
+        _consistent_matches(hits, overlap)
         .groupBy(*DOCUMENT_KEY, *_ITEM)
         .agg(
             F.expr("size(array_distinct(flatten(collect_set(covered)))) AS tokens"),
@@ -123,17 +124,42 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame
     return broadcast_if_few(stored(leaks))
 
 
+def _hits(docs: DataFrame, index: DataFrame, widths: str) -> DataFrame:
+    """The windows of ``docs`` beside the equal ones of the ``index``.
+
+    A window of nothing but slots would meet every table of numbers, so it is looked up only at the
+    place where another window of its item has been found to put it.
+    """
+
+    def windows(texts: DataFrame) -> DataFrame:
+        found = _windows(texts.selectExpr(*DOCUMENT_KEY, _tokens()), widths)
+        return found.select(*DOCUMENT_KEY, "key", "at", "values")
+
+    hits = windows(docs).join(broadcast_if_few(index.where("n_slots < width")), "key")
+    wordless = index.where("n_slots = width").drop("item_id", "item_tokens")
+    if wordless.isEmpty():
+        return hits
+    hits = stored(hits)
+    alignments = hits.selectExpr(*DOCUMENT_KEY, *_ITEM, "at - item_at AS shift").distinct()
+    expected = alignments.join(without_broadcast(wordless.distinct()), "item_digest")
+    expected = stored(expected.selectExpr("* EXCEPT (shift)", "item_at + shift AS at"))
+    candidates = broadcast_if_few(expected.select(DOCUMENT_KEY).distinct())
+    nearby = windows(docs.join(candidates, DOCUMENT_KEY, "left_semi"))
+    return hits.unionByName(nearby.join(broadcast_if_few(expected), [*DOCUMENT_KEY, "key", "at"]))
+
+
 def _index(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """The windows of all items. A template that is mostly slots says too little to be one."""
+    """The windows of all items, with their number of slots and whether a template has them."""
     items = benchmark.select("item_id", "text").distinct()
     items = items.selectExpr("item_id", "xxhash64(text) AS item_digest", _tokens())
     items = items.withColumn("item_tokens", F.size("tokens"))
     usable = items.where(f"item_tokens >= {overlap.shortest_item}")
     return (
         _windows(usable, f"array(least(item_tokens, {overlap.window}))")
-        .where(f"2 * size(filter(symbols, symbol -> {_is_slot('symbol')})) <= width")
-        .selectExpr(*_ITEM, "key", "width", "at AS item_at", "symbols", "values AS item_values")
-        .distinct()
+        .withColumnsRenamed({"at": "item_at", "values": "item_values"})
+        .groupBy(*_ITEM, "key", "width", "item_at", "symbols", "item_values")
+        .agg(F.expr("any(is_template) AS is_template"))
+        .withColumn("n_slots", F.expr(f"size(filter(symbols, symbol -> {_is_slot('symbol')}))"))
     )
 
 
@@ -153,18 +179,20 @@ def _windows(rows: DataFrame, widths: str) -> DataFrame:
         WHEN token RLIKE {literal(_CAPITALISED)} AND word NOT IN ({_hashes(_OPENERS)}) THEN {_NAME}
         ELSE word END"""
     chunk = f"slice(tokens, chunk_at + 1, {_CHUNK_TOKENS} + array_max({widths}) - 1)"
+    readings = "posexplode(array(wording, template)) AS (reading_no, reading)"
     last_start = f"least(size(wording) - width + 1, {_CHUNK_TOKENS})"
     return (
         rows.selectExpr("*", f"explode(sequence(0, size(tokens), {_CHUNK_TOKENS})) AS chunk_at")
         .withColumn("tokens", F.expr(chunk))
         .selectExpr("*", "transform(tokens, token -> xxhash64(upper(token))) AS wording")
         .selectExpr("*", f"zip_with(tokens, wording, (token, word) -> {symbol}) AS template")
-        .selectExpr(*kept, "chunk_at", "wording", "explode(array(wording, template)) AS reading")
+        .selectExpr(*kept, "chunk_at", "wording", readings)
         .selectExpr("*", f"explode({widths}) AS width")
         .selectExpr("*", f"explode(if({last_start} > 0, sequence(1, {last_start}), NULL)) AS start")
         .selectExpr(
             *kept,
             "width",
+            "reading_no = 1 AS is_template",
             "chunk_at + start AS at",
             "xxhash64(slice(reading, start, width)) AS key",
             "slice(reading, start, width) AS symbols",
@@ -173,11 +201,12 @@ def _windows(rows: DataFrame, widths: str) -> DataFrame:
     )
 
 
-def _consistent_matches(hits: DataFrame) -> DataFrame:
+def _consistent_matches(hits: DataFrame, overlap: Overlap) -> DataFrame:
     """The item tokens ``covered`` by each alignment of an item with a document."""
     cells = """transform(symbols, (symbol, i) -> struct(
         item_at + i AS at, symbol AS symbol, item_values[i] AS original, values[i] AS found,
-        values = item_values AS is_verbatim))"""
+        values = item_values AS is_verbatim, is_template AS is_template,
+        2 * n_slots > width AS is_vague))"""
     aligned = hits.groupBy(*DOCUMENT_KEY, *_ITEM, F.expr("at - item_at AS shift")).agg(
         F.expr(f"array_distinct(flatten(collect_set({cells}))) AS cells")
     )
@@ -185,6 +214,10 @@ def _consistent_matches(hits: DataFrame) -> DataFrame:
     def distinct(of: str, fields: str) -> str:
         return f"size(array_distinct(transform({of}, cell -> xxhash64({fields}))))"
 
+    words = f"filter(cells, cell -> cell.is_template AND NOT {_is_slot('cell.symbol')})"
+    is_whole = f"{distinct('cells', 'cell.at')} = item_tokens"
+    is_specific = f"2 * n_words >= {overlap.window} OR (n_words > 0 AND {is_whole})"
+    specific = f"if({is_specific}, cells, filter(cells, cell -> NOT cell.is_vague))"
     both = "cell.original, cell.found"
     names = f"filter(cells, cell -> cell.symbol = {_NAME})"
     is_consistent = (
@@ -193,7 +226,9 @@ def _consistent_matches(hits: DataFrame) -> DataFrame:
     )
     counted = "filter(cells, cell -> is_consistent OR cell.is_verbatim)"
     return (
-        aligned.withColumn("slots", F.expr(f"filter(cells, cell -> {_is_slot('cell.symbol')})"))
+        aligned.withColumn("n_words", F.expr(distinct(words, "cell.at")))
+        .withColumn("cells", F.expr(specific))
+        .withColumn("slots", F.expr(f"filter(cells, cell -> {_is_slot('cell.symbol')})"))
         .withColumn("is_consistent", F.expr(is_consistent))
         .selectExpr(
             *DOCUMENT_KEY,

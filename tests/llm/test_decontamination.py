@@ -49,6 +49,27 @@ def test_copies_and_consistent_variants_are_found(spark, corpus, monkeypatch, br
     assert bag(verdicts) == bag((at, *verdict) for at, verdict in enumerate(cases.values()))
 
 
+def test_variants_of_items_that_are_mostly_slots_are_found(spark, corpus):
+    def numbers(first: int) -> str:
+        return " ".join(map(str, range(first, first + 30)))
+
+    benchmark = [(1, "Tom pays $5, Ann pays $7 and Bob pays $9"), (None, f"add {numbers(0)}")]
+    benchmark += [(3, numbers(500))]
+    clean = (False, None, 0.0, False)
+    cases = {
+        padded("Raj pays €2, Zoë pays €4 and Lee pays €6"): (True, 1, 1.0, True),
+        padded(f"add {numbers(100)}", before=500): (True, None, 1.0, True),
+        padded(benchmark[0][1]): (True, 1, 1.0, False),
+        padded(numbers(500)): (True, 3, 1.0, False),
+        padded("Raj pays €2, Raj pays €4 and Lee pays €6"): clean,
+        padded("Raj pays €2, Zoë pays €4"): clean,
+        padded(numbers(100)): clean,
+    }
+    folder = corpus(documents=list(enumerate(cases)), benchmark=benchmark)
+    found = queries.benchmark_decontamination(spark, folder).drop("n_items")
+    assert bag(found) == bag((at, *verdict) for at, verdict in enumerate(cases.values()))
+
+
 def test_items_are_found_anywhere_in_long_and_repeated_rows(spark, corpus):
     rows = [(before, padded(GERMAN, before)) for before in (0, *range(496, 514), 60_000)]
     rows += [(None, GERMAN), (1, GERMAN), (1, GERMAN)]
