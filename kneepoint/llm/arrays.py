@@ -12,6 +12,10 @@ import xxhash
 # A word is what lies between ASCII white space. split_words() cuts at the same characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# A term is a run of ASCII letters, digits and non-ASCII characters. as_terms() blanks the rest.
+TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_TERM_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
+
 _LEAST_ROW_BYTES = 1024
 
 
@@ -60,6 +64,26 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy()[is_word], offsets)
 
 
+def utf8_of(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """Texts or binary values laid end to end, and their :func:`offsets_of`. Null is empty."""
+    filled = texts.cast(pa.large_binary()).fill_null(b"")
+    whole = pa.LargeListArray.from_arrays([0, len(filled)], filled)
+    content = pc.binary_join(whole, pa.scalar(b"", pa.large_binary()))[0].as_py()
+    return content, offsets_of(pc.binary_length(filled).to_numpy())
+
+
+def as_terms(content: bytes) -> bytes:
+    """UTF-8 text with A to Z in lower case, and a blank for every byte outside a :data:`TERM`."""
+    return content.translate(_TERM_BYTES)
+
+
+def split_terms(texts: pa.Array) -> Words:
+    """The terms of ``texts``, with A to Z in lower case. A null text has none."""
+    content, offsets = utf8_of(texts)
+    buffers = map(pa.py_buffer, (offsets, as_terms(content)))
+    return split_words(pa.LargeStringArray.from_buffers(len(texts), *buffers))
+
+
 class Letters(NamedTuple):
     """Texts in a row, with a gap before and after each. Text ``i`` starts at ``offsets[i]``.
 

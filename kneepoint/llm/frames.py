@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from kneepoint.execution import stored
 from kneepoint.functions.sql import array
+from kneepoint.session import default_settings
 
 # Identifies a document even where ids are null or repeated, and sorts by id with nulls last.
 DOCUMENT_KEY = ["_id", "_digest"]
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SMALL_BATCH = "4m"
 _LARGEST_LONG = 2**63 - 1
 # monotonically_increasing_id() holds the partition above this many bits of row number.
 _ROW_BITS = 33
@@ -33,7 +35,13 @@ def use_small_batches(spark: SparkSession) -> None:
     Both sides hold on to buffers of the largest batch, and that memory lies outside the heap.
     """
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+        spark.conf.set(_ARROW_BATCH_BYTES, _SMALL_BATCH)
+
+
+def stored_in_small_batches(rows: DataFrame) -> DataFrame:
+    """Store what Python makes of texts, with :func:`use_small_batches` for just this step."""
+    with default_settings(rows.sparkSession, {_ARROW_BATCH_BYTES: _SMALL_BATCH}):
+        return stored(rows)
 
 
 def broadcast_if_few(rows: DataFrame, limit: int = 500_000) -> DataFrame:

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from kneepoint.llm.decontamination import find_contamination
 from kneepoint.llm.embedding_dedup import embedding_groups
 from kneepoint.llm.html_extraction import fit_block_classifier, main_text
+from kneepoint.llm.importance import Resampling, importance_scores
 from kneepoint.llm.language_id import learn_languages
+from kneepoint.llm.lexical_search import Bm25, build_index, search
 from kneepoint.llm.line_dedup import dedup_lines
 from kneepoint.llm.mixing import Mix, plan_mix
+from kneepoint.llm.secret_scan import RULES, find_secrets
 from kneepoint.llm.simhash import simhash_groups
 from kneepoint.llm.substring_dedup import dedup_substrings
 from kneepoint.llm.token_files import read_token_files, write_token_files
@@ -25,11 +28,15 @@ REPEAT_WORDS = 35
 MIX = Mix(weights=(3, 1, 2), budget=1.5, max_repeats=2)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
+SEARCH_RESULTS = 20
+BM25 = Bm25(k1_tenths=12, b_percent=25)
+RESAMPLING = Resampling(longest_run=2, buckets=10_000, min_words=20, percent=25, seed=7)
 
-# What two of the queries return, stated plainly for DuckDB.
+# What three of the queries return, stated plainly for DuckDB.
 _SQL = Path(__file__).with_name("sql")
 EMBEDDING_GROUPS_SQL = (_SQL / "embedding_groups.sql").read_text(encoding="utf-8")
 SUBSTRING_REMOVAL_SQL = (_SQL / "substring_removal.sql").read_text(encoding="utf-8")
+RANKED_SEARCH_SQL = (_SQL / "ranked_search.sql").read_text(encoding="utf-8")
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -123,6 +130,33 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def lexical_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that match each benchmark item best, by BM25."""
+    docs, items = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return search(build_index(docs), items, SEARCH_RESULTS, BM25)
+
+
+def importance_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank if it is drawn."""
+    docs, items = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return importance_scores(docs, items, RESAMPLING)
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets: the count and a digest of those that rules find, and all spans."""
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
+    counts = [
+        f"bigint(size(filter(secrets, s -> s.kind = '{rule.kind}'))) AS n_{rule.kind}"
+        for rule in RULES
+    ]
+    return find_secrets(read_corpus_table(spark, folder, "documents")).selectExpr(
+        "doc_id",
+        *counts,
+        f"sha2({listed('filter(secrets, s -> s.bits IS NULL)')}, 256) AS base_sha256",
+        f"{listed('secrets')} AS spans",
+    )
+
+
 def _is_in_fold(fold: int, folds: int) -> Column:
     """A split by the checksum of the id. A null id is in no fold."""
     return F.expr(f"crc32(string(doc_id)) % {folds} <=> {fold}")

@@ -33,6 +33,11 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def terms_of(text: str | None) -> list[str]:
+    """Runs of ASCII letters, digits and non-ASCII characters, with only A to Z in lower case."""
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+
+
 def stored_rows(folder: str, table: str, *columns: str) -> list[tuple]:
     """Columns of a table in a folder."""
     found = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns))

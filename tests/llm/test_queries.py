@@ -14,7 +14,12 @@ from kneepoint.llm import queries
 from tests.llm.corpus import SCHEMAS, bag, stored_rows
 from tests.support.compare import assert_same_rows
 
-NATIVE = [queries.benchmark_decontamination, queries.source_mixing, queries.line_dedup]
+NATIVE = [
+    queries.benchmark_decontamination,
+    queries.source_mixing,
+    queries.line_dedup,
+    queries.secret_scan,
+]
 OTHERS = [
     queries.embedding_dedup,
     queries.simhash_dedup,
@@ -23,6 +28,8 @@ OTHERS = [
     queries.html_extraction,
     queries.substring_dedup,
     queries.language_id,
+    queries.lexical_search,
+    queries.importance_resampling,
     corpus_pipeline.run,
 ]
 
@@ -48,8 +55,9 @@ def test_empty_tables_give_nothing_by_plans_without_cross_joins(spark, corpus, m
     [
         (queries.embedding_dedup, queries.EMBEDDING_GROUPS_SQL),
         (queries.substring_dedup, queries.SUBSTRING_REMOVAL_SQL),
+        (queries.lexical_search, queries.RANKED_SEARCH_SQL),
     ],
-    ids=["embeddings", "substrings"],
+    ids=["embeddings", "substrings", "search"],
 )
 def test_a_query_returns_what_its_sql_states(spark, corpus, lab, query, statement):
     vectors = stored_rows(lab, "embeddings", "vec_id", "embedding", "label")
@@ -58,7 +66,11 @@ def test_a_query_returns_what_its_sql_states(spark, corpus, lab, query, statemen
         for vec_id, vector, label in vectors[:50]
         for step in (1, 2, 4)
     ]
-    folder = corpus(embeddings=vectors, documents=stored_rows(lab, "documents", "doc_id", "text"))
+    folder = corpus(
+        embeddings=vectors,
+        documents=stored_rows(lab, "documents", "doc_id", "text"),
+        benchmark=stored_rows(lab, "benchmark", "item_id", "text"),
+    )
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
