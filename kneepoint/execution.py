@@ -1,7 +1,8 @@
 """Control over where and how often a frame is computed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from kneepoint.folder import Folder
 from kneepoint.session import new_folder, shared_dir, task_count
 
 
@@ -19,6 +20,30 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Scratch:
+    """:func:`stored` for work that recurs. Its tables are removed when a ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = Folder(spark, new_folder(spark))
+        self._cleared = self._made = 0
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, and read them back in this scratch's session."""
+        path = f"{self._folder.path}/{self._made}"
+        self._made += 1
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        for number in range(self._cleared, self._made):
+            self._folder.remove(str(number))
+        self._cleared = self._made
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly, ahead of work that costs far more than moving them."""
     return rows.repartition(task_count(rows.sparkSession))

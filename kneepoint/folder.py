@@ -1,10 +1,16 @@
 """A folder on whatever file system the session reads and writes."""
 
+import re
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
+def as_pattern(path: str) -> str:
+    """A path for Spark's readers, which would take some of its characters for wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """Bookkeeping access through Hadoop's file system. Data never passes through here."""
 
@@ -42,10 +48,13 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small text file that appears whole or not at all."""
-        draft = self._child(f"{name}.draft")
-        with closing(self._system.create(draft, False)) as stream:
+        with closing(self._system.create(self._child(f"{name}.draft"), False)) as stream:
             stream.write(text.encode())
-        if not self._system.rename(draft, self._child(name)):
+        self.rename(f"{name}.draft", name)
+
+    def rename(self, draft: str, name: str) -> None:
+        """Give a file or folder that the caller has just written its final, unused name."""
+        if self.has(name) or not self._system.rename(self._child(draft), self._child(name)):
             raise OSError(f"could not create {self.path}/{name}")
 
     def remove(self, name: str) -> None:

@@ -1,5 +1,7 @@
 """Arithmetic on loads and latencies."""
 
+import re
+from collections.abc import Iterable
 from decimal import Decimal
 
 # What a run must show to count as having produced load, and as a full measurement.
@@ -59,3 +61,9 @@ def cutoff_column(threshold: float) -> str:
     """The column that holds a threshold's cutoff: ``cutoff_2ms``, or ``cutoff_0_5ms`` for 0.5."""
     digits = format(Decimal(str(threshold)).normalize(), "f")
     return f"cutoff_{digits.replace('.', '_').replace('-', 'minus_')}ms"
+
+
+def thresholds_of(columns: Iterable[str]) -> list[float]:
+    """The thresholds whose :func:`cutoff_column` is among ``columns``, in their order."""
+    found = filter(None, (re.fullmatch("cutoff_((?:minus_)?[0-9_]+)ms", name) for name in columns))
+    return [float(match[1].replace("minus_", "-").replace("_", ".")) for match in found]

@@ -27,13 +27,11 @@ from kneepoint.schema import (
     RUN_FILE,
     STORAGE_SIDE,
 )
-from kneepoint.sinks import Output, Table, by_hash
+from kneepoint.sinks import CAMPAIGN_RANGE, Output, Table
 from kneepoint.sources import Source, logs, read_table, results
 from kneepoint.sources.ledger import RUN, unusable_results
 from kneepoint.sources.tables import as_input_table
 
-_BY_CAMPAIGN = by_hash(["campaign_id"])
-
 
 def parse_totals_files(spark: SparkSession, source: Source) -> DataFrame:
     """The closing figures of every test, from the last line of its totals file."""
@@ -79,7 +77,7 @@ def assemble_run_results(
     ``csv_dir``, each is also written there as the result file of its run folder.
     """
     output = Output(spark, output_dir)
-    ledger = output.table("ledger", partition_by=RATIOS, part=_BY_CAMPAIGN)
+    ledger = output.table("ledger", FOLDER, [*RATIOS, CAMPAIGN_RANGE])
     tables = ["report_files", "latency_log_lines", "node_log_lines"]
     stored = _reloaded(ledger, raw_runs(spark, source), source, *tables)
     if csv_dir:
@@ -98,9 +96,9 @@ def ingest_result_tree(
     """
     output = Output(spark, output_dir)
     checked = results.checked_result_files(read_table(spark, source, "report_files"))
-    ledger = output.table("ledger", partition_by=RATIOS, part=_BY_CAMPAIGN)
+    ledger = output.table("ledger", FOLDER, [*RATIOS, CAMPAIGN_RANGE])
     loaded = _reloaded(ledger, results.loaded_results(checked), source, "report_files")
-    quarantine = output.table("quarantine", part=_BY_CAMPAIGN)
+    quarantine = output.table("quarantine", FOLDER, [CAMPAIGN_RANGE])
     rejected = _reloaded(quarantine, checked.where("status <> 'loaded'"), source, "report_files")
     return loaded.selectExpr(
         *FOLDER,
@@ -168,10 +166,13 @@ def validate_run_results(
 
 def _reloaded(table: Table, rows: DataFrame, source: Source, *read_from: str) -> DataFrame:
     """Put ``rows`` in place of what is stored of the trees that the tables ``read_from`` show."""
+    if not table.exists():
+        return table.replace(rows).read()
     spark = rows.sparkSession
     seen = (read_table(spark, source, name).select("campaign_id") for name in read_from)
+    earlier = table.read_matching(reduce(DataFrame.union, seen))
     within = scope_of(spark, source).covers("folder")
-    return table.replace_groups(reduce(DataFrame.union, seen), rows, within=within).read()
+    return table.upsert(rows, removed=earlier.where(within)).read()
 
 
 def _stored_as_source(output: Output, source: Source, runs: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kneepoint.execution import stored
 from kneepoint.operators import notifications
-from kneepoint.operators.notifications import ALERT
+from kneepoint.operators.notifications import ALERT, DELIVERY
 from kneepoint.settings import SamplingRules
 from kneepoint.sinks import Output
 from kneepoint.sources import Source, read_table
@@ -21,8 +21,8 @@ def raise_alerts(
 
     Appends to the table ``alerts`` those that have not been raised before, and returns them all.
     """
-    alerts = Output(spark, output_dir).table("alerts", key=ALERT)
-    return alerts.append_missing(_due_alerts(spark, source, rules).drop("last_run")).read()
+    alerts = Output(spark, output_dir).table("alerts")
+    return alerts.append_missing(_due_alerts(spark, source, rules).drop("last_run"), ALERT).read()
 
 
 def deliver_alerts(
@@ -38,25 +38,11 @@ def deliver_alerts(
     ``outbox``, split by service and with each delivery's ``outgoing_text``, those that have not
     been queued before.
     """
-    messages = stored(notifications.alert_messages(_due_alerts(spark, source, rules)))
-    deliveries = notifications.route(messages, read_table(spark, source, "channels"), "alert_type")
-    links = notifications.upload_links(messages, read_table(spark, source, "campaigns"))
-    key = [*ALERT, "service"]
-    queued = notifications.with_outgoing_text(deliveries, links).selectExpr(
-        *key,
-        "address",
-        "alert_type",
-        "sent_at",
-        "title",
-        "message_body",
-        "attachments[0] AS image_path",
-        "attachments[1] AS page_path",
-        "links[0].link AS image_link",
-        "links[1].link AS page_link",
-        "outgoing_text",
-    )
-    outbox = Output(spark, output_dir).table("outbox", key, partition_by=["service"])
-    return outbox.append_missing(queued).read().drop("outgoing_text")
+    channels, campaigns = (read_table(spark, source, name) for name in ("channels", "campaigns"))
+    alerts = stored(_due_alerts(spark, source, rules))
+    queued = notifications.alert_deliveries(alerts, channels, campaigns)
+    outbox = Output(spark, output_dir).table("outbox", partition_by=["service"])
+    return outbox.append_missing(queued, DELIVERY).read().drop("outgoing_text")
 
 
 def route_messages(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -76,8 +62,8 @@ def route_messages(spark: SparkSession, source: Source, output_dir: str | None =
     deliveries = notifications.route(messages.distinct(), channels, "message_type").select(
         *key, "campaign_id", "address", *content, "attachment_count"
     )
-    outbox = Output(spark, output_dir).table("outbox", key, partition_by=["service"])
-    return outbox.append_missing(deliveries).read()
+    outbox = Output(spark, output_dir).table("outbox", partition_by=["service"])
+    return outbox.append_missing(deliveries, key).read()
 
 
 def attachment_links(spark: SparkSession, source: Source) -> DataFrame:

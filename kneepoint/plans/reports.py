@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kneepoint import schema
 from kneepoint.execution import stored, without_broadcast
 from kneepoint.functions.layout import CAMPAIGN_DIR, RATIO_DIR, SCENARIO_DIR, path_of
+from kneepoint.functions.numeric import thresholds_of
 from kneepoint.functions.sql import array, literal
 from kneepoint.functions.text import named_cells
 from kneepoint.operators import deliveries
@@ -22,14 +23,15 @@ from kneepoint.operators.polyline import cutoff_columns, cutoff_rows, summarize
 from kneepoint.plans.inputs import raw_runs, reported_points, reported_runs, scope_of
 from kneepoint.rendering import pages
 from kneepoint.rendering.csv_files import csv_files, names_and_cells
-from kneepoint.rendering.tables import WHOLE_ROW, report_tables
+from kneepoint.rendering.tables import CURVE_PATH, SUMMARY_PATHS, WHOLE_ROW, report_tables
 from kneepoint.schema import CONDITION, CURVE, METRICS, POINT, RATIOS, STORAGE_SIDE, TREE_ORDER
 from kneepoint.settings import THRESHOLDS
-from kneepoint.sinks import Output, by_hash
+from kneepoint.sinks import CAMPAIGN_RANGE, Output, Table
 from kneepoint.sources import Source, read_table
 from kneepoint.sources.results import excluded_runs, tree_runs
 
 _PEAK_RUN = ["run_id", "target_iops", "started_at"]
+_RUN = [*POINT, *TREE_ORDER, "iops", "resp_time", "header", "cells"]
 _OTHER_METRICS = [name for name in METRICS if name not in ("iops", "resp_time")]
 
 
@@ -51,24 +53,24 @@ def create_report(
         source: Tables, or a ``ReportTree`` of a report root, a ratio folder or a scenario folder.
         scope: A ratio folder or a scenario folder to rewrite. The rest of a report in the same
             ``output_dir`` stays, and the roll-ups above the folder are brought up to date.
-        thresholds: Latency limits in ms. Each gives a cutoff column.
+        thresholds: Latency limits in ms. Each gives a cutoff column. A call for a ``scope`` must
+            have those of the report that it amends.
         into: Write the files below this folder rather than as an edition.
     """
     output, wanted = Output(spark, output_dir), scope_of(spark, source, scope)
     in_scope = wanted.covers(SCENARIO_DIR)
+    stored_points, stored_summaries = _stored_report(output)
+    if not wanted.is_everything and stored_summaries.exists():
+        known = _stored_thresholds(stored_summaries)
+        if known != thresholds_of(cutoff_columns(thresholds)):
+            raise ValueError(f"the rest of the report has the thresholds {known}")
     files = read_table(spark, source, "report_files").where(wanted.covers("folder"))
-    points = curve_points(tree_runs(files), ["resp_time", "header", "cells"], order=TREE_ORDER)
-    points = output.store("points", _with_whole_row(points), in_scope).where(in_scope)
-    figures = with_scenario_parts(summarize(points, thresholds, ["target_iops"], order=TREE_ORDER))
-    at_peak = figures.join(points.select(*POINT, *WHOLE_ROW), POINT)
-    columns = [*figures.drop("target_iops").columns, "target_at_max_iops"]
-    lines = zip(WHOLE_ROW, names_and_cells(columns[1:]))
-    summaries = at_peak.withColumnRenamed("target_iops", columns[-1]).selectExpr(
-        *columns, *[f"concat({own}, {name}) AS {name}" for name, own in lines]
-    )
-    summaries = output.store("summaries", summaries, in_scope)
+    stored_points.replace(_report_points(tree_runs(files)), within=in_scope)
+    points = stored_points.read().where(in_scope)
+    stored_summaries.replace(_report_summaries(points, thresholds), within=in_scope)
+    summaries = stored_summaries.read()
     output.publish("report", report_tables(points, summaries), into, wanted)
-    return summaries.where(in_scope).select(columns)
+    return summaries.where(in_scope).drop(*WHOLE_ROW)
 
 
 def create_scenario_report(
@@ -182,9 +184,9 @@ def refresh_changed_reports(
     output = Output(spark, output_dir)
     runs = deliveries.with_load_month(read_table(spark, source, "run_results"))
     applied = output.table("deliveries", key=["load_month"])
-    points = output.table("points", key=deliveries.DELIVERED_POINT, part=by_hash(CURVE))
-    history = output.table("history", key=deliveries.DELIVERED_CURVE, part="unix_date(load_month)")
-    summaries = output.table("summaries", key=CURVE, part=by_hash(CURVE))
+    points = output.table("points", deliveries.DELIVERED_POINT, [CAMPAIGN_RANGE])
+    history = output.table("history", deliveries.DELIVERED_CURVE, ["load_month"])
+    summaries = output.table("summaries", CURVE, [CAMPAIGN_RANGE])
 
     def apply(months: list[date]) -> None:
         since = F.lit(min(months, default=date.max)).cast("timestamp_ntz")
@@ -216,28 +218,91 @@ def retract_excluded_runs(
 ) -> DataFrame:
     """Take the runs whose folders were renamed out of a report, and show what that changes.
 
-    Stores the tables ``points`` and ``summaries`` as they were with those runs, and then replaces
-    the rows of just the curves that had one. Returns these curves per threshold, before and after.
+    Give the ``output_dir`` of :func:`create_report`. Its table ``points`` lists the runs behind the
+    report, and only the curves that it shows to be out of date get new points, summaries and files,
+    with the roll-ups above them. So a second call commits nothing, and a call that was stopped is
+    finished by the next. Without a report, the tables are first stored as they were with those
+    runs. Returns each curve that has a renamed run per threshold, with and without such runs.
     """
     output = Output(spark, output_dir)
-    points = output.table("points", part=by_hash(CURVE))
-    summaries = output.table("summaries", part=by_hash(CURVE))
+    points, summaries = _stored_report(output)
     files = read_table(spark, source, "report_files")
-    columns = [*POINT, *TREE_ORDER, "iops", "resp_time"]
-    current = tree_runs(files).selectExpr(*columns, "false AS is_excluded")
-    runs = stored(current.union(excluded_runs(files).selectExpr(*columns, "true")))
+    excluded = stored(excluded_runs(files).select(_RUN))
+    if not summaries.exists():
+        points.replace(_report_points(tree_runs(files).select(_RUN).union(excluded)))
+        summaries.replace(_report_summaries(points.read(), THRESHOLDS))
+
+    affected = stored(excluded.groupBy(*CURVE).agg(F.expr("count(*) AS excluded_runs")))
+    folders = affected.selectExpr("campaign_id", f"{SCENARIO_DIR} AS parent")
+    files = files.withColumn("parent", F.expr("substring_index(folder, '/', 2)"))
+    remaining = stored(tree_runs(files.join(folders, folders.columns, "left_semi")).select(_RUN))
+    _retract(output, affected.select(CURVE), stored(_report_points(remaining)))
+    return _effects(affected, remaining, excluded)
+
+
+def _stored_report(output: Output) -> tuple[Table, Table]:
+    """The tables of points and of summaries, in which a curve's rows change together."""
+    return tuple(output.table(name, CURVE, [CAMPAIGN_RANGE]) for name in ("points", "summaries"))
+
+
+def _stored_thresholds(summaries: Table) -> list[float]:
+    if "target_at_max_iops" not in summaries.schema.names:
+        raise ValueError("the output folder holds the tables of another kind of report")
+    return thresholds_of(summaries.schema.names)
+
+
+def _report_points(runs: DataFrame) -> DataFrame:
+    """The points with all ``names`` and ``cells`` of their files, target and stamp as named."""
+    points = curve_points(runs, ["resp_time", "header", "cells"], order=TREE_ORDER)
+    own = f"filter({named_cells()}, pair -> pair.name NOT IN ('target_iops', 'timestamp'))"
+    return points.selectExpr("* EXCEPT (header, cells)", f"{own} AS own").selectExpr(
+        "* EXCEPT (own)",
+        "concat(array('target_iops', 'timestamp'), own.name) AS names",
+        "concat(array(target_iops, stamp), own.cell) AS cells",
+    )
 
-    def points_of(rows: DataFrame) -> DataFrame:
-        return curve_points(rows, ["resp_time", "is_excluded"], order=TREE_ORDER)
 
-    points_before = points.replace(points_of(runs)).read()
-    before = summaries.replace(summarize(points_before, order=TREE_ORDER)).read()
-    affected = runs.where("is_excluded").groupBy(*CURVE).agg(F.expr("count(*) AS excluded_runs"))
-    curves = stored(affected.select(CURVE))
-    points_after = stored(points_of(runs.where("NOT is_excluded").join(curves, CURVE, "left_semi")))
-    points.replace_groups(curves, points_after)
-    after = summaries.replace_groups(curves, summarize(points_after, order=TREE_ORDER)).read()
+def _report_summaries(points: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+    """Each curve's figures, which also lead the ``names`` and ``cells`` of its peak."""
+    figures = with_scenario_parts(summarize(points, thresholds, ["target_iops"], order=TREE_ORDER))
+    at_peak = figures.join(points.select(*POINT, *WHOLE_ROW), POINT)
+    columns = [*figures.drop("target_iops").columns, "target_at_max_iops"]
+    lines = zip(WHOLE_ROW, names_and_cells(columns[1:]))
+    return at_peak.withColumnRenamed("target_iops", columns[-1]).selectExpr(
+        *columns, *[f"concat({own}, {name}) AS {name}" for name, own in lines]
+    )
 
+
+def _retract(output: Output, curves: DataFrame, fresh: DataFrame) -> None:
+    """Give their ``fresh`` points to those of the ``curves`` that the report shows otherwise."""
+    points, summaries = _stored_report(output)
+    thresholds = _stored_thresholds(summaries)
+    known = points.read_matching(curves).select(fresh.columns)
+    stale = stored(known.exceptAll(fresh).select(CURVE).distinct())
+    if stale.isEmpty():
+        return
+    fresh = fresh.join(stale, CURVE, "left_semi")
+    summaries.upsert(_report_summaries(fresh, thresholds), removed=stale)
+    if root := output.root("report"):
+        paths = stale.selectExpr(f"explode({array([CURVE_PATH, *SUMMARY_PATHS])}) AS path")
+        paths = stored(paths.distinct())
+        pieces = report_tables(fresh, summaries.read_matching(stale.select("campaign_id")))
+        outdated = stored(output.files("report").join(paths, "path", "left_semi"))
+        output.amend("report", [pieces.join(outdated, "path", "left_semi")], root, outdated)
+    # The points go last: as long as they are stale, the next call does all of this again.
+    points.upsert(fresh, removed=stale)
+
+
+def _effects(affected: DataFrame, remaining: DataFrame, excluded: DataFrame) -> DataFrame:
+    """The ``affected`` curves per threshold, with and without their ``excluded`` runs."""
+    kept, gone = (
+        runs.selectExpr("*", f"{is_excluded} AS is_excluded")
+        for runs, is_excluded in ((remaining, "false"), (excluded, "true"))
+    )
+    points_before, points_after = (
+        curve_points(runs, ["resp_time", "is_excluded"], order=TREE_ORDER)
+        for runs in (kept.union(gone), kept)
+    )
     fates = (
         points_before.where("is_excluded")
         .join(points_after.selectExpr(*POINT, "true AS is_replaced"), POINT, "left")
@@ -250,20 +315,11 @@ def retract_excluded_runs(
     levels = f"explode({array(map(literal, THRESHOLDS))}) AS cutoff_ms"
     changes = without_broadcast(affected.join(fates, CURVE, "left").selectExpr("*", levels))
     shown = ["points", "max_iops", "max_latency", "cutoff"]
-    for side, rows in {"before": before, "after": after}.items():
-        figures = cutoff_rows(rows).withColumnRenamed("cutoff_iops", "cutoff")
+    for side, rows in {"before": points_before, "after": points_after}.items():
+        figures = cutoff_rows(summarize(rows, order=TREE_ORDER))
+        figures = figures.withColumnRenamed("cutoff_iops", "cutoff")
         figures = figures.selectExpr(*CURVE, "cutoff_ms", *[f"{n} AS {n}_{side}" for n in shown])
         changes = changes.join(without_broadcast(figures), [*CURVE, "cutoff_ms"], "left")
     counts = ["excluded_runs", "replaced_points", "lost_points"]
     paired = [f"{name}_{side}" for name in shown for side in ("before", "after")]
     return changes.fillna(0, [*counts, *paired[:2]]).select(*CURVE, "cutoff_ms", *counts, *paired)
-
-
-def _with_whole_row(points: DataFrame) -> DataFrame:
-    """All ``names`` and ``cells`` of each point's file, target and stamp taken from its folder."""
-    own = f"filter({named_cells()}, pair -> pair.name NOT IN ('target_iops', 'timestamp'))"
-    return points.selectExpr("* EXCEPT (header, cells)", f"{own} AS own").selectExpr(
-        "* EXCEPT (own)",
-        "concat(array('target_iops', 'timestamp'), own.name) AS names",
-        "concat(array(target_iops, stamp), own.cell) AS cells",
-    )

@@ -11,8 +11,8 @@ from kneepoint.operators.polyline import spikes
 from kneepoint.operators.thinning import thin
 from kneepoint.plans.inputs import reported_runs
 from kneepoint.rendering.csv_files import csv_files, names_and_cells
-from kneepoint.schema import CONDITION, CURVE, PATTERN_FILE, POINT
-from kneepoint.sinks import Output, by_hash
+from kneepoint.schema import CONDITION, PATTERN_FILE, POINT
+from kneepoint.sinks import CAMPAIGN_RANGE, Output
 from kneepoint.sources import Source, read_table, results
 from kneepoint.sources.patterns import PATTERN_HEADER, pattern_lines
 
@@ -70,7 +70,7 @@ def retest_merge_upsert(
     """
     output = Output(spark, output_dir)
     values = ["started_at", "iops", "resp_time"]
-    table = output.table("points", key=POINT, part=by_hash(CURVE))
+    table = output.table("points", POINT, [CAMPAIGN_RANGE])
     from_ledger = curve_points(read_table(spark, source, "run_results")).select(*POINT, *values)
     if table.exists():
         known = table.read().selectExpr(*POINT, f"{struct(*values)} AS known")

@@ -26,10 +26,10 @@ class Scope:
         """Whether a folder is that of the scope or lies below it."""
         return self._holds(folder, "startswith({folder}, {scope})".format)
 
-    def lies_below(self, folder: str) -> str:
-        """Whether a folder is on the way down to the scope, so that its roll-ups include it."""
+    def touches(self, folder: str) -> str:
+        """Whether the scope covers a folder, or lies below it and so is in its roll-ups."""
         related = "(startswith({folder}, {scope}) OR startswith({scope}, {folder}))".format
-        return f"({self._holds(folder, related)} AND NOT {self.covers(folder)})"
+        return self._holds(folder, related)
 
     def _holds(self, folder: str, test: Callable[..., str]) -> str:
         if self.is_everything:

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +42,12 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """While files are opened, keep Spark from starting a listing task for every single path."""
+    tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}
+    return default_settings(spark, tasks)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

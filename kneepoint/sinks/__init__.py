@@ -1,6 +1,6 @@
 """Where jobs put their results: Parquet tables that change in whole commits, and file trees."""
 
 from kneepoint.sinks.output import Output
-from kneepoint.sinks.table import Table, by_days, by_hash
+from kneepoint.sinks.table import CAMPAIGN_RANGE, Table
 
-__all__ = ["Output", "Table", "by_days", "by_hash"]
+__all__ = ["CAMPAIGN_RANGE", "Output", "Table"]

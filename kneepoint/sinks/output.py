@@ -5,8 +5,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kneepoint.execution import stored
 from kneepoint.folder import Folder
-from kneepoint.functions.sql import literal
 from kneepoint.functions.text import captured
 from kneepoint.scope import Scope
 from kneepoint.session import new_folder
@@ -25,18 +25,18 @@ class Output:
         self.spark = spark
         self.path = str(path or new_folder(spark))
 
-    def table(
-        self, name: str, key: Sequence[str] = (), partition_by: Sequence[str] = (), part: str = ""
-    ) -> Table:
+    def table(self, name: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Table:
         """Open a table, which need not exist yet."""
-        return Table(self.spark, f"{self.path}/{name}", key, partition_by, part)
+        return Table(self.spark, f"{self.path}/{name}", key, partition_by)
 
-    def store(self, name: str, rows: DataFrame, within: str = "true") -> DataFrame:
-        """Put ``rows`` in place of a table's rows ``within`` a condition, and read the table."""
-        table = self.table(name)
-        if within != "true" and table.exists():
-            rows = rows.unionByName(table.read().where(f"NOT {within}"), allowMissingColumns=True)
-        return table.replace(rows).read()
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the content of a table, and read it."""
+        return self.table(name).replace(rows).read()
+
+    def compact(self) -> None:
+        """Gather each table's commits in one. Do this now and then, while no job is writing."""
+        for name in Folder(self.spark, self.path).names_in(""):
+            self.table(name).compact()
 
     def publish(
         self,
@@ -51,46 +51,50 @@ class Output:
         previous one once it is complete. With ``into``, the files go straight below that folder
         instead and replace those of the same name.
 
-        A call for a ``scope`` rewrites that subtree where the tree is, and those files in the
-        folders above it that the tree already has. The rest stays as it is.
+        A call for a ``scope`` rewrites that subtree where the tree is, and also the files in the
+        folders above it if there is a tree already. The rest stays as it is.
 
         Nothing is deleted. Where files are rewritten in place, those that no longer belong leave
         the listing and are named in the table ``<name>_retired``.
         """
-        listing = self.table(f"{name}_files")
-        previous = listing.read() if listing.exists() else None
+        listing, earlier_root = self._listing(name), self.root(name)
         kinds = [pieces] if isinstance(pieces, DataFrame) else pieces
-        if not into and not scope.is_everything and previous is not None:
-            (into,) = previous.selectExpr("max(root)").first()
-        root = into or f"{self.path}/{name}/edition-{listing.next_number()}"
-        here = f"root = {literal(Folder(self.spark, root).path)}"
-        in_place = previous.where(here) if into and previous is not None else None
-        written = [write_files(_due(kind, scope, in_place), root) for kind in kinds]
-        files = reduce(DataFrame.union, written)
-        if in_place is None:
-            return listing.replace(files).read()
-
-        files = self.store(f"{name}_written", files)
-        rest = _located(in_place).where(f"NOT {scope.covers('folder')}")
-        files = files.union(rest.join(files, "path", "left_anti").select(files.columns))
-        retired = self.table(f"{name}_retired")
-        known = in_place.union(retired.read().where(here)) if retired.exists() else in_place
-        retired.replace(known.join(files, "path", "left_anti").select(files.columns).distinct())
-        return listing.replace(files).read()
+        edition = f"{self.path}/{name}/edition-{listing.next_number()}"
+        root = into or (not scope.is_everything and earlier_root) or edition
+        is_in_place = Folder(self.spark, root).path == earlier_root
+        is_due = scope.touches("folder") if is_in_place else scope.covers("folder")
+        due = [_located(kind).where(is_due).select(kind.columns) for kind in kinds]
+        if not is_in_place:
+            return listing.replace(_written(due, root)).read()
+        self.amend(name, due, root, outdated=_located(listing.read()).where(is_due))
+        return self.files(name)
+
+    def amend(
+        self, name: str, pieces: Sequence[DataFrame], root: str, outdated: DataFrame | None = None
+    ) -> None:
+        """Write some files of the tree at ``root``, and retire the other ``outdated`` ones."""
+        listing, files = self._listing(name), _written(pieces, root)
+        if outdated is not None:
+            files = stored(files)
+            retired = outdated.select(files.columns).join(files, "path", "left_anti")
+            self.table(f"{name}_retired", ["root", "path"]).upsert(retired, removed=files)
+        listing.upsert(files, removed=outdated)
 
     def files(self, name: str) -> DataFrame:
         """``root``, ``path`` and ``size_bytes`` of the current files of a published tree."""
-        return self.table(f"{name}_files").read()
+        return self._listing(name).read()
+
+    def root(self, name: str) -> str | None:
+        """The folder of a tree's current files, if it has any."""
+        first = self._listing(name).exists() and self.files(name).first()
+        return first.root if first else None
+
+    def _listing(self, name: str) -> Table:
+        return self.table(f"{name}_files", ["path"])
 
 
-def _due(pieces: DataFrame, scope: Scope, existing: DataFrame | None) -> DataFrame:
-    if scope.is_everything:
-        return pieces
-    due = _located(pieces).where(scope.covers("folder")).select(pieces.columns)
-    if existing is None:
-        return due
-    above = _located(pieces).where(scope.lies_below("folder")).join(existing, "path", "left_semi")
-    return due.union(above.select(pieces.columns))
+def _written(pieces: Sequence[DataFrame], root: str) -> DataFrame:
+    return reduce(DataFrame.union, [write_files(kind, root) for kind in pieces])
 
 
 def _located(files: DataFrame) -> DataFrame:

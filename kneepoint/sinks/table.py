@@ -1,37 +1,30 @@
-"""A Parquet table that changes in whole commits, so that jobs can be stopped and repeated.
+"""A Parquet folder that changes in whole commits, so that jobs can be stopped and repeated.
 
 Every write goes to a new ``commit=N`` folder and counts only once its marker exists in
-``_commits``, so a job that dies leaves the table as it was. The marker names the folders that make
-up the table, and reading is a plain scan of those. A table may be split into *parts*; a change
-then reads and rewrites only the parts that it touches. A table has one writer at a time.
+``_commits``, so a job that dies leaves the table as it was. A change stores just the rows that it
+brings and rewrites no others: of the rows with one key, those of the latest commit are current.
+Reading is a plain scan, which Spark prunes by its partition columns. A table has one writer at a
+time.
 """
 
 import json
 import re
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Sequence
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kneepoint.execution import checkpointed, without_broadcast
-from kneepoint.folder import Folder
-from kneepoint.functions.times import time_slot
-from kneepoint.session import default_settings, task_count
+from kneepoint.folder import Folder, as_pattern
+from kneepoint.session import few_listing_tasks
 
-_MARKER = re.compile(r"(\d+)-(.*)\.json")
-_SECONDS_PER_DAY = 86_400
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
-
-def by_hash(columns: Sequence[str]) -> str:
-    """Parts by a hash: as many as the session has shuffle partitions when the table is made."""
-    return f"pmod(xxhash64({', '.join(columns)}), {{parts}})"
+# A partition column that tables add themselves. Campaigns are numbered as they are set up, so the
+# running ones share few folders, while a folder for each would hold only tiny files.
+CAMPAIGN_RANGE = "campaign_range"
+_RANGE_OF_CAMPAIGN = "campaign_id div 100"
 
-
-def by_days(time: str, days: int = 1) -> str:
-    """Parts by stretches of the calendar."""
-    return time_slot(time, days * _SECONDS_PER_DAY)
+_MARKER = re.compile(r"(\d+)-(.*)\.json")
 
 
 class Table:
@@ -41,9 +34,8 @@ class Table:
     stream batch. A write whose tag is already committed does nothing.
 
     Args:
-        key: Columns that identify a row, needed for upserts. They must not be null.
+        key: Columns whose rows an upsert replaces together. They must not be null.
         partition_by: Columns that split the files into folders. They must not be null.
-        part: :func:`by_hash` or :func:`by_days` of columns that every change is addressed by.
     """
 
     def __init__(
@@ -52,28 +44,28 @@ class Table:
         path: str,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
-        part: str = "",
     ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         markers = list(filter(None, map(_MARKER.fullmatch, self._folder.names_in("_commits"))))
         self._tags = {int(marker[1]): unquote(marker[2]) for marker in markers}
-        self._written: set[str] = set()
-        self._state = {
-            "key": list(key),
-            "partition_by": list(partition_by),
-            "part": part.format(parts=task_count(spark)),
-            "folders": [],
-        }
+        self._marker = {"key": list(key), "partition_by": list(partition_by)}
         if markers:
             newest = max(marker[0] for marker in markers)
-            self._state = json.loads(self._folder.read_text(f"_commits/{newest}"))
+            self._marker = json.loads(self._folder.read_text(f"_commits/{newest}"))
 
     @property
     def version(self) -> int:
         """How many commits there have been."""
         return len(self._tags)
 
+    @property
+    def schema(self) -> StructType:
+        """The columns of the rows."""
+        if not self.exists():
+            raise FileNotFoundError(f"nothing has been committed to {self._folder.path}")
+        return StructType.fromJson(self._marker["schema"])
+
     def exists(self) -> bool:
         """Whether anything has been committed."""
         return self.version > 0
@@ -90,104 +82,87 @@ class Table:
         return number
 
     def paths(self) -> list[str]:
-        """The folders that hold the current rows, for other readers. The rest may be cleared."""
-        return [f"{self._folder.path}/{folder}" for folder in self._state["folders"]]
+        """The commit folders that still count. All others may be cleared."""
+        numbers = sorted(number for number in self._tags if number >= self._marker["since"])
+        return [f"{self._folder.path}/commit={number}" for number in numbers]
 
     def read(self) -> DataFrame:
         """The current rows."""
-        if not self.exists():
-            raise FileNotFoundError(f"nothing has been committed to {self._folder.path}")
-        return self._scan(self._state["folders"])
+        return self._current(self._scan())
 
     def read_matching(self, groups: DataFrame) -> DataFrame:
-        """The current rows that equal a row of ``groups`` in its columns."""
-        wanted = without_broadcast(groups.distinct())
-        return self._scan(self._touched(groups)).join(wanted, groups.columns, "left_semi")
-
-    def appended_by(self, tag: str) -> DataFrame:
-        """The rows that the append with this tag added."""
-        commits = {f"commit={number}" for number, own in self._tags.items() if own == tag}
-        return self._scan(f for f in self._state["folders"] if f.partition("/")[0] in commits)
-
-    def replace(self, rows: DataFrame, tag: str = "") -> "Table":
-        """Make ``rows`` the whole content."""
-        return self._commit(rows, self._state["folders"], tag)
+        """The current rows that equal a row of the stored ``groups`` in its columns."""
+        rows = self._scan()
+        if CAMPAIGN_RANGE in self._marker["partition_by"]:
+            ranges = groups.selectExpr(_RANGE_OF_CAMPAIGN).distinct().collect()
+            rows = rows.where(F.col(CAMPAIGN_RANGE).isin([number for (number,) in ranges]))
+        matching = self._current(rows).join(groups.distinct(), groups.columns, "left_semi")
+        return matching.select(self.schema.names)
+
+    def replace(self, rows: DataFrame, tag: str = "", within: str = "true") -> "Table":
+        """Make ``rows`` the whole content, or that of the keys ``within`` a condition."""
+        if within != "true" and self.exists():
+            return self.upsert(rows, tag, removed=self.read().where(within))
+        return self._commit(rows, tag, True)
 
     def append(self, rows: DataFrame, tag: str = "") -> "Table":
-        """Add ``rows``."""
-        return self._commit(rows, (), tag)
+        """Add ``rows`` to a table without a key."""
+        return self._commit(rows, tag, False)
 
-    def append_missing(self, rows: DataFrame, tag: str = "") -> "Table":
-        """Add those of ``rows`` whose key is not stored yet."""
+    def append_missing(self, rows: DataFrame, on: Sequence[str], tag: str = "") -> "Table":
+        """Add those of ``rows`` that equal no stored row in the columns ``on``."""
         if self.exists() and not self.has(tag):
-            key = self._state["key"]
-            known = self._scan(self._touched(rows)).select(key)
-            rows = rows.join(known, key, "left_anti").select(rows.columns)
+            known = self.read_matching(rows.select(*on)).select(*on)
+            rows = rows.join(known, list(on), "left_anti").select(rows.columns)
         return self.append(rows, tag)
 
-    def upsert(self, rows: DataFrame, tag: str = "") -> "Table":
-        """Store ``rows``, one per key, in place of earlier ones. They are computed only once."""
-        if self.exists() and not self.has(tag):
-            rows = checkpointed(rows)
-        return self.replace_groups(rows.select(self._state["key"]), rows, tag)
-
-    def replace_groups(
-        self, groups: DataFrame, rows: DataFrame, tag: str = "", within: str = "true"
-    ) -> "Table":
-        """Put ``rows`` in place of all rows of the ``groups`` that meet the condition ``within``.
-
-        The new rows must belong to those groups. A group without new rows vanishes.
-        """
-        if not self.exists() or self.has(tag):
-            return self.append(rows, tag)
-        touched = self._touched(groups)
-        marks = without_broadcast(groups.distinct().selectExpr("*", "true AS _is_listed"))
-        kept = self._scan(touched).join(marks, groups.columns, "left")
-        kept = kept.where(f"(_is_listed AND {within}) IS NOT TRUE").drop("_is_listed")
-        return self._commit(rows.unionByName(kept), touched, tag)
-
-    def _touched(self, rows: DataFrame) -> list[str]:
-        """The current folders of the parts that ``rows`` fall into."""
-        if not self._state["part"]:
-            return self._state["folders"]
-        parts = {f"_part={n}" for (n,) in rows.selectExpr(self._state["part"]).distinct().collect()}
-        return [folder for folder in self._state["folders"] if folder.partition("/")[2] in parts]
-
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        schema = StructType.fromJson(self._state["schema"])
-        reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
-        # Spark would start a task for every folder, which costs more than listing it.
-        with default_settings(self._spark, {_LISTING_TASKS: str(task_count(self._spark))}):
-            rows = reader.parquet(*[f"{self._folder.path}/{folder}" for folder in folders])
-        if not self._state["partition_by"]:
-            return rows.drop("commit", "_part")
-        # Partition columns come back last, and with null in place of an empty string.
-        return rows.fillna("", self._state["partition_by"]).selectExpr(*schema.names)
-
-    def _commit(self, rows: DataFrame, replaced: Collection[str], tag: str) -> "Table":
+    def upsert(self, rows: DataFrame, tag: str = "", removed: DataFrame | None = None) -> "Table":
+        """Store ``rows`` in place of those with their keys. Other keys of ``removed`` vanish."""
+        if removed is not None and self.exists():
+            place = {*self._marker["key"], *self._marker["partition_by"]} - {CAMPAIGN_RANGE}
+            gone = removed.selectExpr(*sorted(place), "true AS _removed")
+            rows = rows.unionByName(gone, allowMissingColumns=True)
+        return self._commit(rows, tag, False)
+
+    def compact(self) -> "Table":
+        """Gather the current rows in one commit, which is faster to read and plain Parquet."""
+        return self.replace(self.read()) if len(self.paths()) > 1 else self
+
+    def _scan(self) -> DataFrame:
+        schema = self.schema.add("_removed", "boolean").add("commit", "long")
+        reader = self._spark.read.schema(schema.add(CAMPAIGN_RANGE, "long"))
+        commits = map(as_pattern, self.paths())
+        with few_listing_tasks(self._spark):
+            return reader.option("basePath", self._folder.path).parquet(*commits)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        key, split_by = self._marker["key"], self._marker["partition_by"]
+        # Partition columns come back with null in place of an empty string.
+        rows = rows.fillna("", split_by) if split_by else rows
+        if key and len(self.paths()) > 1:
+            changes = rows.where(f"commit > {self._marker['since']}")
+            latest = changes.groupBy(*key).agg(F.expr("max(commit) AS _latest"))
+            is_current = "commit = coalesce(_latest, commit) AND _removed IS NULL"
+            rows = rows.join(latest, key, "left").where(is_current)
+        return rows.select(self.schema.names)
+
+    def _commit(self, rows: DataFrame, tag: str, is_whole: bool) -> "Table":
         if self.has(tag):
             return self
-        number, previous = self.next_number(), set(self._state["folders"])
-        written = self._write(rows, f"commit={number}")
-        folders = sorted(previous.difference(replaced) | written)
-        state = self._state | {"schema": rows.schema.jsonValue(), "folders": folders}
-        marker = f"_commits/{number:010d}-{quote(tag, safe='')}.json"
-        self._folder.create_text(marker, json.dumps(state))
-        self._tags[number], self._state = tag, state
-        # A long run clears up after itself. What the last two commits name stays readable.
-        for folder in self._written - previous:
-            self._folder.remove(folder)
-        self._written = self._written & previous | written
-        return self
-
-    def _write(self, rows: DataFrame, commit: str) -> set[str]:
-        part, split_by = self._state["part"], self._state["partition_by"]
-        if part:
-            rows, split_by = rows.selectExpr("*", f"{part} AS _part"), ["_part", *split_by]
+        number, columns = self.next_number(), rows.drop("_removed").schema
+        marker = self._marker
+        if is_whole or not self.exists():
+            marker = marker | {"since": number, "schema": columns.jsonValue()}
+        elif odd := set(columns.names) ^ set(self.schema.names):
+            raise ValueError(f"{self._folder.path} and the new rows differ in {sorted(odd)}")
+        split_by = marker["partition_by"]
+        if CAMPAIGN_RANGE in split_by:
+            rows = rows.withColumn(CAMPAIGN_RANGE, F.expr(_RANGE_OF_CAMPAIGN))
         if split_by:
             # Few files per folder, while adaptive execution splits a folder that dominates.
             rows = rows.hint("rebalance", *split_by)
-        rows.write.parquet(f"{self._folder.path}/{commit}", partitionBy=split_by or None)
-        if not part:
-            return {commit}
-        return {f"{commit}/{n}" for n in self._folder.names_in(commit) if n.startswith("_part=")}
+        rows.write.parquet(f"{self._folder.path}/commit={number}", partitionBy=split_by or None)
+        name = f"_commits/{number:010d}-{quote(tag, safe='')}.json"
+        self._folder.create_text(name, json.dumps(marker))
+        self._tags[number], self._marker = tag, marker
+        return self

@@ -24,7 +24,17 @@ def assert_scales(rows: DataFrame) -> None:
 
 def scans(rows: DataFrame) -> Counter:
     """How often the plan reads each input table."""
-    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
-    files = [leaves.apply(at) for at in range(leaves.size())]
-    paths = (leaf.relation().location().rootPaths().head().getName() for leaf in files)
+    paths = (scan.relation().location().rootPaths().head().getName() for scan in _scans(rows))
     return Counter(name.removesuffix(".parquet") for name in paths)
+
+
+def files_opened(rows: DataFrame, below: str) -> int:
+    """How many files below a folder the plan reads, after Spark's partition pruning."""
+    own = (scan for scan in _scans(rows) if below in str(scan.relation().location().rootPaths()))
+    return sum(scan.selectedPartitions().totalNumberOfFiles() for scan in own)
+
+
+def _scans(rows: DataFrame) -> list:
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    steps = (leaves.apply(at) for at in range(leaves.size()))
+    return [step for step in steps if step.getClass().getSimpleName() == "FileSourceScanExec"]

@@ -116,6 +116,8 @@ def add_file(folder, table: str, rows: list[dict]) -> None:
     parts.mkdir(parents=True, exist_ok=True)
     name = f"part-{len(list(parts.iterdir()))}.parquet"
     pq.write_table(pa.Table.from_pylist(rows, arrow_schema(table)), parts / name)
+    # Streams take files in the order of their times, which must therefore differ.
+    os.utime(parts / name, (0, START.timestamp() + len(list(parts.iterdir()))))
 
 
 def write_tables(folder, **rows: list[dict]) -> str:

@@ -4,7 +4,7 @@ import pytest
 
 from kneepoint.plans import comparisons, reports
 from kneepoint.schema import CURVE
-from kneepoint.sinks import Table
+from kneepoint.sinks import Output, Table
 from kneepoint.sources.tree import ReportTree
 from tests.support.compare import assert_matches_definition, assert_same_rows, records
 from tests.support.rows import (
@@ -131,6 +131,56 @@ def test_retracted_runs_leave_the_tables_as_a_rebuild_would(spark, tables, out):
         assert column(stored(spark, out, "summaries"), "max_iops") == [50, 70, 200]
 
 
+def report_of(spark, output_dir: str) -> tuple:
+    """The points, the summaries and the listed files of a stored report."""
+    on_disk = published(spark, output_dir, "report")
+    listed = column(Output(spark, output_dir).files("report"), "path")
+    rows = (sorted(map(str, stored(spark, output_dir, name))) for name in ("points", "summaries"))
+    return *rows, {path: on_disk[path] for path in listed}
+
+
+def test_retracting_from_a_stored_report_equals_a_rebuild_wherever_it_stops(
+    spark, tables, out, tmp_path, stop_at
+):
+    retest = report_file(run_folder(200, "20250302-100000"), "result.csv", "iops,resp_time\n300,4")
+    files = [*RESULT_FILES[:-1], RESULT_FILES[0] | {"campaign_id": 2}]
+    spoiled = [retest, RESULT_FILES[-1]]
+    renamed = tables(report_files=files + [f | {"folder": f["folder"] + ".old"} for f in spoiled])
+    reports.create_report(spark, tables(report_files=files + spoiled), out, thresholds=[1.5])
+    reports.create_report(spark, renamed, str(tmp_path / "rebuilt"), thresholds=[1.5])
+    rebuilt = report_of(spark, str(tmp_path / "rebuilt"))
+
+    for table in ("report_files", "points"):
+        stop_at(table)
+        with pytest.raises(InterruptedError):
+            reports.retract_excluded_runs(spark, renamed, out)
+        assert column(stored(spark, out, "summaries"), "max_iops") == [50, 200, 200]
+    reports.retract_excluded_runs(spark, renamed, out)
+    assert report_of(spark, out) == rebuilt
+    assert len(stored(spark, out, "report_retired")) == 3
+    change = spark.read.parquet(Output(spark, out).table("points").paths()[-1])
+    assert column(change.where("iops IS NOT NULL"), "iops") == [100, 200]
+
+    finished = read_tree(out)
+    again = reports.retract_excluded_runs(spark, renamed, out).where("cutoff_ms = 1")
+    assert column(again, "max_iops_before") == [70, 300]
+    assert read_tree(out) == finished
+    reports.create_report(spark, renamed, out, scope=OTHER_FOLDER, thresholds=[1.5])
+    assert report_of(spark, out) == rebuilt
+
+
+def test_a_report_of_another_kind_or_with_other_thresholds_is_left_alone(spark, tables, out):
+    source = tables(report_files=RESULT_FILES, run_results=curve((1, 1)))
+    reports.create_scenario_report(spark, source, f"{out}/scenarios")
+    reports.create_report(spark, source, f"{out}/files")
+    before = read_tree(out)
+    with pytest.raises(ValueError, match="another kind"):
+        reports.retract_excluded_runs(spark, source, f"{out}/scenarios")
+    with pytest.raises(ValueError, match="thresholds"):
+        reports.create_report(spark, source, f"{out}/files", scope=OTHER_FOLDER, thresholds=[9])
+    assert read_tree(out) == before
+
+
 def test_scenario_report_stores_points_by_condition_and_the_peak_in_full(spark, tables, out):
     nodes = [{"node": "01", "cpu": 80.0, "storage_iops": 1.0, "cache_hit": None, "disk_util": 5.0}]
     runs = curve((100, 1), (200, 3), nodes=nodes, breakdown={"disk_latency": 2})
