@@ -44,7 +44,7 @@ _FITS_RUN_FOLDER = (
 
 
 def consolidate(
-    recorded: DataFrame | None, files: DataFrame, raw: DataFrame, campaigns: DataFrame
+    recorded: DataFrame | None, files: DataFrame, raw: DataFrame | None, campaigns: DataFrame
 ) -> DataFrame:
     """One row per run of the ``recorded`` ledger, the ``files`` and the assembled ``raw`` runs.
 
@@ -71,9 +71,10 @@ def consolidate(
     published = published_lines(files).where(_FITS_RUN_FOLDER)
     stages = [
         _candidates(tree_runs(files).withColumns(lowered), "result_file", "0", from_csv),
-        _candidates(raw, "raw", "0", from_raw),
         _candidates(published.withColumns(lowered), "published", "row_no", from_csv),
     ]
+    if raw is not None:
+        stages.append(_candidates(raw, "raw", "0", from_raw))
     if recorded is not None:
         own = {name: name for name in [*_RECORD, "loaded_at", *STORAGE_SIDE]}
         own["node_figures"] = figures_of_nodes(LEDGER_COUNTERS)

@@ -54,7 +54,7 @@ def stream_table(spark: SparkSession, source: Source, name: str, **options: str)
     if isinstance(source, list | tuple) and len(source) == 1:
         (source,) = source
     if not isinstance(source, str | PathLike):
-        raise TypeError("a stream reads one folder of tables or a mapping of streaming frames")
+        raise TypeError("a stream reads one folder of tables, report trees or streaming frames")
     # File streams refuse the path of a single file, but follow a pattern to a file or a folder.
     pattern = f"{source}/{name}[.]parquet"
     return spark.readStream.schema(TABLES[name]).options(**options).parquet(pattern)

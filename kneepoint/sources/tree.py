@@ -1,7 +1,7 @@
 """Report trees on a file system, presented as the input tables so that every job can read them."""
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +19,23 @@ from kneepoint.schema import FILE, LATENCY_LOG, PATTERN_FILE, SETTINGS_FILE, TAB
 from kneepoint.settings import CAMPAIGN_DEFAULTS
 from kneepoint.sources import logs, results, walk
 from kneepoint.sources.ledger import consolidate
+from kneepoint.sources.lines import read_lines
 from kneepoint.sources.tables import as_input_table
 
 _SUBTREE = re.compile(f"/({layout.RATIO_FOLDER}(?:/{layout.SCENARIO})?)$")
 _CAMPAIGN_PREFIX = r"\Acampaign-(-?[0-9]{1,18})/"
 _EXPORTED_CAMPAIGN = f"bigint(nullif({captured('path', _CAMPAIGN_PREFIX)}, ''))"
-_IS_NODE_LOG = "file_name LIKE '%sysstat%.log'"
-_IS_LATENCY_LOG = f"file_name = {literal(LATENCY_LOG)}"
+
+# For each table of lines, a glob for the names of its files and what marks a sample in them.
+_LOGS = {
+    "node_log_lines": ("*sysstat*.log", logs.NODE_SAMPLE_MARK),
+    "latency_log_lines": (LATENCY_LOG, logs.LATENCY_SAMPLE_MARK),
+}
+TABLE_OF_FILE = f"""CASE
+    WHEN file_name LIKE '%sysstat%.log' THEN 'node_log_lines'
+    WHEN file_name = {literal(LATENCY_LOG)} THEN 'latency_log_lines'
+    ELSE 'report_files'
+END"""
 
 
 class ReportTree:
@@ -33,8 +43,8 @@ class ReportTree:
 
     A campaign's settings are read from ``settings.json`` in its root, where lines starting with
     ``#`` are comments, and otherwise take their defaults. The ledger is made from the result files,
-    the raw output and the published curves. Each root is listed once, on first use, so all tables
-    show the same files.
+    the raw output and the published curves. Logs are read by Spark's text source. All other files
+    are listed once, on first use.
 
     Args:
         roots: Campaign roots, numbered from 1 in this order. A ratio folder or a scenario folder
@@ -55,23 +65,33 @@ class ReportTree:
     ) -> None:
         if not roots:
             raise ValueError("a report tree needs a root")
-        self._roots = roots
+        self.roots = roots
         self._pattern_file = pattern_file
         self._retest_list = retest_list
         self._tables = dict(tables or {})
         self._ledger: DataFrame | None = None
-        self._listings: dict[int, DataFrame] = {}
+        self._listing: DataFrame | None = None
 
     def __repr__(self) -> str:
-        return f"ReportTree{tuple(map(str, self._roots))}"
+        return f"ReportTree{tuple(map(str, self.roots))}"
 
     def was_given(self, name: str) -> bool:
         """Whether a table comes from a frame, rather than from the files."""
         return name in self._tables
 
+    def relisted(self) -> "ReportTree":
+        """The same trees, as they are from now on."""
+        lists = {"pattern_file": self._pattern_file, "retest_list": self._retest_list}
+        return ReportTree(*self.roots, **lists, tables=self._tables)
+
+    def holds(self, spark: SparkSession, path: str) -> bool:
+        """Whether a path lies below one of the roots."""
+        roots = tuple(f"{Folder(spark, root).path}/" for root in self.roots)
+        return Folder(spark, path).path.startswith(roots)
+
     def subtrees(self, spark: SparkSession) -> dict[int, str]:
         """By campaign the folder that its root stands for, or nothing if all trees are whole."""
-        starts = {n: _split(Folder(spark, root))[1] for n, root in enumerate(self._roots, 1)}
+        starts = {n: _split(Folder(spark, root))[1] for n, root in enumerate(self.roots, 1)}
         return starts if any(starts.values()) else {}
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
@@ -80,11 +100,9 @@ class ReportTree:
             case _ if name in self._tables:
                 return self._tables[name]
             case "report_files":
-                return self._files(spark).where(f"NOT ({_IS_NODE_LOG} OR {_IS_LATENCY_LOG})")
-            case "node_log_lines":
-                return self._lines(spark, _IS_NODE_LOG, logs.NODE_SAMPLE_MARK)
-            case "latency_log_lines":
-                return self._lines(spark, _IS_LATENCY_LOG, logs.LATENCY_SAMPLE_MARK)
+                return self._files(spark).where(f"{TABLE_OF_FILE} = 'report_files'")
+            case "node_log_lines" | "latency_log_lines":
+                return as_input_table(self.lines(spark, name), name)
             case "pattern_files":
                 lists = self._retest_lists(spark)
                 return lists.selectExpr("campaign_id", "received_at AS saved_at", "file_text")
@@ -94,6 +112,34 @@ class ReportTree:
                 return self._runs(spark)
         return spark.createDataFrame([], TABLES[name])
 
+    def listing(self, spark: SparkSession) -> DataFrame:
+        """Every file's key, ``root``, ``path``, ``size_bytes`` and ``modified_us``."""
+        if self._listing is None:
+            frames = []
+            for number, root, start in self._starts(spark):
+                found = checkpointed(walk.list_files(spark, root, start))
+                exported = found.selectExpr(f"count(DISTINCT {_EXPORTED_CAMPAIGN})")
+                if len(self.roots) > 1 and exported.first()[0] > 1:
+                    raise ValueError(f"{root} holds several campaigns; name each one's own folder")
+                frames.append(self._keyed(found, number).withColumn("root", F.lit(root)))
+            self._listing = reduce(DataFrame.union, frames)
+        return self._listing
+
+    def lines(
+        self, spark: SparkSession, name: str, only: Sequence[tuple[str, str]] | None = None
+    ) -> DataFrame:
+        """A table of log lines with ``is_ended``, of all logs or ``only`` some by root and path."""
+        frames = []
+        for number, root, start in self._starts(spark):
+            starts = [start] if only is None else {path for own, path in only if own == root}
+            frames.append(self._keyed(read_lines(spark, root, list(starts), *_LOGS[name]), number))
+        # Log lines carry no time. Samples come once a second from the start of their run.
+        began_at = f"coalesce({time_of(layout.run_parts()['stamp'])}, received_at)"
+        logged_at = f"{began_at} + make_dt_interval(0, 0, 0, marked_before) AS logged_at"
+        return reduce(DataFrame.union, frames).selectExpr(
+            *FILE, "line_no", logged_at, "received_at", "line_text", "is_ended"
+        )
+
     def _runs(self, spark: SparkSession) -> DataFrame:
         if self._ledger is None:
             names = ("report_files", "latency_log_lines", "node_log_lines", "campaigns")
@@ -109,63 +155,32 @@ class ReportTree:
             saved_at = F.lit(only.saved_at.isoformat()).cast("timestamp_ntz")
             shared = {"received_at": saved_at, "file_text": F.lit(only.file_text)}
             return self._campaigns(spark).withColumns(shared)
-        lone = [n for n, root in enumerate(self._roots, 1) if Folder(spark, root).is_file()]
+        lone = [n for n, root in enumerate(self.roots, 1) if Folder(spark, root).is_file()]
         is_list = (F.col("file_name") == self._pattern_file) | F.col("campaign_id").isin(lone)
         return self._files(spark).where("folder = ''").where(is_list)
 
-    def _listing(self, spark: SparkSession, number: int, root: str, start: str) -> DataFrame:
-        if number not in self._listings:
-            listing = checkpointed(walk.list_files(spark, root, start))
-            exported = listing.selectExpr(f"count(DISTINCT {_EXPORTED_CAMPAIGN})")
-            if len(self._roots) > 1 and exported.first()[0] > 1:
-                raise ValueError(f"{root} holds several campaigns; name each one's own folder")
-            self._listings[number] = listing
-        return self._listings[number]
-
-    def _placed(
-        self,
-        spark: SparkSession,
-        read: Callable[[DataFrame, str], DataFrame],
-        columns: Sequence[str],
-    ) -> DataFrame:
-        """What ``read`` makes of each root's listing, keyed by campaign, folder and file name."""
-        frames = []
-        for number, given in enumerate(self._roots, 1):
+    def _starts(self, spark: SparkSession) -> Iterator[tuple[int, str, str]]:
+        """Each tree's number and root, and the path below it that was given."""
+        for number, given in enumerate(self.roots, 1):
             folder = Folder(spark, given)
             if not folder.exists():
                 raise FileNotFoundError(f"there is no report tree at {folder.path}")
-            root, start = _split(folder)
-            campaign = _EXPORTED_CAMPAIGN if len(self._roots) == 1 else "bigint(NULL)"
-            inside = f"regexp_replace(path, {literal(_CAMPAIGN_PREFIX)}, '')"
-            frames.append(
-                read(self._listing(spark, number, root, start), root).selectExpr(
-                    f"coalesce({campaign}, {number}) AS campaign_id",
-                    f"{captured(inside, '(?s)(.*)/')} AS folder",
-                    "substring_index(path, '/', -1) AS file_name",
-                    f"{as_clock_time('timestamp_micros(modified_us)')} AS received_at",
-                    *columns,
-                )
-            )
-        return reduce(DataFrame.union, frames)
-
-    def _files(self, spark: SparkSession) -> DataFrame:
-        text = "try_validate_utf8(string(file_bytes)) AS file_text"
-        return self._placed(
-            spark,
-            lambda listing, root: listing.withColumn("file_bytes", walk.file_bytes(root)),
-            ["size_bytes", text, "file_bytes"],
+            yield number, *_split(folder)
+
+    def _keyed(self, rows: DataFrame, number: int) -> DataFrame:
+        """Add campaign, folder, file name and ``received_at`` to rows from one root's files."""
+        campaign = _EXPORTED_CAMPAIGN if len(self.roots) == 1 else "bigint(NULL)"
+        inside = f"regexp_replace(path, {literal(_CAMPAIGN_PREFIX)}, '')"
+        return rows.selectExpr(
+            f"coalesce({campaign}, {number}) AS campaign_id",
+            f"{captured(inside, '(?s)(.*)/')} AS folder",
+            "substring_index(path, '/', -1) AS file_name",
+            f"{as_clock_time('timestamp_micros(modified_us)')} AS received_at",
+            "*",
         )
 
-    def _lines(self, spark: SparkSession, is_wanted: str, sample_mark: str) -> DataFrame:
-        def read(listing: DataFrame, root: str) -> DataFrame:
-            named = listing.selectExpr("*", "substring_index(path, '/', -1) AS file_name")
-            return walk.read_lines(named.where(is_wanted), root, sample_mark)
-
-        # Log lines carry no time. Samples come once a second from the start of their run.
-        began_at = f"coalesce({time_of(layout.run_parts()['stamp'])}, received_at)"
-        logged_at = f"{began_at} + make_dt_interval(0, 0, 0, marked_before) AS logged_at"
-        lines = self._placed(spark, read, ["line_no", "marked_before", "line_text"])
-        return lines.selectExpr(*FILE, "line_no", logged_at, "received_at", "line_text")
+    def _files(self, spark: SparkSession) -> DataFrame:
+        return with_contents(self.listing(spark))
 
     def _campaigns(self, spark: SparkSession) -> DataFrame:
         schema = StructType.fromDDL(TABLES["campaigns"])
@@ -186,6 +201,14 @@ class ReportTree:
         return found.join(given, "campaign_id", "left").select("campaign_id", *settings)
 
 
+def with_contents(listing: DataFrame) -> DataFrame:
+    """Listed files as rows of ``report_files``, which also have their ``file_bytes``."""
+    text = "try_validate_utf8(string(file_bytes)) AS file_text"
+    return listing.withColumn("file_bytes", walk.file_bytes()).selectExpr(
+        *FILE, "received_at", "size_bytes", text, "file_bytes"
+    )
+
+
 def _split(given: Folder) -> tuple[str, str]:
     """The root that a path belongs to, and the rest of the path."""
     if given.is_file():

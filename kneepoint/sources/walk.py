@@ -1,25 +1,20 @@
-"""Listing and reading a tree of many small files on the executors.
+"""Listing a tree of many small files, and fetching them whole, on the executors.
 
-Spark's file sources keep every path of a tree in one process and skip empty files. A fleet's report
-trees have too many files for the first, and an empty result file is a finding, not nothing.
+Spark's file sources skip empty files and those whose names start with a dot or an underscore. In a
+report tree an empty result file is a finding, and exports must list every file.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
-from io import BufferedReader
+from collections.abc import Iterable, Iterator
+from functools import cache, partial
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kneepoint.execution import without_broadcast
-from kneepoint.functions.sql import ROWS_BEFORE, literal, over
 from kneepoint.session import task_count
 from kneepoint.tasks import batches_of, open_root, rows_of
 
-BYTES_PER_RANGE = 1 << 20
-
 _BYTES_PER_BATCH = 1 << 24
 
 # Campaign, ratio and scenario folders are dealt out anew; below that, a task lists on its own.
@@ -41,53 +36,25 @@ def list_files(spark: SparkSession, root: str, start: str = "") -> DataFrame:
     return entries.where("is_file").drop("is_file")
 
 
-def file_bytes(root: str) -> Column:
-    """The content of the file at ``path``. Spark reads only the files that a query still needs."""
-    return _contents(root, lambda file: file.read(), "path")
-
-
-def read_lines(
-    files: DataFrame, root: str, mark: str, bytes_per_range: int = BYTES_PER_RANGE
-) -> DataFrame:
-    """The numbered lines of listed files, each with the count of earlier lines that hold ``mark``.
-
-    Python only fetches byte ranges; Spark splits and numbers them. All but the last range of a long
-    file are counted first, which tells each range where its numbering starts.
-    """
-    place = ["path", "start"]
-    starts = f"explode(sequence(0L, size_bytes - 1, {bytes_per_range}L)) AS start"
-    ranges = files.where("size_bytes > 0").selectExpr("*", starts)
-
-    def with_lines(rows: DataFrame) -> DataFrame:
-        content = _contents(root, partial(_whole_lines, size=bytes_per_range), *place)
-        marked = f"transform(lines, (line, n) -> if(contains(line, {literal(mark)}), n + 1, NULL))"
-        return (
-            rows.repartition(task_count(files.sparkSession), *place)
-            .withColumn("lines", F.split(F.make_valid_utf8(content.cast("string")), "\n"))
-            .withColumn("marks", F.expr(f"array_compact({marked})"))
-        )
-
-    counts = with_lines(ranges.where(f"start + {bytes_per_range} < size_bytes")).selectExpr(
-        *place, "array_size(lines) AS lines", "array_size(marks) AS marks"
-    )
-    earlier = over(["path"], ["start"], ROWS_BEFORE)
-    before = [f"coalesce(sum({name}) {earlier}, 0) AS {name}_before" for name in ("lines", "marks")]
-    placed = ranges.join(without_broadcast(counts), place, "left")
-    # The lines up to each marked one have the same number of marks before them.
-    stretches = """zip_with(array_prepend(marks, 0), array_append(marks, array_size(lines)),
-        (first, end) -> struct(first AS first, slice(lines, first + 1, end - first) AS lines))"""
-    return (
-        with_lines(placed.selectExpr(*place, "modified_us", *before))
-        .selectExpr("* EXCEPT (lines, marks)", f"posexplode({stretches}) AS (stretch_no, stretch)")
-        .selectExpr("* EXCEPT (stretch)", "stretch.first", "posexplode(stretch.lines) AS (n, text)")
-        .selectExpr(
-            "path",
-            "modified_us",
-            "int(lines_before + first + n + 1) AS line_no",
-            "marks_before + stretch_no AS marked_before",
-            "text AS line_text",
-        )
-    )
+def file_bytes() -> Column:
+    """The content of the file at ``path`` below ``root``, fetched only if a query needs it."""
+
+    @F.arrow_udf("binary")
+    def contents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        opened = cache(open_root)
+        for batch in batches:
+            found, size = [], 0
+            for place in batch.to_pylist():
+                if size >= _BYTES_PER_BATCH:
+                    yield pa.array(found, pa.binary())
+                    found, size = [], 0
+                system, base = opened(place["root"])
+                with system.open_input_file(f"{base}/{place['path']}") as file:
+                    found.append(file.read())
+                size += len(found[-1])
+            yield pa.array(found, pa.binary())
+
+    return contents(F.struct("root", "path"))
 
 
 def _expand_folders(
@@ -113,35 +80,3 @@ def _expand_folders(
                     yield inside, found.is_file, found.size, (found.mtime_ns or 0) // 1000
 
     return batches_of(entries(), _ENTRY_ARROW)
-
-
-def _contents(root: str, read: Callable[..., bytes | None], *columns: str) -> Column:
-    """What ``read`` takes from each file, given the further columns, in batches of bounded size."""
-
-    @F.arrow_udf("binary")
-    def contents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        system, base = open_root(root)
-        for batch in batches:
-            found, size = [], 0
-            for row in batch.to_pylist():
-                if size >= _BYTES_PER_BATCH:
-                    yield pa.array(found, pa.binary())
-                    found, size = [], 0
-                with system.open_input_file(f"{base}/{row.pop('path')}") as file:
-                    found.append(read(file, **row))
-                size += len(found[-1] or b"")
-            yield pa.array(found, pa.binary())
-
-    return contents(F.struct(*columns))
-
-
-def _whole_lines(file: pa.NativeFile, start: int, size: int) -> bytes | None:
-    """The lines that begin within a byte range, without the last line feed; None if none does."""
-    with BufferedReader(file) as stream:
-        if start > 0:
-            stream.seek(start - 1)
-            stream.readline(size + 1)
-        content = stream.read(start + size - stream.tell())
-        if content and not content.endswith(b"\n"):
-            content += stream.readline()
-    return content.removesuffix(b"\n") if content else None

@@ -5,8 +5,9 @@ import pytest
 
 from kneepoint.plans import campaigns, curves, ingest, reports, trees
 from kneepoint.schema import LATENCY_LOG
+from kneepoint.session import default_settings
 from kneepoint.sinks import Output
-from kneepoint.sources import walk
+from kneepoint.sources.lines import read_lines
 from kneepoint.sources.tree import ReportTree
 from tests.support.compare import assert_same_rows, records
 from tests.support.rows import (
@@ -91,13 +92,19 @@ def test_a_retest_list_is_given_by_its_path(spark, root, tmp_path):
         assert plan.collect() == [("rand-bs4k-read0", "max")]
 
 
-def test_a_long_log_is_read_in_ranges(spark, tmp_path):
-    lines = [f"{'é' * (number % 23)}{'%' * (number % 2)}" for number in range(200)]
-    base = f"file:{write_tree(tmp_path, {'a.log': '\n'.join(lines)})}"
-    found = walk.read_lines(walk.list_files(spark, base), base, "%", bytes_per_range=16)
-    assert sorted(found.select("line_no", "marked_before", "line_text").collect()) == [
-        (at + 1, at // 2, line) for at, line in enumerate(lines)
-    ]
+def test_a_long_log_is_numbered_across_the_splits_of_the_text_source(spark, tmp_path):
+    lines = [f"{'é\r' * (number % 23)}{'%' * (number % 2)}" for number in range(200)]
+    files = {"a b/+100%.log": "\n".join(lines), "b.log": "only\n", "b.txt": "no", "c.log": ""}
+    root = f"file:{write_tree(tmp_path / '{odd} [name]', files)}"
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "48"}):
+        found = read_lines(spark, root, [""], "*.log", "%").drop("modified_us")
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        assert sorted(found.collect()) == [
+            *(("a b/+100%.log", at + 1, line, at // 2, at < 199) for at, line in enumerate(lines)),
+            ("b.log", 1, "only", 0, True),
+        ]
+    assert "FileScan text" in plan
+    assert "Python" not in plan and "Arrow" not in plan
 
 
 def test_an_exported_ledger_gives_the_same_report_from_its_tree(spark, lab, tmp_path):
