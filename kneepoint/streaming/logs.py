@@ -1,7 +1,7 @@
-"""Live views of the storage side while its log lines arrive.
+"""Live views of the storage side while its log lines arrive, as rows or in report trees.
 
-No line is kept in stream state. Parsed samples are appended to a table that is split by day, and
-each batch recomputes just the minutes, spans or seconds that it touches, however late it comes.
+No line is kept in stream state, and none is ever too late. Means and counts are merged from the
+partials of :mod:`~kneepoint.streaming.totals`, so a batch reads no earlier line.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +12,10 @@ from kneepoint.functions.sql import aliased, literal
 from kneepoint.functions.times import slot_start
 from kneepoint.schema import FILE, FOLDER, LEDGER_COUNTERS
 from kneepoint.settings import THRESHOLDS
-from kneepoint.sinks import by_days
+from kneepoint.sinks import CAMPAIGN_RANGE
 from kneepoint.sources import Source, logs
 from kneepoint.streaming.runner import Stream, StreamOptions
+from kneepoint.streaming.totals import Timeline, Totals
 
 _LINE = [*FILE, "line_no"]
 _SLOT_SECONDS = 10
@@ -34,13 +35,19 @@ def stream_node_stats(
         *_LINE, "node", f"{slot_start('logged_at', 60)} AS minute_start", *LEDGER_COUNTERS
     )
     figures = {
-        "active_samples": "count(*)",
-        **{name: f"avg({name})" for name in LEDGER_COUNTERS},
-        "max_cpu": "max(cpu)",
+        "active_samples": ("count", "1"),
+        **{name: ("avg", name) for name in LEDGER_COUNTERS},
+        "max_cpu": ("max", "cpu"),
     }
-    active = filter_here(samples, "storage_iops IS DISTINCT FROM 0")
     group = [*FOLDER, "node", "minute_start"]
-    return stream.keep_aggregated(active, "minutes", group, figures, by_days("minute_start"))
+    totals = Totals(stream, "partials", group, "minute_start", figures)
+    minutes = stream.output.table("minutes", group, [CAMPAIGN_RANGE])
+
+    def store(batch: DataFrame, tag: str) -> None:
+        minutes.upsert(totals.of(totals.add(stream.held(batch), tag)), tag)
+
+    active = filter_here(samples, "storage_iops IS DISTINCT FROM 0")
+    return stream.run(active, "append", store, minutes)
 
 
 def stream_latency_breaches(
@@ -59,26 +66,31 @@ def stream_latency_breaches(
     """
     stream = Stream(spark, source, output_dir, options)
     span = [*FOLDER, "span_start"]
-    received = stream.output.table("received", part=by_days("slot"))
-    breaches = stream.output.table("breaches", span, part=by_days("span_start"))
-    figures = {
-        "samples": "count(*)",
-        "slow_samples": f"count_if(storage_latency > {literal(threshold)})",
-        "mean_latency": "avg(storage_latency)",
-        "max_latency": "max(storage_latency)",
+    per_slot = {
+        "samples": ("count", "1"),
+        "slow_samples": ("count_if", f"storage_latency > {literal(threshold)}"),
+        "total_latency": ("sum", "storage_latency"),
+        "max_latency": ("max", "storage_latency"),
+    }
+    per_span = {
+        "samples": "sum(samples)",
+        "slow_samples": "sum(slow_samples)",
+        "mean_latency": "sum(total_latency) / sum(samples)",
+        "max_latency": "max(max_latency)",
     }
+    totals = Totals(stream, "partials", [*FOLDER, "slot"], "slot", per_slot)
+    breaches = stream.output.table("breaches", span, [CAMPAIGN_RANGE])
     reach = _SLOTS_PER_SPAN - 1
     spans_of_slot = f"{_slots_around(-reach, 0)} AS span_start"
 
     def store(batch: DataFrame, tag: str) -> None:
-        slots = received.append(batch, tag).appended_by(tag).select(*FOLDER, "slot").distinct()
+        slots = totals.add(stream.held(batch), tag)
         needed = slots.selectExpr(*FOLDER, f"{_slots_around(-reach, reach)} AS slot")
         found = (
-            received.read_matching(needed)
-            .distinct()
+            totals.of(stream.held(needed.distinct()))
             .selectExpr("*", spans_of_slot)
             .groupBy(*span)
-            .agg(*map(F.expr, aliased(figures)))
+            .agg(*map(F.expr, aliased(per_span)))
             .where(f"slow_samples >= {min_slow_samples}")
         )
         touched = without_broadcast(slots.selectExpr(*FOLDER, spans_of_slot))
@@ -97,22 +109,35 @@ def stream_latency_with_node_load(
     *,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Append to the table ``pairs`` each latency sample with the node samples of its second."""
+    """Append to the table ``pairs`` each latency sample with the node samples of its second.
+
+    Either side may come first, so samples wait in the table ``received``. A batch opens only those
+    earlier batches that reach up to its own seconds.
+    """
     stream = Stream(spark, source, output_dir, options)
     load = ["cpu", "storage_iops", "disk_util"]
     second = [*FOLDER, "logged_at"]
     latency_line, node_line = ["latency_file", "latency_line_no"], ["node_file", "node_line_no"]
     key = [*FOLDER, *latency_line, *node_line]
-    received = stream.output.table("received", part=by_days("logged_at"))
-    pairs = stream.output.table("pairs", key, part=by_days("logged_at"))
+    received = Timeline(stream.output, "received", "logged_at")
+    pairs = stream.output.table("pairs", partition_by=[CAMPAIGN_RANGE])
 
     def store(batch: DataFrame, tag: str) -> None:
-        seconds = received.append(batch, tag).appended_by(tag).select(second)
-        samples = received.read_matching(seconds)
-        latencies = samples.where("node IS NULL").select(*second, *latency_line, "storage_latency")
-        nodes = samples.where("node IS NOT NULL").select(*second, *node_line, "node", *load)
-        found = latencies.distinct().join(nodes.distinct(), second)
-        pairs.append_missing(found.select(*key, "logged_at", "storage_latency", "node", *load), tag)
+        arrived = stream.held(batch.distinct())
+        seconds = stream.held(arrived.select(second).distinct())
+        samples = arrived.withColumn("is_new", F.lit(True))
+        if received.exists():
+            earlier = received.matching(seconds).withColumn("is_new", F.lit(False))
+            copies = samples.unionByName(earlier).groupBy(*arrived.columns)
+            samples = stream.held(copies.agg(F.expr("every(is_new) AS is_new")))
+        latencies = samples.where("node IS NULL").selectExpr(
+            *second, *latency_line, "storage_latency", "is_new AS is_new_latency"
+        )
+        nodes = samples.where("node IS NOT NULL").drop(*latency_line, "storage_latency")
+        found = latencies.join(nodes, second).where("is_new OR is_new_latency")
+        # Samples stop being new only once their pairs are safe.
+        pairs.append(found.select(*key, "logged_at", "storage_latency", "node", *load), tag)
+        received.append(samples.where("is_new").drop("is_new"), seconds, tag)
 
     def named(samples: DataFrame, line: list[str]) -> DataFrame:
         renamed = samples.withColumnsRenamed(dict(zip(["file_name", "line_no"], line)))

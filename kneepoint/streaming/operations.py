@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kneepoint.functions.numeric import SUCCEEDED
-from kneepoint.functions.sql import ROWS_SO_FAR, over
+from kneepoint.functions.sql import ROWS_SO_FAR, aliased, over
 from kneepoint.functions.times import slot_start
 from kneepoint.operators.notifications import route
-from kneepoint.schema import SWEEP, SWEEP_TARGET
-from kneepoint.sinks import by_days, by_hash
-from kneepoint.sources import Source, read_table
+from kneepoint.schema import SWEEP_TARGET
+from kneepoint.sinks import CAMPAIGN_RANGE
+from kneepoint.sources import Source
 from kneepoint.streaming.runner import Stream, StreamOptions
+from kneepoint.streaming.state import first_deliveries
+from kneepoint.streaming.totals import Totals
 
 _STATUS_AFTER = """CASE message_type
     WHEN 'START' THEN 'running'
@@ -31,30 +33,27 @@ def stream_retry_alerts(
     """Queue an alert in the table ``outbox`` as soon as a load has used up its retry budget.
 
     It is a warning, and for the unthrottled run, which a sweep cannot do without, an error too.
-    The table ``failures`` keeps the failed attempts.
+    Stream state is a bit for each failed attempt, and their count per load.
     """
     stream = Stream(spark, source, output_dir, options)
     key = [*SWEEP_TARGET, "alert_type", "service"]
-    failures = stream.output.table("failures", part=by_hash(SWEEP))
-    outbox = stream.output.table("outbox", key, partition_by=["service"])
+    outbox = stream.output.table("outbox", partition_by=["service", CAMPAIGN_RANGE])
     types = "if(target_iops = 'max', array('WARNING', 'ERROR'), array('WARNING'))"
 
     def store(batch: DataFrame, tag: str) -> None:
-        touched = failures.append(batch, tag).appended_by(tag).select(SWEEP_TARGET)
-        budgets = read_table(spark, source, "campaigns").select("campaign_id", "max_retry")
+        budgets = stream.lookup("campaigns").select("campaign_id", "max_retry")
         alerts = (
-            failures.read_matching(touched)
-            .groupBy(*SWEEP_TARGET)
-            .agg(F.expr("count(DISTINCT run_id) AS failures"))
+            stream.held(batch)
             .join(budgets, "campaign_id")
             .where("failures >= max_retry")
             .selectExpr(*SWEEP_TARGET, f"explode({types}) AS alert_type")
         )
-        deliveries = route(alerts, read_table(spark, source, "channels"), "alert_type")
-        outbox.append_missing(deliveries.select(*key, "address"), tag)
+        deliveries = route(alerts, stream.lookup("channels"), "alert_type")
+        outbox.append_missing(stream.held(deliveries.select(*key, "address")), key, tag)
 
-    failed = stream.read("run_results").where(f"NOT {SUCCEEDED}")
-    return stream.run(failed.select("run_id", *SWEEP_TARGET), "append", store, outbox)
+    failed = stream.read("run_results").where(f"NOT {SUCCEEDED}").select("run_id", *SWEEP_TARGET)
+    by_target = first_deliveries(failed, "run_id").groupBy(*SWEEP_TARGET)
+    return stream.run(by_target.agg(F.expr("count(*) AS failures")), "update", store, outbox)
 
 
 def stream_campaign_status(
@@ -64,7 +63,10 @@ def stream_campaign_status(
     *,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Keep the table ``status`` current: which campaigns run, pause, have finished or aborted."""
+    """Keep the table ``status`` current: which campaigns run, pause, have finished or aborted.
+
+    Stream state is a bit for each message and one row per campaign, so a batch reads no table.
+    """
     stream = Stream(spark, source, output_dir, options)
     messages = stream.read("messages").selectExpr(
         "message_id", "campaign_id", "sent_at", "upper(message_type) AS message_type"
@@ -78,8 +80,9 @@ def stream_campaign_status(
         **{name: f"count_if(message_type = '{kind}')" for name, kind in counted.items()},
         "last_message_at": "max(sent_at)",
     }
-    group = ["campaign_id"]
-    return stream.keep_aggregated(messages, "status", group, figures, by_hash(group))
+    by_campaign = first_deliveries(messages, "message_id").groupBy("campaign_id")
+    status = stream.output.table("status", ["campaign_id"], [CAMPAIGN_RANGE])
+    return stream.keep_current(by_campaign.agg(*map(F.expr, aliased(figures))), status)
 
 
 def stream_test_sessions(
@@ -102,17 +105,23 @@ def stream_test_sessions(
         "run_id", "campaign_id", "started_at", slot, f"{SUCCEEDED} AS succeeded"
     )
     figures = {
-        "first_at": "min(started_at)",
-        "last_at": "max(started_at)",
-        "runs": "count(*)",
-        "failed_runs": "count_if(NOT succeeded)",
+        "first_at": ("min", "started_at"),
+        "last_at": ("max", "started_at"),
+        "runs": ("count", "1"),
+        "failed_runs": ("count_if", "NOT succeeded"),
     }
-    group, part = ["campaign_id", "slot_start"], by_days("slot_start", days=7)
+    group = ["campaign_id", "slot_start"]
+    totals = Totals(stream, "partials", group, "slot_start", figures, identity=["run_id"])
+    slots = stream.output.table("slots", group, [CAMPAIGN_RANGE])
+
+    def store(batch: DataFrame, tag: str) -> None:
+        slots.upsert(totals.of(totals.add(stream.held(batch), tag)), tag)
+
     by_time = ["campaign_id"], ["slot_start"]
     pause = f"first_at - lag(last_at) {over(*by_time)}"
     breaks = f"count_if(pause > INTERVAL {max_pause_minutes} MINUTES)"
     return (
-        stream.keep_aggregated(runs, "slots", group, figures, part)
+        stream.run(runs, "append", store, slots)
         .selectExpr("*", f"{pause} AS pause")
         .selectExpr("*", f"{breaks} {over(*by_time, ROWS_SO_FAR)} AS session")
         .groupBy("campaign_id", "session")

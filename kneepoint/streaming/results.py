@@ -6,13 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kneepoint.execution import checkpointed
 from kneepoint.operators.points import curve_points
 from kneepoint.operators.polyline import summarize
 from kneepoint.operators.sampling import adaptive_results, next_targets
 from kneepoint.schema import CURVE, POINT, RATIOS, SWEEP
 from kneepoint.settings import THRESHOLDS, SamplingRules
-from kneepoint.sinks import by_hash
+from kneepoint.sinks import CAMPAIGN_RANGE
 from kneepoint.sources import Source
 from kneepoint.sources.results import checked_result_files, loaded_results
 from kneepoint.streaming.runner import Stream, StreamOptions
@@ -62,7 +61,7 @@ def stream_latest_points(
     values = ["iops", "throughput", "resp_time"]
     points = curve_points(stream.read("run_results"), values)
     points = points.select(*POINT, "run_id", "started_at", *values)
-    return stream.keep_current(points, stream.output.table("points", POINT, part=by_hash(CURVE)))
+    return stream.keep_current(points, stream.output.table("points", POINT, [CAMPAIGN_RANGE]))
 
 
 def stream_live_cutoffs(
@@ -107,16 +106,15 @@ def _keep_derived(
     """Keep a table with one row per ``group`` current, as the latest run of its targets changes.
 
     Stream state is one run per target, so a busy group is spread like any other. After each batch
-    the groups that changed are derived afresh, with the batch operator, from their parts of the
-    stored runs.
+    the groups that changed are derived afresh, with the batch operator, from their campaigns'
+    partitions of the stored runs.
     """
-    targets = stream.output.table("targets", [*group, "target_iops"], part=by_hash(group))
-    derived = stream.output.table(name, group, part=by_hash(group))
+    targets = stream.output.table("targets", [*group, "target_iops"], [CAMPAIGN_RANGE])
+    derived = stream.output.table(name, group, [CAMPAIGN_RANGE])
 
     def store(batch: DataFrame, tag: str) -> None:
-        changed = checkpointed(batch)
-        targets.replace_groups(changed.select(*group, "target_iops"), changed, tag)
-        touched = changed.select(*group)
-        derived.replace_groups(touched, derive(targets.read_matching(touched)), tag)
+        changed = stream.held(batch)
+        targets.upsert(changed, tag)
+        derived.upsert(derive(targets.read_matching(changed.select(*group))), tag)
 
     return stream.run(per_target, "update", store, derived)

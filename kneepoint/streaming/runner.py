@@ -5,27 +5,34 @@ number. That number tags the batch's table commits, so a replay adds nothing twi
 """
 
 import threading
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from kneepoint.execution import Scratch
 from kneepoint.folder import Folder
-from kneepoint.functions.sql import aliased
+from kneepoint.functions.sql import literal
 from kneepoint.session import SHUFFLE_PARTITIONS, default_settings, task_count
 from kneepoint.sinks import Output, Table
-from kneepoint.sources import Source, stream_table
+from kneepoint.sources import Source, read_table, stream_table
+from kneepoint.sources.arrivals import TreeArrivals
+from kneepoint.sources.tree import ReportTree
 
-# Where a job has state, that is one row per target of a curve. It is kept off the heap.
+# State is kept off the heap. No job sets a watermark, so one stateful step may feed another
+# without losing late rows, which is what Spark's check guards against.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
+_POLLS_PER_INTERVAL = 4
 
 
 @dataclass(frozen=True)
@@ -35,12 +42,14 @@ class StreamOptions:
     Attributes:
         files_per_batch: Input files per batch, to commit a backlog in steps.
         interval: Keep running and look for input this often, such as ``"1 minute"``.
-        suspend_file: Stop before the next batch if a file exists at this path.
+        suspend_file: End as soon as a file exists at this path and no batch is under way.
+        settle_seconds: How long a log in a report tree must rest before its cut last line counts.
     """
 
     files_per_batch: int = 10_000
     interval: str | None = None
     suspend_file: str | None = None
+    settle_seconds: int = 300
 
 
 class Stream:
@@ -53,24 +62,44 @@ class Stream:
         self._spark = spark
         self._source = source
         self._options = options
+        self._scratch = Scratch(spark)
+        self._suspended = threading.Event()
+        self._storing = threading.Lock()
+        self._arrivals = None
+        if isinstance(source, ReportTree):
+            limits = options.files_per_batch, options.settle_seconds
+            self._arrivals = TreeArrivals(spark, source, f"{self.output.path}/arrivals", *limits)
 
     def read(self, table: str) -> DataFrame:
         """The rows that arrive in an input table."""
         files = str(self._options.files_per_batch)
+        if self._arrivals:
+            return self._arrivals.stream(table, maxFilesPerTrigger=files)
         return stream_table(self._spark, self._source, table, maxFilesPerTrigger=files)
 
+    def lookup(self, table: str) -> DataFrame:
+        """An input table that is not followed, such as the settings, as it is now."""
+        source = self._arrivals.tree if self._arrivals else self._source
+        return read_table(self._spark, source, table)
+
+    def held(self, rows: DataFrame) -> DataFrame:
+        """``rows`` computed once, for use until the end of the current batch."""
+        return self._scratch.hold(rows)
+
     def run(
         self, rows: DataFrame, mode: str, store: Callable[[DataFrame, str], object], result: Table
     ) -> DataFrame:
-        """Hand each batch and its tag to ``store`` until the stream ends, then read ``result``."""
-        suspended = threading.Event()
-        flag = self._options.suspend_file and Folder(self._spark, self._options.suspend_file)
+        """Hand each batch and its tag to ``store`` until the stream ends, then read ``result``.
+
+        ``store`` must compute all of a batch exactly once, as :meth:`held` does, also when the
+        batch is replayed. Only that advances the stream's state.
+        """
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            if flag and flag.exists():
-                suspended.set()
-                raise InterruptedError("suspended on request")
-            store(batch, f"batch-{number}")
+            with self._storing, self._scratch:
+                if self._is_suspended():
+                    raise InterruptedError("suspended on request")
+                store(batch, f"batch-{number}")
 
         interval = self._options.interval
         writer = (
@@ -79,19 +108,22 @@ class Stream:
             .option("checkpointLocation", f"{self.output.path}/checkpoint")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
+        if self._arrivals:
+            self._arrivals.catch_up()
         partitions = {SHUFFLE_PARTITIONS: str(task_count(self._spark))}
         # A query copies the session's settings when it starts.
         with default_settings(self._spark, _STATE_DEFAULTS | partitions):
             query = writer.start()
         try:
-            query.awaitTermination()
-        except StreamingQueryException:
-            if not suspended.is_set():
+            self._watch(query)
+        except StreamingQueryException as error:
+            if "suspended on request" not in str(error):
                 raise
         finally:
             query.stop()
         if not result.exists():
-            store(self._spark.createDataFrame([], rows.schema), "no-input")
+            with self._scratch:
+                store(self._spark.createDataFrame([], rows.schema), "no-input")
         return result.read()
 
     def keep_current(self, changes: DataFrame, table: Table) -> DataFrame:
@@ -99,32 +131,27 @@ class Stream:
 
         def store(batch: DataFrame, tag: str) -> None:
             if table.has(tag):
-                # State advances only when a batch is computed in full, also when it is replayed.
                 batch.write.format("noop").mode("append").save()
             table.upsert(batch, tag)
 
         return self.run(changes, "update", store, table)
 
-    def keep_aggregated(
-        self,
-        rows: DataFrame,
-        name: str,
-        group: Sequence[str],
-        figures: Mapping[str, str],
-        part: str,
-    ) -> DataFrame:
-        """Keep a table of ``figures`` over the distinct ``rows`` of each ``group``, and read it.
-
-        Telling repeats apart takes every row ever seen, which is too much for stream state. The
-        rows go to the table ``received`` instead, and the groups that a batch touches are computed
-        afresh from their ``part`` of it.
-        """
-        received = self.output.table("received", part=part)
-        table = self.output.table(name, group, part=part)
-
-        def store(batch: DataFrame, tag: str) -> None:
-            touched = received.append(batch, tag).appended_by(tag).select(*group)
-            members = received.read_matching(touched).distinct().groupBy(*group)
-            table.replace_groups(touched, members.agg(*map(F.expr, aliased(figures))), tag)
-
-        return self.run(rows, "append", store, table)
+    def _watch(self, query: StreamingQuery) -> None:
+        """Wait for the end of the stream or a request to suspend it, which an idle one misses."""
+        interval = literal(self._options.interval or "1 second")
+        seconds = self._spark.sql(f"VALUES INTERVAL {interval}").first()[0].total_seconds()
+        for poll in count(1):
+            if query.awaitTermination(max(seconds / _POLLS_PER_INTERVAL, 0.05)):
+                return
+            if not self._storing.locked() and self._is_suspended():
+                # A batch that began just before the request is stored in full.
+                with self._storing:
+                    return
+            if self._arrivals and self._options.interval and poll % _POLLS_PER_INTERVAL == 0:
+                self._arrivals.catch_up()
+
+    def _is_suspended(self) -> bool:
+        flag = self._options.suspend_file
+        if flag and Folder(self._spark, flag).exists():
+            self._suspended.set()
+        return self._suspended.is_set()

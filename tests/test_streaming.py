@@ -1,5 +1,7 @@
 """Streams fed in several batches, out of order, with a crash and a restart in between."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 
@@ -7,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kneepoint.jobs import all_jobs
+from kneepoint.plans import notifications
 from kneepoint.schema import TABLES
 from kneepoint.sinks import Table
 from kneepoint.streaming import StreamOptions, logs, results
@@ -22,6 +25,7 @@ from tests.support.rows import (
     run_folder,
 )
 from tests.support.stored import column
+from tests.support.waiting import wait_for
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 STATIC_TABLES = ("campaigns", "channels")
@@ -68,6 +72,8 @@ def test_batches_and_a_crash_do_not_change_the_result(
 
     if name == "stream_next_targets":
         assert_same_rows(result, brute_force.next_targets(rows["run_results"]))
+    elif name == "stream_sweep_reports":
+        assert_same_rows(result, notifications.deliver_alerts(spark, awkward))
     else:
         assert_matches_definition(result, name, awkward)
 
@@ -87,6 +93,22 @@ def test_a_stream_suspends_between_batches_and_resumes(
     assert column(results.stream_result_ingest(spark, tmp_path, out), "files") == [3]
 
 
+def test_an_idle_stream_ends_within_an_interval_and_resumes_without_repeats(spark, tmp_path, out):
+    add_file(tmp_path, "report_files", [report_file(run_folder(1), "result.csv", "iops\n5")])
+    request = tmp_path / "suspend"
+    options = StreamOptions(interval="4 seconds", suspend_file=str(request))
+    with ThreadPoolExecutor() as pool:
+        counts = pool.submit(results.stream_result_ingest, spark, tmp_path, out, options=options)
+        wait_for(lambda: Path(out, "checkpoint", "commits", "0").exists() or counts.done())
+        request.touch()
+        requested_at = time.monotonic()
+        wait_for(lambda: not spark.streams.active)
+        assert time.monotonic() - requested_at < 4
+        assert column(counts.result(), "files") == [1]
+    add_file(tmp_path, "report_files", [report_file(run_folder(2), "result.csv", "iops\n5")])
+    assert column(results.stream_result_ingest(spark, tmp_path, out), "files") == [2]
+
+
 def test_a_line_thirteen_days_late_counts_without_any_state(spark, tmp_path, out):
     lines = log_lines(run_folder(1), "n-01_sysstat-x.log", [node_line(n) for n in (10, 99, 30)])
     newest = lines[1] | {"logged_at": minute(13 * 24 * 60)}
