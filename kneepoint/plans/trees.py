@@ -14,6 +14,7 @@ from kneepoint.rendering.pieces import whole_files
 from kneepoint.rendering.sheets import for_sheets, with_result_text
 from kneepoint.schema import FILE, FOLDER, METRICS, RUN_FILE, STORAGE_SIDE
 from kneepoint.sinks import Output
+from kneepoint.sinks.archives import zipped
 from kneepoint.sources import Source, read_table
 from kneepoint.sources.logs import line_blocks
 
@@ -99,7 +100,7 @@ def export_report(
         else [f"{path_of(CAMPAIGN_DIR, inside)} AS path"]
     )
     pieces = contents.selectExpr(*place, "position", "content")
-    Output(spark, output_dir).publish(level, pieces, into=destination)
+    Output(spark, output_dir).publish(level, zipped(pieces) if archive else pieces, destination)
     return folders.export_listing(files, lines, level)
 
 

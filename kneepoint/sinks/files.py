@@ -2,7 +2,8 @@
 
 A file is described by *pieces*: rows of ``path``, ``position`` and ``content``. Spark brings the
 pieces of a file together and sorts them, and a task streams them out, so no file is ever held in
-memory. Pieces that also have a ``member`` make ``path`` a zip archive with those members.
+memory. Pieces that also have a ``member`` make ``path`` a zip file with those members, which the
+same task compresses. That suits workbooks; :mod:`~kneepoint.sinks.archives` is for large archives.
 """
 
 import posixpath

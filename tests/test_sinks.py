@@ -1,16 +1,22 @@
 import io
+import re
 import zipfile
 
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from kneepoint.execution import stored
+from kneepoint.rendering.csv_files import united_csv_files
 from kneepoint.session import shared_dir
-from kneepoint.sinks import Output, Table, by_hash
+from kneepoint.sinks import CAMPAIGN_RANGE, Output, Table
+from kneepoint.sinks.archives import zipped
 from kneepoint.sinks.files import write_files
 from kneepoint.tasks import rows_of
+from tests.support.plans import files_opened
 from tests.support.rows import read_tree
-from tests.support.stored import published
+from tests.support.stored import csv_rows, published
 
 
 @pytest.fixture
@@ -32,31 +38,44 @@ def test_upserts_win_by_key_and_survive_reopening(spark, frame, out):
     assert content(Table(spark, out)) == [("a", 1), ("b", 2), ("c", 3)]
 
 
-def test_a_change_reads_and_rewrites_only_the_parts_that_it_touches(spark, frame, out):
-    large = spark.range(2000).selectExpr("concat('k', id) AS key", "-1 AS value")
-    table = Table(spark, out, key=["key"], part=by_hash(["key"])).replace(large)
-    before = set(table.paths())
-    rows = table.upsert(frame(k1=1)).read()
-    assert (len(before), len(before - set(table.paths()))) == (8, 1)
-    assert rows.where("value > 0").collect() == [("k1", 1)]
-    assert rows.count() == spark.read.parquet(*table.paths()).count() == 2000
-    matching = table.read_matching(frame(k1=0).select("key"))
-    assert (len(matching.inputFiles()), matching.collect()) == (1, [("k1", 1)])
+def test_spark_prunes_by_campaign_and_a_change_stores_only_its_own_rows(spark, out):
+    fleet = spark.range(800).selectExpr("id AS campaign_id", "-1 AS value")
+    table = Table(spark, out, ["campaign_id"], [CAMPAIGN_RANGE]).replace(fleet)
+    change = spark.sql("SELECT 123L AS campaign_id, 1 AS value")
+    rows = table.upsert(change).read()
+    assert (rows.count(), rows.where("value > 0").collect()) == (800, [(123, 1)])
+    assert spark.read.parquet(table.paths()[-1]).count() == 1
 
+    matching = table.read_matching(change.select("campaign_id"))
+    plan = matching._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*campaign_range#\d+L? = 1", plan)
+    assert files_opened(matching, below=out) == files_opened(rows, below=out) - 7
+    assert matching.collect() == [(123, 1)]
 
-def test_a_group_without_new_rows_vanishes(spark, frame, out):
-    table = Table(spark, out, part=by_hash(["key"])).append(frame(a=1, b=1)).append(frame(a=2, c=2))
-    table.replace_groups(frame(a=0, b=0, z=0).select("key"), frame(b=5), within="value = 1")
-    assert content(table) == [("a", 2), ("b", 5), ("c", 2)]
 
+def test_a_key_without_new_rows_vanishes_and_may_come_back(spark, frame, out):
+    table = Table(spark, out, ["key"]).replace(frame(a=1, b=1, c=2).union(frame(b=2, c=3)))
+    table.upsert(frame(b=5), removed=frame(a=0, b=0, z=0))
+    assert content(table) == [("b", 5), ("c", 2), ("c", 3)]
+    assert content(table.replace(frame(a=7), within="key < 'c'")) == [("a", 7), ("c", 2), ("c", 3)]
 
-def test_a_writer_clears_its_own_old_commits_and_no_others(spark, frame, out):
-    Table(spark, out).replace(frame(a=1))
-    table = Table(spark, out)
-    for value in (2, 3, 4, 5):
-        table.replace(frame(a=value))
-    left = {path.split("/")[0] for path in read_tree(out)}
-    assert left == {"_commits", "commit=1", "commit=4", "commit=5"}
+
+def test_markers_do_not_grow_and_compacting_leaves_plain_parquet(spark, frame, out):
+    table = Output(spark, out).table("values", ["key"])
+    for value in range(5):
+        table.upsert(frame(a=value, b=1), tag=f"step {value}", removed=frame(b=0))
+    markers = [text for name, text in read_tree(out).items() if name.endswith(".json")]
+    assert (len(markers), len(set(markers))) == (5, 1)
+    Output(spark, out).compact()
+    table = Output(spark, out).table("values").upsert(frame(a=0), tag="step 0")
+    assert sorted(spark.read.parquet(*table.paths()).collect()) == [("a", 4), ("b", 1)]
+
+
+def test_rows_with_other_columns_are_refused(spark, frame, out):
+    table = Table(spark, out, ["key"]).replace(frame(a=1))
+    with pytest.raises(ValueError, match="value"):
+        table.upsert(frame(b=2).drop("value"))
+    assert table.version == 1
 
 
 def test_a_tagged_write_happens_once(spark, frame, out):
@@ -127,6 +146,46 @@ def test_members_of_any_length_go_into_an_archive(spark, tmp_path):
     assert archive.read("logs/long").decode() == "".join(f"{n:.>1000}" for n in range(1, 3000))
 
 
+def test_an_archive_is_compressed_before_its_last_task_joins_it(spark, tmp_path):
+    pieces = spark.range(0, 9000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 'hot.zip', concat(id % 7, '.zip')) AS path",
+        "if(id % 2 = 0, 'logs/長い', concat('../', id)) AS member",
+        "-id AS position",
+        "repeat(string(id), id % 500) AS content",
+    )
+    expected = {}
+    for path, member, _, text in pieces.orderBy("position").collect():
+        members, name = expected.setdefault(path, {}), member.replace("..", "%2E%2E")
+        members[name] = members.get(name, b"") + text.encode()
+    finished = zipped(pieces.union(spark.sql("VALUES ('empty.zip', 'nothing', 0, '')")))
+    sizes = dict(finished.groupBy("path").agg(F.expr("sum(length(content))")).collect())
+    write_files(finished, str(tmp_path)).collect()
+
+    for path, written in read_tree(tmp_path).items():
+        archive = zipfile.ZipFile(io.BytesIO(written))
+        found = {name: archive.read(name) for name in archive.namelist()}
+        assert found == expected.pop(path, {"nothing": b""})
+        assert len(written) == sizes[path]
+    assert not expected
+
+
+def test_the_lines_of_one_long_table_are_built_by_many_tasks(spark, tmp_path):
+    rows = spark.range(300_000).selectExpr(
+        "if(id % 3 = 0, 'hot.csv', concat(id % 1000, '.csv')) AS path",
+        "id AS position",
+        "id div 1000 AS section",
+        "if(id < 150000, array('id', 'early'), array('late', 'id')) AS names",
+        "if(id < 150000, array(string(id), sha1(string(id))), array('x', string(id))) AS cells",
+    )
+    lines = stored(united_csv_files(rows).withColumn("task", F.spark_partition_id()))
+    hot = lines.where("path = 'hot.csv'")
+    assert max(row["count"] for row in hot.groupBy("task").count().collect()) < 50_000
+    write_files(hot, str(tmp_path)).collect()
+    table = csv_rows(read_tree(tmp_path)["hot.csv"])
+    assert [int(row["id"]) for row in table] == list(range(0, 300_000, 3))
+    assert list(table[-1].items()) == [("id", "299997"), ("early", ""), ("late", "x")]
+
+
 def test_a_new_edition_holds_nothing_of_the_old(spark, out):
     for name in ("old.txt", "new.txt"):
         pieces = spark.sql(f"SELECT '{name}' AS path, 1 AS position, 'text' AS content")
