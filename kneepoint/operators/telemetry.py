@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kneepoint.execution import without_broadcast
-from kneepoint.functions.sql import aliased, literal, over, struct
+from kneepoint.functions.sql import aliased, array, literal, over, struct
 from kneepoint.functions.times import whole_seconds
 from kneepoint.operators import skew
 from kneepoint.schema import COUNTERS, FILE, FOLDER, LATENCIES
@@ -43,22 +43,28 @@ def latency_means(lines: DataFrame) -> DataFrame:
     return active_means(logs.latency_samples(lines), FOLDER, "storage_latency", LATENCIES)
 
 
-def widen_nodes(means: DataFrame, max_nodes: int = 1000) -> DataFrame:
-    """:func:`node_means` as one row per folder, with columns such as ``01_cpu``.
-
-    The node numbers decide the schema, so they are looked up right away. More than ``max_nodes``
-    different ones would not make a usable table and are an error.
-    """
-    nodes = sorted(row.node for row in means.select("node").distinct().take(max_nodes + 1))
-    if len(nodes) > max_nodes:
-        raise ValueError(f"more than {max_nodes} node numbers; use one row per node instead")
-    by_node = f"map_from_entries(collect_list((node, {struct(*COUNTERS)}))) AS by_node"
+def widen_nodes(means: DataFrame, nodes: Sequence[str]) -> DataFrame:
+    """:func:`node_means` as one row per folder, with columns such as ``01_cpu`` for ``nodes``."""
+    entry = f"if(array_contains({array(map(literal, ['', *nodes]))}, node), (node, counters), NULL)"
+    means = means.selectExpr(*FOLDER, "node", f"{struct(*COUNTERS)} AS counters")
+    by_node = f"map_from_entries(collect_list({entry})) AS by_node"
     cells = {
         f"{node}_{name}": f"by_node[{literal(node)}].{name}" for node in nodes for name in COUNTERS
     }
     return means.groupBy(*FOLDER).agg(F.expr(by_node)).selectExpr(*FOLDER, *aliased(cells))
 
 
+def node_cells(means: DataFrame, groups: DataFrame) -> DataFrame:
+    """The cells that :func:`widen_nodes` gives for all ``nodes`` of the numbered ``groups``."""
+    numbers = f"explode(sequence(1, {max(groups.count(), 1)})) AS group_no"
+    folders = means.select(FOLDER).distinct().selectExpr("*", numbers)
+    pairs = folders.join(groups, "group_no", "left").selectExpr(*FOLDER, "explode(nodes) AS node")
+    cells = array(
+        struct(column_name=f"concat(node, '_{name}')", cell_value=name) for name in COUNTERS
+    )
+    return pairs.join(means, [*FOLDER, "node"], "left").selectExpr(*FOLDER, f"inline({cells})")
+
+
 def delivery_faults(lines: DataFrame, is_sample: str) -> DataFrame:
     """Per log file: its lines, repeats, losses and samples, and the longest delivery delay."""
     words = lines.groupBy(*FILE, F.expr(logs.LINE_WORD)).agg(

@@ -1,9 +1,12 @@
 """Jobs that analyse the storage side's per-second logs run by run."""
 
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from kneepoint.operators import telemetry
-from kneepoint.schema import FILE, FOLDER
+from kneepoint.schema import FILE
 from kneepoint.settings import THRESHOLDS
 from kneepoint.sinks import Output
 from kneepoint.sources import Source, logs, read_table, results
@@ -15,19 +18,24 @@ def node_stat_means(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def node_stats_wide(
-    spark: SparkSession, source: Source, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None, *, nodes_per_table: int = 64
 ) -> DataFrame:
     """Node means as one wide row per run, with a column for every node and counter.
 
-    Replaces the tables ``node_means`` and ``wide``. The columns depend on the nodes that were
-    found, so the result lists the wide table's cells.
+    Replaces the tables ``node_means`` and ``wide``. Columns beyond the first ``nodes_per_table``
+    nodes continue in ``wide_2`` and so on, each with a row for every run; ``column_groups`` names
+    the current tables and their nodes. The result lists the cells of them all.
     """
     output = Output(spark, output_dir)
     means = output.store("node_means", node_stat_means(spark, source))
-    wide = output.store("wide", telemetry.widen_nodes(means))
-    if wide.columns == FOLDER:
-        return wide.selectExpr("*", "string(NULL) AS column_name", "double(NULL) AS cell_value")
-    return wide.unpivot(FOLDER, None, "column_name", "cell_value")
+    found = means.select("node").distinct().orderBy("node").toLocalIterator()
+    groups = list(batched((row.node for row in found), nodes_per_table)) or [()]
+    names = ["wide", *(f"wide_{number}" for number in range(2, len(groups) + 1))]
+    for name, nodes in zip(names, groups):
+        output.table(name).replace(telemetry.widen_nodes(means, nodes))
+    listed = pa.table({"group_no": range(1, len(groups) + 1), "name": names, "nodes": groups})
+    listed = spark.createDataFrame(listed, "group_no int, name string, nodes array<string>")
+    return telemetry.node_cells(means, output.store("column_groups", listed))
 
 
 def latency_breakdown_means(spark: SparkSession, source: Source) -> DataFrame:

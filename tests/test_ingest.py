@@ -61,6 +61,18 @@ def test_wide_table_has_columns_for_the_nodes_found(spark, tables, out):
     assert (len(row), row["01_cpu"], row["12_storage_iops"]) == (2 + 2 * 27, 20, 50)
 
 
+def test_any_number_of_nodes_gives_all_their_cells(spark, tables, out):
+    lines = log_lines(run_folder(1), "rig-0000_sysstat-x.log", [node_line(0)])
+    for node in range(1001):
+        lines += log_lines(FOLDER, f"rig-{node:04}_sysstat-x.log", [node_line(5, cpu=node)])
+    cells = telemetry.node_stats_wide(spark, tables(node_log_lines=lines), out)
+    assert cells.count() == 2 * 1001 * 27
+    loads = column(cells.where("column_name LIKE '%cpu'"), "cell_value")
+    assert loads == [*range(1001), *[None] * 1001]
+    last = max(stored(spark, out, "column_groups"), key=lambda group: group["group_no"])
+    assert column(stored(spark, out, last["name"]), "1000_cpu") == [1000, None]
+
+
 def test_ingest_keeps_extras_and_follows_repaired_renamed_and_cut_files(spark, tables, out):
     good = report_file(FOLDER, "result.csv", "01_CPU,iops,VA_latency\n7,199,n/a\n")
     cut = report_file(run_folder(300), "result.csv", "iops,resp")
