@@ -6,13 +6,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from kneepoint.functions.layout import SCENARIO_DIR, WELL_FORMED
-from kneepoint.functions.sql import array, literal
 from kneepoint.operators import comparison
 from kneepoint.operators.assembly import assemble_runs
 from kneepoint.operators.points import IS_POINT, curve_points
 from kneepoint.schema import CURVE, METRICS, STORAGE_SIDE, TABLES
 from kneepoint.scope import Scope
-from kneepoint.settings import THRESHOLDS
 from kneepoint.sources import Source, read_table, results
 from kneepoint.sources.ledger import consolidate
 from kneepoint.sources.tree import ReportTree
@@ -47,21 +45,6 @@ def all_runs(
     return consolidate(recorded, files, raw_runs(spark, source, scope), campaigns)
 
 
-def report_settings(
-    spark: SparkSession, source: Source, rows: DataFrame, thresholds: Sequence[float] = THRESHOLDS
-) -> DataFrame:
-    """Title and thresholds of each campaign in ``rows``. Unknown ones get ``thresholds``."""
-    default = array(literal(float(threshold)) for threshold in thresholds)
-    return (
-        rows.select("campaign_id")
-        .distinct()
-        .join(read_table(spark, source, "campaigns"), "campaign_id", "left")
-        .selectExpr(
-            "campaign_id", "graph_title", f"coalesce(cutoff_latency, {default}) AS cutoff_latency"
-        )
-    )
-
-
 def reported_runs(spark: SparkSession, source: Source) -> DataFrame:
     """The runs that reports show: those whose scenario can name a folder."""
     return read_table(spark, source, "run_results").where(WELL_FORMED)

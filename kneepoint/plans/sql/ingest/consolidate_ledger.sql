@@ -1,20 +1,5 @@
--- uses: runs, run_folders, result_rows, assemble_run_results, reload_published_curves
-WITH file_figures AS (
-    SELECT * EXCLUDE (header, cells, numbers),
-        numbers[list_position(header, 'storage_latency')] AS storage_latency,
-        list_avg([numbers[list_position(header, name)] FOR name IN list_distinct(header)
-            IF regexp_full_match(name, '(?i)[0-9]+_cpu')]) AS mean_cpu,
-        list_count([numbers[list_position(header, name)] FOR name IN list_distinct(header)
-            IF regexp_full_match(name, '(?s)[0-9]+_.+')]) AS node_values
-    FROM csv_rows
-),
-node_means AS (
-    SELECT campaign_id, folder, count(*) AS means
-    FROM (UNPIVOT node_stat_means
-        ON COLUMNS(* EXCLUDE (campaign_id, folder, node, samples, active_samples)))
-    GROUP BY ALL
-),
-candidate AS (
+-- uses: runs, run_folders, file_figures, raw_runs, reload_published_curves
+WITH candidate AS (
     SELECT *, 1 AS stage_no, run_id AS rank, strftime(started_at, '%Y%m%d-%H%M%S') AS stamp,
         breakdown.storage_latency, list_avg([n.cpu FOR n IN nodes]) AS mean_cpu,
         list_count(flatten([[n.cpu, n.storage_iops, n.cache_hit, n.disk_util] FOR n IN nodes]))
@@ -24,8 +9,7 @@ candidate AS (
     SELECT *, 2 AS stage_no FROM file_figures JOIN run_folders USING (folder)
     WHERE file_name = 'result.csv' AND row_no = 1
     UNION ALL BY NAME
-    SELECT *, 3 AS stage_no, CASE WHEN node_count > 0 THEN means END AS node_values
-    FROM assemble_run_results LEFT JOIN node_means USING (campaign_id, folder)
+    SELECT *, 3 AS stage_no FROM raw_runs
     UNION ALL BY NAME
     SELECT p.*, 4 AS stage_no, row_no AS rank, storage_latency, mean_cpu, node_values
     FROM reload_published_curves p JOIN file_figures f USING (campaign_id, row_no)
