@@ -25,28 +25,38 @@ def assemble_runs(
     counters = logs.with_counters(
         _sample_lines(node_lines, f"{logs.IS_NODE_SAMPLE} AND {logs.IN_NODE_LOG}"), COUNTERS
     )
-    node = f"if(node IS NULL, NULL, {struct('node', *COUNTERS)})"
-    nodes = (
-        active_means(counters, [*FOLDER, "node"], "storage_iops", COUNTERS)
-        .groupBy(*FOLDER)
-        .agg(
-            F.expr("avg(cpu) AS mean_cpu"),
-            F.expr("sum(storage_iops) AS total_storage_iops"),
-            F.expr(f"nullif(sort_array(collect_list({node})), array()) AS nodes"),
-        )
-    )
+    latency_means = active_means(latencies, FOLDER, "storage_latency", LATENCIES)
+    node_means = active_means(counters, [*FOLDER, "node"], "storage_iops", COUNTERS)
+    return runs_of_means(totals, latency_means, node_means, campaigns)
+
+
+def runs_of_means(
+    totals: DataFrame, latency_means: DataFrame, node_means: DataFrame, campaigns: DataFrame
+) -> DataFrame:
+    """:func:`assemble_runs` from averaged logs. A node needs a number and ``samples`` to count."""
+    node = f"if(node IS NOT NULL AND samples > 0, {struct('node', *COUNTERS)}, NULL) AS node"
+    parts = [
+        totals.where(layout.IN_RUN_FOLDER).selectExpr(*FOLDER, f"{struct(*METRICS)} AS metrics"),
+        latency_means.selectExpr(*FOLDER, f"{struct(*LATENCIES)} AS latencies"),
+        node_means.selectExpr(*FOLDER, node),
+    ]
+    gathered = {
+        "metrics": "any_value(metrics, true)",
+        "latencies": "any_value(latencies, true)",
+        "mean_cpu": "avg(node.cpu)",
+        "total_storage_iops": "sum(node.storage_iops)",
+        "nodes": "nullif(sort_array(collect_list(node)), array())",
+    }
     kinds = campaigns.selectExpr("campaign_id", "lower(storage_type) = 'clustered' AS has_logs")
 
     def from_logs(*names: str) -> list[str]:
         return [f"if(has_logs, {name}, NULL) AS {name}" for name in names]
 
-    sources = [
-        totals.where(layout.IN_RUN_FOLDER).select(*FOLDER, *METRICS),
-        active_means(latencies, FOLDER, "storage_latency", LATENCIES).select(*FOLDER, *LATENCIES),
-        nodes,
-    ]
     return (
-        reduce(lambda left, right: left.join(right, FOLDER, "full"), sources)
+        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+        .groupBy(*FOLDER)
+        .agg(*map(F.expr, aliased(gathered)))
+        .selectExpr("*", "metrics.*", "latencies.*")
         .join(kinds, "campaign_id", "left")
         .selectExpr(
             *FOLDER,
