@@ -2,8 +2,8 @@
 
 A text is read in two ways. Its *wording* is its tokens without regard to case, spacing and
 punctuation. Its *template* is the same with numbers, names and units replaced by typed
-placeholders, the *slots*. Windows of both readings are hash-joined with those of the benchmark.
-Only DataFrame operations are used.
+placeholders, the *slots*; "Mary Ann" and "one hundred and five" are one slot each. Windows of both
+readings are hash-joined with those of the benchmark. Only DataFrame operations are used.
 """
 
 from collections.abc import Iterable
@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kneepoint.execution import stored, without_broadcast
-from kneepoint.functions.sql import array, literal
+from kneepoint.functions.sql import array, literal, struct
 from kneepoint.llm.frames import DOCUMENT_KEY, broadcast_if_few, keyed
 
-# A number, a sign that is a token by itself (kana, ideograph, unit or currency), or a word.
-_TOKEN = r"[0-9]++(?:[.,][0-9]++){0,8}|[\u3040-\u9fff%°\p{Sc}]|[\p{L}\p{M}]++"
+# A number, a sign that is a token by itself (kana, ideograph, unit or currency), or a word. It
+# keeps a blank or hyphen after it, which tells that the next token may continue the same value.
+_TOKEN = r"(?:[0-9]++(?:[.,][0-9]++){0,8}|[\u3040-\u9fff%°\p{Sc}]|[\p{L}\p{M}]++)[ -]?+"
 _CAPITALISED = r"^\p{Lu}\p{Ll}"
 _NUMBER, _UNIT, _NAME = 0, 1, 2
 
@@ -27,6 +28,8 @@ _NUMBER_WORDS = """
     sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
     hundred thousand million billion dozen
 """.split()
+# Those of them that may follow digits, and may be followed by "and".
+_SCALE_WORDS = "hundred thousand million billion dozen".split()
 # Units of length, mass, volume, time, money and other measures.
 _UNIT_WORDS = """
     mm cm m km millimeter millimeters centimeter centimeters meter meters metre metres kilometer
@@ -45,7 +48,8 @@ _OPENERS = """
 """.split()
 
 _CHUNK_TOKENS = 512
-_ITEM = ["item_id", "item_digest", "item_tokens"]
+_ITEM = ["item_id", "item_digest"]
+_READING = [*_ITEM, "is_template", "item_length"]
 
 
 @dataclass(frozen=True)
@@ -55,14 +59,12 @@ class Overlap:
     Attributes:
         window: Consecutive tokens that have to match. A shorter item has to match as a whole.
         min_tokens: A document is contaminated if matching windows cover this many item tokens,
-        min_share: or this share of them.
-        shortest_item: Items with fewer tokens cannot be told from ordinary prose, and are ignored.
+        min_share: or this share of them. In a template, a slot counts as one token.
     """
 
     window: int = 8
     min_tokens: int = 13
     min_share: float = 0.5
-    shortest_item: int = 4
 
 
 def find_contamination(
@@ -77,10 +79,12 @@ def find_contamination(
     Windows with changed slots count only if the changes are consistent along the whole match: a
     value is replaced by the same value everywhere, and different names stay different. Windows
     that are mostly slots count as part of a match that has half a window of literal words, or that
-    covers the whole item. An item without any literal word is found only by its wording.
+    covers the whole item. An item without any literal word, or shorter than half a window, is found
+    only by its wording.
 
     Null and empty texts match nothing, on either side. Repeated documents get a row each, repeated
-    items count once, ids may be null, and other columns are ignored.
+    items count once, ids may be null, and other columns are ignored. With an empty benchmark all
+    rows are clean, and an empty corpus gives none. A long text's tokens are held in memory once.
     """
     leaks = _leaks(docs, benchmark, overlap)
     return (
@@ -109,18 +113,21 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame
     index = stored(_index(benchmark, overlap))
     widths = [width for (width,) in index.select("width").distinct().collect()]
     hits = _hits(keyed(docs, "text"), index, array(map(str, widths or [overlap.window])))
+    share = literal(overlap.min_share)
     found = (
         _consistent_matches(hits, overlap)
-        .groupBy(*DOCUMENT_KEY, *_ITEM)
+        .groupBy(*DOCUMENT_KEY, *_READING)
         .agg(
             F.expr("size(array_distinct(flatten(collect_set(covered)))) AS tokens"),
             F.expr("any(reparameterised) AS reparameterised"),
         )
-        .withColumn("coverage", F.expr("tokens / item_tokens"))
-        .where(f"tokens >= {overlap.min_tokens} OR coverage >= {literal(overlap.min_share)}")
+        .withColumn("coverage", F.expr("tokens / item_length"))
+        .where(f"tokens >= {overlap.min_tokens} OR coverage >= {share}")
+    )
+    leaks = found.groupBy(*DOCUMENT_KEY).agg(
+        F.expr(f"count(DISTINCT {struct(*_ITEM)}) AS n_items"),
+        F.expr("min(struct(-coverage AS worse, item_id, coverage, reparameterised)) AS best"),
     )
-    best = "min(struct(-coverage AS worse, item_id, coverage, reparameterised)) AS best"
-    leaks = found.groupBy(*DOCUMENT_KEY).agg(F.expr("count(*) AS n_items"), F.expr(best))
     return broadcast_if_few(stored(leaks))
 
 
@@ -132,16 +139,15 @@ def _hits(docs: DataFrame, index: DataFrame, widths: str) -> DataFrame:
     """
 
     def windows(texts: DataFrame) -> DataFrame:
-        found = _windows(texts.selectExpr(*DOCUMENT_KEY, _tokens()), widths)
-        return found.select(*DOCUMENT_KEY, "key", "at", "values")
+        return _windows(_readings(texts), widths).select(*DOCUMENT_KEY, "key", "at", "values")
 
     hits = windows(docs).join(broadcast_if_few(index.where("n_slots < width")), "key")
-    wordless = index.where("n_slots = width").drop("item_id", "item_tokens")
+    wordless = index.where("n_slots = width").drop("item_id", "is_template", "item_length")
     if wordless.isEmpty():
         return hits
     hits = stored(hits)
-    alignments = hits.selectExpr(*DOCUMENT_KEY, *_ITEM, "at - item_at AS shift").distinct()
-    expected = alignments.join(without_broadcast(wordless.distinct()), "item_digest")
+    shifts = hits.where("is_template").selectExpr(*DOCUMENT_KEY, *_READING, "at - item_at AS shift")
+    expected = shifts.distinct().join(without_broadcast(wordless.distinct()), "item_digest")
     expected = stored(expected.selectExpr("* EXCEPT (shift)", "item_at + shift AS at"))
     candidates = broadcast_if_few(expected.select(DOCUMENT_KEY).distinct())
     nearby = windows(docs.join(candidates, DOCUMENT_KEY, "left_semi"))
@@ -149,73 +155,102 @@ def _hits(docs: DataFrame, index: DataFrame, widths: str) -> DataFrame:
 
 
 def _index(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """The windows of all items, with their number of slots and whether a template has them."""
-    items = benchmark.select("item_id", "text").distinct()
-    items = items.selectExpr("item_id", "xxhash64(text) AS item_digest", _tokens())
-    items = items.withColumn("item_tokens", F.size("tokens"))
-    usable = items.where(f"item_tokens >= {overlap.shortest_item}")
+    """The windows of every item that has a token, with their number of slots."""
+    items = benchmark.selectExpr("item_id", "xxhash64(text) AS item_digest", "text").distinct()
+    readings = _readings(items).withColumn("item_length", F.size("symbols"))
+    usable = readings.where(f"2 * item_length >= if(is_template, {overlap.window}, 1)")
     return (
-        _windows(usable, f"array(least(item_tokens, {overlap.window}))")
+        _windows(usable, f"array(least(item_length, {overlap.window}))")
         .withColumnsRenamed({"at": "item_at", "values": "item_values"})
-        .groupBy(*_ITEM, "key", "width", "item_at", "symbols", "item_values")
-        .agg(F.expr("any(is_template) AS is_template"))
         .withColumn("n_slots", F.expr(f"size(filter(symbols, symbol -> {_is_slot('symbol')}))"))
     )
 
 
-def _tokens() -> str:
-    return f"regexp_extract_all(text, {literal(_TOKEN)}, 0) AS tokens"
+def _readings(texts: DataFrame) -> DataFrame:
+    """Each ``text`` twice: the ``symbols`` that must match, and the ``values`` behind them."""
+    kind = f"""CASE
+        WHEN {_is_digits("token")} OR word IN ({_hashes(_NUMBER_WORDS)}) THEN {_NUMBER}
+        WHEN word IN ({_hashes(_UNIT_WORDS)}) THEN {_UNIT}
+        WHEN token RLIKE {literal(_CAPITALISED)} AND word NOT IN ({_hashes(_OPENERS)}) THEN {_NAME}
+        ELSE word END"""
+    tokens_of_slot = "slice(wording, start + 1, bounds[n + 1] - start)"
+    per_symbol = "transform(slice(bounds, 1, size(bounds) - 1), (start, n) -> {})".format
+    template = struct(
+        is_template="true",
+        symbols=per_symbol("kinds[start]"),
+        values=per_symbol(f"if({_is_slot('kinds[start]')}, xxhash64({tokens_of_slot}), 0)"),
+    )
+    wording = struct(is_template="false", symbols="wording", values="wording")
+    return (
+        texts.selectExpr("*", f"regexp_extract_all(text, {literal(_TOKEN)}, 0) AS tokens")
+        .selectExpr("*", "transform(tokens, t -> xxhash64(upper(btrim(t, ' -')))) AS wording")
+        .selectExpr("*", f"zip_with(tokens, wording, (token, word) -> {kind}) AS kinds")
+        .selectExpr("*", f"filter(sequence(0, size(kinds)), i -> NOT {_continues()}) AS bounds")
+        .selectExpr(*texts.drop("text").columns, f"inline({array([wording, template])})")
+    )
+
+
+def _continues() -> str:
+    """Whether token ``i`` belongs to the same name or number as the one before it."""
 
+    def is_scale(at: str) -> str:
+        return f"get(wording, {at}) IN ({_hashes(_SCALE_WORDS)})"
 
-def _windows(rows: DataFrame, widths: str) -> DataFrame:
-    """The windows of both readings: their ``key``, start ``at``, ``symbols`` and token ``values``.
+    def is_spelled(at: str) -> str:
+        return f"(get(kinds, {at}) = {_NUMBER} AND NOT {_is_digits(f'get(tokens, {at})')})"
 
-    Texts are first cut into overlapping chunks, so that no window's row holds a whole long text.
+    def joins_numbers(at: str) -> str:
+        is_and = f"get(wording, {at}) = {_hashes(['and'])}"
+        return f"({is_and} AND {is_scale(f'{at} - 1')} AND {is_spelled(f'{at} + 1')})"
+
+    after_number = f"{is_spelled('i')} AND ({is_spelled('i - 1')} OR {is_scale('i')})"
+    fits = f"""CASE get(kinds, i - 1)
+        WHEN {_NAME} THEN get(kinds, i) = {_NAME}
+        WHEN {_NUMBER} THEN {after_number} OR {joins_numbers("i")}
+        ELSE {joins_numbers("i - 1")} END"""
+    return f"({fits} AND right(get(tokens, i - 1), 1) IN (' ', '-')) <=> true"
+
+
+def _windows(readings: DataFrame, widths: str) -> DataFrame:
+    """The windows of readings: their ``key``, start ``at``, ``symbols`` and ``values``.
+
+    Readings are first cut into overlapping chunks, so that no window's row holds a whole long text.
     """
-    kept = [name for name in rows.columns if name != "tokens"]
-    symbol = f"""CASE
-        WHEN ascii(token) BETWEEN 48 AND 57 OR word IN ({_hashes(_NUMBER_WORDS)}) THEN {_NUMBER}
-        WHEN word IN ({_hashes(_UNIT_WORDS)}) THEN {_UNIT}
-        WHEN token RLIKE {literal(_CAPITALISED)} AND word NOT IN ({_hashes(_OPENERS)}) THEN {_NAME}
-        ELSE word END"""
-    chunk = f"slice(tokens, chunk_at + 1, {_CHUNK_TOKENS} + array_max({widths}) - 1)"
-    readings = "posexplode(array(wording, template)) AS (reading_no, reading)"
-    last_start = f"least(size(wording) - width + 1, {_CHUNK_TOKENS})"
+    kept = readings.drop("symbols", "values").columns
+    reach = f"{_CHUNK_TOKENS} + array_max({widths}) - 1"
+    parts = {name: f"slice({name}, first + 1, {reach})" for name in ("symbols", "values")}
+    firsts = f"sequence(0, size(symbols), {_CHUNK_TOKENS})"
+    chunks = f"inline(transform({firsts}, first -> {struct(chunk_at='first', **parts)}))"
+    last_start = f"least(size(symbols) - width + 1, {_CHUNK_TOKENS})"
     return (
-        rows.selectExpr("*", f"explode(sequence(0, size(tokens), {_CHUNK_TOKENS})) AS chunk_at")
-        .withColumn("tokens", F.expr(chunk))
-        .selectExpr("*", "transform(tokens, token -> xxhash64(upper(token))) AS wording")
-        .selectExpr("*", f"zip_with(tokens, wording, (token, word) -> {symbol}) AS template")
-        .selectExpr(*kept, "chunk_at", "wording", readings)
+        readings.selectExpr(*kept, chunks)
         .selectExpr("*", f"explode({widths}) AS width")
         .selectExpr("*", f"explode(if({last_start} > 0, sequence(1, {last_start}), NULL)) AS start")
         .selectExpr(
             *kept,
             "width",
-            "reading_no = 1 AS is_template",
             "chunk_at + start AS at",
-            "xxhash64(slice(reading, start, width)) AS key",
-            "slice(reading, start, width) AS symbols",
-            "slice(wording, start, width) AS values",
+            "xxhash64(is_template, slice(symbols, start, width)) AS key",
+            "slice(symbols, start, width) AS symbols",
+            "slice(values, start, width) AS values",
         )
     )
 
 
 def _consistent_matches(hits: DataFrame, overlap: Overlap) -> DataFrame:
-    """The item tokens ``covered`` by each alignment of an item with a document."""
+    """The places of an item ``covered`` by each consistent alignment of it with a document."""
     cells = """transform(symbols, (symbol, i) -> struct(
         item_at + i AS at, symbol AS symbol, item_values[i] AS original, values[i] AS found,
-        values = item_values AS is_verbatim, is_template AS is_template,
         2 * n_slots > width AS is_vague))"""
-    aligned = hits.groupBy(*DOCUMENT_KEY, *_ITEM, F.expr("at - item_at AS shift")).agg(
+    aligned = hits.groupBy(*DOCUMENT_KEY, *_READING, F.expr("at - item_at AS shift")).agg(
         F.expr(f"array_distinct(flatten(collect_set({cells}))) AS cells")
     )
 
     def distinct(of: str, fields: str) -> str:
         return f"size(array_distinct(transform({of}, cell -> xxhash64({fields}))))"
 
-    words = f"filter(cells, cell -> cell.is_template AND NOT {_is_slot('cell.symbol')})"
-    is_whole = f"{distinct('cells', 'cell.at')} = item_tokens"
+    words = f"filter(cells, cell -> NOT {_is_slot('cell.symbol')})"
+    is_whole = f"{distinct('cells', 'cell.at')} = item_length"
     is_specific = f"2 * n_words >= {overlap.window} OR (n_words > 0 AND {is_whole})"
     specific = f"if({is_specific}, cells, filter(cells, cell -> NOT cell.is_vague))"
     both = "cell.original, cell.found"
@@ -224,7 +259,6 @@ def _consistent_matches(hits: DataFrame, overlap: Overlap) -> DataFrame:
         f"{distinct('slots', both)} = {distinct('slots', 'cell.original')}"
         f" AND {distinct(names, both)} = {distinct(names, 'cell.found')}"
     )
-    counted = "filter(cells, cell -> is_consistent OR cell.is_verbatim)"
     return (
         aligned.withColumn("n_words", F.expr(distinct(words, "cell.at")))
         .withColumn("cells", F.expr(specific))
@@ -232,13 +266,17 @@ def _consistent_matches(hits: DataFrame, overlap: Overlap) -> DataFrame:
         .withColumn("is_consistent", F.expr(is_consistent))
         .selectExpr(
             *DOCUMENT_KEY,
-            *_ITEM,
-            f"transform({counted}, cell -> cell.at) AS covered",
+            *_READING,
+            "if(is_consistent, cells.at, array()) AS covered",
             "is_consistent AND exists(slots, s -> s.original != s.found) AS reparameterised",
         )
     )
 
 
+def _is_digits(token: str) -> str:
+    return f"ascii({token}) BETWEEN 48 AND 57"
+
+
 def _is_slot(symbol: str) -> str:
     return f"{symbol} IN ({_NUMBER}, {_UNIT}, {_NAME})"
 

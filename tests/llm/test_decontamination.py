@@ -1,3 +1,4 @@
+import random
 import re
 from functools import partial
 
@@ -13,6 +14,7 @@ QUESTION = (
 ITEM = QUESTION.format("Tom", 12, "miles", "Ann", "Tom", 3, "miles", "Ann", 12)
 GERMAN = "Die große Straße führt außen um den weißen Fluß und schließt dort süß ab"
 BENCHMARK = [(1, ITEM), (1, ITEM), (2, GERMAN), (3, "name the largest moon of saturn")]
+BENCHMARK += [(8, "Who wrote Hamlet?"), (9, "Compute 48213 * 77190")]
 BENCHMARK += [(4, "yes"), (5, None), (6, ""), (None, " ".join(prose("no id", 20)))]
 BENCHMARK += [(7, "2 3 5 7 11 13 17 19 23 29 31 37 41 43")]
 
@@ -39,7 +41,11 @@ def test_copies_and_consistent_variants_are_found(spark, corpus, monkeypatch, br
         QUESTION.format("Zoë", 7, "km", "Raj", "Zoë", 2, "kg", "Raj", 9): clean,
         padded("along the river how far is the trip"): clean,
         padded("name the largest moon of"): clean,
-        padded(" ".join(map(str, range(50))) + " yes"): clean,
+        padded(" ".join(map(str, range(50)))): clean,
+        padded("Yes!"): (True, 4, False),
+        "who wrote HAMLET": (True, 8, False),
+        padded("Compute 48213 * 77190"): (True, 9, False),
+        "Who wrote Emma? Compute 2 * 3": clean,
         "": clean,
         None: clean,
     }
@@ -70,6 +76,30 @@ def test_variants_of_items_that_are_mostly_slots_are_found(spark, corpus):
     assert bag(found) == bag((at, *verdict) for at, verdict in enumerate(cases.values()))
 
 
+def test_values_of_any_length_are_found_as_a_plain_matcher_finds_them(spark, corpus):
+    # None is the item's own value, so that no variant is found by its wording.
+    names = ["Maria", "Mary Ann", "Jean-Luc", "Ana Lucia Costa", "Raj", "Mary"]
+    numbers = ["7", "1,250", "eighty-five", "one hundred", "two hundred and six", "3 million"]
+    pools = [names, numbers, ["km", "yards"], names, numbers]
+    slots = [0, 1, 2, 3, 0, 4, 2, 3, 1]
+    groups = [
+        f"(?P=v{slot})" if slot in slots[:at] else f"(?P<v{slot}>{'|'.join(pools[slot])})"
+        for at, slot in enumerate(slots)
+    ]
+    plain = re.compile(": " + QUESTION.rstrip("?").format(*groups))
+    draw, texts = random.Random(4), []
+    for _ in range(300):
+        values = [draw.choice(pool) for pool in pools]
+        filled = [values[s] if draw.random() < 0.9 else draw.choice(pools[s]) for s in slots]
+        texts.append(padded("Question: " + QUESTION.format(*filled), draw.randrange(490, 520)))
+    expected = [bool(match) and match["v0"] != match["v3"] for match in map(plain.search, texts)]
+    assert 100 < sum(expected) < 200
+
+    folder = corpus(documents=list(enumerate(texts)), benchmark=[(1, ITEM)])
+    found = queries.benchmark_decontamination(spark, folder).select("doc_id", "contaminated")
+    assert bag(found) == bag(enumerate(expected))
+
+
 def test_items_are_found_anywhere_in_long_and_repeated_rows(spark, corpus):
     rows = [(before, padded(GERMAN, before)) for before in (0, *range(496, 514), 60_000)]
     rows += [(None, GERMAN), (1, GERMAN), (1, GERMAN)]
