@@ -1,9 +1,13 @@
 """Cutting a web page into blocks of visible text, each with its place in the element tree."""
 
 import re
+import sys
 from collections import Counter
 from dataclasses import dataclass, field
+from enum import Enum, auto
+from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 # HTML elements by how they behave.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -25,56 +29,69 @@ _ENDED_BY = {
     "th": {"p", "td", "th"},
     "tr": {"p", "td", "th", "tr"},
 }
-# Tags, ARIA roles and words of class names and ids that announce what an element holds.
+# Tags and ARIA roles that by their definition hold no article.
+_STRUCTURE = set(
+    """alert alertdialog aside banner complementary contentinfo dialog footer header menu nav
+    navigation search toolbar""".split()
+)
+# Words of class names and ids that suggest what an element holds.
 _HEADER_WORDS = {"header", "masthead", "topbar", "banner"}
-_BOILERPLATE_WORDS = set(
-    """ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog aside
-    breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
-    copyright dialog disclaimer discussion disqus foot footer form gdpr login menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo recommended related replies reply
-    respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar
-    widget""".split()
+_COMMENT_WORDS = {"comment", "comments", "disqus", "replies", "reply", "respond"}
+_BOILERPLATE_WORDS = _STRUCTURE | _HEADER_WORDS | _COMMENT_WORDS | set(
+    """ad ads adsbygoogle advert adverts advertisement advertising breadcrumb breadcrumbs consent
+    cookie cookies copyright disclaimer foot form gdpr login modal navbar newsletter notice pager
+    pagination popup promo recommended related share sharing sidebar signup social sponsor
+    sponsored subscribe""".split()
 )
+_AMBIGUOUS_WORDS = {"discussion", "side", "widget"}
 _CONTENT_WORDS = {"article", "content", "entry", "post", "story"}
-# Boilerplate words that also name the frame around a whole page, as in "sidebar-right".
-_FRAME_WORDS = {"form", "side", "sidebar"}
-# A frame holds more than this many times the prose that lies unmarked outside it.
-_FRAME_DOMINANCE = 4
 # Class names such as "has-sidebar" or "comments-open" do not say what the element is.
-_QUALIFIER = re.compile(
-    r"(?<!\S)(?:(?:category|has|no|tag|with)-\S+|\S+-(?:closed|disabled|enabled|open)(?!\S))"
-)
-# Headings over readers' comments. Within an article, a bare "Comments" may be one of its topics.
-_COMMENTS_HEADING = re.compile(
-    r"(?:\d+|no|reader|user) (?:comments?|repl(?:y|ies))|comments ?\(\d+\)"
-    r"|leave a (?:comment|reply)|(?P<bare>comments)",
-    re.IGNORECASE,
-)
+_QUALIFIER = re.compile(r"(?:category|has|no|tag|with)-.+|.+-(?:closed|disabled|enabled|open)")
 _NAME_WORD = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+# Names of containers that are written together with what they contain, as in "commentlist".
+_CONTAINER = re.compile("(?<=.{2})(?:area|box|form|links|list|posts|section|thread|wrap|wrapper)$")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+ARTICLE = 3
+
+
+class Cue(Enum):
+    """What suggests that an element is boilerplate."""
+
+    STRUCTURE = auto()
+    COMMENTS = auto()
+    NAME = auto()
+    WEAK = auto()
+
+
+class Mark(NamedTuple):
+    """A cue, and the tag, role, class name or id that gives it."""
+
+    cue: Cue
+    name: str
+    is_header: bool = False
+
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element, with what its own markup and that of its ancestors say about it.
+    """An element, with what its markup says about it.
 
     Attributes:
-        claim: How firmly it is declared content: 3 in an article, 2 in the main region, 1 by a
-            class name or id, else 0.
-        may_frame: It is boilerplate only by words that also name the frame of a page.
-        blocks_before: How many blocks of the page precede it.
+        claim: How firmly it or an ancestor is declared content: 3 as an article, 2 as the main
+            region, 1 by a class name or id, else 0.
+        inside: If it is inline, the element that its text belongs to.
+        blocks_until: How many blocks of the page begin before its end.
     """
 
     tag: str
     parent: "Element | None" = field(repr=False)
     depth: int = 0
     is_hidden: bool = False
-    is_header: bool = False
-    is_boilerplate: bool = False
     is_main: bool = False
     claim: int = 0
-    may_frame: bool = False
-    blocks_before: int = 0
+    mark: Mark | None = None
+    inside: "Element | None" = field(default=None, repr=False)
+    blocks_until: int = sys.maxsize
 
 
 @dataclass(slots=True)
@@ -85,13 +102,25 @@ class Block:
     link_share: float
     element: Element
 
+    @property
+    def prose(self) -> float:
+        """The number of characters outside links."""
+        return len(self.text) * (1 - self.link_share)
+
+
+class Page(NamedTuple):
+    """The blocks and the elements of a page, both in page order."""
+
+    blocks: list[Block]
+    elements: list[Element]
 
-def parse_blocks(html: str) -> list[Block]:
-    """The blocks of any markup, however broken, in page order."""
+
+def parse_page(html: str) -> Page:
+    """Read any markup, however broken."""
     parser = _BlockParser()
     parser.feed(html.removeprefix("\ufeff"))
     parser.close()
-    return parser.blocks
+    return Page(parser.blocks, parser.elements)
 
 
 def tree_distance(a: Element, b: Element, limit: int) -> int:
@@ -108,7 +137,7 @@ class _BlockParser(HTMLParser):
         super().__init__()
         self.blocks: list[Block] = []
         self._current = Element("", None)
-        self._elements: list[Element] = []
+        self.elements: list[Element] = []
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._is_in_link = False
@@ -126,12 +155,13 @@ class _BlockParser(HTMLParser):
                 self.handle_endtag(holder.tag)
         element = _described(tag, attributes, self._current)
         if tag in _INLINE and self._holder().tag in ("p", "pre", *HEADINGS):
-            element.is_boilerplate = element.is_header = False
-        if element.is_boilerplate:
+            element.mark = None
+        if element.mark:
             self._end_block()
-        element.blocks_before = len(self.blocks)
+        elif tag in _INLINE:
+            element.inside = self._holder()
         self._current = element
-        self._elements.append(element)
+        self.elements.append(element)
         self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -141,6 +171,7 @@ class _BlockParser(HTMLParser):
             ended = self._current
             if _holds_blocks(ended):
                 self._end_block()
+            ended.blocks_until = len(self.blocks)
             self._open[ended.tag] -= 1
             self._is_in_link &= ended.tag != "a"
             self._current = ended.parent
@@ -159,18 +190,10 @@ class _BlockParser(HTMLParser):
     def close(self) -> None:
         super().close()
         self._end_block()
-        _mark_comment_sections(self.blocks)
-        _unmark_frame(self._elements, self.blocks)
-        _settle_marks(self._elements)
 
     def _holder(self) -> Element:
         """The element that the text being read belongs to, past the inline ones around it."""
-        element = self._current
-        for _ in range(32):
-            if _holds_blocks(element) or element.tag in _NOT_PROSE:
-                break
-            element = element.parent
-        return element
+        return self._current.inside or self._current
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
@@ -179,80 +202,52 @@ class _BlockParser(HTMLParser):
 
 
 def _holds_blocks(element: Element) -> bool:
-    return element.is_boilerplate or not (element.tag in _INLINE or element.tag in _NOT_PROSE)
+    return bool(element.mark) or not (element.tag in _INLINE or element.tag in _NOT_PROSE)
 
 
 def _described(tag: str, attributes: dict[str, str], parent: Element) -> Element:
-    """A new element with its own marks. Those on the whole page say nothing about its parts."""
+    """A new element with its own mark. Names of the whole page say nothing about its parts."""
     role = attributes.get("role", "")
+    classes = [] if tag in ("html", "body") else attributes.get("class", "").split()
     # The id of a heading repeats its text, as in "related-work".
-    own_id = "" if tag in HEADINGS else attributes.get("id", "")
-    names = f"{_QUALIFIER.sub('', attributes.get('class', ''))} {own_id} {role}"
-    words = {tag} if tag in ("html", "body") else {tag, *map(str.lower, _NAME_WORD.findall(names))}
-    is_header, is_main = bool(words & _HEADER_WORDS), "main" in (tag, role)
-    is_named_content = bool(words & _CONTENT_WORDS) or "main" in words and not is_header
+    own_id = "" if tag in ("html", "body", *HEADINGS) else attributes.get("id", "")
+    names = {name: _words_of(name) for name in [*classes, own_id] if name}
+    words = frozenset().union(*names.values())
+    is_main = "main" in (tag, role)
     is_article = "article" in (tag, role) or attributes.get("itemprop") == "articleBody"
+    is_named_content = bool(words & _CONTENT_WORDS or "main" in words and not words & _HEADER_WORDS)
     is_invisible = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
-    marks = words & _BOILERPLATE_WORDS
     return Element(
         tag,
         parent,
         parent.depth + 1,
         is_hidden=parent.is_hidden or is_invisible or tag in _NOT_PROSE,
-        is_header=is_header,
-        is_boilerplate=bool(marks),
         is_main=is_main,
-        claim=max(parent.claim, 3 * is_article, 2 * is_main, int(is_named_content)),
-        may_frame=bool(marks) and marks <= _FRAME_WORDS,
+        claim=max(parent.claim, ARTICLE * is_article, 2 * is_main, int(is_named_content)),
+        mark=_mark(tag, role, names, topic=own_id if tag == "section" else ""),
     )
 
 
-def _mark_comment_sections(blocks: list[Block]) -> None:
-    """Mark the elements that say only by their opening heading that they hold comments."""
-    for at, block in enumerate(blocks):
-        heading, section = block.element, block.element.parent
-        if heading.tag in HEADINGS and heading.tag != "h1" and 0 < at == section.blocks_before:
-            said = _COMMENTS_HEADING.fullmatch(block.text.rstrip(":"))
-            section.is_boilerplate |= bool(said) and not (said["bare"] and section.claim == 3)
-
-
-def _unmark_frame(elements: list[Element], blocks: list[Block]) -> None:
-    """Clear a form or sidebar layout that holds the declared content and nearly all the prose."""
-    nearest_mark: dict[Element, Element | None] = {}
-    for element in elements:
-        mark = element if element.is_boilerplate else nearest_mark.get(element.parent)
-        if element.claim and mark is None:
-            return
-        nearest_mark[element] = mark
-    prose: Counter[Element | None] = Counter()
-    for block in blocks:
-        mark = nearest_mark.get(block.element)
-        if mark is None or mark.may_frame and block.element.claim:
-            prose[mark] += round(len(block.text) * (1 - block.link_share))
-    frame = max(prose, key=prose.get, default=None)
-    if prose[frame] > _FRAME_DOMINANCE * prose[None]:
-        for element in _lineage(frame):
-            element.is_boilerplate &= not element.may_frame
-
-
-def _settle_marks(elements: list[Element]) -> None:
-    """Hand marks down the tree, except those of wrappers, such as a form around the whole page."""
-    titles = (element for element in elements if element.tag == "h1")
-    around_title = _lineage(max(titles, key=lambda title: title.claim, default=None))
-    around_main = _lineage(next((element for element in elements if element.is_main), None))
-    for element in elements:
-        is_wrapper = element in around_title and element.tag not in ("aside", "footer", "nav")
-        is_marked = element.is_boilerplate and not (is_wrapper or element in around_main)
-        element.is_boilerplate = element.parent.is_boilerplate or is_marked
-        is_marked = element.is_header and element not in around_main
-        # The heading in an article's own header belongs to the article.
-        is_headline = element.tag in HEADINGS and element.claim > 0
-        element.is_header = (element.parent.is_header or is_marked) and not is_headline
-
-
-def _lineage(element: Element | None) -> set[Element]:
-    found = set()
-    while element is not None:
-        found.add(element)
-        element = element.parent
-    return found
+def _mark(tag: str, role: str, names: dict[str, frozenset[str]], topic: str) -> Mark | None:
+    """The firmest cue among an element's tag, role and the words of its ``names``."""
+    for name in (tag, role):
+        if name in _STRUCTURE or name == "form":
+            return Mark(Cue.NAME if name == "form" else Cue.STRUCTURE, name, name in _HEADER_WORDS)
+    is_content = tag == "article" or any(own and own <= _CONTENT_WORDS for own in names.values())
+    marks = []
+    for name, words in names.items():
+        said = words & _BOILERPLATE_WORDS
+        if words & _COMMENT_WORDS:
+            marks.append(Mark(Cue.COMMENTS, name))
+        # "ad-free" only describes a post, and "social-impact" is what a section is about.
+        elif said and (said == words or not (is_content or name == topic)):
+            marks.append(Mark(Cue.NAME, name, said <= _HEADER_WORDS))
+        elif said or words & _AMBIGUOUS_WORDS:
+            marks.append(Mark(Cue.WEAK, name))
+    return min(marks, key=lambda mark: mark.cue.value, default=None)
+
+
+@lru_cache(4096)
+def _words_of(name: str) -> frozenset[str]:
+    words = () if _QUALIFIER.fullmatch(name) else map(str.lower, _NAME_WORD.findall(name))
+    return frozenset(_CONTAINER.sub("", word) for word in words)

@@ -18,15 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kneepoint.llm.frames import bounded_sample
-from kneepoint.llm.html_blocks import HEADINGS, Block, Element, parse_blocks, tree_distance
+from kneepoint.llm.html_blocks import HEADINGS, Block, Element, parse_page, tree_distance
+from kneepoint.llm.html_markup import markup_evidence
 from kneepoint.llm.min_cut import source_side
 from kneepoint.session import task_count
 
 # In log-odds. Wording is limited so that it decides only what the markup leaves open.
 _WORDING_LIMIT = 3.0
 _LINK_LIMIT = 6.0
-_INSIDE_CONTENT = 4.0
-_DECLARED_BOILERPLATE = -12.0
 _NEIGHBOUR_TIE = 1.0
 _HEADING_TIE = 2.5
 _SIBLING_TIE = 0.75
@@ -81,7 +80,8 @@ def main_text(html: Column | str, classifier: BlockClassifier = BlockClassifier(
 
     Character references are decoded and white space is collapsed. Null, empty and content-free
     pages give an empty text, and broken markup is read as far as it goes. Pages are independent of
-    each other, so this adds no shuffle.
+    each other, so this adds no shuffle, repeated rows give the same text, and no other column
+    matters. A page of any length and depth is read whole, with all its elements in memory.
     """
 
     @F.arrow_udf("string")
@@ -93,30 +93,16 @@ def main_text(html: Column | str, classifier: BlockClassifier = BlockClassifier(
 
 def extract(html: str, classifier: BlockClassifier = BlockClassifier()) -> str:
     """The :func:`main_text` of one page."""
-    blocks = parse_blocks(html)
+    page = parse_page(html)
+    blocks = page.blocks
     preferences = [
         _capacity(classifier.log_odds(block) + evidence)
-        for block, evidence in zip(blocks, _markup_evidence(blocks))
+        for block, evidence in zip(blocks, markup_evidence(page))
     ]
     is_content = source_side(preferences, _ties(blocks))
     return " ".join(block.text for block, keep in zip(blocks, is_content) if keep)
 
 
-def _markup_evidence(blocks: Sequence[Block]) -> list[float]:
-    """Where a page declares its content, that also speaks against what lies outside."""
-    elements = [block.element for block in blocks]
-    firmest = max((e.claim for e in elements if not (e.is_boilerplate or e.is_header)), default=0)
-
-    def evidence(element: Element) -> float:
-        if element.is_boilerplate or element.is_header:
-            return _DECLARED_BOILERPLATE
-        if firmest and element.claim in (0, firmest):
-            return _INSIDE_CONTENT if element.claim else -_INSIDE_CONTENT
-        return 0.0
-
-    return [evidence(element) for element in elements]
-
-
 def _ties(blocks: Sequence[Block]) -> Iterator[tuple[int, int, int]]:
     for at, (block, following) in enumerate(pairwise(blocks)):
         steps = tree_distance(block.element, following.element, limit=8)
@@ -148,10 +134,11 @@ def _capacity(log_odds: float) -> int:
 def _labelled_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     cells: Counter[tuple] = Counter()
     for batch in batches:
-        for page in batch["html"]:
-            blocks = parse_blocks(page.as_py() or "")
-            labelled = zip(blocks, _markup_evidence(blocks))
-            cells.update((_features(block), said > 0) for block, said in labelled if said)
+        for html in batch["html"]:
+            page = parse_page(html.as_py() or "")
+            for block, said in zip(page.blocks, markup_evidence(page)):
+                if abs(said) > _WORDING_LIMIT:
+                    cells[_features(block), said > 0] += 1
     if cells:
         features, labels = zip(*cells)
         columns = {"features": features, "is_content": labels, "blocks": cells.values()}

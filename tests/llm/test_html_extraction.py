@@ -43,6 +43,20 @@ LAYOUTS = [
     f"<main><article>{STORY}</article><section><h2>Comments</h2><article><p>{OTHER}</article>",
     f"<article>{STORY}<section><h2>3 comments</h2><article><p>{OTHER}</article></section>",
     f"<div>{STORY}</div><div><h3>Leave a reply:</h3><div><p>{OTHER}</div></div>",
+    f'<header><h1>Site</h1></header><article class="post ad-free">{SUBSTORY}</article>',
+    f'<header><h1>Site</h1></header><div class="ad-supported">{SUBSTORY}</div>',
+    f'<header><h1>Site</h1></header><div class="widget Blog">{SUBSTORY}</div>'
+    f'<div class="sidebar"><div class="widget"><p>{OTHER}</div></div>',
+    "<article><h1>Harbour</h1>"
+    + "".join(f'<div class="page-widget-container"><p>{p}</div>' for p in (FIRST, "Yes.", SECOND)),
+    f'<article><h1>Harbour</h1><p>{FIRST}<section id="discussion"><p>Yes.<p>{SECOND}</section>',
+    f'<article><h1>Harbour</h1><p>{FIRST}<section id="side-effects"><h2>Yes.</h2><p>{SECOND}',
+    f'<article><h1>Harbour</h1><p>{FIRST}<section id="social-impact"><h2>Yes.</h2><p>{SECOND}',
+    f"<div><div>{SUBSTORY}</div></div><div><article><p>{OTHER}</article></div>",
+    f'<article>{STORY}<ol class="commentlist">{f"<li><p>{OTHER}" * 30}</ol></article>',
+    f"<article>{STORY}<h3>Responses</h3>{f'<article><p>{OTHER}</article>' * 3}</article>",
+    f"<article><h1>Harbour</h1><p>{'<span>' * 40}{FIRST}<p>Yes.<p>{SECOND}</article>"
+    f'<div class="ad">{"<b>" * 40}{OTHER}<p>{OTHER}',
 ]
 
 
