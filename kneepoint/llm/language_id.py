@@ -7,7 +7,7 @@ so that a few frequent trigrams or one endlessly repeated word do not drown the
 """
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kneepoint.execution import stored
 from kneepoint.llm.arrays import small_batches, split_letters, text_slices
 from kneepoint.llm.frames import use_small_batches
 
@@ -25,23 +26,31 @@ _LETTER_BITS = 21
 _TRIGRAMS_AT_ONCE = 512
 # Few texts at a time keep the matrix of their trigram weights dense.
 _PREDICTED_BYTES = 1 << 19
+# With this many distinct trigrams, a text's squared cosine to its language is halfway up.
+_HALFWAY_TRIGRAMS = 100
 
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """One prototype of unit length for each language, in alphabetical order."""
+    """One prototype of unit length for each language, in alphabetical order.
+
+    ``letters`` are the code points of all letters that the examples had, in lower case.
+    """
 
     languages: list[str]
     prototypes: np.ndarray
+    letters: np.ndarray
 
     def predict(self, text: Column | str) -> Column:
-        """A struct of the nearest language ``lang``, its cosine ``score`` and the ``letters``.
+        """A struct of the nearest language ``lang`` and its cosine ``score``.
 
+        It also has the text's distinct ``trigrams``, and the ``known_share`` of its letters.
         Scores below 0 count as 0, and a tie goes to the first language. Null texts and texts
         without letters are ``und`` with score 0, as are all texts if no language was learned.
+        A text of any length is bundled whole, in about fifty bytes of memory per character.
         """
 
-        @F.arrow_udf("lang string, score double, letters long")
+        @F.arrow_udf("lang string, score double, trigrams long, known_share double")
         def nearest_language(texts: pa.Array) -> pa.Array:
             slices = text_slices(texts, _PREDICTED_BYTES)
             return pa.concat_arrays([self._nearest(texts[rows]) for rows in slices])
@@ -56,7 +65,14 @@ class LanguageProfiles:
         cosines = np.column_stack([_normalised(profiles) @ self.prototypes.T, undetermined])
         names = pa.array([*self.languages, UNDETERMINED]).take(cosines.argmax(axis=1))
         scores = np.where(letters > 0, cosines.max(axis=1).clip(0, 1).round(12), 0)
-        return pa.StructArray.from_arrays([names, scores, letters], ["lang", "score", "letters"])
+        is_known = np.isin(trigrams >> _LETTER_BITS & (1 << _LETTER_BITS) - 1, self.letters)
+        found = {
+            "lang": names,
+            "score": scores,
+            "trigrams": np.bincount(owners, minlength=len(texts)),
+            "known_share": np.bincount(owners, counts * is_known, len(texts)) / letters.clip(1),
+        }
+        return pa.StructArray.from_arrays(found.values(), list(found))
 
 
 def learn_languages(
@@ -65,10 +81,11 @@ def learn_languages(
     """Bundle the trigrams of all ``examples`` (``text``, ``lang``) into language prototypes.
 
     A trigram counts once for each row that has it. Rows with a null ``lang`` or without letters
-    teach nothing. Only the prototypes are collected; more than ``max_languages`` are an error.
+    teach nothing, and other columns are ignored. Only the prototypes and the alphabet are
+    collected; more than ``max_languages`` are an error.
     """
     use_small_batches(examples.sparkSession)
-    counts = (
+    counts = stored(
         examples.where("lang IS NOT NULL")
         .select("text", "lang")
         .mapInArrow(_language_trigrams, "lang string, trigram long, count long")
@@ -89,21 +106,28 @@ def learn_languages(
     if len(rows) > max_languages:
         raise ValueError(f"the examples name more than {max_languages} languages")
     bundles = np.array([row.bundle for row in rows], float).reshape(len(rows), dimensions)
-    return LanguageProfiles([row.lang for row in rows], _normalised(bundles))
+    middle = f"shiftright(trigram, {_LETTER_BITS}) % {1 << _LETTER_BITS}"
+    letters = np.array([letter for (letter,) in counts.selectExpr(middle).distinct().collect()])
+    return LanguageProfiles([row.lang for row in rows], _normalised(bundles), letters)
 
 
 def keep_identified(
-    docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.1, min_letters: int = 100
+    docs: DataFrame,
+    profiles: LanguageProfiles,
+    languages: Collection[str] | None = None,
+    min_score: float = 0.2,
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that are in a learned language.
+    """The rows of ``docs``, with all their columns, that are in one of the ``languages``.
 
-    Rejected are ``und`` texts and those that score below ``min_score``, which is what an unknown
-    script reaches by chance. A few words have a low cosine in any language, so texts of fewer than
-    ``min_letters`` are not rejected for their score.
+    By default that is any learned one. The same two tests apply at every length. Most of a text's
+    letters must be known from the examples. And its cosine, which rises with its distinct trigrams,
+    must be on the way to ``min_score``, short of it by at most three times what chance adds.
     """
     found = profiles.predict("text")
-    is_unlike_all = (found.score < min_score) & (found.letters >= min_letters)
-    return docs.where((found.lang != UNDETERMINED) & ~is_unlike_all)
+    due = min_score * F.sqrt(found.trigrams / (found.trigrams + _HALFWAY_TRIGRAMS))
+    chance = profiles.prototypes.shape[1] ** -0.5
+    is_wanted = found.lang.isin(*(profiles.languages if languages is None else languages))
+    return docs.where(is_wanted & (found.known_share > 0.5) & (found.score >= due - 3 * chance))
 
 
 def trigram_vectors(trigrams: np.ndarray, dimensions: int) -> np.ndarray:

@@ -1,4 +1,6 @@
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -41,7 +43,8 @@ def test_odd_texts_and_the_filter(documents):
     found = documents(rows).select("text", profiles.predict("text").lang)
     assert bag(found) == bag([*known.items(), *known.items(), *letterless.items()])
 
-    docs = documents([*rows, (5, unknown)])
+    docs = documents([*rows, *((5, text) for text in (unknown[:2], unknown[:60], unknown * 9))])
+    assert keep_identified(docs, profiles, ["el"]).count() == 2
     kept = keep_identified(docs, profiles)
     assert kept.columns == docs.columns
     assert bag(kept.select("text")) == bag(zip([*known, *known]))
@@ -49,6 +52,32 @@ def test_odd_texts_and_the_filter(documents):
         learn_languages(examples, max_languages=1)
 
 
+def test_scores_are_plain_cosines_of_bundled_trigrams_and_ties_go_to_the_first(documents):
+    def trigrams(text: str) -> Counter:
+        padded = "\0" + re.sub("[^a-z]", "\0", text.lower()) + "\0"
+        triples = zip(*(map(ord, padded[at:]) for at in range(3)))
+        return Counter(a << 42 | b << 21 | c for a, b, c in triples if b)
+
+    def direction(counts: Counter) -> np.ndarray:
+        bound = (round(n**0.5) * trigram_vectors(np.array([t]), 256)[0] for t, n in counts.items())
+        bundle = sum(bound, np.zeros(256))
+        return bundle / np.linalg.norm(bundle)
+
+    taught = {lang: [" ".join(prose(n, 40, lang)) for n in range(5)] for lang in ("abc", "bcd")}
+    taught["twin"] = taught["bcd"]
+    rows = [(0, text, lang) for lang, texts in taught.items() for text in texts]
+    prototypes = {
+        lang: direction(Counter(trigram for text in texts for trigram in trigrams(text)))
+        for lang, texts in taught.items()
+    }
+    texts = documents([(n, ", ".join(prose(n, n, "ABcd"))) for n in range(1, 20)])
+    predicted = learn_languages(documents(rows), dimensions=256).predict("text")
+    for text, found in texts.select("text", predicted).collect():
+        cosines = {lang: vector @ direction(trigrams(text)) for lang, vector in prototypes.items()}
+        assert found.lang == max(cosines, key=cosines.get) != "twin"
+        assert found.score == pytest.approx(max(0, *cosines.values()))
+
+
 def test_without_examples_every_text_is_undetermined(spark, corpus):
     found = queries.language_id(spark, corpus(documents=[(None, "some text")]))
     assert bag(found) == bag([(None, False, "und", 0.0)])
