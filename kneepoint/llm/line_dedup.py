@@ -57,7 +57,8 @@ def dedup_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 40) -> Dat
     Returns per row ``doc_id``, the remaining ``text``, its former ``n_lines``, ``n_removed``, and
     ``longest_run``, the lines of the longest repeated run from which any were deleted. A null text
     stays null and has no lines. Rows equal in id and text are one document and get the same
-    result. Other columns are ignored.
+    result. Other columns are ignored. An empty table gives nothing. A text of any length counts
+    whole; only its own lines are ever held together.
     """
     runs = repeated_line_runs(docs, min_lines, min_chars)
     cuts = (

@@ -44,7 +44,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     document. The result depends on the rows and the seed only.
 
     A null text has size 0, and a source without words gives nothing. The null source is a source.
-    Repeated rows are sampled as separate documents. Other columns are ignored.
+    Repeated rows are sampled as separate documents. Other columns are ignored. An empty table gives
+    nothing, and a very long text is taken whole or not at all.
     """
     sampled = _sampled(docs, mix, payload="doc_id")
     return sampled.selectExpr(

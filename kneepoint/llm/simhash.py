@@ -32,7 +32,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 
     A text shorter than a shingle is one shingle. Null and blank texts have fingerprint zero and
     link like any other. Every input row has a result row, repeated ones and those with a null id
-    too; a group with only null ids has a null ``component_id``. Other columns are ignored.
+    too; a group with only null ids has a null ``component_id``. Other columns are ignored. An
+    empty table gives nothing. A text of any length is fingerprinted whole, within one task.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     return grouped.select("doc_id", "fingerprint", "component_id")

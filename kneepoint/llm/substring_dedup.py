@@ -40,7 +40,8 @@ def dedup_substrings(docs: DataFrame, window: int = 50) -> DataFrame:
     Returns per row ``doc_id``, the kept words joined by a space as ``text``, ``n_words``,
     ``n_removed`` and the removed ``spans`` (``start`` from 0 and ``length``, in words). A null text
     counts as empty, and one shorter than a window loses nothing. Repeated rows are occurrences like
-    any others. Ids may be null or repeat, and other columns are ignored.
+    any others. Ids may be null or repeat, and other columns are ignored. An empty table gives
+    nothing. A text of any length counts whole, with all its words in the memory of one task.
     """
     use_small_batches(docs.sparkSession)
     rows = docs.selectExpr(

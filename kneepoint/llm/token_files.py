@@ -37,7 +37,8 @@ def write_token_files(
 
     Each range of ids becomes a shard (see :mod:`~kneepoint.llm.shards`), which takes its name only
     when it is complete. The table ``manifest`` lists the shards and is committed last; a folder
-    that already has one is refused.
+    that already has one is refused. An empty table gives no shard, and a text of any length is
+    encoded whole, with its ids in the memory of one task.
 
     A null text counts as empty. Every row is written, repeated ones too. Null ids come last, and
     equal ids go by a hash of the text. Other columns are ignored.

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from random import Random
 
 import duckdb
 import pyarrow as pa
@@ -82,6 +83,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, corpus, lab):
     items = stored_rows(lab, "benchmark", "item_id", "text")
     longest = max((row[1] for row in rows), key=len)
     planted = {1001: None, 1002: "4 + 4", 1003: longest + " more", 1004: "See " + items[0][1]}
+    words = [word for row in rows if row[2] == rows[0][2] for word in row[1].split()]
+    rows.append((1000, " ".join(Random(0).choices(words, k=100_000)), None, None))
     folder = corpus(documents=[*rows, rows[0], *planted.items()], benchmark=items)
     docs = queries.read_corpus_table(spark, folder, "documents")
     columns, ids = docs.dtypes, {}
@@ -95,6 +98,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, corpus, lab):
     assert set(distinct) & set(planted) == {1004}
     assert set(distinct.values()) == {1}
     assert 1004 not in clean
+    assert 1000 in clean
     assert len(clean) > 0.75 * len(rows)
     assert set(mixed) <= set(clean) <= set(distinct)
     assert set(mixed.values()) == {1, 2}
