@@ -5,6 +5,8 @@ but the last return rows of ``documents`` with all their columns. An empty table
 an empty table.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kneepoint.execution import stored
@@ -15,12 +17,15 @@ from kneepoint.llm.mixing import mix_sources
 from kneepoint.llm.simhash import drop_near_duplicates
 
 
-def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def identify_language(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] | None = None
+) -> DataFrame:
     """Drop texts that are null, have no letters or resemble no language that ``lang`` names.
 
     A document's own ``lang`` only adds to the profiles: it may be null, and is left as it is.
+    Given ``languages``, texts that are predicted to be in any other go too.
     """
-    return keep_identified(docs, learn_languages(docs))
+    return keep_identified(docs, learn_languages(docs), languages)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
