@@ -11,24 +11,17 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from math import ceil
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kneepoint.execution import stored
-from kneepoint.llm.arrays import (
-    SpanHasher,
-    offsets_of,
-    scrambled,
-    small_batches,
-    split_letters,
-    text_slices,
-)
-from kneepoint.llm.frames import broadcast_if_few, use_small_batches
+from kneepoint.llm.arrays import SpanHasher, scrambled, small_batches, split_letters, text_slices
+from kneepoint.llm.frames import bounded_sample, broadcast_if_few, use_small_batches
 
 _STEM_LETTERS = range(3, 9)
 # A term's hash leaves the higher bits for the number of its text within a batch.
@@ -38,8 +31,7 @@ _BUCKETS = 1 << 20
 _LENGTH = (1 << _TERM_BITS) - 1
 _WIDTH = _BUCKETS + 1
 _BATCH_EXAMPLES = 128
-_PART_BYTES = 12 << 20
-_TOTALS = ("texts", "toxic", "squares")
+_CELL = np.dtype([("column", np.int32), ("value", np.float32)])
 
 
 @dataclass(frozen=True)
@@ -47,8 +39,8 @@ class Training:
     """The size of the machine and how it is fitted.
 
     Attributes:
-        max_examples: About this many labelled texts are held as features at a time, and fewer if
-            they are long. All texts are learned, part after part.
+        max_examples: The model is fitted to a random sample of at most this many labelled texts,
+        max_megabytes: which together are at most this long. Each is learned whole.
         min_significance: The G statistic from which a term learns at full pace. With less evidence
             it learns more slowly, and has to do more to outweigh the penalties.
         common_share: Terms in this share of the texts learn at full pace too, as they may matter
@@ -63,6 +55,7 @@ class Training:
     """
 
     max_examples: int = 20_000
+    max_megabytes: int = 32
     min_significance: float = 8.0
     common_share: float = 0.1
     factors: int = 8
@@ -105,7 +98,7 @@ class SparseMatrix:
     def __matmul__(self, dense: np.ndarray) -> np.ndarray:
         if dense.ndim == 1:
             return np.bincount(self.rows, self.values * dense.take(self.columns), self.shape[0])
-        return np.reshape([self @ column for column in dense.T], (-1, self.shape[0])).T
+        return np.reshape([self @ column for column in dense.T], (len(dense.T), self.shape[0])).T
 
 
 Matrix = SparseMatrix | np.ndarray
@@ -151,7 +144,10 @@ class ToxicityModel:
     machine: Machine
 
     def score(self, text: Column | str) -> Column:
-        """The probability that the whole text is toxic. Null counts as empty, and has a score."""
+        """The probability that the whole text is toxic. Null counts as empty, and has a score.
+
+        A text of any length is scored whole, in about fifty bytes of memory per character.
+        """
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
@@ -179,43 +175,60 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def train_toxicity(examples: DataFrame, training: Training = Training()) -> ToxicityModel:
-    """Fit a model to all :func:`labelled_texts`; the same rows always give the same model.
+    """Fit a model to a sample of the :func:`labelled_texts`, which ``training`` bounds.
 
-    Each distinct text counts once, as toxic if any of its copies is. Without examples every text
-    scores near 0.
+    Each distinct text counts once, as toxic if any of its copies is, and the same rows always give
+    the same model. One task fits it, so only the model, whose terms are among those of the sample,
+    is collected. Without examples every text scores near 0. Other columns are ignored.
     """
     use_small_batches(examples.sparkSession)
-    # Stored in the order of their hashes, so that each part reads only its own range of the table.
-    shuffled = examples.withColumn("draw", F.expr("pmod(xxhash64(text), 1L << 40) / (1L << 40)"))
-    grouped = shuffled.repartitionByRange("draw").groupBy("draw", "text")
-    distinct = stored(grouped.agg(F.max("toxic").alias("toxic")).sortWithinPartitions("draw"))
-    sizes = "count_if(toxic = 1)", "count(*)", "coalesce(sum(octet_length(text)), 0)"
-    toxic, total, text_bytes = distinct.selectExpr(*sizes).first()
-    fit = _Fit(_column_totals(distinct), toxic, total, training)
-
-    @F.arrow_udf("array<struct<term int, value float>>")
-    def sparse_features(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_as_lists(_features(texts[at])[0]) for at in text_slices(texts)])
-
-    parts = ceil(max(total / training.max_examples, text_bytes / _PART_BYTES))
-    for part in range(parts):
-        start, end = part / parts, (part + 1) / parts
-        texts = distinct.where((distinct.draw >= start) & (distinct.draw < end))
-        features = sparse_features("text").alias("features")
-        fit.learn(texts.select(F.md5("text").alias("digest"), "toxic", features).toArrow())
-    seen = distinct.mapInArrow(partial(_terms_in, columns=fit.columns), "term long").distinct()
-    terms = np.sort(seen.toArrow()["term"].to_numpy())
-    return ToxicityModel(terms, fit.machine_of(_columns_of(terms)))
+    texts = examples.selectExpr("xxhash64(text) AS digest", "text", "toxic")
+    distinct = texts.groupBy("digest").agg(
+        F.max("toxic").alias("toxic"), F.expr("coalesce(max(octet_length(text)), 0) AS bytes")
+    )
+    drawn = bounded_sample(stored(distinct), ["digest"], training.max_examples)
+    budget = training.max_megabytes << 20
+    so_far = F.expr("sum(bytes) OVER (ORDER BY digest)")
+    drawn = drawn.where(f"bytes <= {budget}").withColumn("so_far", so_far)
+    chosen = F.broadcast(stored(drawn.where(f"so_far <= {budget}")))
+    sample = texts.drop("toxic").join(chosen, "digest").select(texts.columns).distinct()
+    fit = partial(_fit_sample, training=training)
+    schema = "terms binary, bias binary, weights binary, factors binary"
+    fitted = sample.repartition(1).mapInArrow(fit, schema).first()
+    terms, *parameters = fitted or next(fit([])).to_pylist()[0].values()
+    bias, weights, factors = (np.frombuffer(values, np.float32) for values in parameters)
+    machine = Machine(bias, weights, factors.reshape(len(weights), training.factors))
+    return ToxicityModel(np.frombuffer(terms, np.int64), machine)
+
+
+def _fit_sample(batches: Iterable[pa.RecordBatch], training: Training) -> Iterator[pa.RecordBatch]:
+    parts = list(small_batches(batches))
+    totals, examples = np.zeros((3, _WIDTH)), []
+    for part in parts:
+        features, _ = _features(part["text"])
+        _add_totals(totals, features, part["toxic"].to_numpy())
+        examples += zip(part["digest"].to_pylist(), part["toxic"].to_pylist(), _as_rows(features))
+    examples.sort(key=itemgetter(0))
+    labels = np.array([label for _, label, _ in examples])
+    fit = _Fit(totals, int(labels.sum()), len(labels), training)
+    fit.learn([cells for *_, cells in examples], labels)
+
+    terms = np.zeros(0, np.int64)
+    for part in parts:
+        features, own = _features(part["text"])
+        terms = np.union1d(terms, own[np.isin(features.columns, fit.columns, kind="table")])
+    fitted = {"terms": terms, **fit.machine_of(_columns_of(terms))._asdict()}
+    yield pa.record_batch({name: [values.tobytes()] for name, values in fitted.items()})
 
 
 class _Fit:
-    """AdaGrad with L1 penalties over all columns, which takes its examples part after part.
+    """AdaGrad with L1 penalties over all columns.
 
     ``columns`` are those that have a parameter other than zero at present.
     """
 
     def __init__(self, totals: np.ndarray, toxic: int, total: int, training: Training) -> None:
-        self._training, self._total = training, total
+        self._training = training
         self._random = np.random.default_rng(0)
         self._machine = Machine(
             np.float32([np.log((toxic + 0.01) / (total - toxic + 1))]),
@@ -233,16 +246,13 @@ class _Fit:
         self._cell_of = np.zeros(_WIDTH, np.int32)
         self.columns = np.zeros(0, int)
 
-    def learn(self, examples: pa.Table) -> None:
-        """Make this part's share of the steps, in whole passes over its texts."""
-        if not len(examples):
-            return
-        order = pc.sort_indices(examples["digest"]).to_numpy().astype(int)
-        features, labels = examples["features"].combine_chunks(), examples["toxic"].to_numpy()
-        batches = ceil(len(order) / _BATCH_EXAMPLES)
-        for _ in range(ceil(self._training.steps * len(order) / self._total / batches)):
-            for drawn in np.array_split(self._random.permutation(order), batches):
-                self._step(self._with_dropout(_from_lists(features.take(drawn))), labels[drawn])
+    def learn(self, rows: list[np.ndarray], labels: np.ndarray) -> None:
+        """Make the steps, in whole passes over the shuffled examples."""
+        batches = ceil(len(rows) / _BATCH_EXAMPLES)
+        for _ in range(batches and ceil(self._training.steps / batches)):
+            for drawn in np.array_split(self._random.permutation(len(rows)), batches):
+                features = _from_rows([rows[at] for at in drawn])
+                self._step(self._with_dropout(features), labels[drawn])
 
     def _with_dropout(self, features: SparseMatrix) -> SparseMatrix:
         # A salted hash hides a term in all texts of a batch, without a draw for every column.
@@ -299,35 +309,12 @@ def _significance(toxic: np.ndarray, texts: np.ndarray, share: float) -> np.ndar
     return 2 * (surprise(toxic, texts * share) + surprise(texts - toxic, texts * (1 - share)))
 
 
-def _column_totals(examples: DataFrame) -> np.ndarray:
-    """For every column the texts that have it, the toxic ones, and its sum of squares."""
-    schema = "term long, " + ", ".join(f"{name} double" for name in _TOTALS)
-    summed = examples.mapInArrow(_partial_totals, schema).groupBy("term").sum(*_TOTALS)
-    terms, *found = (column.to_numpy() for column in summed.toArrow().columns)
-    totals = np.zeros((len(_TOTALS), _WIDTH))
-    totals[:, terms] = found
-    return totals
-
-
-def _partial_totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros((len(_TOTALS), _WIDTH))
-    for batch in small_batches(batches):
-        features, _ = _features(batch["text"])
-        toxic = batch["toxic"].to_numpy().astype(float)[features.rows]
-        # Binary fractions add up to the same total in any order.
-        squares = np.round(features.values.astype(float) ** 2 * 256) / 256
-        for total, added in zip(totals, (1.0, toxic, squares)):
-            np.add.at(total, features.columns, added)
-    terms = np.flatnonzero(totals[0])
-    found = pa.table({"term": terms} | {name: row[terms] for name, row in zip(_TOTALS, totals)})
-    yield from found.to_batches(max_chunksize=1 << 16)
-
-
-def _terms_in(batches: Iterable[pa.RecordBatch], columns: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
-        features, terms = _features(batch["text"])
-        wanted = np.isin(features.columns, columns, kind="table")
-        yield pa.record_batch({"term": np.unique(terms[wanted])})
+def _add_totals(totals: np.ndarray, features: SparseMatrix, labels: np.ndarray) -> None:
+    """Add for every column the texts that have it, the toxic ones, and its sum of squares."""
+    # Binary fractions add up to the same total in any order.
+    squares = np.round(features.values.astype(float) ** 2 * 256) / 256
+    for total, added in zip(totals, (1.0, labels.astype(float)[features.rows], squares)):
+        np.add.at(total, features.columns, added)
 
 
 def _pair_scale(features: Matrix) -> np.ndarray:
@@ -365,13 +352,13 @@ def _columns_of(terms: np.ndarray) -> np.ndarray:
     return np.where(terms == _LENGTH, _BUCKETS, terms & (_BUCKETS - 1))
 
 
-def _as_lists(features: SparseMatrix) -> pa.ListArray:
-    cells = [features.columns.astype(np.int32), features.values]
-    offsets = offsets_of(np.bincount(features.rows, minlength=features.shape[0]))
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(cells, ["term", "value"]))
+def _as_rows(features: SparseMatrix) -> list[np.ndarray]:
+    cells = np.empty(len(features.rows), _CELL)
+    cells["column"], cells["value"] = features.columns, features.values
+    return np.split(cells, np.searchsorted(features.rows, np.arange(1, features.shape[0])))
 
 
-def _from_lists(examples: pa.ListArray) -> SparseMatrix:
-    columns, values = (field.to_numpy() for field in examples.flatten().flatten())
-    rows = examples.value_parent_indices().to_numpy()
+def _from_rows(examples: list[np.ndarray]) -> SparseMatrix:
+    columns, values = (np.concatenate([cells[name] for cells in examples]) for name in _CELL.names)
+    rows = np.repeat(np.arange(len(examples)), list(map(len, examples)))
     return SparseMatrix(rows, columns.astype(np.int64), values, (len(examples), _WIDTH))
