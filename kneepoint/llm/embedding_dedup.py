@@ -2,12 +2,14 @@
 
 Equal vectors are reduced to one point. The points of a label are divided among *cells*: the nodes
 of a cover tree that hold many of them, and its root for the rest. Cells are dealt into blocks of
-bounded size, each with a cover tree of its own. Spark prunes pairs of cells by their radii, and
-each remaining pair of blocks is traversed by a task, which returns counts and a spanning forest.
+bounded size, each with a cover tree of its own. Spark prunes pairs of cells by their radii. Trees
+travel in *groves* of many, so that a task which gets two groves traverses many pairs of trees for
+what it was sent. It returns counts and a spanning forest.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from kneepoint.execution import stored, without_broadcast
 from kneepoint.functions.sql import literal
 from kneepoint.llm import cover_tree
+from kneepoint.llm.arrays import offsets_of
 from kneepoint.llm.components import Forest, with_component_ids
 from kneepoint.operators.skew import detached
 from kneepoint.tasks import as_lists, as_matrix
@@ -29,18 +32,19 @@ _TREE = "array<struct<node long, copies long, unit array<double>, entry byte>>"
 
 
 def embedding_groups(
-    embeddings: DataFrame, min_cosine: float = 0.98, block_size: int = 1024
+    embeddings: DataFrame, min_cosine: float = 0.98, block_size: int = 1024, grove_mb: float = 8
 ) -> DataFrame:
     """Link all vectors (``vec_id``, ``embedding``, ``label``) of one label from ``min_cosine``.
 
     Returns per row ``vec_id``, the number of other rows it links with ``n_links``, the smallest id
     that links reach ``component_id``, and ``kept``: whether that is its own. The result is exact
-    and does not depend on ``block_size``, the points in one tree.
+    and does not depend on ``block_size``, the points in one tree, or on ``grove_mb``. Where nothing
+    can be pruned, doubling the size of groves halves the shuffle.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null
     or non-finite component. Vectors of different lengths never link. Repeated rows link with each
     other, and a row with a null id links like any other but is never kept. Other columns are
-    ignored.
+    ignored, and an empty table gives nothing.
     """
     rows = _directions(embeddings)
     usable = rows.where("unit IS NOT NULL")
@@ -49,7 +53,7 @@ def embedding_groups(
     )
     points = stored(points.withColumn("node", F.monotonically_increasing_id()))
     traverse = partial(_traverse, min_cosine=min_cosine)
-    pairs = _block_pairs(points, min_cosine, block_size)
+    pairs = _grove_pairs(points, min_cosine, block_size, grove_mb)
     found = stored(pairs.mapInArrow(traverse, "node long, root long, close long"))
     counts = found.groupBy("node").agg(F.expr("sum(close) - 1 AS n_links"))
     groups = with_component_ids(points.select("node", "smallest_id").join(counts, "node"), found)
@@ -77,34 +81,42 @@ def _directions(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def _block_pairs(points: DataFrame, min_cosine: float, block_size: int) -> DataFrame:
-    """The trees of every two blocks whose cells may hold close points; one tree against itself."""
+def _grove_pairs(
+    points: DataFrame, min_cosine: float, block_size: int, grove_mb: float
+) -> DataFrame:
+    """The trees of every two groves whose cells may hold close points; one grove against itself."""
     placed = stored(_with_balls(points, block_size))
-    cells = placed.groupBy("space", "ball").count()
-    cells = cells.withColumn("blocks", F.expr(f"int(ceil(count / {block_size}))"))
-    cells = stored(cells.withColumn("cell", F.monotonically_increasing_id()))
-    blocks = stored(
+    per_grove = f"greatest({int(grove_mb * 2**20)} div (8 * space.length * {block_size}L), 1)"
+    cells = stored(
+        placed.groupBy("space", "ball")
+        .agg(F.expr(f"int(ceil(count(*) / {block_size})) AS blocks"))
+        .withColumn("groves", F.expr(f"int(ceil(blocks / {per_grove}))"))
+        .withColumn("cell", F.monotonically_increasing_id())
+    )
+    groves = stored(
         placed.join(cells, ["space", "ball"])
-        .selectExpr("cell", "pmod(hash(node), blocks) AS block", "node", "copies", "unit")
-        .groupBy("cell", "block")
-        .applyInArrow(_plant, f"cell long, block int, tree {_TREE}")
+        .withColumn("block", F.expr("pmod(hash(node), blocks)"))
+        .selectExpr("cell", "block % groves AS grove", "block", "node", "copies", "unit")
+        .groupBy("cell", "grove")
+        .applyInArrow(_plant, f"cell long, grove int, trees array<{_TREE}>")
     )
     reach = literal(float(cover_tree.chord(min_cosine)) + cover_tree.MARGIN)
     gap = f"{_distance('a.ball.centre', 'b.ball.centre')} - a.ball.radius - b.ball.radius"
     near = cells.alias("a").join(cells.alias("b"), "space")
     near = near.where(f"a.cell <= b.cell AND coalesce({gap}, 0) <= {reach}")
     firsts = near.selectExpr(
-        "a.cell", "explode(sequence(0, a.blocks - 1)) AS block", "b.cell AS other_cell", "b.blocks"
+        "a.cell", "explode(sequence(0, a.groves - 1)) AS grove", "b.cell AS other_cell", "b.groves"
     )
     pairs = detached(firsts).selectExpr(
-        "*", "explode(sequence(if(cell = other_cell, block, 0), blocks - 1)) AS other_block"
+        "*", "explode(sequence(if(cell = other_cell, grove, 0), groves - 1)) AS other_grove"
     )
-    others = blocks.toDF("other_cell", "other_block", "other_tree")
-    is_same = "cell = other_cell AND block = other_block"
+    others = groves.toDF("other_cell", "other_grove", "other_trees")
     return (
-        pairs.join(without_broadcast(blocks), ["cell", "block"])
-        .join(without_broadcast(others), ["other_cell", "other_block"])
-        .selectExpr("tree", f"if({is_same}, NULL, other_tree) AS other_tree")
+        pairs.where("cell <> other_cell OR grove <> other_grove")
+        .join(without_broadcast(groves), ["cell", "grove"])
+        .join(without_broadcast(others), ["other_cell", "other_grove"])
+        .select("trees", "other_trees")
+        .unionByName(groves.select("trees"), allowMissingColumns=True)
     )
 
 
@@ -151,25 +163,36 @@ def _crowded(scouts: pa.StructArray, block_size: int) -> list[dict]:
     return balls
 
 
-def _plant(block: pa.Table) -> pa.Table:
+def _plant(grove: pa.Table) -> pa.Table:
+    blocks = grove["block"].to_numpy()
+    trees = [_tree(grove.filter(blocks == block)) for block in np.unique(blocks)]
+    each = pa.ListArray.from_arrays(offsets_of(list(map(len, trees))), pa.concat_arrays(trees))
+    planted = pa.ListArray.from_arrays([0, len(each)], each)
+    return grove.select(["cell", "grove"])[:1].append_column("trees", planted)
+
+
+def _tree(block: pa.Table) -> pa.StructArray:
     order, tree = cover_tree.grow(as_matrix(block["unit"].combine_chunks()))
     nodes, copies = (block[name].to_numpy()[order] for name in ("node", "copies"))
-    members = pa.StructArray.from_arrays(
+    return pa.StructArray.from_arrays(
         [nodes, copies, as_lists(tree.points), tree.entry_levels],
         ["node", "copies", "unit", "entry"],
     )
-    planted = pa.ListArray.from_arrays([0, len(members)], members)
-    return block.select(["cell", "block"])[:1].append_column("tree", planted)
 
 
 def _traverse(batches: Iterable[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for pair in zip(batch["tree"], batch["other_tree"]):
-            yield _links([block.values for block in pair if block.is_valid], min_cosine)
+        for own, other in zip(batch["trees"], batch["other_trees"]):
+            blocks = [tree.values for grove in (own, other) if grove.is_valid for tree in grove]
+            first, second = range(len(own)), range(len(own), len(blocks))
+            pairs = product(first, second) if second else combinations_with_replacement(first, 2)
+            yield _links(blocks, pairs, min_cosine)
 
 
-def _links(blocks: list[pa.StructArray], min_cosine: float) -> pa.RecordBatch:
-    """Per point of one block or two: the rows ``close`` to it on the other side, and its root."""
+def _links(
+    blocks: list[pa.StructArray], tree_pairs: Iterable[tuple[int, int]], min_cosine: float
+) -> pa.RecordBatch:
+    """Per point of the blocks: the rows ``close`` to it in the paired trees, and its root."""
     trees = [
         cover_tree.CoverTree(as_matrix(block.field("unit")), block.field("entry").to_numpy())
         for block in blocks
@@ -178,6 +201,7 @@ def _links(blocks: list[pa.StructArray], min_cosine: float) -> pa.RecordBatch:
         np.concatenate([block.field(name).to_numpy() for block in blocks])
         for name in ("node", "copies")
     )
+    starts = offsets_of(list(map(len, blocks)))
     close, forest = np.zeros(len(nodes), np.int64), Forest(len(nodes))
 
     def credit(ours: cover_tree.Nodes, theirs: cover_tree.Nodes, pairs: np.ndarray) -> None:
@@ -186,12 +210,14 @@ def _links(blocks: list[pa.StructArray], min_cosine: float) -> pa.RecordBatch:
         close[linked.members()] += np.repeat(rows_close[rows_close > 0], linked.sizes)
         forest.link(linked.members(), np.repeat(linked.centres, linked.sizes))
 
-    for ours, theirs, pairs in cover_tree.close_nodes(trees[0], trees[-1], min_cosine):
-        theirs = theirs._replace(centres=theirs.centres + len(nodes) - len(blocks[-1]))
-        left, right = np.nonzero(pairs)
-        forest.link(ours.centres[left], theirs.centres[right])
-        credit(ours, theirs, pairs)
-        if len(blocks) == 2:
-            credit(theirs, ours, pairs.T)
+    for a, b in tree_pairs:
+        for ours, theirs, pairs in cover_tree.close_nodes(trees[a], trees[b], min_cosine):
+            ours = ours._replace(centres=ours.centres + starts[a])
+            theirs = theirs._replace(centres=theirs.centres + starts[b])
+            left, right = np.nonzero(pairs)
+            forest.link(ours.centres[left], theirs.centres[right])
+            credit(ours, theirs, pairs)
+            if a != b:
+                credit(theirs, ours, pairs.T)
     found = pa.record_batch({"node": nodes, "root": nodes[forest.roots], "close": close})
     return found.filter(close > 0)

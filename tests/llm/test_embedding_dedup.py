@@ -38,14 +38,15 @@ def test_the_traversal_yields_each_close_pair_once(min_cosine):
     assert node_pairs < seen.sum() or min_cosine > 0.999
 
 
-@pytest.mark.parametrize("block_size", [40, 1024])
-def test_groups_equal_brute_force(spark, corpus, block_size):
+@pytest.mark.parametrize(("block_size", "grove_mb"), [(40, 0), (40, 0.02), (1024, 8)])
+def test_groups_equal_brute_force(spark, corpus, block_size, grove_mb):
     points = clustered(900).astype(np.float32)
     points[::9] = points[0]
     labels = np.arange(900) % 5 // 4
     ids = np.random.default_rng(1).permutation(900).tolist()
     folder = corpus(embeddings=list(zip(ids, points.tolist(), labels.tolist())))
-    found = embedding_groups(spark.read.parquet(f"{folder}/embeddings.parquet"), 0.98, block_size)
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    found = embedding_groups(vectors, 0.98, block_size, grove_mb)
 
     unit = points / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
     linked = (unit @ unit.T >= 0.98) & np.equal.outer(labels, labels)
