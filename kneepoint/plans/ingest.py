@@ -171,8 +171,11 @@ def _reloaded(table: Table, rows: DataFrame, source: Source, *read_from: str) ->
     spark = rows.sparkSession
     seen = (read_table(spark, source, name).select("campaign_id") for name in read_from)
     earlier = table.read_matching(reduce(DataFrame.union, seen))
-    within = scope_of(spark, source).covers("folder")
-    return table.upsert(rows, removed=earlier.where(within)).read()
+    earlier = earlier.where(scope_of(spark, source).covers("folder"))
+    # Where nothing else is left, later reads need not scan what was superseded.
+    if earlier.count() == table.read().count():
+        return table.replace(rows).read()
+    return table.upsert(rows, removed=earlier).read()
 
 
 def _stored_as_source(output: Output, source: Source, runs: DataFrame) -> DataFrame:
