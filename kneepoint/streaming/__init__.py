@@ -3,7 +3,7 @@
 They take the same arguments as the batch jobs, plus :class:`StreamOptions`. Each keeps stored
 tables current and returns their content when the stream ends. Call it again with the same
 ``output_dir`` to go on from there. The result does not depend on batch boundaries, arrival order,
-repeated rows or restarts.
+repeated rows or restarts. Jobs that read files, logs or runs also follow a ``ReportTree``.
 """
 
 from kneepoint.streaming.runner import StreamOptions

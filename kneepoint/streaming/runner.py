@@ -91,8 +91,8 @@ class Stream:
     ) -> DataFrame:
         """Hand each batch and its tag to ``store`` until the stream ends, then read ``result``.
 
-        ``store`` must compute all of a batch exactly once, as :meth:`held` does, also when the
-        batch is replayed. Only that advances the stream's state.
+        If the stream has state, ``store`` must compute all of a batch exactly once, as
+        :meth:`held` does, also when the batch is replayed. Only that advances the state.
         """
 
         def on_batch(batch: DataFrame, number: int) -> None:
