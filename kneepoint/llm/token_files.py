@@ -4,12 +4,12 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import accumulate, chain
 from os import PathLike
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
 from kneepoint.folder import Folder
 from kneepoint.llm.arrays import run_starts, small_batches
@@ -50,12 +50,13 @@ def write_token_files(
     """
     spark = docs.sparkSession
     use_small_batches(spark)
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    # A worker loads a broadcast once. Each tokenizer that it loaded would leave its cache behind.
+    tokenizer = spark.sparkContext.broadcast(Tokenizer.from_file(str(tokenizer_file)))
     encoder = WordEncoder if by_word else TextEncoder
     write = partial(
         _write_shard,
         root=Folder(spark, folder).path,
-        new_encoder=lambda: encoder(definition.value),
+        new_encoder=lambda: encoder(tokenizer.value),
         end_id=end_id,
         percentile=percentile,
     )

@@ -14,17 +14,17 @@ _IDS = pa.list_(pa.int32())
 # Latin-1 letters, which normalisation leaves whole, and at most a full stop or a comma.
 _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 _MARKS = ".,"
-_REMEMBERED_STEMS = 500_000
+_REMEMBERED_STEMS = 200_000
 _STEMS_PER_CALL = 200
 
 
 class TextEncoder:
-    """Encodes whole texts with any tokenizer, given as the content of its JSON file."""
+    """Encodes whole texts with any tokenizer, whose truncation and padding it turns off."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, tokenizer: Tokenizer) -> None:
         # A task has one core. A thread pool would only keep a word cache per thread, for ever.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer = tokenizer
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
@@ -44,8 +44,8 @@ class WordEncoder(TextEncoder):
     ends of words; with those, the ids of a word do not depend on its neighbours.
     """
 
-    def __init__(self, definition: str) -> None:
-        super().__init__(definition)
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__(tokenizer)
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         whole, *parts = self._encode(["A  test,\nok.", "a", "test", ",", "ok", "."])
         if not suffix or whole != list(chain(*parts)):

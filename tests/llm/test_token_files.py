@@ -30,7 +30,7 @@ def tokenizer():
 
 @pytest.fixture(scope="module")
 def word_encoder():
-    return WordEncoder(tokenizer_file().read_text(encoding="utf-8"))
+    return WordEncoder(Tokenizer.from_file(str(tokenizer_file())))
 
 
 @pytest.mark.parametrize("percentile", [0, 50, 90, 100])
@@ -80,7 +80,7 @@ def test_encoding_by_word_changes_no_id(tokenizer, word_encoder, texts):
 
 def test_a_tokenizer_that_keeps_spaces_cannot_go_by_word():
     with pytest.raises(ValueError, match="word by word"):
-        WordEncoder(tokenizer_file("byte_bpe_50k.json").read_text(encoding="utf-8"))
+        WordEncoder(Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json"))))
 
 
 def test_files_hold_every_document_in_order(spark, corpus, lab, tokenizer):
