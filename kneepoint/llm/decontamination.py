@@ -17,8 +17,8 @@ from kneepoint.functions.sql import array, literal, struct
 from kneepoint.llm.frames import DOCUMENT_KEY, broadcast_if_few, keyed
 
 # A number, a sign that is a token by itself (kana, ideograph, unit or currency), or a word. It
-# keeps a blank or hyphen after it, which tells that the next token may continue the same value.
-_TOKEN = r"(?:[0-9]++(?:[.,][0-9]++){0,8}|[\u3040-\u9fff%°\p{Sc}]|[\p{L}\p{M}]++)[ -]?+"
+# keeps a blank after it, which tells that the next token may continue the same value.
+_TOKEN = r"(?:[0-9]++(?:[.,][0-9]++){0,8}|[\u3040-\u9fff%°\p{Sc}]|[\p{L}\p{M}]++) ?+"
 _CAPITALISED = r"^\p{Lu}\p{Ll}"
 _NUMBER, _UNIT, _NAME = 0, 1, 2
 
@@ -175,15 +175,16 @@ def _readings(texts: DataFrame) -> DataFrame:
         ELSE word END"""
     tokens_of_slot = "slice(wording, start + 1, bounds[n + 1] - start)"
     per_symbol = "transform(slice(bounds, 1, size(bounds) - 1), (start, n) -> {})".format
-    template = struct(
-        is_template="true",
-        symbols=per_symbol("kinds[start]"),
-        values=per_symbol(f"if({_is_slot('kinds[start]')}, xxhash64({tokens_of_slot}), 0)"),
-    )
+    value = f"if(bounds[n + 1] = start + 1, wording[start], xxhash64({tokens_of_slot}))"
+    symbols, values = per_symbol("kinds[start]"), per_symbol(value)
+    folded = struct(is_template="true", symbols=symbols, values=values)
+    unfolded = struct(is_template="true", symbols="kinds", values="wording")
+    template = f"if(size(bounds) > size(kinds), {unfolded}, {folded})"
     wording = struct(is_template="false", symbols="wording", values="wording")
+    tokens = f"regexp_extract_all(replace(text, '-', ' '), {literal(_TOKEN)}, 0)"
     return (
-        texts.selectExpr("*", f"regexp_extract_all(text, {literal(_TOKEN)}, 0) AS tokens")
-        .selectExpr("*", "transform(tokens, t -> xxhash64(upper(btrim(t, ' -')))) AS wording")
+        texts.selectExpr("*", f"{tokens} AS tokens")
+        .selectExpr("*", "transform(tokens, t -> xxhash64(upper(rtrim(t)))) AS wording")
         .selectExpr("*", f"zip_with(tokens, wording, (token, word) -> {kind}) AS kinds")
         .selectExpr("*", f"filter(sequence(0, size(kinds)), i -> NOT {_continues()}) AS bounds")
         .selectExpr(*texts.drop("text").columns, f"inline({array([wording, template])})")
@@ -208,7 +209,7 @@ def _continues() -> str:
         WHEN {_NAME} THEN get(kinds, i) = {_NAME}
         WHEN {_NUMBER} THEN {after_number} OR {joins_numbers("i")}
         ELSE {joins_numbers("i - 1")} END"""
-    return f"({fits} AND right(get(tokens, i - 1), 1) IN (' ', '-')) <=> true"
+    return f"({fits} AND endswith(get(tokens, i - 1), ' ')) <=> true"
 
 
 def _windows(readings: DataFrame, widths: str) -> DataFrame:
