@@ -233,14 +233,14 @@ def _mark(tag: str, role: str, names: dict[str, frozenset[str]], topic: str) ->
     for name in (tag, role):
         if name in _STRUCTURE or name == "form":
             return Mark(Cue.NAME if name == "form" else Cue.STRUCTURE, name, name in _HEADER_WORDS)
-    is_content = tag == "article" or any(own and own <= _CONTENT_WORDS for own in names.values())
+    is_post = any(words and words <= _CONTENT_WORDS for words in names.values())
     marks = []
     for name, words in names.items():
         said = words & _BOILERPLATE_WORDS
-        if words & _COMMENT_WORDS:
-            marks.append(Mark(Cue.COMMENTS, name))
         # "ad-free" only describes a post, and "social-impact" is what a section is about.
-        elif said and (said == words or not (is_content or name == topic)):
+        if words & _COMMENT_WORDS and (said == words or not is_post):
+            marks.append(Mark(Cue.COMMENTS, name))
+        elif said and (said == words or not (is_post or tag == "article" or name == topic)):
             marks.append(Mark(Cue.NAME, name, said <= _HEADER_WORDS))
         elif said or words & _AMBIGUOUS_WORDS:
             marks.append(Mark(Cue.WEAK, name))

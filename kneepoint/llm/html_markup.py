@@ -52,7 +52,7 @@ def _marks(page: Page, headline: Element | None) -> dict[Element, Mark]:
     """The elements' own marks but for wrappers of the content, and those of lesser articles."""
     around_title = _lineage(headline)
     around_main = _lineage(next((element for element in page.elements if element.is_main), None))
-    marks, article_of = {}, {}
+    marks, article_of, follows_text = {}, {}, _articles_after_text(page)
     for element in page.elements:
         outer = article_of.get(element.parent)
         article_of[element] = outer or (element if element.claim == ARTICLE else None)
@@ -61,7 +61,7 @@ def _marks(page: Page, headline: Element | None) -> dict[Element, Mark]:
             continue
         if element in around_title:
             mark = mark if mark and (mark.is_header or mark.cue is Cue.STRUCTURE) else None
-        elif element.tag == "article" and outer:
+        elif element in follows_text:
             mark = Mark(Cue.COMMENTS, "nested article")
         if mark:
             marks[element] = mark
@@ -77,6 +77,18 @@ def _marks(page: Page, headline: Element | None) -> dict[Element, Mark]:
     return marks
 
 
+def _articles_after_text(page: Page) -> set[Element]:
+    """The articles nested in another that has text before them, and so is no mere wrapper."""
+    holders = {block.element for block in page.blocks}
+    found, has_text = set(), False
+    for element in page.elements:
+        has_text &= element.parent.claim == ARTICLE
+        if has_text and element.tag == "article":
+            found.add(element)
+        has_text |= element in holders
+    return found
+
+
 def _nearest_firm(page: Page, marks: dict[Element, Mark]) -> dict[Element, Mark | None]:
     nearest = {}
     for element in page.elements:

@@ -52,6 +52,8 @@ LAYOUTS = [
     f'<article><h1>Harbour</h1><p>{FIRST}<section id="discussion"><p>Yes.<p>{SECOND}</section>',
     f'<article><h1>Harbour</h1><p>{FIRST}<section id="side-effects"><h2>Yes.</h2><p>{SECOND}',
     f'<article><h1>Harbour</h1><p>{FIRST}<section id="social-impact"><h2>Yes.</h2><p>{SECOND}',
+    f"<article><article>{SUBSTORY}</article></article><div>{OTHER}</div>",
+    f'<div>{OTHER}</div><article class="post comments-allowed">{SUBSTORY}</article>',
     f"<div><div>{SUBSTORY}</div></div><div><article><p>{OTHER}</article></div>",
     f'<article>{STORY}<ol class="commentlist">{f"<li><p>{OTHER}" * 30}</ol></article>',
     f"<article>{STORY}<h3>Responses</h3>{f'<article><p>{OTHER}</article>' * 3}</article>",
