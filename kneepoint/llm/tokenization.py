@@ -6,15 +6,17 @@ from itertools import batched, chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from kneepoint.llm.arrays import split_words
 
 _IDS = pa.list_(pa.int32())
-# Latin-1 letters, which normalisation leaves whole, and at most a full stop or a comma.
-_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
-_MARKS = ".,"
-_REMEMBERED_STEMS = 200_000
+# A plain word is Latin-1 letters, which normalisation leaves whole, and then any of these marks.
+_LETTERS = "".join(c for c in map(chr, [*range(128), *range(192, 256)]) if c.isalpha())
+_MARKS = '.,:;!?)"#$%&*@'
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_MARKS}]*$"
+_PROBE_STEM = "größeñé"
+_REMEMBERED_STEMS = 300_000
 _STEMS_PER_CALL = 200
 
 
@@ -51,6 +53,12 @@ class WordEncoder(TextEncoder):
         if not suffix or whole != list(chain(*parts)):
             raise ValueError("this tokenizer cannot be applied word by word")
         self._word_ends = [n for t, n in self._tokenizer.get_vocab().items() if t.endswith(suffix)]
+        # A stem is one word in lower case already, so it needs only the model and its alphabet.
+        self._model_only = Tokenizer(self._tokenizer.model)
+        if self._encode_stems([[_PROBE_STEM]]) != self._encode([_PROBE_STEM]):
+            self._model_only.pre_tokenizer = pre_tokenizers.ByteLevel(False, use_regex=False)
+        if self._encode_stems([[_PROBE_STEM]]) != self._encode([_PROBE_STEM]):
+            raise ValueError("this tokenizer cannot be applied word by word")
         self._forget_stems()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
@@ -58,16 +66,16 @@ class WordEncoder(TextEncoder):
         return _joined(self._of_words(words.vocabulary).take(words.codes), words.offsets)
 
     def _of_words(self, words: pa.Array) -> pa.ListArray:
-        """Plain words are a stem and perhaps a mark; the others are encoded as they are."""
+        """Plain words are a stem and an ending of marks; the others are encoded as they are."""
         is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
         plain = words.filter(is_plain)
-        endings = super().__call__(pa.array(["", *_MARKS]))
-        stems = self._of_stems(pc.ascii_lower(pc.ascii_rtrim(plain, _MARKS)))
+        marks = pc.utf8_ltrim(plain, _LETTERS).dictionary_encode()
+        endings = super().__call__(pa.concat_arrays([pa.array([""]), marks.dictionary]))
+        stems = self._of_stems(pc.utf8_lower(pc.ascii_rtrim(plain, _MARKS)))
         pieces = pa.concat_arrays([endings, stems, super().__call__(words.filter(~is_plain))])
         parts = np.zeros((len(words), 2), np.int64)
         parts[np.argsort(~is_plain, kind="stable"), 0] = np.arange(len(endings), len(pieces))
-        for number, mark in enumerate(_MARKS, start=1):
-            parts[is_plain & pc.ends_with(words, mark).to_numpy(zero_copy_only=False), 1] = number
+        parts[is_plain, 1] = 1 + marks.indices.to_numpy()
         return _joined(pieces.take(parts.ravel()), np.arange(0, parts.size + 1, 2))
 
     def _of_stems(self, stems: pa.Array) -> pa.ListArray:
@@ -77,13 +85,17 @@ class WordEncoder(TextEncoder):
         numbered = pa.concat_arrays([self._stems, stems]).dictionary_encode()
         new = numbered.dictionary[known:].to_numpy(zero_copy_only=False)
         # One call for many stems is cheaper, and each stem ends with its only word-end token.
-        encoded = self._encode([" ".join(group) for group in batched(new, _STEMS_PER_CALL)])
+        encoded = self._encode_stems(list(map(list, batched(new, _STEMS_PER_CALL))))
         ids = np.fromiter(chain.from_iterable(encoded), np.int32)
         offsets = np.append(0, 1 + np.flatnonzero(np.isin(ids, self._word_ends)))
         self._stems = numbered.dictionary
         self._stem_ids = pa.concat_arrays([self._stem_ids, pa.ListArray.from_arrays(offsets, ids)])
         return self._stem_ids.take(numbered.indices[known:])
 
+    def _encode_stems(self, groups: list[list[str]]) -> list[list[int]]:
+        encodings = self._model_only.encode_batch_fast(groups, is_pretokenized=True)
+        return [encoding.ids for encoding in encodings]
+
     def _forget_stems(self) -> None:
         self._stems, self._stem_ids = pa.array([], pa.string()), pa.array([], _IDS)
 
