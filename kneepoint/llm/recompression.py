@@ -8,8 +8,14 @@ Whether a symbol forms depends on a few neighbours; the words that decide it are
 Equal windows therefore hold the same symbols among those whose context lies inside them. Each
 window takes the one of the highest level and then the lowest name as its anchor, so equal windows
 have equal anchors, and a dozen neighbouring windows share one.
+
+A window is also *spelled* by a few symbols: at each level those at its ends that could merge with
+what lies outside are taken off, and the interior rises to the next level. Two windows have the same
+spelling exactly if they have the same words, wherever they stand, so spellings verify repeats.
 """
 
+from collections.abc import Iterator
+from itertools import cycle
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +25,7 @@ from kneepoint.llm.arrays import SpanHasher, run_starts, scrambled
 # The context of a symbol at either end of the sequence reaches beyond every window.
 _FAR = 2**30
 _POSITION_BITS = np.uint64(2**32 - 1)
+_DIGEST_BASES = np.array([0x9E3779B97F4A7C15, 0xD1B54A32D192ED03], np.uint64)
 
 
 class Symbols(NamedTuple):
@@ -68,6 +75,61 @@ def find_anchors(words: np.ndarray, starts: np.ndarray, window: int) -> Anchors:
     return Anchors(keys, starts[is_new], starts[np.roll(is_new, -1)])
 
 
+def spell(
+    words: np.ndarray, starts: np.ndarray, window: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Spell windows from the outside in, in about ``log(window)`` levels.
+
+    Each step yields which of the ``starts`` still have an interior, and the symbols that they lose
+    on the left and on the right; 0 stands for none.
+    """
+    names, which, first, last = words, np.arange(len(starts)), starts, starts + window - 1
+    for merge, ends in cycle([(_runs, _outer_runs), (_pairs, _open_halves)]):
+        if not len(which):
+            return
+        merged, heads = merge(names)
+        bounds = np.append(heads, len(names))
+        parents = np.repeat(np.arange(len(heads)), np.diff(bounds))
+        left, right, first, last = ends(names, first, last, bounds, parents)
+        yield which, left, right
+        remains = first <= last
+        which, first, last = which[remains], parents[first[remains]], parents[last[remains]]
+        names = merged
+
+
+def spelling_digests(words: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    """Two rows of 64-bit digests of what :func:`spell` gives for the distinct ``starts``."""
+    depth = np.zeros(len(words) + 1, np.int32)
+    depth[starts] += 1
+    depth[starts + window] -= 1
+    # A spelling does not depend on the words around it, so those in no window are left out.
+    covered = np.flatnonzero(np.cumsum(depth))
+    digests = np.zeros((2, len(starts)), np.uint64)
+    for which, left, right in spell(words[covered], covered.searchsorted(starts), window):
+        for digest, base in zip(digests, _DIGEST_BASES):
+            digest[which] = (digest[which] * base + left) * base + right
+    return digests
+
+
+def _outer_runs(
+    names: np.ndarray, first: np.ndarray, last: np.ndarray, bounds: np.ndarray, parents: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Take off the first and the last run of each range, as they may go on outside it."""
+    inner_first = np.minimum(bounds[parents[first] + 1], last + 1)
+    inner_last = np.maximum(bounds[parents[last]], inner_first) - 1
+    left = _run_names(names[first], inner_first - first)
+    right = _run_names(names[last], last - inner_last) * (last > inner_last)
+    return left, right, inner_first, inner_last
+
+
+def _open_halves(
+    names: np.ndarray, first: np.ndarray, last: np.ndarray, *_: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Take off a leading right and a trailing left symbol, as they may pair with one outside."""
+    leads, trails = ~_is_left(names[first]), _is_left(names[last])
+    return names[first] * leads, names[last] * trails, first + leads, last - trails
+
+
 def _depth(window: int) -> int:
     """The highest level whose contexts span at most half a window on average.
 
@@ -76,24 +138,42 @@ def _depth(window: int) -> int:
     return max(0, int(np.log((window / 2 + 8) / 9) / np.log(4 / 3)))
 
 
-def _name_runs(symbols: Symbols) -> Symbols:
-    first = run_starts(symbols.names)
-    lengths = np.diff(first, append=len(symbols.names))
-    names = scrambled(symbols.names[first] + lengths.astype(np.uint64))
-    return _decided_by(symbols, names, first - 1, first + lengths)
+def _runs(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols for the maximal runs of ``names``, and where each begins."""
+    heads = run_starts(names)
+    return _run_names(names[heads], np.diff(heads, append=len(names))), heads
 
 
-def _name_pairs(symbols: Symbols) -> Symbols:
-    is_left = (symbols.names & 1).astype(bool)
-    closes_pair = np.zeros(len(is_left), bool)
+def _run_names(names: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return scrambled(names + lengths.astype(np.uint64))
+
+
+def _pairs(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols once every left one has joined a right one after it, and where each begins."""
+    is_left = _is_left(names)
+    closes_pair = np.zeros(len(names), bool)
     closes_pair[1:] = is_left[:-1] & ~is_left[1:]
     second = np.flatnonzero(closes_pair)
-    names = symbols.names.copy()
-    names[second - 1] = scrambled(names[second - 1]) + names[second]
-    first = np.flatnonzero(~closes_pair)
+    paired = names.copy()
+    paired[second - 1] = scrambled(names[second - 1]) + names[second]
+    heads = np.flatnonzero(~closes_pair)
+    return paired[heads], heads
+
+
+def _is_left(names: np.ndarray) -> np.ndarray:
+    return (names & 1).astype(bool)
+
+
+def _name_runs(symbols: Symbols) -> Symbols:
+    names, heads = _runs(symbols.names)
+    return _decided_by(symbols, names, heads - 1, np.append(heads, len(symbols.names))[1:])
+
+
+def _name_pairs(symbols: Symbols) -> Symbols:
+    names, heads = _pairs(symbols.names)
     # A left symbol looks ahead for a partner, and a right one looks back.
-    furthest = first + is_left[first]
-    return _decided_by(symbols, names[first], furthest - 1, furthest)
+    furthest = heads + _is_left(symbols.names[heads])
+    return _decided_by(symbols, names, furthest - 1, furthest)
 
 
 def _decided_by(below: Symbols, names: np.ndarray, first: np.ndarray, last: np.ndarray) -> Symbols:

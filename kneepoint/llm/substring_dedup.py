@@ -1,8 +1,9 @@
 """Removing long passages that occur more than once, found through recompression.
 
-Copies of a text are reduced to one. Each of its windows gets an anchor, a high-level symbol that
-equal windows share. Windows whose anchor occurs nowhere else are unique, which clears most of the
-corpus at one shuffled row per dozen words. The remaining ones are verified by their fingerprints.
+High-level symbols first reveal where repeats may be: each window gets an anchor that equal windows
+share, and those whose anchor stands nowhere else are unique. That clears most of the corpus at one
+shuffled row per dozen words. The remaining windows are verified by the symbols that spell them.
+Copies of a text are verified and cut only once.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,15 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kneepoint.execution import without_broadcast
-from kneepoint.llm.arrays import SpanHasher, Words, offsets_of, ranges, small_batches, split_words
+from kneepoint.execution import stored, without_broadcast
+from kneepoint.llm.arrays import Words, offsets_of, ranges, small_batches, split_words
 from kneepoint.llm.frames import singletons, use_small_batches
-from kneepoint.llm.recompression import find_anchors
+from kneepoint.llm.recompression import find_anchors, spelling_digests
 
 # Texts and windows are told apart by 96 bits each, enough for 10^13 of them.
 _TEXT_KEY = ["digest", "checksum"]
 _KEY_TYPES = "digest long, checksum int"
-_SECOND_BASE = 0xD1B54A32D192ED03
 _END = 2**31 - 2
 _EVERYTHING = f"array(struct(0 AS first, {_END} AS last))"
 _RESULT = (
@@ -51,7 +51,10 @@ def dedup_substrings(docs: DataFrame, window: int = 50) -> DataFrame:
     texts = rows.groupBy(*_TEXT_KEY).agg(
         F.min("doc_id").alias("doc_id"), F.first("text").alias("text"), F.count("*").alias("copies")
     )
-    suspected = _with_suspects(texts, window)
+    suspects = without_broadcast(stored(_suspects(rows, window)))
+    suspected = texts.join(suspects, _TEXT_KEY, "left").withColumn(
+        "suspects", F.expr(f"coalesce(suspects, {_EVERYTHING})")
+    )
     verified = suspected.join(_unique_windows(suspected, window), _TEXT_KEY, "left")
     copied = texts.where("copies > 1").selectExpr(
         "*", f"{_EVERYTHING} AS suspects", "cast(NULL AS array<int>) AS cleared"
@@ -62,25 +65,31 @@ def dedup_substrings(docs: DataFrame, window: int = 50) -> DataFrame:
     return single.unionByName(rows.drop("text").join(shared, _TEXT_KEY)).drop(*_TEXT_KEY)
 
 
-def _with_suspects(texts: DataFrame, window: int) -> DataFrame:
-    """Add ``suspects``, the ranges of window starts whose anchor also occurs elsewhere."""
-    anchors = texts.mapInArrow(
+def _suspects(rows: DataFrame, window: int) -> DataFrame:
+    """Per text its ``suspects``, the ranges of window starts whose anchor also stands elsewhere.
+
+    A text without an anchor of its own has no row. Copies of a text count as one place, so their
+    anchors shrink to one row before the shuffle, and no text has to be moved.
+    """
+    anchors = rows.drop("doc_id").mapInArrow(
         partial(_anchors, window=window), f"{_KEY_TYPES}, symbol long, first int, last int"
     )
-    alone = singletons(anchors, ["symbol"]).groupBy(*_TEXT_KEY)
+    places = anchors.groupBy("symbol").agg(
+        *[F.min(name).alias(name) for name in (*_TEXT_KEY, "first", "last")],
+        F.expr("min(digest) = max(digest) AND min(first) = max(first) AS is_alone"),
+    )
+    alone = places.where("is_alone").groupBy(*_TEXT_KEY)
     between = f"""zip_with(
         array_prepend(sort_array(collect_list(last)), -1),
         array_append(sort_array(collect_list(first)), {_END + 1}),
         (after, until) -> struct(after + 1 AS first, until - 1 AS last))"""
-    gaps = alone.agg(F.expr(f"filter({between}, gap -> gap.first <= gap.last) AS suspects"))
-    joined = texts.join(without_broadcast(gaps), _TEXT_KEY, "left")
-    return joined.withColumn("suspects", F.expr(f"coalesce(suspects, {_EVERYTHING})"))
+    return alone.agg(F.expr(f"filter({between}, gap -> gap.first <= gap.last) AS suspects"))
 
 
 def _unique_windows(suspected: DataFrame, window: int) -> DataFrame:
     """Per text the starts of the suspect windows that are ``cleared``, as they occur only once."""
     windows = suspected.where("size(suspects) > 0").mapInArrow(
-        partial(_fingerprints, window=window), f"{_KEY_TYPES}, high long, low int, start int"
+        partial(_spellings, window=window), f"{_KEY_TYPES}, high long, low int, start int"
     )
     unique = singletons(windows, ["high", "low"]).groupBy(*_TEXT_KEY)
     return without_broadcast(unique.agg(F.collect_list("start").alias("cleared")))
@@ -97,14 +106,13 @@ def _anchors(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         yield _rows(batch, owners, symbol=found.keys.view("i8"), first=first, last=np.int32(last))
 
 
-def _fingerprints(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _spellings(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         words = split_words(batch["text"])
-        starts, hashes = _suspect_starts(batch, words, window), words.hashes()
-        high = SpanHasher(hashes)(starts, starts + window)
-        low = SpanHasher(hashes, _SECOND_BASE)(starts, starts + window) >> 32
+        starts = _suspect_starts(batch, words, window)
+        high, low = spelling_digests(words.hashes(), starts, window)
         owners, start = _locate(words, starts)
-        yield _rows(batch, owners, high=high.view("i8"), low=low.astype("i4"), start=start)
+        yield _rows(batch, owners, high=high.view("i8"), low=(low >> 32).astype("i4"), start=start)
 
 
 def _cut(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from kneepoint.llm.arrays import scrambled
-from kneepoint.llm.recompression import find_anchors, recompress
+from kneepoint.llm.recompression import find_anchors, recompress, spell, spelling_digests
 from kneepoint.llm.substring_dedup import dedup_substrings
 from tests.llm.corpus import bag, prose, words_of
 
@@ -51,6 +51,32 @@ def test_equal_windows_have_equal_anchors_that_are_counted_apart(window, alphabe
         others.append(anchor)
 
 
+@pytest.mark.parametrize("window", [1, 2, 3, 9, 35, 80])
+@pytest.mark.parametrize("alphabet", [2, 1000])
+def test_windows_are_spelled_alike_exactly_if_their_words_are_equal(window, alphabet):
+    draw = random.Random(window)
+    values = patchwork(draw, alphabet, 400)
+    words = scrambled(np.array(values, np.uint64) + 1)
+    starts = np.arange(len(values) - window + 1)
+    digests = spelling_digests(words, starts, window)
+    windows = [tuple(values[start : start + window]) for start in starts]
+    for digest in digests.tolist():
+        assert len(set(digest)) == len(set(windows)) == len(set(zip(digest, windows)))
+    some = np.array(sorted(draw.sample(range(len(starts)), 50)))
+    assert np.array_equal(spelling_digests(words, some, window), digests[:, some])
+
+
+def test_a_long_window_is_spelled_by_few_symbols():
+    words = np.random.default_rng(0).integers(0, 2**64, 100_000, np.uint64)
+    assert len(list(spell(words, np.array([7]), 90_000))) < 100
+
+
+def test_spellings_tell_apart_what_polynomial_hashes_of_words_confuse():
+    parities = np.array([at.bit_count() % 2 for at in range(4096)], np.uint64)
+    digests = spelling_digests(scrambled(parities + 1), np.array([0, 2048]), 2048)
+    assert (digests[:, 0] != digests[:, 1]).all()
+
+
 def test_levels_shrink_and_anchors_are_sparse():
     words = np.random.default_rng(0).integers(0, 2**64, 50_000, np.uint64)
     sizes = [len(level.names) for level in recompress(words, 3)]
