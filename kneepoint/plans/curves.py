@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from kneepoint.operators.fitting import fit_polynomials, fitted_series
-from kneepoint.operators.interpolation import knots, resample
+from kneepoint.operators.interpolation import GRID_CONTEXT, knots, resample
 from kneepoint.operators.points import curve_points, points_with_history
 from kneepoint.operators.polyline import campaign_cutoffs, crossings
 from kneepoint.schema import CURVE, POINT
@@ -36,7 +36,8 @@ def threshold_crossings(
 
 def resample_curves(spark: SparkSession, source: Source, *, grid_size: int = 100) -> DataFrame:
     """Every curve at evenly spaced loads, so that curves measured at different loads line up."""
-    return resample(knots(curve_points(read_table(spark, source, "run_results"))), grid_size)
+    points = curve_points(read_table(spark, source, "run_results"))
+    return resample(knots(points, GRID_CONTEXT), grid_size)
 
 
 def best_polynomial_fit(
