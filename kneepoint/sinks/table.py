@@ -91,11 +91,16 @@ class Table:
         return self._current(self._scan())
 
     def read_matching(self, groups: DataFrame) -> DataFrame:
-        """The current rows that equal a row of the stored ``groups`` in its columns."""
+        """The current rows that equal a row of the stored ``groups`` in its columns.
+
+        Spark opens only the folders of their campaigns, and Parquet skips the pages of others.
+        """
         rows = self._scan()
         if CAMPAIGN_RANGE in self._marker["partition_by"]:
-            ranges = groups.selectExpr(_RANGE_OF_CAMPAIGN).distinct().collect()
-            rows = rows.where(F.col(CAMPAIGN_RANGE).isin([number for (number,) in ranges]))
+            span = f"collect_set({_RANGE_OF_CAMPAIGN})", "min(campaign_id)", "max(campaign_id)"
+            ranges, first, last = groups.selectExpr(*span).first()
+            rows = rows.where(F.col(CAMPAIGN_RANGE).isin(ranges))
+            rows = rows.where(F.col("campaign_id").between(first, last))
         matching = self._current(rows).join(groups.distinct(), groups.columns, "left_semi")
         return matching.select(self.schema.names)
 
@@ -161,6 +166,8 @@ class Table:
         if split_by:
             # Few files per folder, while adaptive execution splits a folder that dominates.
             rows = rows.hint("rebalance", *split_by)
+        if CAMPAIGN_RANGE in split_by:
+            rows = rows.sortWithinPartitions(*split_by, "campaign_id")
         rows.write.parquet(f"{self._folder.path}/commit={number}", partitionBy=split_by or None)
         name = f"_commits/{number:010d}-{quote(tag, safe='')}.json"
         self._folder.create_text(name, json.dumps(marker))

@@ -41,7 +41,7 @@ def stream_node_stats(
     }
     group = [*FOLDER, "node", "minute_start"]
     totals = Totals(stream, "partials", group, "minute_start", figures)
-    minutes = stream.output.table("minutes", group, [CAMPAIGN_RANGE])
+    minutes = stream.current_table("minutes", group)
 
     def store(batch: DataFrame, tag: str) -> None:
         minutes.upsert(totals.of(totals.add(stream.held(batch), tag)), tag)
@@ -79,7 +79,7 @@ def stream_latency_breaches(
         "max_latency": "max(max_latency)",
     }
     totals = Totals(stream, "partials", [*FOLDER, "slot"], "slot", per_slot)
-    breaches = stream.output.table("breaches", span, [CAMPAIGN_RANGE])
+    breaches = stream.current_table("breaches", span)
     reach = _SLOTS_PER_SPAN - 1
     spans_of_slot = f"{_slots_around(-reach, 0)} AS span_start"
 

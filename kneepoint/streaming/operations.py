@@ -81,7 +81,7 @@ def stream_campaign_status(
         "last_message_at": "max(sent_at)",
     }
     by_campaign = first_deliveries(messages, "message_id").groupBy("campaign_id")
-    status = stream.output.table("status", ["campaign_id"], [CAMPAIGN_RANGE])
+    status = stream.current_table("status", ["campaign_id"])
     return stream.keep_current(by_campaign.agg(*map(F.expr, aliased(figures))), status)
 
 
@@ -112,7 +112,7 @@ def stream_test_sessions(
     }
     group = ["campaign_id", "slot_start"]
     totals = Totals(stream, "partials", group, "slot_start", figures, identity=["run_id"])
-    slots = stream.output.table("slots", group, [CAMPAIGN_RANGE])
+    slots = stream.current_table("slots", group)
 
     def store(batch: DataFrame, tag: str) -> None:
         slots.upsert(totals.of(totals.add(stream.held(batch), tag)), tag)

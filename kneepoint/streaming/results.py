@@ -11,7 +11,6 @@ from kneepoint.operators.polyline import summarize
 from kneepoint.operators.sampling import adaptive_results, next_targets
 from kneepoint.schema import CURVE, POINT, RATIOS, SWEEP
 from kneepoint.settings import THRESHOLDS, SamplingRules
-from kneepoint.sinks import CAMPAIGN_RANGE
 from kneepoint.sources import Source
 from kneepoint.sources.results import checked_result_files, loaded_results
 from kneepoint.streaming.runner import Stream, StreamOptions
@@ -61,7 +60,7 @@ def stream_latest_points(
     values = ["iops", "throughput", "resp_time"]
     points = curve_points(stream.read("run_results"), values)
     points = points.select(*POINT, "run_id", "started_at", *values)
-    return stream.keep_current(points, stream.output.table("points", POINT, [CAMPAIGN_RANGE]))
+    return stream.keep_current(points, stream.current_table("points", POINT))
 
 
 def stream_live_cutoffs(
@@ -109,8 +108,8 @@ def _keep_derived(
     the groups that changed are derived afresh, with the batch operator, from their campaigns'
     partitions of the stored runs.
     """
-    targets = stream.output.table("targets", [*group, "target_iops"], [CAMPAIGN_RANGE])
-    derived = stream.output.table(name, group, [CAMPAIGN_RANGE])
+    targets = stream.current_table("targets", [*group, "target_iops"])
+    derived = stream.current_table(name, group)
 
     def store(batch: DataFrame, tag: str) -> None:
         changed = stream.held(batch)

@@ -5,7 +5,7 @@ number. That number tags the batch's table commits, so a replay adds nothing twi
 """
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import count
 
@@ -17,7 +17,7 @@ from kneepoint.execution import Scratch
 from kneepoint.folder import Folder
 from kneepoint.functions.sql import literal
 from kneepoint.session import SHUFFLE_PARTITIONS, default_settings, task_count
-from kneepoint.sinks import Output, Table
+from kneepoint.sinks import CAMPAIGN_RANGE, Output, Table
 from kneepoint.sources import Source, read_table, stream_table
 from kneepoint.sources.arrivals import TreeArrivals
 from kneepoint.sources.tree import ReportTree
@@ -44,12 +44,15 @@ class StreamOptions:
         interval: Keep running and look for input this often, such as ``"1 minute"``.
         suspend_file: End as soon as a file exists at this path and no batch is under way.
         settle_seconds: How long a log in a report tree must rest before its cut last line counts.
+        compact_after: Gather a table that is kept current in one commit once it has this many
+            changes, which bounds the files that a batch opens. None leaves that to the caller.
     """
 
     files_per_batch: int = 10_000
     interval: str | None = None
     suspend_file: str | None = None
     settle_seconds: int = 300
+    compact_after: int | None = 100
 
 
 class Stream:
@@ -65,6 +68,7 @@ class Stream:
         self._scratch = Scratch(spark)
         self._suspended = threading.Event()
         self._storing = threading.Lock()
+        self._current_tables: list[Table] = []
         self._arrivals = None
         if isinstance(source, ReportTree):
             limits = options.files_per_batch, options.settle_seconds
@@ -82,6 +86,12 @@ class Stream:
         source = self._arrivals.tree if self._arrivals else self._source
         return read_table(self._spark, source, table)
 
+    def current_table(self, name: str, key: Sequence[str]) -> Table:
+        """An output table whose rows batches replace by ``key``. It is compacted between them."""
+        table = self.output.table(name, key, [CAMPAIGN_RANGE])
+        self._current_tables.append(table)
+        return table
+
     def held(self, rows: DataFrame) -> DataFrame:
         """``rows`` computed once, for use until the end of the current batch."""
         return self._scratch.hold(rows)
@@ -100,6 +110,7 @@ class Stream:
                 if self._is_suspended():
                     raise InterruptedError("suspended on request")
                 store(batch, f"batch-{number}")
+                self._compact()
 
         interval = self._options.interval
         writer = (
@@ -136,6 +147,13 @@ class Stream:
 
         return self.run(changes, "update", store, table)
 
+    def _compact(self) -> None:
+        """A compaction is one more commit and changes no row, so a stop during it loses nothing."""
+        most = self._options.compact_after
+        for table in self._current_tables:
+            if most is not None and table.exists() and len(table.paths()) > most:
+                table.compact()
+
     def _watch(self, query: StreamingQuery) -> None:
         """Wait for the end of the stream or a request to suspend it, which an idle one misses."""
         interval = literal(self._options.interval or "1 second")

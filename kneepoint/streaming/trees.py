@@ -25,7 +25,6 @@ from kneepoint.schema import (
     TREE_ORDER,
 )
 from kneepoint.settings import THRESHOLDS
-from kneepoint.sinks import CAMPAIGN_RANGE
 from kneepoint.sources import Source, logs, results
 from kneepoint.sources.ledger import consolidate
 from kneepoint.streaming.runner import Stream, StreamOptions
@@ -58,10 +57,10 @@ def stream_report_tree(
         source: A ``ReportTree`` of plain files, or tables of files and log lines.
     """
     stream = Stream(spark, source, output_dir, options)
-    files = stream.output.table("files", FILE, [CAMPAIGN_RANGE])
-    runs = stream.output.table("runs", FOLDER, [CAMPAIGN_RANGE])
-    points = stream.output.table("points", POINT, [CAMPAIGN_RANGE])
-    summaries = stream.output.table("summaries", CURVE, [CAMPAIGN_RANGE])
+    files = stream.current_table("files", FILE)
+    runs = stream.current_table("runs", FOLDER)
+    points = stream.current_table("points", POINT)
+    summaries = stream.current_table("summaries", CURVE)
     nodes = _log_totals(stream, "node_partials", ["node"], "storage_iops", COUNTERS)
     latencies = _log_totals(stream, "latency_partials", [], "storage_latency", LATENCIES)
 

@@ -34,6 +34,11 @@ def files_opened(rows: DataFrame, below: str) -> int:
     return sum(scan.selectedPartitions().totalNumberOfFiles() for scan in own)
 
 
+def pushed_filters(rows: DataFrame) -> str:
+    """The conditions that the plan hands to Parquet's readers."""
+    return " ".join(scan.metadata().apply("PushedFilters") for scan in _scans(rows))
+
+
 def _scans(rows: DataFrame) -> list:
     leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
     steps = (leaves.apply(at) for at in range(leaves.size()))

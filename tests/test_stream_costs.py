@@ -1,13 +1,14 @@
 """A batch of a stream costs what it brings, not what came before it."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
 from kneepoint.schema import LATENCY_LOG
-from kneepoint.sinks import Output
+from kneepoint.sinks import CAMPAIGN_RANGE, Output, Table
 from kneepoint.streaming import StreamOptions, logs, operations, results
 from kneepoint.streaming.runner import Stream
-from tests.support.plans import files_opened
+from tests.support.plans import files_opened, pushed_filters
 from tests.support.rows import (
     add_file,
     curve,
@@ -100,3 +101,49 @@ def test_a_change_to_one_campaign_rewrites_no_other(spark, tmp_path, out):
     for table in ("targets", "summaries"):
         change = spark.read.parquet(Output(spark, out).table(table).paths()[-1])
         assert column(change, "campaign_id") == [150]
+
+
+def test_a_long_stream_compacts_its_tables_and_so_opens_a_bounded_number_of_files(
+    spark, tmp_path, out, opened_per_batch
+):
+    for batch in range(5):
+        retest = run(1, 100 - batch, 1, run_id=batch, started_at=minute(batch))
+        add_file(tmp_path, "run_results", [retest])
+    options = StreamOptions(files_per_batch=1, compact_after=2)
+    summaries = results.stream_live_cutoffs(spark, tmp_path, out, options=options)
+    assert column(summaries, "max_iops") == [96]
+    assert opened_per_batch[1:3] == opened_per_batch[3:]
+    assert len(Output(spark, out).table("targets").paths()) == 1
+
+
+def test_a_stop_between_two_compactions_loses_and_repeats_nothing(
+    spark, tmp_path, out, monkeypatch
+):
+    for batch in range(2):
+        add_file(tmp_path, "run_results", [run(batch + 1, batch + 1, 1, run_id=batch)])
+    options = StreamOptions(files_per_batch=1, compact_after=1)
+    compact, compacted = Table.compact, []
+
+    def compact_only_one(table: Table) -> None:
+        if compacted:
+            raise OSError("the disk is gone")
+        compacted.append(compact(table))
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "compact", compact_only_one)
+        results.stream_live_cutoffs(spark, tmp_path, out, options=options)
+    summaries = results.stream_live_cutoffs(spark, tmp_path, out, options=options)
+    assert column(summaries, "points") == column(summaries, "max_iops") == [2]
+    assert len(stored(spark, out, "targets")) == 2
+
+
+def test_a_lookup_pushes_its_campaigns_down_to_files_that_are_sorted_by_them(spark, out):
+    rows = spark.range(300).selectExpr("299 - id AS campaign_id", "id AS value")
+    table = Output(spark, out).table("rows", ["campaign_id"], [CAMPAIGN_RANGE]).replace(rows)
+    found = table.read_matching(rows.select("campaign_id").where("campaign_id IN (150, 152)"))
+    assert column(found, "value") == [147, 149]
+    assert files_opened(found, below=out) == 1
+    assert "GreaterThanOrEqual(campaign_id,150)" in pushed_filters(found)
+    in_file = spark.read.parquet(f"{table.paths()[0]}/{CAMPAIGN_RANGE}=1").collect()
+    assert [row.campaign_id for row in in_file] == list(range(100, 200))
+    assert table.read_matching(rows.select("campaign_id").where("false")).isEmpty()
