@@ -4,7 +4,8 @@ Equal vectors are reduced to one point. The points of a label are divided among
 of a cover tree that hold many of them, and its root for the rest. Cells are dealt into blocks of
 bounded size, each with a cover tree of its own. Spark prunes pairs of cells by their radii. Trees
 travel in *groves* of many, so that a task which gets two groves traverses many pairs of trees for
-what it was sent. It returns counts and a spanning forest.
+what it was sent. It returns counts and a spanning forest. Vectors are stored and shuffled in the
+precision that they came in, and become unit vectors of doubles only where they are compared.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,18 +18,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kneepoint.execution import stored, without_broadcast
-from kneepoint.functions.sql import literal
+from kneepoint.functions.sql import let, literal
 from kneepoint.llm import cover_tree
 from kneepoint.llm.arrays import offsets_of
 from kneepoint.llm.components import Forest, with_component_ids
 from kneepoint.operators.skew import detached
-from kneepoint.tasks import as_lists, as_matrix
 
 # Cells are placed by looking at this many points of a label. That steers the work, not the result.
 _SCOUTS = 1024
 _SCOUTS_PER_CELL = 16
 _BALL = pa.struct({"centre": pa.list_(pa.float64()), "radius": pa.float64()})
-_TREE = "array<struct<node long, copies long, unit array<double>, entry byte>>"
+_TREE = "struct<nodes array<long>, copies array<long>, components {}, entries array<byte>>"
+
+# Rows find their point by 96 bits of label and vector, so that no vector is moved for it.
+_POINT_KEY = ["digest", "checksum"]
 
 
 def embedding_groups(
@@ -46,46 +49,72 @@ def embedding_groups(
     other, and a row with a null id links like any other but is never kept. Other columns are
     ignored, and an empty table gives nothing.
     """
-    rows = _directions(embeddings)
-    usable = rows.where("unit IS NOT NULL")
-    points = usable.groupBy("space", "unit").agg(
-        F.count("*").alias("copies"), F.min("vec_id").alias("smallest_id")
+    rows = _vectors(embeddings)
+    points = rows.groupBy(*_POINT_KEY).agg(
+        F.first("space").alias("space"),
+        F.first("vector").alias("vector"),
+        F.count("*").alias("copies"),
+        F.min("vec_id").alias("smallest_id"),
     )
+    points = points.where("vector IS NOT NULL")
     points = stored(points.withColumn("node", F.monotonically_increasing_id()))
     traverse = partial(_traverse, min_cosine=min_cosine)
     pairs = _grove_pairs(points, min_cosine, block_size, grove_mb)
     found = stored(pairs.mapInArrow(traverse, "node long, root long, close long"))
     counts = found.groupBy("node").agg(F.expr("sum(close) - 1 AS n_links"))
     groups = with_component_ids(points.select("node", "smallest_id").join(counts, "node"), found)
-    described = points.select("space", "unit", "node").join(groups, "node")
-    linked = usable.join(described, ["space", "unit"]).select("vec_id", "n_links", "component_id")
-    unlinked = rows.where("unit IS NULL").selectExpr("vec_id", "0L", "vec_id")
-    return linked.union(unlinked).withColumn("kept", F.expr("(vec_id = component_id) IS TRUE"))
-
-
-def _directions(embeddings: DataFrame) -> DataFrame:
-    """Each row's ``space`` of comparable vectors and its ``unit`` vector, null if it has none."""
-    is_finite = "forall(vector, x -> coalesce(abs(x) < double('inf'), false))"
-    largest = "array_max(transform(vector, x -> abs(x)))"
-    # Scaling by the largest component first keeps the squares within range.
-    unit = """aggregate(vector, 0D, (total, x) -> total + pow(x / scale, 2),
-        total -> transform(vector, x -> x / scale / sqrt(total)))"""
-    return stored(
-        embeddings.selectExpr("vec_id", "label", "cast(embedding AS array<double>) AS vector")
-        .selectExpr("*", f"if(label IS NOT NULL AND {is_finite}, {largest}, 0) AS scale")
+    described = points.select(*_POINT_KEY, "node").join(groups, "node")
+    return (
+        rows.join(described, _POINT_KEY, "left")
+        .selectExpr(
+            "vec_id",
+            "coalesce(n_links, 0) AS n_links",
+            "if(node IS NULL, vec_id, component_id) AS component_id",
+        )
+        .withColumn("kept", F.expr("(vec_id = component_id) IS TRUE"))
+    )
+
+
+def _vectors(embeddings: DataFrame) -> DataFrame:
+    """Each row's key, its ``space`` of comparable vectors, and its ``vector`` if that can link."""
+    is_single = ("embedding", "array<float>") in embeddings.dtypes
+    vector = "embedding" if is_single else "cast(embedding AS array<double>)"
+    # NaN counts as the largest number, and array_contains gives null if it meets only a null.
+    largest = "greatest(abs(array_max(vector)), abs(array_min(vector)))"
+    is_whole = "array_contains(vector, float('nan')) IS FALSE"
+    can_link = f"label IS NOT NULL AND {is_whole} AND {largest} > 0 AND {largest} < double('inf')"
+    return (
+        embeddings.selectExpr("vec_id", "label", f"{vector} AS vector")
         .selectExpr(
             "vec_id",
             "struct(label, array_size(vector) AS length) AS space",
-            f"if(scale > 0, {unit}, NULL) AS unit",
+            f"if({can_link}, vector, NULL) AS vector",
         )
+        .selectExpr("*", "xxhash64(space, vector) AS digest", "hash(space, vector) AS checksum")
     )
 
 
+def _unit(vector: str) -> str:
+    """A vector's direction. Scaling by its largest component keeps the squares within range."""
+    scale = f"double(greatest(abs(array_max({vector})), abs(array_min({vector}))))"
+    unit = f"""aggregate({vector}, 0D, (total, x) -> total + pow(x / scale, 2),
+        total -> transform({vector}, x -> x / scale / sqrt(total)))"""
+    return let("scale", scale, unit)
+
+
+def _units(components: pa.Array, count: int) -> np.ndarray:
+    """:func:`_unit` for ``count`` vectors that are laid end to end."""
+    vectors = components.to_numpy().astype(np.float64).reshape(count, -1)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _grove_pairs(
     points: DataFrame, min_cosine: float, block_size: int, grove_mb: float
 ) -> DataFrame:
     """The trees of every two groves whose cells may hold close points; one grove against itself."""
-    placed = stored(_with_balls(points, block_size))
+    placed = _with_balls(points, block_size)
+    tree = _TREE.format(points.schema["vector"].dataType.simpleString())
     per_grove = f"greatest({int(grove_mb * 2**20)} div (8 * space.length * {block_size}L), 1)"
     cells = stored(
         placed.groupBy("space", "ball")
@@ -96,9 +125,9 @@ def _grove_pairs(
     groves = stored(
         placed.join(cells, ["space", "ball"])
         .withColumn("block", F.expr("pmod(hash(node), blocks)"))
-        .selectExpr("cell", "block % groves AS grove", "block", "node", "copies", "unit")
+        .selectExpr("cell", "block % groves AS grove", "block", "node", "copies", "vector")
         .groupBy("cell", "grove")
-        .applyInArrow(_plant, f"cell long, grove int, trees array<{_TREE}>")
+        .applyInArrow(_plant, f"cell long, grove int, trees array<{tree}>")
     )
     reach = literal(float(cover_tree.chord(min_cosine)) + cover_tree.MARGIN)
     gap = f"{_distance('a.ball.centre', 'b.ball.centre')} - a.ball.radius - b.ball.radius"
@@ -127,8 +156,11 @@ def _with_balls(points: DataFrame, block_size: int) -> DataFrame:
     def crowded_balls(scouts: pa.Array) -> pa.Array:
         return pa.array([_crowded(row.values, block_size) for row in scouts], pa.list_(_BALL))
 
-    scouts = points.groupBy("space", F.expr(f"pmod(hash(node), {_SCOUTS})")).agg(
-        F.expr("struct(min_by(unit, xxhash64(node)) AS unit, count(*) AS points) AS scout")
+    scouts = (
+        points.groupBy("space", F.expr(f"pmod(hash(node), {_SCOUTS})"))
+        .agg(F.expr("min_by(node, xxhash64(node)) AS node"), F.expr("count(*) AS points"))
+        .join(points.select("node", "vector"), "node")
+        .selectExpr("space", "struct(vector, points) AS scout")
     )
     crowns = (
         scouts.groupBy("space")
@@ -137,9 +169,10 @@ def _with_balls(points: DataFrame, block_size: int) -> DataFrame:
         .select("space", crowded_balls("scouts").alias("balls"))
     )
     around = f"filter(balls, ball -> {_distance('unit', 'ball.centre')} <= ball.radius)"
+    smallest = f"if(size(balls) > 0, get({let('unit', _unit('vector'), around)}, 0), NULL)"
     root = "struct(cast(array() AS array<double>) AS centre, 2D AS radius)"
     return points.join(stored(crowns), "space", "left").selectExpr(
-        "space", "node", "copies", "unit", f"coalesce(get({around}, 0), {root}) AS ball"
+        "space", "node", "copies", "vector", f"coalesce({smallest}, {root}) AS ball"
     )
 
 
@@ -150,7 +183,7 @@ def _distance(left: str, right: str) -> str:
 
 def _crowded(scouts: pa.StructArray, block_size: int) -> list[dict]:
     """The nodes, smallest first, that hold half a block of points beyond their crowded children."""
-    order, tree = cover_tree.grow(as_matrix(scouts.field("unit")))
+    order, tree = cover_tree.grow(_units(scouts.field("vector").flatten(), len(scouts)))
     points = scouts.field("points").to_numpy()[order]
     balls = []
     for level in reversed(range(1, cover_tree.LEAF_LEVEL)):
@@ -166,42 +199,45 @@ def _crowded(scouts: pa.StructArray, block_size: int) -> list[dict]:
 def _plant(grove: pa.Table) -> pa.Table:
     blocks = grove["block"].to_numpy()
     trees = [_tree(grove.filter(blocks == block)) for block in np.unique(blocks)]
-    each = pa.ListArray.from_arrays(offsets_of(list(map(len, trees))), pa.concat_arrays(trees))
-    planted = pa.ListArray.from_arrays([0, len(each)], each)
+    planted = pa.ListArray.from_arrays([0, len(trees)], pa.concat_arrays(trees))
     return grove.select(["cell", "grove"])[:1].append_column("trees", planted)
 
 
 def _tree(block: pa.Table) -> pa.StructArray:
-    order, tree = cover_tree.grow(as_matrix(block["unit"].combine_chunks()))
+    """One :data:`_TREE`, whose arrays follow the points in depth-first order."""
+    vectors = block["vector"].combine_chunks()
+    order, tree = cover_tree.grow(_units(vectors.flatten(), len(block)))
     nodes, copies = (block[name].to_numpy()[order] for name in ("node", "copies"))
+    columns = [nodes, copies, vectors.take(order).flatten(), tree.entry_levels]
     return pa.StructArray.from_arrays(
-        [nodes, copies, as_lists(tree.points), tree.entry_levels],
-        ["node", "copies", "unit", "entry"],
+        [pa.ListArray.from_arrays([0, len(column)], column) for column in columns],
+        ["nodes", "copies", "components", "entries"],
     )
 
 
 def _traverse(batches: Iterable[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for own, other in zip(batch["trees"], batch["other_trees"]):
-            blocks = [tree.values for grove in (own, other) if grove.is_valid for tree in grove]
+            blocks = [tree for grove in (own, other) if grove.is_valid for tree in grove]
             first, second = range(len(own)), range(len(own), len(blocks))
             pairs = product(first, second) if second else combinations_with_replacement(first, 2)
             yield _links(blocks, pairs, min_cosine)
 
 
 def _links(
-    blocks: list[pa.StructArray], tree_pairs: Iterable[tuple[int, int]], min_cosine: float
+    blocks: list[pa.StructScalar], tree_pairs: Iterable[tuple[int, int]], min_cosine: float
 ) -> pa.RecordBatch:
     """Per point of the blocks: the rows ``close`` to it in the paired trees, and its root."""
+    entries = [block["entries"].values.to_numpy() for block in blocks]
     trees = [
-        cover_tree.CoverTree(as_matrix(block.field("unit")), block.field("entry").to_numpy())
-        for block in blocks
+        cover_tree.CoverTree(_units(block["components"].values, len(levels)), levels)
+        for block, levels in zip(blocks, entries)
     ]
     nodes, copies = (
-        np.concatenate([block.field(name).to_numpy() for block in blocks])
-        for name in ("node", "copies")
+        np.concatenate([block[name].values.to_numpy() for block in blocks])
+        for name in ("nodes", "copies")
     )
-    starts = offsets_of(list(map(len, blocks)))
+    starts = offsets_of(list(map(len, entries)))
     close, forest = np.zeros(len(nodes), np.int64), Forest(len(nodes))
 
     def credit(ours: cover_tree.Nodes, theirs: cover_tree.Nodes, pairs: np.ndarray) -> None:

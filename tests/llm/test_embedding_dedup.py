@@ -55,6 +55,14 @@ def test_groups_equal_brute_force(spark, corpus, block_size, grove_mb):
     assert bag(found) == bag((*row, row[0] == row[2]) for row in expected)
 
 
+def test_vectors_of_doubles_keep_their_range_and_precision(spark):
+    near, far = ([cosine, (1 - cosine**2) ** 0.5] for cosine in (0.98 + 1e-12, 0.98 - 1e-12))
+    rows = [(0, [1e300, 0.0], 1), (1, near, 1), (2, [1e-300, 0.0], 2), (3, far, 2)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    expected = [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True), (3, 0, 3, True)]
+    assert bag(embedding_groups(vectors)) == bag(expected)
+
+
 def test_odd_rows(spark, corpus):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("inf"), 1]]
     rows = [(at, vector, 1) for at, vector in enumerate(unusable * 2)]
