@@ -8,7 +8,7 @@ each shard for a block of queries. Scores are integers, so they do not depend on
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -65,6 +65,21 @@ def build_index(docs: DataFrame) -> DataFrame:
     return stored_in_small_batches(rows.mapInArrow(_index_partition, _INDEX))
 
 
+def combine_indexes(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """One index of the documents of several, which ranks just as one built from them all does.
+
+    An index is a plain table that holds no corpus statistics, so each delivery can be indexed and
+    saved as Parquet once, and combined with the others later. Only the shards are numbered anew;
+    no posting is moved or rewritten. An empty index adds nothing, and a document that two indexes
+    hold counts twice.
+    """
+    parts, unused = [], 0
+    for index in (first, *others):
+        parts.append(index.withColumn("shard", F.col("shard") + unused))
+        unused += index.where("term IS NULL").selectExpr("coalesce(max(shard) + 1, 0)").first()[0]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def search(index: DataFrame, queries: DataFrame, k: int = 10, bm25: Bm25 = Bm25()) -> DataFrame:
     """The ``k`` best documents of an ``index`` for each of the ``queries`` (``item_id``, ``text``).
 

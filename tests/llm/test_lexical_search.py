@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from kneepoint.llm import lexical_search, queries
 from kneepoint.llm.arrays import offsets_of
-from kneepoint.llm.lexical_search import Bm25, build_index, search
+from kneepoint.llm.lexical_search import Bm25, build_index, combine_indexes, search
 from kneepoint.llm.range_maximum import MAX_IMPACT, SHARD_DOCS, PostingLists
 from tests.llm.corpus import bag, prose, stored_rows, terms_of
 
@@ -107,3 +107,17 @@ def test_many_shards_and_blocks_of_queries_give_one_ranking(documents, monkeypat
     assert index.where("term IS NULL").count() == 3 + 24
     found = search(index, documents(items).withColumnRenamed("doc_id", "item_id"), 7, bm25)
     assert bag(found) == bag(plain_search(rows, items, 7, bm25))
+
+
+def test_saved_indexes_of_deliveries_rank_like_one_of_all_documents(
+    spark, documents, lab, tmp_path
+):
+    rows = stored_rows(lab, "documents", "doc_id", "text")
+    items = stored_rows(lab, "benchmark", "item_id", "text")
+    earlier, later = rows[::2], [*rows[1::2], rows[0], (None, rows[0][1]), (7, None)]
+    build_index(documents(earlier)).write.parquet(str(tmp_path / "index"))
+    saved = spark.read.parquet(str(tmp_path / "index"))
+    index = combine_indexes(saved, build_index(documents([])), build_index(documents(later)))
+    found = search(index, spark.read.parquet(f"{lab}/benchmark.parquet"), k=5)
+    expected = plain_search(earlier + later, items, 5, Bm25())
+    assert expected and bag(found) == bag(expected)
