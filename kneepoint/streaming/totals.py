@@ -12,23 +12,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kneepoint.functions.sql import aliased, literal, struct
+from kneepoint.functions.times import whole_seconds
 from kneepoint.sinks import Output
 from kneepoint.streaming.runner import Stream
 
 # An aggregate function, and the expression that it is taken of.
 Figure = tuple[Literal["count", "count_if", "sum", "avg", "min", "max"], str]
 
+_STRETCH = ["since", "until"]
+
+
+class _Stretches:
+    """A few stretches of time that together hold the ``clock`` of all the stored ``groups``.
+
+    Times share a stretch if they lag the latest one alike: by under an hour, under two, under four
+    and so on. That keeps a straggler apart from the rows that are on time, and makes at most 18
+    stretches of a backlog of ten years. Only their ends are collected.
+    """
+
+    def __init__(self, groups: DataFrame, clock: str) -> None:
+        def constant(time: str | None) -> str:
+            return f"cast({literal(time) if time else 'NULL'} AS {dict(groups.dtypes)[clock]})"
+
+        self.groups = groups
+        (latest,) = groups.selectExpr(f"string(max({clock}))").first()
+        self._lag = f"ceil(log2(1 + {whole_seconds(f'{constant(latest)} - {clock}')} div 3600))"
+        ends = [F.expr(f"string({end}({clock}))") for end in ("min", "max")]
+        found = groups.groupBy(F.expr(self._lag)).agg(*ends).collect() or [(0, None, None)]
+        self._ends = {lag: (constant(first), constant(last)) for lag, first, last in found}
+
+    def own(self) -> str:
+        """The stretch of a row of the groups, as a struct of ``since`` and ``until``."""
+        entries = (f"{lag}L, {struct(since=a, until=b)}" for lag, (a, b) in self._ends.items())
+        return f"map({', '.join(entries)})[{self._lag}]"
+
+    def meet(self, since: str, until: str) -> str:
+        """Whether the time from ``since`` to ``until`` overlaps any stretch."""
+        return " OR ".join(f"{until} >= {a} AND {since} <= {b}" for a, b in self._ends.values())
+
 
 class Timeline:
-    """A table that batches append to, and search by a ``clock`` column that mostly rises.
+    """A table that batches append to, and search by a ``clock`` column of times that mostly rise.
 
-    Each batch's rows are filed under the latest clock among them, in the partition column
-    ``until``. So Spark opens no batch that had ended before the earliest row that is looked for.
+    A batch's rows are filed by stretches of time, whose ends are the partition columns ``since``
+    and ``until``. Spark opens only the stretches that overlap those looked for, so a row that is
+    days late costs the files of its own time and none of the days between.
     """
 
     def __init__(self, output: Output, name: str, clock: str) -> None:
-        self._table = output.table(name, partition_by=["until"])
+        self._table = output.table(name, partition_by=_STRETCH)
         self._clock = clock
+        self._last: _Stretches | None = None
 
     def exists(self) -> bool:
         """Whether any batch has been appended."""
@@ -36,19 +70,21 @@ class Timeline:
 
     def append(self, rows: DataFrame, groups: DataFrame, tag: str) -> None:
         """Add ``rows``, which all belong to the stored ``groups``."""
-        self._table.append(rows.withColumn("until", F.expr(self._span(groups)[1])), tag)
+        filed = rows.selectExpr("*", f"{self._stretches(groups).own()} AS _stretch")
+        self._table.append(filed.select(*rows.columns, "_stretch.*"), tag)
 
     def matching(self, groups: DataFrame) -> DataFrame:
         """The rows that equal one of the stored ``groups`` in its columns, the clock among them."""
-        first, last = self._span(groups)
-        is_near = f"until >= {first} AND {self._clock} BETWEEN {first} AND {last}"
-        near = self._table.read().where(is_near).drop("until")
-        return near.join(groups, groups.columns, "left_semi")
+        wanted = self._stretches(groups)
+        near = self._table.read().where(wanted.meet(*_STRETCH)).drop(*_STRETCH)
+        within = near.where(wanted.meet(self._clock, self._clock))
+        return within.join(groups, groups.columns, "left_semi")
 
-    def _span(self, groups: DataFrame) -> list[str]:
-        kind = dict(groups.dtypes)[self._clock]
-        ends = groups.selectExpr(*[f"string({end}({self._clock}))" for end in ("min", "max")])
-        return [f"cast({literal(end) if end else 'NULL'} AS {kind})" for end in ends.first()]
+    def _stretches(self, groups: DataFrame) -> _Stretches:
+        """A batch looks up, appends and reads back the same groups, which are measured once."""
+        if self._last is None or self._last.groups is not groups:
+            self._last = _Stretches(groups, self._clock)
+        return self._last
 
 
 class Totals:
@@ -56,7 +92,7 @@ class Totals:
 
     Args:
         name: The table of the partials.
-        clock: The column of ``group`` that rises as time passes.
+        clock: The column of ``group`` that holds its time.
         identity: What tells the rows of a group apart. The last column is their number.
     """
 

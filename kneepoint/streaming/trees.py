@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kneepoint.functions import layout
 from kneepoint.functions.figures import storage_summary
 from kneepoint.functions.sql import aliased, literal
+from kneepoint.functions.times import time_of
 from kneepoint.operators.assembly import runs_of_means
 from kneepoint.operators.points import curve_points, latest
 from kneepoint.operators.polyline import summarize
@@ -26,7 +27,9 @@ from kneepoint.schema import (
 )
 from kneepoint.settings import THRESHOLDS
 from kneepoint.sources import Source, logs, results
+from kneepoint.sources.arrivals import FOLDER_MOVES
 from kneepoint.sources.ledger import consolidate
+from kneepoint.sources.tree import ReportTree
 from kneepoint.streaming.runner import Stream, StreamOptions
 from kneepoint.streaming.totals import Totals
 
@@ -34,7 +37,7 @@ _RUN = [*CONDITION, "target_iops", "stamp"]
 _SAMPLE_COUNTS = ["node_samples", "latency_samples"]
 
 # When a run began, as far as its folder tells. Log partials are searched by it.
-_BEGAN = f"left({layout.run_parts()['stamp']}, 15) AS began"
+_BEGAN = f"coalesce({time_of(layout.run_parts()['stamp'])}, TIMESTAMP_NTZ '1970-01-01') AS began"
 
 
 def stream_report_tree(
@@ -53,11 +56,17 @@ def stream_report_tree(
     ``summaries`` its cutoffs and peak. A batch rewrites only the runs and curves that it touches,
     and reads no earlier log line. Returns every run, and whether it ``is_point`` of its curve.
 
+    A run leaves the view when its folder, or one above it, is renamed or removed in a tree, as when
+    a bad run is excluded or a scenario is archived before a retest. An older run of its load is
+    then the point again. If the folder comes back, so does the run, from its stored figures.
+
     Args:
         source: A ``ReportTree`` of plain files, or tables of files and log lines.
     """
     stream = Stream(spark, source, output_dir, options)
+    follows_moves = isinstance(source, ReportTree)
     files = stream.current_table("files", FILE)
+    moved = stream.current_table("moved_folders", FOLDER)
     runs = stream.current_table("runs", FOLDER)
     points = stream.current_table("points", POINT)
     summaries = stream.current_table("summaries", CURVE)
@@ -78,9 +87,16 @@ def stream_report_tree(
         begun = touched.select(*FOLDER, "began")
         means = [stream.held(log.of(begun)) for log in (nodes, latencies)]
         texts = stream.held(files.read_matching(touched.select(FOLDER)))
-        runs.upsert(_runs(texts, *means, stream.lookup("campaigns")), tag, removed=touched)
-
-        # A result file may take back the load of its totals, making an older run the point again.
+        found = _runs(texts, *means, stream.lookup("campaigns"))
+        moves = batch.where(F.col("feeds") == FOLDER_MOVES)
+        if follows_moves and not moves.isEmpty():
+            moved.upsert(latest(moves, FOLDER, ["is_gone"], ["look_no"]), tag)
+        if moved.exists():
+            gone = moved.read_matching(touched.select(FOLDER)).where("is_gone")
+            found = found.join(gone, FOLDER, "left_anti")
+        runs.upsert(found, tag, removed=touched)
+
+        # A run that leaves, or whose result file takes back its load, makes way for an older one.
         rivals = runs.read_matching(touched.select(POINT))
         points.upsert(curve_points(rivals, order=TREE_ORDER), tag, removed=touched)
         curves = points.read_matching(touched.select(CURVE))
@@ -91,6 +107,8 @@ def stream_report_tree(
 
     lines = arriving("node_log_lines").unionByName(arriving("latency_log_lines")).drop("logged_at")
     outcomes = arriving("report_files").where(F.col("file_name").isin(TOTALS_FILE, RUN_FILE))
+    if follows_moves:
+        outcomes = outcomes.unionByName(arriving(FOLDER_MOVES), allowMissingColumns=True)
     stream.run(lines.unionByName(outcomes, allowMissingColumns=True), "append", store, summaries)
     return (
         runs.read()

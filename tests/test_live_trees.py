@@ -6,16 +6,24 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from kneepoint.folder import Folder
 from kneepoint.plans import trees
 from kneepoint.schema import LATENCY_LOG
-from kneepoint.sinks import Output
+from kneepoint.sinks import Output, Table
 from kneepoint.sources.tree import ReportTree
 from kneepoint.streaming import StreamOptions, logs, operations, results
 from kneepoint.streaming.trees import stream_report_tree
 from tests.support.compare import assert_matches_definition
-from tests.support.rows import node_line, read_rows, read_tree, run_folder, write_tree
+from tests.support.rows import (
+    SCENARIO_FOLDER,
+    node_line,
+    read_rows,
+    read_tree,
+    run_folder,
+    write_tree,
+)
 from tests.support.stored import column, stored
 from tests.support.waiting import wait_for
 
@@ -76,6 +84,41 @@ def test_runs_go_from_running_to_reported_as_their_files_land_and_grow(spark, ro
     assert set(read_tree(out)) == unchanged
 
 
+def test_runs_leave_the_view_with_their_renamed_folders_and_come_back(
+    spark, root, out, monkeypatch
+):
+    def look() -> tuple[dict, list]:
+        runs = stream_report_tree(spark, ReportTree(root), out).collect()
+        peaks = [summary["max_iops"] for summary in stored(spark, out, "summaries")]
+        return {run.folder: (run.iops, run.node_samples, run.is_point) for run in runs}, peaks
+
+    loads = {FIRST: 100, RETEST: 150}
+    write_tree(root, {f"{run}/totals.html": f"t avg {n} 0 0 0 1\n" for run, n in loads.items()})
+    write_tree(root, {f"{RETEST}/rig-01_sysstat-x.log": f"{node_line(150)}\n"})
+    both = {FIRST: (100, 0, False), RETEST: (150, 1, True)}, [150]
+    assert look() == both
+
+    upsert = Table.upsert
+
+    def stop_before_summaries(table, rows, *arguments, **options):
+        if "max_iops" in rows.columns:
+            raise OSError("the disk is gone")
+        return upsert(table, rows, *arguments, **options)
+
+    (root / RETEST).rename(root / f"{RETEST}.bad")
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(Table, "upsert", stop_before_summaries)
+        look()
+    assert look() == ({FIRST: (100, 0, True)}, [100])
+
+    (root / SCENARIO_FOLDER).rename(root / f"{SCENARIO_FOLDER}.001")
+    assert look() == ({}, [])
+
+    (root / f"{SCENARIO_FOLDER}.001").rename(root / SCENARIO_FOLDER)
+    (root / f"{RETEST}.bad").rename(root / RETEST)
+    assert look() == both
+
+
 def test_a_tree_of_plain_files_gives_what_its_tables_do(spark, lab, tables, root):
     lines = {name: read_rows(lab, name) for name in ("node_log_lines", "latency_log_lines")}
     files = [row for row in read_rows(lab, "report_files") if row["file_text"] is not None]

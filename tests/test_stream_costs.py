@@ -8,6 +8,7 @@ from kneepoint.schema import LATENCY_LOG
 from kneepoint.sinks import CAMPAIGN_RANGE, Output, Table
 from kneepoint.streaming import StreamOptions, logs, operations, results
 from kneepoint.streaming.runner import Stream
+from kneepoint.streaming.totals import Timeline
 from tests.support.plans import files_opened, pushed_filters
 from tests.support.rows import (
     add_file,
@@ -78,6 +79,36 @@ def test_the_tenth_batch_opens_no_more_files_than_the_second(
     assert opened_per_batch[1:] == [most_files] * 9
 
 
+def test_a_line_thirteen_days_late_opens_no_partials_of_the_days_between(
+    spark, tmp_path, out, opened_per_batch
+):
+    def line(line_no: int, day: int) -> dict:
+        return NODE_LINES[line_no - 1] | {"logged_at": minute(24 * 60 * day)}
+
+    on_time = [[line(1, 0)], [line(10, 4)], [line(20, 8)], [line(30, 12)]]
+    late_and_repeated = [line(40, 13), line(3, 0), line(1, 0)]
+    within_that_gap = [line(50, 14), line(22, 8)]
+    for delivery in (*on_time, late_and_repeated, within_that_gap):
+        add_file(tmp_path, "node_log_lines", delivery)
+    minutes = logs.stream_node_stats(spark, tmp_path, out, options=StreamOptions(files_per_batch=1))
+    assert column(minutes, "storage_iops") == [2, 10, 21, 30, 40, 50]
+    # The late line's own day is opened for its bitmap and for its sums, beside the two new files.
+    assert opened_per_batch == [1, 1, 1, 1, 4, 4]
+
+
+def test_a_backlog_of_years_is_filed_in_few_stretches_that_lose_no_row(spark, out):
+    at = "TIMESTAMP_NTZ '2025-03-09 02:30:00' - make_dt_interval(0, id * id) AS at"
+    rows = spark.range(296).selectExpr(at, "id")
+    timeline = Timeline(Output(spark, out), "rows", "at")
+    timeline.append(rows, rows.select("at"), "backlog")
+    everything = timeline.matching(rows.select("at"))
+    assert column(everything, "id") == list(range(296))
+    assert files_opened(everything, below=out) <= 18
+    ends = timeline.matching(rows.where("id IN (0, 295)").select("at"))
+    assert (column(ends, "id"), files_opened(ends, below=out)) == ([0, 295], 2)
+    assert timeline.matching(rows.select("at").where("false")).isEmpty()
+
+
 def test_lines_leave_one_partial_per_minute_and_word_of_their_bitmap(spark, tmp_path, out):
     for delivery in (NODE_LINES[::2], NODE_LINES, NODE_LINES[::-1]):
         add_file(tmp_path, "node_log_lines", delivery)
