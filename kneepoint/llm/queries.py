@@ -14,7 +14,7 @@ from kneepoint.llm.language_id import learn_languages
 from kneepoint.llm.lexical_search import Bm25, build_index, search
 from kneepoint.llm.line_dedup import dedup_lines
 from kneepoint.llm.mixing import Mix, plan_mix
-from kneepoint.llm.secret_scan import RULES, find_secrets
+from kneepoint.llm.secret_scan import RULES, Scan, find_secrets
 from kneepoint.llm.simhash import simhash_groups
 from kneepoint.llm.substring_dedup import dedup_substrings
 from kneepoint.llm.token_files import read_token_files, write_token_files
@@ -149,7 +149,8 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
         f"bigint(size(filter(secrets, s -> s.kind = '{rule.kind}'))) AS n_{rule.kind}"
         for rule in RULES
     ]
-    return find_secrets(read_corpus_table(spark, folder, "documents")).selectExpr(
+    docs = read_corpus_table(spark, folder, "documents")
+    return find_secrets(docs, Scan(whole_matches=True)).selectExpr(
         "doc_id",
         *counts,
         f"sha2({listed('filter(secrets, s -> s.bits IS NULL)')}, 256) AS base_sha256",

@@ -98,21 +98,24 @@ class Scan:
         classes: Alphabets in which to look for random stretches.
         allowed_patterns: A candidate in which one of these Java patterns is found is no secret.
         allowed_values: Nor is one that equals any of these.
+        whole_matches: Whether a rule's span is its whole match, from the start of its lead.
     """
 
     rules: Sequence[Rule] = RULES
     classes: Sequence[CharacterClass] = CLASSES
     allowed_patterns: Sequence[str] = ALLOWED
     allowed_values: Sequence[str] = ()
+    whole_matches: bool = False
 
 
 def find_secrets(docs: DataFrame, scan: Scan = Scan()) -> DataFrame:
     """The rows of ``docs`` with ``secrets``, the spans found in their ``text``.
 
     A span has a ``kind``, a ``start`` and an ``end``, in code points from 0 and with the end
-    excluded. A rule's span is its value. A candidate's span reaches from its first random window
-    to its last, and ``bits`` is its highest entropy. Spans are ordered by start, and then as the
-    scan lists their kinds. Those of different kinds may overlap.
+    excluded. A rule's span is its value, or its whole match if the scan asks for that. A
+    candidate's span reaches from its first random window to its last, and ``bits`` is its highest
+    entropy. Spans are ordered by start, and then as the scan lists their kinds. Those of different
+    kinds may overlap.
 
     Null and empty texts have no spans. Rows are scanned one by one, so ids may be null or repeated,
     and an empty table stays empty. Other columns are kept, but one named ``secrets`` is replaced.
@@ -140,7 +143,8 @@ def redact_secrets(docs: DataFrame, scan: Scan = Scan(), mask: str = "<SECRET>")
 
 
 def _spans(scan: Scan) -> str:
-    found = [*map(_rule_spans, scan.rules), *(_random_spans(c, scan) for c in scan.classes)]
+    found = [_rule_spans(rule, scan) for rule in scan.rules]
+    found += [_random_spans(letters, scan) for letters in scan.classes]
     kinds = [literal(finder.kind) for finder in [*scan.rules, *scan.classes]]
     if not found:
         raise ValueError("a scan needs a rule or a character class")
@@ -153,8 +157,9 @@ def _spans(scan: Scan) -> str:
     return f"cast({spans} AS {_SPANS})"
 
 
-def _rule_spans(rule: Rule) -> str:
-    span = struct(start="m.end - length(m.value)", end="m.end", bits="double(NULL)")
+def _rule_spans(rule: Rule, scan: Scan) -> str:
+    length = "m.length" if scan.whole_matches else "length(m.value)"
+    span = struct(start=f"m.end - {length}", end="m.end", bits="double(NULL)")
     is_long = f"length(m.value) >= {rule.min_length}"
     return f"transform(filter({_matches(rule.value, rule.lead)}, m -> {is_long}), m -> {span})"
 
@@ -210,12 +215,13 @@ def _random_stretch(letters: CharacterClass, offset: str) -> str:
 
 
 def _matches(value: str, lead: str = "") -> str:
-    """``value`` and ``end`` of each match in ``text``. Only a text with a match is read again."""
+    """``value``, whole ``length`` and ``end`` of each match. Only a text with one is read again."""
     arguments = f"coalesce(text, ''), {literal(f'(?:{lead})({value})')}"
     gaps = f"slice(split({arguments}), 1, size(found))"
-    steps = f"zip_with({gaps}, regexp_extract_all({arguments}, 0), (a, b) -> length(a) + length(b))"
-    ends = _running(steps, "{} + {}")
-    placed = f"zip_with(found, {ends}, (a, b) -> {struct(value='a', end='b')})"
+    lengths = f"transform(regexp_extract_all({arguments}, 0), whole -> length(whole))"
+    ends = _running(f"zip_with({gaps}, lengths, (a, b) -> length(a) + b)", "{} + {}")
+    match = struct(value="found[i]", length="lengths[i]", end="b")
+    placed = let("lengths", lengths, f"transform({ends}, (b, i) -> {match})")
     found = f"regexp_extract_all({arguments}, 1)"
     return let("found", found, f"if(size(found) = 0, array(), {placed})")
 

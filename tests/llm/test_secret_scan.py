@@ -52,9 +52,9 @@ def entropy(window: str) -> float:
     return -sum(share * math.log2(share) for share in shares)
 
 
-def by_shape(text: str) -> list[tuple]:
+def by_shape(text: str, whole_matches: bool = False) -> list[tuple]:
     return [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, length) in SHAPES.items()
         for match in pattern.finditer(text)
         if len(match[group]) >= length
@@ -88,7 +88,7 @@ def test_the_query_equals_a_plain_scan(spark, corpus, lab):
     rows += [(None, ODD_TEXTS[2]), (1002, ODD_TEXTS[2])]
     expected = []
     for doc_id, text in rows:
-        shaped = by_shape(text or "")
+        shaped = by_shape(text or "", whole_matches=True)
         counts = Counter(span[0] for span in shaped)
         digest = hashlib.sha256(listed(shaped).encode()).hexdigest()
         spans = listed(shaped + by_entropy(text or ""))
@@ -96,6 +96,13 @@ def test_the_query_equals_a_plain_scan(spark, corpus, lab):
     assert bag(queries.secret_scan(spark, corpus(documents=rows))) == bag(expected)
 
 
+def test_a_listed_assignment_starts_at_its_name(spark, corpus):
+    rows = [(1, f"😀 Token = '{'a' * 32}' passwd=short")]
+    [found] = queries.secret_scan(spark, corpus(documents=rows)).collect()
+    assert found.spans == "assign:2:43,hex:11:43"
+    assert found.base_sha256 == hashlib.sha256(found.spans.encode()).hexdigest()
+
+
 def test_sliding_counts_give_the_entropy_of_every_window(documents):
     classes = [CharacterClass("dna", "ACGT", 8, 1.9), CharacterClass("signs", "^]-\\é", 3, 1.5)]
     texts = [token(n, n, "AAAACGT " if n % 2 else "^]-\\éé ") for n in range(200)]
