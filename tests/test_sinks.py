@@ -1,6 +1,8 @@
 import io
 import re
+import time
 import zipfile
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
@@ -197,3 +199,18 @@ def test_output_without_a_path_is_fresh_and_in_the_shared_folder(spark):
     first, second = Output(spark).path, Output(spark).path
     assert first != second
     assert first.startswith(shared_dir(spark))
+
+
+def shuffle_files(spark) -> set[Path]:
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+    return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+
+def test_a_write_leaves_no_shuffle_files_behind(spark, out):
+    before = shuffle_files(spark)
+    rows = spark.range(1000).repartition(4, "id")
+    assert Table(spark, out).replace(rows).exists()
+    deadline = time.monotonic() + 5
+    while shuffle_files(spark) - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files(spark) - before
