@@ -214,3 +214,15 @@ def test_a_write_leaves_no_shuffle_files_behind(spark, out):
     while shuffle_files(spark) - before and time.monotonic() < deadline:
         time.sleep(0.1)
     assert not shuffle_files(spark) - before
+
+
+def test_kinds_of_files_are_written_in_turn_and_a_broken_edition_is_passed_over(spark, out):
+    def kind(name: str, content: str):
+        return spark.range(1).selectExpr(f"'{name}' AS path", "id AS position", content)
+
+    broken = kind("second.txt", "string(raise_error(string(id))) AS content")
+    with pytest.raises(PySparkException):
+        Output(spark, out).publish("tree", [kind("first.txt", "'1' AS content"), broken])
+    assert read_tree(f"{out}/tree/edition-1") == {"first.txt": b"1"}
+    Output(spark, out).publish("tree", kind("new.txt", "'2' AS content"))
+    assert published(spark, out, "tree") == {"new.txt": b"2"}
