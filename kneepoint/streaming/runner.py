@@ -141,9 +141,9 @@ class Stream:
         """Upsert the changes of a streaming aggregate into a table, and read that table."""
 
         def store(batch: DataFrame, tag: str) -> None:
-            if table.has(tag):
-                batch.write.format("noop").mode("append").save()
-            table.upsert(batch, tag)
+            # A batch runs without adaptive execution, which gathers each folder's rows. Stored
+            # directly, it would leave a file for every pair of state partition and folder.
+            table.upsert(self.held(batch), tag)
 
         return self.run(changes, "update", store, table)
 
