@@ -61,3 +61,11 @@ def test_building_a_lazy_job_runs_nothing(spark, awkward):
         if is_lazy and name != "thin_retest_points":
             job(spark, awkward)
             assert max(tracker.getJobIdsForGroup(), default=-1) == before, name
+
+
+def test_crossovers_sort_their_knots_in_tasks_that_are_never_merged(spark, lab):
+    found = all_jobs()["curve_crossovers"](spark, lab)
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    fixed = [step for step in plan if "REPARTITION_BY_NUM" in step and "block" in step]
+    assert any("hashpartitioning(comparison_id" in step for step in fixed)
+    assert any("hashpartitioning(campaign_id" in step for step in fixed)
