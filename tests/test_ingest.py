@@ -1,5 +1,5 @@
 from kneepoint.plans import curves, ingest, retests, telemetry, trees
-from kneepoint.plans.inputs import raw_runs
+from kneepoint.plans.inputs import all_runs, raw_runs
 from kneepoint.schema import COUNTERS, LATENCY_LOG
 from kneepoint.sinks import Output
 from tests.support.compare import assert_same_rows, records
@@ -186,3 +186,10 @@ def test_published_points_fill_in_for_missing_result_files(spark, tables):
         report_file(SCENARIO_FOLDER, "results.csv", "\n".join(lines)),
     ]
     assert column(ingest.rebuild_ledger(spark, tables(report_files=files)), "iops") == [199, 299]
+
+
+def test_runs_with_few_figures_are_the_same_runs_and_parse_no_others(spark, awkward):
+    few = all_runs(spark, awkward, figures=["iops", "resp_time"])
+    assert_same_rows(few, all_runs(spark, awkward).select(few.columns))
+    plan = few._jdf.queryExecution().executedPlan().toString()
+    assert not [name for name in ("node_figures", "breakdown", "cache_hit") if name in plan]
