@@ -11,3 +11,16 @@ def test_a_batch_leaves_one_file_in_each_folder_of_points(spark, tables, out):
     assert results.stream_latest_points(spark, tables(run_results=runs), out).count() == len(runs)
     folders = Path(out).glob("points/commit=1/campaign_range=*")
     assert [len(list(folder.glob("*.parquet"))) for folder in folders] == [1, 1, 1]
+
+
+def test_small_state_stores_reserve_no_disk(spark, tables, out):
+    def manifests() -> set[Path]:
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+        stores = (store for at in folders for store in Path(at).parent.glob("spark-*/StateStore*"))
+        return {path for store in stores for path in store.glob("workingDir-*/MANIFEST-*")}
+
+    before = manifests()
+    results.stream_latest_points(spark, tables(run_results=[run(1, 1)]), out)
+    made = manifests() - before
+    assert made
+    assert max(path.stat().st_blocks * 512 for path in made) < 1 << 20
