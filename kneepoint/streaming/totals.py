@@ -94,6 +94,8 @@ class Totals:
         name: The table of the partials.
         clock: The column of ``group`` that holds its time.
         identity: What tells the rows of a group apart. The last column is their number.
+        derived: Expressions for the columns of ``group`` that follow from its others and the
+            identity without the number. Rows need not have them; they are worked out per bitmap.
     """
 
     def __init__(
@@ -104,11 +106,13 @@ class Totals:
         clock: str,
         figures: Mapping[str, Figure],
         identity: Sequence[str] = ("file_name", "line_no"),
+        derived: Mapping[str, str] | None = None,
     ) -> None:
         self._held = stream.held
         self._timeline = Timeline(stream.output, name, clock)
         self._group = list(group)
         *self._origin, self._number = identity
+        self._derived = dict(derived or {})
         self._values = {name: value for name, (_, value) in figures.items()}
         self._partial, self._merged = {}, {}
         for name, (function, _) in figures.items():
@@ -121,14 +125,18 @@ class Totals:
 
     def add(self, rows: DataFrame, tag: str) -> DataFrame:
         """Take in those of the held ``rows`` that are new, and return the groups of all."""
-        groups = self._held(rows.select(self._group).distinct())
+        given = [name for name in [*self._group, *self._origin] if name not in self._derived]
+        derived = ["*", *aliased(self._derived)]
+        places = rows.select(given).distinct().selectExpr(*derived) if self._derived else rows
+        groups = self._held(places.select(self._group).distinct())
         # A bitmap is one word, for 64 consecutive numbers. Copies fall away before the shuffle.
         word = [*self._group, *self._origin, "word_no"]
         row = struct(bit=f"shiftleft(1L, int({self._number} & 63))", **self._values)
         words = (
             rows.withColumn("word_no", F.expr(f"shiftright({self._number}, 6)"))
-            .groupBy(*word)
+            .groupBy(*given, "word_no")
             .agg(F.expr(f"collect_set({row}) AS members"))
+            .selectExpr(*derived)
         )
         new = "members"
         if self._timeline.exists():

@@ -1,6 +1,6 @@
 """A live view of the runs and curves in report trees, from their first log line on."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,10 +34,12 @@ from kneepoint.streaming.runner import Stream, StreamOptions
 from kneepoint.streaming.totals import Totals
 
 _RUN = [*CONDITION, "target_iops", "stamp"]
+_FIGURES = [*METRICS, "breakdown", "node_figures"]
 _SAMPLE_COUNTS = ["node_samples", "latency_samples"]
+_IS_SAMPLE_OF_NODE = f"{logs.IS_NODE_SAMPLE} AND {logs.NODE} <> ''"
 
 # When a run began, as far as its folder tells. Log partials are searched by it.
-_BEGAN = f"coalesce({time_of(layout.run_parts()['stamp'])}, TIMESTAMP_NTZ '1970-01-01') AS began"
+_BEGAN = f"coalesce({time_of(layout.run_parts()['stamp'])}, TIMESTAMP_NTZ '1970-01-01')"
 
 
 def stream_report_tree(
@@ -70,20 +72,21 @@ def stream_report_tree(
     runs = stream.current_table("runs", FOLDER)
     points = stream.current_table("points", POINT)
     summaries = stream.current_table("summaries", CURVE)
-    nodes = _log_totals(stream, "node_partials", ["node"], "storage_iops", COUNTERS)
-    latencies = _log_totals(stream, "latency_partials", [], "storage_latency", LATENCIES)
+    nodes = _log_totals(stream, "node_partials", {"node": logs.NODE}, "storage_iops", COUNTERS)
+    latencies = _log_totals(stream, "latency_partials", {}, "storage_latency", LATENCIES)
 
     def store(batch: DataFrame, tag: str) -> None:
         batch = stream.held(batch)
         versions = batch.where("feeds = 'report_files'")
         files.upsert(latest(versions, FILE, ["file_text"], ["received_at", "size_bytes"]), tag)
-        node_lines = _samples(batch, "node_log_lines", f"{logs.IS_NODE_SAMPLE} AND node <> ''")
+        node_lines = _samples(batch, "node_log_lines", _IS_SAMPLE_OF_NODE)
         nodes.add(logs.with_counters(node_lines, COUNTERS), tag)
         latency_lines = _samples(batch, "latency_log_lines", logs.IS_LATENCY_SAMPLE)
         latencies.add(logs.with_latencies(latency_lines), tag)
 
         folders = batch.select(FOLDER).distinct()
-        touched = stream.held(folders.selectExpr("*", _BEGAN, *aliased(layout.run_parts())))
+        parts = aliased({"began": _BEGAN, **layout.run_parts()})
+        touched = stream.held(folders.selectExpr("*", *parts))
         begun = touched.select(*FOLDER, "began")
         means = [stream.held(log.of(begun)) for log in (nodes, latencies)]
         texts = stream.held(files.read_matching(touched.select(FOLDER)))
@@ -110,36 +113,30 @@ def stream_report_tree(
     if follows_moves:
         outcomes = outcomes.unionByName(arriving(FOLDER_MOVES), allowMissingColumns=True)
     stream.run(lines.unionByName(outcomes, allowMissingColumns=True), "append", store, summaries)
+    shown = ["run_state", *_RUN, "iops", "resp_time", *aliased(storage_summary()), *_SAMPLE_COUNTS]
     return (
         runs.read()
+        .selectExpr(*FOLDER, *shown)
         .join(points.read().selectExpr(*FOLDER, "true AS is_point"), FOLDER, "left")
-        .selectExpr(
-            *FOLDER,
-            "run_state",
-            *_RUN,
-            "iops",
-            "resp_time",
-            *aliased(storage_summary()),
-            *_SAMPLE_COUNTS,
-            "is_point IS NOT NULL AS is_point",
-        )
+        .withColumn("is_point", F.expr("is_point IS NOT NULL"))
     )
 
 
 def _log_totals(
-    stream: Stream, name: str, log: Sequence[str], load: str, columns: Sequence[str]
+    stream: Stream, name: str, log: Mapping[str, str], load: str, columns: Sequence[str]
 ) -> Totals:
     """Per folder and ``log``, its ``samples`` and their means over the seconds with a ``load``."""
     means = {column: ("avg", f"if({load} = 0, NULL, {column})") for column in columns}
     figures = {"samples": ("count_if", "is_sample"), **means}
-    return Totals(stream, name, [*FOLDER, "began", *log], "began", figures)
+    derived = {"began": _BEGAN, **log}
+    return Totals(stream, name, [*FOLDER, *derived], "began", figures, derived=derived)
 
 
 def _samples(batch: DataFrame, table: str, is_sample: str) -> DataFrame:
     """The batch's lines of one table. Those that are no samples stay, without their text."""
-    lines = batch.where(f"feeds = {literal(table)}").selectExpr("*", f"{logs.NODE} AS node")
-    text = f"if({is_sample}, line_text, NULL) AS line_text"
-    return lines.selectExpr(*FILE, "line_no", "node", _BEGAN, f"{is_sample} AS is_sample", text)
+    lines = batch.where(f"feeds = {literal(table)}").selectExpr("*", f"{is_sample} AS is_sample")
+    text = "if(is_sample, line_text, NULL) AS line_text"
+    return lines.selectExpr(*FILE, "line_no", "is_sample", text)
 
 
 def _runs(
@@ -162,6 +159,5 @@ def _runs(
         WHEN has_totals THEN 'measured'
         ELSE 'running'
     END"""
-    figures = [*METRICS, "breakdown", "node_figures", *_SAMPLE_COUNTS]
-    runs = consolidate(None, files, raw, campaigns).join(evidence, FOLDER)
-    return runs.selectExpr(*FOLDER, f"{state} AS run_state", *_RUN, *figures)
+    runs = consolidate(None, files, raw, campaigns, _FIGURES).join(evidence, FOLDER)
+    return runs.selectExpr(*FOLDER, f"{state} AS run_state", *_RUN, *_FIGURES, *_SAMPLE_COUNTS)

@@ -8,7 +8,7 @@ from kneepoint.schema import LATENCY_LOG
 from kneepoint.sinks import CAMPAIGN_RANGE, Output, Table
 from kneepoint.streaming import StreamOptions, logs, operations, results
 from kneepoint.streaming.runner import Stream
-from kneepoint.streaming.totals import Timeline
+from kneepoint.streaming.totals import Timeline, Totals
 from tests.support.plans import files_opened, pushed_filters
 from tests.support.rows import (
     add_file,
@@ -178,3 +178,13 @@ def test_a_lookup_pushes_its_campaigns_down_to_files_that_are_sorted_by_them(spa
     in_file = spark.read.parquet(f"{table.paths()[0]}/{CAMPAIGN_RANGE}=1").collect()
     assert [row.campaign_id for row in in_file] == list(range(100, 200))
     assert table.read_matching(rows.select("campaign_id").where("false")).isEmpty()
+
+
+def test_totals_work_out_derived_group_columns_that_the_rows_lack(spark, out):
+    stream = Stream(spark, {}, out, StreamOptions())
+    derived = {"node": "upper(file_name)", "began": "TIMESTAMP_NTZ '2024-01-01'"}
+    totals = Totals(stream, "sums", [*derived], "began", {"n": ("sum", "line_no")}, derived=derived)
+    for tag, (first, end) in {"early": (0, 100), "overlapping": (50, 200)}.items():
+        lines = spark.range(first, end).selectExpr("chr(97 + id % 2) AS file_name", "id AS line_no")
+        groups = totals.add(lines, tag)
+    assert dict(totals.of(groups).select("node", "n").collect()) == {"A": 9900, "B": 10000}
